@@ -1,0 +1,55 @@
+"""A summary of all customers whose size does not depend on how many there are.
+
+Spark lays a grid over the scaled feature space and sums up the customers in each occupied cell,
+much as BIRCH does with its clustering features (Zhang, Ramakrishnan and Livny, 1996). Unlike a
+sample, the cells count every customer and keep every outlier.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesloom.functions.choices import translate
+from salesloom.segments.kernels import Cells
+from salesloom.segments.naming import CLUSTERS
+from salesloom.segments.rfm import POINT
+
+# Grids to choose from, as the binary logarithm of the cells along one axis. The finest one tells
+# any two points apart; a step of 2 multiplies the occupied cells by at most 256.
+_GRIDS = (*range(1, 10), *range(10, 53, 2))
+
+
+def with_cells(clustered: DataFrame, limit: int) -> DataFrame:
+    """Add each customer's ``cell`` in the finest grid that gives its cluster about ``limit``."""
+    counts = (
+        clustered.withColumn("grid", F.explode(F.lit(list(_GRIDS))))
+        .groupBy("cluster_no", "grid")
+        .agg(F.expr(f"approx_count_distinct({_cell()}) AS cells"))
+    )
+    grids = dict.fromkeys(range(1, CLUSTERS + 1), _GRIDS[0])
+    for cluster_no, grid, _ in sorted(counts.where(f"cells <= {limit}").collect()):
+        grids[cluster_no] = grid
+    gridded = clustered.withColumn("grid", translate("cluster_no", grids.items()))
+    return gridded.withColumn("cell", F.expr(_cell())).drop("grid")
+
+
+def summarize(celled: DataFrame, most: int) -> Cells:
+    """The cells of ``with_cells``, in an order and with values that row order cannot change."""
+    variance = " + ".join(f"var_pop({name})" for name in POINT)
+    mean = ", ".join(f"avg({name})" for name in POINT)
+    cells = celled.groupBy("cell", "cluster_no").agg(
+        F.expr("double(count(1))"), F.expr(f"array({mean})"), F.expr(variance)
+    )
+    rows = cells.orderBy("cell", "cluster_no").limit(most + 1).collect()
+    if len(rows) > most:
+        raise RuntimeError(f"the grid has more than {most} occupied cells")
+    found = Cells(*(np.array([row[i] for row in rows]) for i in range(len(Cells._fields))))
+    # The last bits of a mean depend on the order of addition, and could decide a tie.
+    return found._replace(means=found.means.round(13))
+
+
+def _cell() -> str:
+    corner = ", ".join(f"floor({name} * shiftleft(1L, grid))" for name in POINT)
+    return f"xxhash64({corner})"

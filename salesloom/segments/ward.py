@@ -1,0 +1,44 @@
+"""Hierarchical clustering by Ward's criterion.
+
+Merging customers pair by pair takes quadratic time. Here the customers of a grid cell count as
+merged already, and the hierarchy is built from the cells upwards. While there are fewer distinct
+customers than cells, the result is exactly Ward's.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from salesloom.segments.kernels import Cells
+
+
+def merge_cells(cells: Cells, clusters: int) -> np.ndarray:
+    """Each cell's cluster, from 0, when the cheapest merges have left ``clusters`` of them."""
+    merges = sorted(_hierarchy(cells.means.copy(), cells.sizes.copy()), key=lambda merge: merge[0])
+    labels = np.arange(len(cells.sizes))
+    for _, kept, absorbed in merges[: max(0, len(labels) - clusters)]:
+        labels[labels == labels[absorbed]] = labels[kept]
+    return np.unique(labels, return_inverse=True)[1]
+
+
+def _hierarchy(means: np.ndarray, sizes: np.ndarray) -> list[tuple[float, int, int]]:
+    """All merges as (added sum of squares, one group, the other), by the nearest-neighbour chain."""
+    merges: list[tuple[float, int, int]] = []
+    is_open = np.ones(len(sizes), dtype=bool)
+    chain: list[int] = []
+    while len(merges) < len(sizes) - 1:
+        chain = chain or [int(is_open.argmax())]
+        tip = chain[-1]
+        gaps = means - means[tip]
+        costs = np.einsum("ij,ij->i", gaps, gaps) * (sizes * sizes[tip] / (sizes + sizes[tip]))
+        costs[~is_open] = costs[tip] = np.inf
+        if len(chain) == 1 or costs[chain[-2]] > costs.min():
+            chain.append(int(costs.argmin()))
+            continue
+        kept = chain[-2]
+        del chain[-2:]
+        merges.append((costs[kept], kept, tip))
+        means[kept] = np.average(means[[kept, tip]], axis=0, weights=sizes[[kept, tip]])
+        sizes[kept] += sizes[tip]
+        is_open[tip] = False
+    return merges
