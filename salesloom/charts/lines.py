@@ -16,7 +16,7 @@ from salesloom.functions import labels
 from salesloom.functions.dates import month_start, week_start
 from salesloom.functions.numbers import exact_sum, nan_to_null, rounded_sum
 from salesloom.functions.text import strip
-from salesloom.settings import DEFAULTS, DIRECT, DISTRIBUTOR, Settings
+from salesloom.settings import CHANNELS, DEFAULTS, Settings
 from salesloom.sources.scratch import Measured, materialize, measure
 
 PLACE = ("province", "city")
@@ -24,22 +24,15 @@ PRODUCT = ("sku", "series_num")
 POSITION = ("longitude", "latitude")
 MEASURES = ("qty_mc", "amount_million")
 
-
-def _company() -> Column:
-    is_direct = F.col("channel") == DIRECT
-    direct, distributor = labels.company_label(DIRECT), labels.company_label(DISTRIBUTOR)
-    return F.when(is_direct, direct).otherwise(distributor)
-
-
-# Each detail that a chart can tell apart: the stored column it comes from, and how it is cleaned.
-_DETAILS: dict[str, tuple[str, Callable[[], Column]]] = {
-    "company": ("customer_name", _company),
-    "province": ("province", labels.province_label),
-    "city": ("city", labels.city_label),
-    "sku": ("sku", labels.sku_label),
-    "series_num": ("series_num", lambda: strip("series_num")),
-    "longitude": ("longitude", lambda: nan_to_null("longitude")),
-    "latitude": ("latitude", lambda: nan_to_null("latitude")),
+# How each detail that a chart can tell apart is cleaned.
+_CLEANERS: dict[str, Callable[[], Column]] = {
+    "company": lambda: strip("company"),
+    "province": labels.province_label,
+    "city": labels.city_label,
+    "sku": labels.sku_label,
+    "series_num": lambda: strip("series_num"),
+    "longitude": lambda: nan_to_null("longitude"),
+    "latitude": lambda: nan_to_null("latitude"),
 }
 
 _PERIODS = {"day": F.col, "week_start": week_start, "month_start": month_start}
@@ -62,6 +55,15 @@ class ChartData:
         """Rounded cartons and revenue per scope and ``details``."""
         return self.lines.groupBy(*self.scope, *details).agg(*map(rounded_sum, MEASURES))
 
+    def together(self, *labels: str) -> ChartData:
+        """The same data after the one shuffle that all later grouping within ``labels`` needs.
+
+        For labels that include the company only: condensing has left even the biggest one no
+        more rows than it has places, products and periods.
+        """
+        shuffled = replace(self, lines=self.lines.repartition(*self.scope, *labels))
+        return shuffled if "company" in labels else self
+
     def stored(self) -> ChartData:
         """The same data, materialised for charts that read it more than once."""
         return replace(self, lines=materialize(self.lines))
@@ -84,7 +86,7 @@ def charted(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def clean_lines(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One cleaned row per charted line of ``sales``, which has a ``channel`` column."""
-    return _clean(charted(sales, settings), list(_DETAILS)).select(
+    return _clean(_with_company(charted(sales, settings)), list(_CLEANERS)).select(
         "channel", "invoice_date", "company", *PLACE, *PRODUCT, "product", *MEASURES, *POSITION
     )
 
@@ -102,9 +104,9 @@ def chart_data(
     spelling instead of once per line, and shrinks a dominant buyer before anything is shuffled.
     """
     cleaned = [name for name in details if name not in _PERIODS]
-    keys: list[Column | str] = ["channel", *(_DETAILS[name][0] for name in cleaned)]
+    keys: list[Column | str] = ["channel", *cleaned]
     keys += [_PERIODS[name]("invoice_date").alias(name) for name in details if name in _PERIODS]
-    sales = charted(sales, settings)
+    sales = _with_company(charted(sales, settings))
     if windows is not None:
         sales = sales.where(in_any(windows))
         keys += _sides(windows)
@@ -125,6 +127,11 @@ def _sides(windows: Sequence[DateWindow]) -> list[Column]:
     return [F.expr(f"{bound} AS side_{number}") for number, bound in enumerate(bounds)]
 
 
+def _with_company(sales: DataFrame) -> DataFrame:
+    names = (F.when(F.col("channel") == name, labels.without_branch(name)) for name in CHANNELS)
+    return sales.withColumn("company", F.coalesce(*names))
+
+
 def _clean(rows: DataFrame, details: Sequence[str]) -> DataFrame:
-    rows = rows.withColumns({name: _DETAILS[name][1]() for name in details}).drop("customer_name")
+    rows = rows.withColumns({name: _CLEANERS[name]() for name in details})
     return rows.withColumn("product", labels.product_label("sku")) if "sku" in details else rows

@@ -76,7 +76,8 @@ def monthly_amounts(data: ChartData, label: str, home: str | None = None) -> Dat
     keys = [*data.scope, label]
     earliest = F.struct("invoice_date", home) if home else "invoice_date"
     rows = (
-        data.lines.groupBy(*keys, "month_start")
+        data.together(label)
+        .lines.groupBy(*keys, "month_start")
         .agg(rounded_sum("amount_million"), F.min(earliest).alias("earliest"))
         .groupBy(*keys)
         .agg(_amounts("month"), F.min("earliest").alias("earliest"))
@@ -134,10 +135,11 @@ def week_of_month_bars(sales: DataFrame) -> DataFrame:
 
 def _product_vectors(data: ChartData, period: str, axis: str) -> DataFrame:
     series = ("company", *PRODUCT)
-    sparse = data.totals(*series, f"{period}_start").groupBy(*data.scope, *series)
+    totals = data.together("company").totals(*series, f"{period}_start")
+    sparse = totals.groupBy(*data.scope, *series).agg(_amounts(period))
     one_per_scope = F.broadcast(data.lines.groupBy(*data.scope).agg(*_span(period)))
     spans = one_per_scope.withColumn("periods", F.expr(axis))
-    styled = lookup(sparse.agg(_amounts(period)), data.palette, [*data.scope, *PRODUCT])
+    styled = lookup(sparse, data.palette, [*data.scope, *PRODUCT])
     return styled.join(spans, list(data.scope)).selectExpr(
         *(*data.scope, "company", "product", f"first_{period}", f"last_{period}"),
         "transform(periods, start -> coalesce(try_element_at(amounts, start), 0)) AS data",

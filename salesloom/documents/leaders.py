@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesloom.charts.lines import MEASURES, PLACE, PRODUCT, chart_data
 from salesloom.charts.rankings import best
-from salesloom.functions.records import json_object, record
+from salesloom.functions.records import json_object, list_in_order
 from salesloom.settings import CHANNELS, DEFAULTS, DIRECT, Settings
 from salesloom.sources.inputs import union_all
 
@@ -32,11 +32,10 @@ def render_leaders(
     def render(graph_type: str) -> DataFrame:
         labels, details, channels = _RANKINGS[graph_type]
         data = chart_data(sales.where(F.col("channel").isin(*channels)), details, settings=settings)
-        placed = record(place="place", entry=F.struct(*labels, *MEASURES))
         body = json_object(
             graph_description=F.lit(graph_type),
             filter_links=F.lit("NA"),
-            output=F.sort_array(F.collect_list(placed))["entry"],
+            output=list_in_order("place", F.struct(*labels, *MEASURES)),
         )
         leaders = best(data, labels, places).groupBy("channel")
         return leaders.agg(F.lit(graph_type).alias("graph_type"), body.alias("json_file"))

@@ -12,7 +12,7 @@ from salesloom.documents.pages import Pager, grouped
 from salesloom.documents.titles import description
 from salesloom.functions.dates import week_label
 from salesloom.functions.numbers import shown
-from salesloom.functions.records import json_object, json_text, merge_objects, record
+from salesloom.functions.records import json_object, json_text, list_in_order, merge_objects, record
 
 # What the clients call our columns, where the names differ.
 CLIENT_NAMES = {
@@ -118,10 +118,9 @@ def company_weekly_bars(data: ChartData, pager: Pager, graph_type: str) -> DataF
 def company_timelines(vectors: DataFrame, pager: Pager, period: str, labels: Column) -> DataFrame:
     """Pages of companies, each with the axis ``labels`` and its products, starter decks first."""
     span = (f"first_{period}", f"last_{period}")
-    dataset = "struct(product AS label, color AS backgroundColor, stack, data)"
-    ordered = f"struct(NOT contains(product, 'Starter Deck'), {dataset} AS dataset)"
+    dataset = record(label="product", backgroundColor="color", stack="stack", data="data")
     companies = vectors.groupBy(*pager.scopes.columns, "company", *span).agg(
-        F.expr(f"sort_array(collect_list({ordered})).dataset AS datasets")
+        list_in_order("NOT contains(product, 'Starter Deck')", dataset).alias("datasets")
     )
     # All companies share the axis, so its labels are spelled out once per page.
     chart = "struct(entry.company AS customer_name, labels, entry.datasets)"

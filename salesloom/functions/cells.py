@@ -26,7 +26,7 @@ def columns_where(cells: Column | str, fits: Callable[[Column], Column]) -> Colu
 
 def trimmed(cells: Column | str) -> Column:
     """All cells without padding; those left empty become null."""
-    return F.transform(cells, lambda cell: F.when(strip(cell) != "", strip(cell)))
+    return F.transform(F.transform(cells, strip), lambda cell: F.when(cell != "", cell))
 
 
 def is_blank(cell: Column | str) -> Column:
@@ -34,11 +34,11 @@ def is_blank(cell: Column | str) -> Column:
     return F.coalesce(cell, F.lit(NO_SALE)) == NO_SALE
 
 
-def number(cell: Column | str) -> Column:
+def number(cell: str) -> Column:
     """The number in a cell; null for a blank cell and for any other text."""
-    return F.regexp_substr(cell, F.lit(NUMBER)).cast("decimal(18,2)")
+    return F.when(F.col(cell).rlike(NUMBER), F.col(cell).cast("decimal(18,2)"))
 
 
-def number_or_zero(cell: Column | str) -> Column:
+def number_or_zero(cell: str) -> Column:
     """Like ``number``, but a blank cell counts as 0."""
     return F.when(is_blank(cell), 0).otherwise(number(cell))

@@ -10,7 +10,7 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def strict_date(text: Column | str) -> Column:
     """The date that ``text`` spells exactly as yyyy-MM-dd; null for any other text."""
-    return F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast("date")
+    return F.regexp_extract(text, _ISO_DATE, 0).try_cast("date")
 
 
 def utc_day(timestamp: str) -> Column:

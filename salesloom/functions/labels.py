@@ -12,8 +12,8 @@ from salesloom.settings import DIRECT, DISTRIBUTOR, UNKNOWN_CITY
 BRANCH_MARKERS = {DIRECT: "(", DISTRIBUTOR: "-("}
 
 
-def company_label(channel: str) -> Column:
-    """``customer_name`` without its branch, so that branches count under their company."""
+def without_branch(channel: str) -> Column:
+    """``customer_name`` up to its branch, untrimmed, so that branches count under their company."""
     return before("customer_name", BRANCH_MARKERS[channel])
 
 
@@ -24,13 +24,13 @@ def city_label() -> Column:
 
 def province_label() -> Column:
     """``province`` in title case; 'Unknown' if it is missing or was stored as the text NaN."""
-    stored = F.coalesce("province", F.lit("NaN"))
-    return F.regexp_replace(title_case(strip(stored)), r"\ANan\z", "Unknown")
+    title = title_case(F.coalesce("province", F.lit("NaN")))
+    return F.coalesce(F.nullif(title, F.lit("Nan")), F.lit("Unknown"))
 
 
 def sku_label() -> Column:
     """``sku`` in title case."""
-    return title_case(strip("sku"))
+    return title_case("sku")
 
 
 def product_label(sku: Column | str) -> Column:

@@ -16,6 +16,11 @@ def record(**fields: Column | str) -> Column:
     )
 
 
+def list_in_order(order: Column | str, value: Column) -> Column:
+    """An aggregate that lists a group's values by ``order``. The group must be of bounded size."""
+    return F.sort_array(F.collect_list(record(order=order, value=value)))["value"]
+
+
 def json_text(value: Column) -> Column:
     """A struct, array or map as JSON. Null fields stay, since clients expect every key."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -14,6 +14,8 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
+_PLAIN_WORDS = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
+
 
 def strip(text: Column | str) -> Column:
     """Trim white space of any kind; spreadsheets pad with tabs and no-break spaces too."""
@@ -21,14 +23,16 @@ def strip(text: Column | str) -> Column:
 
 
 def before(text: Column | str, marker: str) -> Column:
-    """The trimmed text before the first ``marker``, or all of it if there is none."""
-    return strip(F.substring_index(text, marker, 1))
+    """The text before the first ``marker``, or all of it if there is none."""
+    return F.substring_index(text, marker, 1)
 
 
 def title_case(text: Column | str) -> Column:
-    """Capitalise each letter that does not follow a letter: O'DELU-RAM gives O'Delu-Ram.
+    """Trim, and capitalise each letter that does not follow a letter: O'DELU-RAM gives O'Delu-Ram.
 
-    ``initcap`` starts a word only after a space, so every word is lent one for the call.
+    ``initcap`` starts a word only after a space, so every word is lent one for the call. Most
+    texts are plain words, which need none of that and take a third of the time without it.
     """
-    spaced = F.regexp_replace(text, r"(\P{L})(?=\p{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) (?=\p{L})", "$1")
+    spaced = F.regexp_replace(strip(text), r"(\P{L})(?=\p{L})", "$1 ")
+    titled = F.regexp_replace(F.initcap(spaced), r"(\P{L}) (?=\p{L})", "$1")
+    return F.when(F.rlike(text, F.lit(_PLAIN_WORDS)), F.initcap(text)).otherwise(titled)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.sources.scratch import Measured, materialize, measure
+from salesloom.session import shuffle_partitions
+from salesloom.sources.scratch import Measured, measure
 
 # Keys are counted in this many hash buckets, which bounds the list of hot ones.
 KEY_BUCKETS = 65536
@@ -46,10 +47,10 @@ def lookup(
 def _hot_buckets(rows: DataFrame) -> DataFrame:
     """The buckets that hold more rows than one task should get, with how many tasks they need."""
     counts = measure(rows.groupBy("_bucket").count(), F.expr("coalesce(sum(count), 0) AS total"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     fair_share = max(1, counts.figures["total"] // min(4 * tasks, KEY_BUCKETS // 4))
     hot = counts.rows.where(f"count > {fair_share}")
-    return materialize(hot.selectExpr("_bucket", f"int(ceil(count / {fair_share})) AS _splits"))
+    return hot.selectExpr("_bucket", f"int(ceil(count / {fair_share})) AS _splits")
 
 
 def _join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

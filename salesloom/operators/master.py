@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.numbers import nan_to_null
@@ -107,12 +107,10 @@ def next_snapshot(located: DataFrame, master: DataFrame, updated: dt.date) -> Da
 def snapshot_changes(master: DataFrame) -> DataFrame:
     """The customers added, removed or changed from each snapshot to the next."""
     customer = ("updated_date", "channel", "customer_id")
-    by_date = Window.orderBy("updated_date")
     one_per_day = F.broadcast(
-        master.select("updated_date")
-        .distinct()
-        .withColumn("is_first", F.row_number().over(by_date) == 1)
-        .withColumn("next_date", F.lead("updated_date").over(by_date))
+        master.agg(F.expr("sort_array(collect_set(updated_date)) AS days"))
+        .selectExpr("days", "posexplode(days) AS (index, updated_date)")
+        .selectExpr("updated_date", "index = 0 AS is_first", "get(days, index + 1) AS next_date")
     )
     # Each state is the new side of its own snapshot and the old side of the next one.
     sides = "stack(2, IF(is_first, NULL, updated_date), true, next_date, false) AS (day, is_new)"

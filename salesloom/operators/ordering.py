@@ -117,6 +117,11 @@ def _latest_before(names: Iterable[str], group: Sequence[str], order: str) -> di
     return {name: F.last(name, ignorenulls=True).over(earlier) for name in names}
 
 
+def page_number(place: str, size: int) -> Column:
+    """The page, from 1, that holds a place when each holds ``size``."""
+    return F.expr(f"({place} - 1) div {size} + 1")
+
+
 def paginate(ranked: DataFrame, entry: Column, scopes: DataFrame, size: int) -> DataFrame:
     """Gather ``numbered`` rows into pages of at most ``size`` entries, in order.
 
@@ -125,8 +130,8 @@ def paginate(ranked: DataFrame, entry: Column, scopes: DataFrame, size: int) ->
     """
     on_pages = ranked.select(
         *scopes.columns,
-        F.expr(f"(place - 1) div {size} + 1 AS page_no"),
-        F.expr(f"(scope_size - 1) div {size} + 1 AS page_count"),
+        page_number("place", size).alias("page_no"),
+        page_number("scope_size", size).alias("page_count"),
         F.struct("place", entry.alias("entry")).alias("item"),
     )
     first_pages = scopes.selectExpr("*", "1L AS page_no", "1L AS page_count")

@@ -16,6 +16,7 @@ from salesloom.queries.common import RUN_DATE
 from salesloom.segments import insights, methods, quality, rfm
 from salesloom.segments.rfm import CUSTOMER, Customers
 from salesloom.session import map_concurrently
+from salesloom.settings import DEFAULTS
 from salesloom.sources.inputs import read_table, union_all
 from salesloom.sources.warehouse import Warehouse
 
@@ -123,6 +124,13 @@ def segment_city_company(spark: SparkSession, folder: str) -> DataFrame:
     return insights.company_lists(_by_rule(spark, folder))
 
 
+def segment_city_company_pages(
+    spark: SparkSession, folder: str, page_size: int = DEFAULTS.page_size
+) -> DataFrame:
+    """The same lists in pages of bounded length, for cities with very many customers."""
+    return insights.company_pages(_by_rule(spark, folder), page_size)
+
+
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sales_direct")
 

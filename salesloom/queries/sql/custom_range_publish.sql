@@ -2,7 +2,10 @@
 -- The documents of one custom range: stored ones where there are any, else built ones.
 WITH stored AS (
     SELECT doc_target, category, graph_type, 'stored' AS origin, max(process_date) AS process_date
-    FROM chart_doc WHERE from_date = '2020-12-15' AND to_date = '2021-01-15' GROUP BY ALL
+    FROM chart_doc
+    WHERE from_date = '2020-12-15' AND to_date = '2021-01-15'
+      AND doc_target IN ('web', 'mobile') AND category IN ('direct', 'distributor')
+    GROUP BY ALL
 )
 SELECT *, NULL::BIGINT AS record_count, NULL::DOUBLE AS total_million FROM stored
 UNION ALL

@@ -26,8 +26,6 @@ MIXTURE_SEED = 42
 CELL_LIMIT = 2048
 # K-means ends when no more than this share of the customers has a nearer mean than its own.
 KMEANS_TOLERANCE = 0.001
-# The mixture starts from components this narrow, as a share of each feature's range.
-_START_WIDTH = 0.01
 
 _RULE = """
     CASE WHEN r_score >= 3 AND m_score >= 3 THEN 1
@@ -68,7 +66,8 @@ def by_kmeans(customers: Customers, seed: int = KMEANS_SEED) -> DataFrame:
     scored = customers.scored()
     if not customers.count:
         return _nobody(scored, "distance")
-    centers = _start(customers, seed)
+    _, cells = _gridded(customers.rows)
+    centers = kmeans.best_start(cells, CLUSTERS, seed)
     return name_clusters(kmeans.settle(scored, centers, KMEANS_TOLERANCE * customers.count))
 
 
@@ -78,8 +77,9 @@ def by_mixture(customers: Customers, seed: int = MIXTURE_SEED) -> DataFrame:
     if not customers.count:
         return _nobody(scored, "probability", "log_density")
     lows, highs = np.array([customers.bounds[name] for name in FEATURES]).T
-    centers = lows + _start(customers, seed) * (highs - lows)
-    return name_clusters(mixture.fit(scored, centers, _START_WIDTH * (highs - lows)))
+    _, cells = _gridded(customers.rows)
+    unscaled = cells._replace(means=lows + cells.means * (highs - lows))
+    return name_clusters(mixture.fit(scored, kmeans.best_start(unscaled, CLUSTERS, seed)))
 
 
 LEARNED_METHODS: dict[str, Callable[[Customers], DataFrame]] = {
@@ -94,10 +94,6 @@ def _gridded(rows: DataFrame) -> tuple[DataFrame, Cells]:
     return celled.drop("cluster_no"), summarize(celled, 2 * CELL_LIMIT)
 
 
-def _start(customers: Customers, seed: int) -> np.ndarray:
-    return kmeans.best_start(_gridded(customers.rows)[1], CLUSTERS, seed)
-
-
 def _nobody(scored: DataFrame, *figures: str) -> DataFrame:
     """The result for a table without customers: no rows, but all columns."""
     nulls = (f"double(NULL) AS {name}" for name in figures)

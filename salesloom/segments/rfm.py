@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.labels import city_label, company_label
+from salesloom.functions.labels import city_label, without_branch
 from salesloom.functions.numbers import edges_below, exact_sum, in_millions, whole_mean
 from salesloom.functions.text import strip
 from salesloom.operators.ordering import approximate_quartiles, numbered, quartile_edges
@@ -24,12 +24,17 @@ POINT = ("frequency_scaled", "monetary_scaled", "age_scaled", "recency_scaled")
 _QUARTILED = ("recency", "monetary")
 
 
+def customer_spelling() -> list[Column | str]:
+    """Cheap keys to sum lines under before their customer is cleaned; branches fall together."""
+    return ["customer_id", without_branch(DIRECT).alias("customer_name"), "city"]
+
+
 def customer_labels() -> dict[str, Column]:
     """The cleaned columns that identify a line's customer; all null for a line without an id."""
     has_id = F.isnotnull("customer_id")
     return {
         "customer_id": strip("customer_id"),
-        "company": F.when(has_id, company_label(DIRECT)),
+        "company": F.when(has_id, strip(without_branch(DIRECT))),
         "city": F.when(has_id, city_label()),
     }
 
@@ -47,7 +52,7 @@ def line_totals() -> list[Column]:
 
 def customer_totals(sales: DataFrame) -> DataFrame:
     """``line_totals`` per customer, and in one more row those of the lines without an id."""
-    by_spelling = sales.groupBy("customer_id", "customer_name", "city").agg(*line_totals())
+    by_spelling = sales.groupBy(*customer_spelling()).agg(*line_totals())
     sums = map(exact_sum, ("line_count", "frequency", "spend", "day_sum"))
     customers = by_spelling.withColumns(customer_labels()).groupBy(*CUSTOMER)
     return customers.agg(*sums, F.expr("max(last_invoice) AS last_invoice"))

@@ -11,10 +11,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIELD_BYTES = 8
+_FEW_PARTITIONS = 256
 _folder_lock = threading.Lock()
 
 
@@ -64,19 +66,28 @@ class Measured:
 
 def measure(rows: DataFrame, *figures: Column) -> Measured:
     """Materialise rows and, in the same pass, take their size and any named aggregates."""
+    limit = _small_limit(rows.sparkSession)
+    row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType, limit) for f in rows.schema)
+    size = (F.expr("count(1) AS _count"), F.expr(f"sum(double({row_bytes})) AS _bytes"))
     observation = Observation()
-    row_bytes = " + ".join(_field_bytes(name, kind) for name, kind in rows.dtypes)
-    size = (F.expr("count(1) AS _count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"))
     stored = materialize(rows.observe(observation, *size, *figures))
     seen = observation.get
-    count, is_small = seen.pop("_count"), seen.pop("_bytes") <= _small_limit(rows.sparkSession)
+    count, is_small = seen.pop("_count"), (seen.pop("_bytes") or 0) <= limit
     return Measured(stored, count, is_small, seen)
 
 
-def _field_bytes(name: str, kind: str) -> str:
-    if kind.startswith(("string", "array", "struct", "map")):
-        return f"coalesce(octet_length(string(`{name}`)), 0L) + {2 * _FIELD_BYTES}"
-    return str(_FIELD_BYTES)
+def _bytes(value: str, kind: DataType, limit: int) -> str:
+    """SQL for the size of a value.
+
+    Sizing a list means printing it, which is not worth doing for a result that fills many
+    partitions: that counts as large unseen.
+    """
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes(f"{value}.`{f.name}`", f.dataType, limit) for f in kind)
+    printed = f"coalesce(octet_length(string({value})), 0L) + {2 * _FIELD_BYTES}"
+    if isinstance(kind, (ArrayType, MapType)):
+        return f"IF(spark_partition_id() < {_FEW_PARTITIONS}, {printed}, {max(limit, 0) + 1}L)"
+    return printed if isinstance(kind, StringType) else str(_FIELD_BYTES)
 
 
 def _small_limit(spark: SparkSession) -> int:

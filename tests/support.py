@@ -1,22 +1,70 @@
-"""Comparing results, and running the SQL statements over a folder of tables."""
+"""Building small inputs, running the SQL statements, and comparing results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from decimal import Decimal
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from salesloom.schemas import TABLES
+from salesloom.sources.inputs import literal_rows
 
 INPUT_TABLES = (
     *("drop_files", "report_grid", "sheet_exports", "customer_master", "geo_reference"),
     *("sales_direct", "sales_distributor", "chart_doc", "chart_requests"),
 )
 
+# Under these settings nothing counts as small, and shuffles keep all their partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 Record = Mapping[str, Any]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def table_of(spark: SparkSession, name: str, rows: Iterable[Record]) -> DataFrame:
+    """Rows in the schema of a stored table; columns not given are null."""
+    values = [[row.get(column) for column in TABLES[name]] for row in rows]
+    return literal_rows(spark, values, TABLES[name])
+
+
+def sheet(file_id: int, rows: Iterable[list], name: str = "Sheet1") -> list[Record]:
+    """The grid rows of one sheet."""
+    numbered = enumerate(rows, start=1)
+    return [dict(file_id=file_id, sheet=name, row_no=no, cells=cells) for no, cells in numbered]
+
+
+def sale(day: str = "2021-03-01", million: str | None = "1", **columns: Any) -> Record:
+    """A stored sales line with a given revenue, and plain values wherever none is given."""
+    amount = million and Decimal(million)
+    return {
+        **dict(sku="BOOSTER A", series_num="1", customer_id="1", customer_name="Toko A"),
+        **dict(city="KOTA", province="WEST", qty_packs=Decimal(720), qty_mc=Decimal(1)),
+        **dict(amount=amount and amount * 1_000_000, amount_million=amount),
+        **dict(invoice_date=dt.date.fromisoformat(day), system_date=dt.date(2021, 3, 11)),
+        **columns,
+    }
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a folder's tables as views."""
     connection = duckdb.connect()
