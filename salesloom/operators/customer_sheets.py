@@ -31,8 +31,8 @@ _WORD = r"[\p{L}\p{N}_]"
 CENTER_CODE = rf"(?<!{_WORD}){_WORD}+[\p{{Nd}}-]{_WORD}+"
 
 
-def customer_rows(grid: DataFrame) -> DataFrame:
-    """The rows of both sheets of every workbook as one upper-cased list.
+def customer_rows(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of both sheets of the workbooks in ``files`` as one upper-cased list.
 
     The distributor's own numbers mean nothing here, so a centre is identified by the code in its
     name or, without brackets, by the name itself.
@@ -43,7 +43,11 @@ def customer_rows(grid: DataFrame) -> DataFrame:
     )
     is_distributor = F.col("channel") == DISTRIBUTOR
     marked = F.when(is_distributor & (F.get("cells", 0) == DISTRIBUTOR_HEADER), F.col("row_no"))
-    headers = rows.groupBy(*sheet).agg(F.coalesce(F.min(marked), F.min("row_no")).alias("header"))
+    headers = (
+        rows.groupBy(*sheet)
+        .agg(F.coalesce(F.min(marked), F.min("row_no")).alias("header"))
+        .join(files, "file_id", "left_semi")
+    )
 
     name = F.get("cells", 1)
     code = F.when(name.contains("("), F.regexp_substr(name, F.lit(CENTER_CODE))).otherwise(name)

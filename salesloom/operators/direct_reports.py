@@ -18,6 +18,7 @@ from salesloom.functions.numbers import exact_sum, in_millions
 from salesloom.operators.joins import lookup
 from salesloom.operators.reports import SalesReports, product_columns
 from salesloom.settings import DEFAULTS, DIRECT, Settings
+from salesloom.sources.scratch import materialize
 
 HEADER_MARK = "Date"
 SUBTOTAL_MARK = "Total"
@@ -30,24 +31,25 @@ class DirectReports(SalesReports):
 
     def _find_sections(self) -> DataFrame:
         headers = (
-            self.sheet.where(F.array_contains("cells", HEADER_MARK))
+            self.sheets.where(F.array_contains("cells", HEADER_MARK))
             .groupBy("file_id")
-            .agg(F.min("row_no").alias("start_row"))
+            .agg(F.expr("min(row_no) AS start_row"), F.expr("min_by(cells, row_no) AS header"))
+            .join(self.files, "file_id", "left_semi")
+            .transform(materialize)
         )
-        sheets = (
-            lookup(self.sheet, headers, ["file_id"], "inner")
-            .where("row_no >= start_row")
-            .groupBy("file_id", "start_row")
+        # Row numbers may have gaps. Finding the neighbours reads those numbers, but no cells.
+        bounds = (
+            lookup(self.sheets, headers.drop("header"), ["file_id"], "inner")
+            .groupBy("file_id")
             .agg(
-                F.expr("min_by(cells, row_no) AS header"),
-                F.expr("min(nullif(row_no, start_row)) AS sub_header_row"),
+                F.expr("min(row_no) FILTER (WHERE row_no > start_row) AS sub_header_row"),
                 F.expr("max(row_no) AS total_row"),
-                F.expr("max_by(cells, row_no) AS total_cells"),
             )
-            .withColumn("named", columns_where("header", F.isnotnull))
         )
+        named = columns_where("header", F.isnotnull)
+        sheets = headers.withColumn("named", named).join(bounds, "file_id")
         return sheets.select(
-            *("file_id", "start_row", "sub_header_row", "total_row", "total_cells"),
+            *("file_id", "start_row", "sub_header_row", "total_row"),
             F.expr("true AS usable"),
             F.expr("get(named, 0) AS date_col"),
             F.expr("get(named, 1) AS id_col"),
@@ -57,7 +59,7 @@ class DirectReports(SalesReports):
 
     def _body(self) -> DataFrame:
         return (
-            lookup(self.sheet, self.sections, ["file_id"], "inner")
+            lookup(self.sheets, self.sections, ["file_id"], "inner")
             .where("row_no > sub_header_row AND row_no < total_row")
             .where(~cell_at("cells", "id_col").eqNullSafe(SUBTOTAL_MARK))
         )

@@ -36,35 +36,40 @@ class DistributorReports(SalesReports):
     @cached_property
     def _rows(self) -> DataFrame:
         """Trimmed rows, each knowing the nearest block start above it and the row before it."""
-        rows = self.sheet.withColumn("cells", trimmed("cells")).withColumn(
-            "starts_block", F.when(F.array_contains("cells", START_MARK), F.col("row_no"))
+        rows = (
+            lookup(self.sheets, self.files, ["file_id"], "left_semi")
+            .withColumn("cells", trimmed("cells"))
+            .withColumn("is_start", F.array_contains("cells", START_MARK).eqNullSafe(True))
         )
-        # Wrapped in a struct, a row without a digit still hides the rows above it.
-        title = F.struct(first_digit(F.get(F.array_compact("cells"), 0)).alias("digit"))
-        above = {"start_row": F.col("starts_block"), "title": title}
+        digit = first_digit(F.get(F.array_compact("cells"), 0)).alias("digit")
+        above = {
+            "start_row": F.expr("IF(is_start, row_no, NULL)"),
+            "previous": F.struct("is_start", digit),
+        }
         return materialize(look_back(rows, ["file_id"], above))
 
     def _find_sections(self) -> DataFrame:
-        # A start row heads its own block, and also follows the last row of the block before.
-        members = self._rows.withColumn(
-            "start_row", F.expr("explode(array_compact(array(start_row, starts_block)))")
-        ).selectExpr(
-            "*",
-            "nullif(row_no, start_row) AS later_row",
-            f"IF(starts_block IS NULL AND array_contains(cells, '{END_MARK}'), row_no, NULL) AS ends",
-        )
-        blocks = members.groupBy("file_id", "start_row").agg(
-            F.expr("min_by(title.digit, row_no) AS series_num"),
-            F.expr("min_by(cells, row_no) AS header"),
-            F.expr("min(later_row) AS sub_header_row"),
-            F.expr("coalesce(min_by(cells, later_row), array()) AS sub_header"),
-            F.expr("min(ends) AS total_row"),
-            F.expr("min_by(cells, ends) AS total_cells"),
+        is_end = F.array_contains("cells", END_MARK) & ~F.col("is_start")
+        # A start row heads its own block, and may also be the sub-header of the block before.
+        blocks_of_row = "explode(array_compact(array(start_row, IF(is_start, row_no, NULL))))"
+        blocks = (
+            self._rows.withColumn("end_row", F.when(is_end, F.col("row_no")))
+            .where("is_start OR previous.is_start OR end_row IS NOT NULL")
+            .withColumn("start_row", F.expr(blocks_of_row))
+            .withColumn("later_row", F.nullif("row_no", "start_row"))
+            .groupBy("file_id", "start_row")
+            .agg(
+                F.expr("min_by(previous.digit, row_no) AS series_num"),
+                F.expr("min_by(cells, row_no) AS header"),
+                F.expr("min(later_row) AS sub_header_row"),
+                F.expr("coalesce(min_by(cells, later_row), array()) AS sub_header"),
+                F.expr("min(end_row) AS total_row"),
+            )
         )
         quantities = columns_where("sub_header", lambda cell: cell == QUANTITY_MARK)
         complete = "total_row IS NOT NULL AND series_num IS NOT NULL"
         return blocks.select(
-            *("file_id", "start_row", "sub_header_row", "total_row", "total_cells", "series_num"),
+            *("file_id", "start_row", "sub_header_row", "total_row", "series_num"),
             F.array_position("header", START_MARK).cast("int").alias("date_col"),
             F.array_position("sub_header", CENTER_MARK).cast("int").alias("center_col"),
             product_columns("header", quantities).alias("products"),

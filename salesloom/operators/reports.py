@@ -15,14 +15,24 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cells import cell_at, is_blank, number, number_or_zero
 from salesloom.functions.dates import strict_date
+from salesloom.operators.joins import lookup
 from salesloom.operators.ordering import look_back
 from salesloom.settings import DEFAULTS, Settings
+from salesloom.sources.inputs import union_all
 from salesloom.sources.scratch import Measured, measure
 
 REPORT_SHEET = "Sheet1"
 
 _SECTION = ("file_id", "total_row")
 
+# A row's two cells for every product of its section, still as text.
+_PAIRS = """
+    transform(products, product -> struct(
+        product.col_no,
+        product.heading,
+        try_element_at(cells, product.col_no) AS qty_packs,
+        try_element_at(cells, product.col_no + 1) AS amount))"""
+
 
 def product_columns(header: str, columns: Column) -> Column:
     """For each quantity column, its ``col_no`` and the ``heading`` that the header row gives it."""
@@ -32,17 +42,23 @@ def product_columns(header: str, columns: Column) -> Column:
 
 
 class SalesReports(ABC):
-    """The uploaded reports of one channel, given as their grid rows."""
+    """The uploaded reports of one channel: those sheets of ``grid`` whose id is in ``files``."""
 
     channel: str
 
-    def __init__(self, grid: DataFrame) -> None:
-        self.sheet = grid.where(F.col("sheet") == REPORT_SHEET).select("file_id", "row_no", "cells")
+    def __init__(self, grid: DataFrame, files: DataFrame) -> None:
+        self.sheets = grid.where(F.col("sheet") == REPORT_SHEET).select("file_id", "row_no", "cells")
+        self.files = files.select("file_id")
+
+    @property
+    def _rows(self) -> DataFrame:
+        """The rows in which sections lie, with their cells as this channel reads them."""
+        return self.sheets
 
     @abstractmethod
     def _find_sections(self) -> DataFrame:
         """One row per section with at least ``file_id``, ``start_row``, ``usable``, ``total_row``,
-        ``total_cells``, ``date_col`` and ``products`` (see ``product_columns``)."""
+        ``date_col`` and ``products`` (see ``product_columns``)."""
 
     @abstractmethod
     def _body(self) -> DataFrame:
@@ -96,9 +112,11 @@ class SalesReports(ABC):
     def total_check(self) -> DataFrame:
         """Each product's printed totals beside the sums of the lines that were read."""
         product = [*_SECTION, "col_no"]
+        total_rows = self._rows.selectExpr("file_id", "row_no AS total_row", "cells")
         printed = (
-            self.sections.rows.where("usable")
-            .select(*_SECTION, F.inline(_pairs("total_cells")))
+            lookup(total_rows, self.sections, _SECTION, "inner")
+            .where("usable")
+            .select(*_SECTION, F.inline(F.expr(_PAIRS)))
             .select(
                 *product,
                 number_or_zero("qty_packs").alias("printed_qty"),
@@ -118,12 +136,11 @@ class SalesReports(ABC):
             )
         )
 
-    def layout_check(self, files: DataFrame) -> DataFrame:
-        """For each of ``files``, whether its layout could be read, its size and empty columns."""
+    def layout_check(self) -> DataFrame:
+        """For each file, whether its layout could be read, its size and its empty columns."""
         shapes = (
-            self.sheet.selectExpr(
-                "file_id", "size(cells) AS width", "posexplode_outer(cells) AS (index, cell)"
-            )
+            lookup(self.sheets, self.files, ["file_id"], "left_semi")
+            .selectExpr("file_id", "size(cells) AS width", "posexplode_outer(cells) (index, cell)")
             .groupBy("file_id")
             .agg(
                 F.expr("count_if(coalesce(index, 0) = 0) AS row_count"),
@@ -133,7 +150,7 @@ class SalesReports(ABC):
         )
         layouts = self.sections.rows.groupBy("file_id").agg(F.expr("every(usable) AS usable"))
         line_counts = self.lines.groupBy("file_id").agg(F.expr("count(1) AS line_count"))
-        facts = files.select("file_id")
+        facts = self.files
         for known in (shapes, layouts, line_counts):
             facts = facts.join(known, "file_id", "left")
         return facts.fillna(0, ["row_count", "width", "line_count"]).selectExpr(
@@ -145,29 +162,18 @@ class SalesReports(ABC):
             "IF(width = 0, array(), array_except(sequence(1, width), used)) AS empty_columns",
         )
 
-    def layout_problems(self, files: DataFrame) -> DataFrame:
-        """What a load has to skip: those of ``files`` without a header, and unusable blocks."""
+    def layout_problems(self) -> DataFrame:
+        """What a load has to skip: files without a header, and unusable blocks."""
         sections = self.sections.rows
-        headless = files.select("file_id").join(
-            sections.select("file_id").distinct(), "file_id", "left_anti"
-        )
-        problems = headless.selectExpr("file_id", "'no_header' AS status").unionByName(
-            sections.where("NOT usable").selectExpr("file_id", "'bad_block' AS status", "start_row"),
-            allowMissingColumns=True,
-        )
-        return problems.withColumn("channel", F.lit(self.channel))
-
-
-def _pairs(cells: str) -> Column:
-    """A row's two cells for every product of its section, still as text."""
-    return F.expr(
-        f"""transform(products, product -> struct(
-                product.col_no, product.heading,
-                try_element_at({cells}, product.col_no) AS qty_packs,
-                try_element_at({cells}, product.col_no + 1) AS amount))"""
-    )
+        headless = self.files.join(sections.select("file_id").distinct(), "file_id", "left_anti")
+        unusable = sections.where("NOT usable")
+        problems = [
+            headless.selectExpr("file_id", "'no_header' AS status"),
+            unusable.selectExpr("file_id", "'bad_block' AS status", "start_row"),
+        ]
+        return union_all(problems).withColumn("channel", F.lit(self.channel))
 
 
 def _filled_pairs() -> Column:
     """Only the pairs that hold something. Most hold nothing, and need not be shuffled."""
-    return F.filter(_pairs("cells"), lambda p: ~(is_blank(p["qty_packs"]) & is_blank(p["amount"])))
+    return F.filter(F.expr(_PAIRS), lambda p: ~(is_blank(p["qty_packs"]) & is_blank(p["amount"])))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from salesloom.operators.customer_sheets import customer_rows
 from salesloom.operators.direct_reports import DirectReports
 from salesloom.operators.distributor_reports import DistributorReports
-from salesloom.operators.joins import lookup
 from salesloom.operators.reports import SalesReports
 from salesloom.settings import DIRECT, DISTRIBUTOR
 
@@ -52,20 +51,16 @@ class Uploads:
     files: DataFrame
     grid: DataFrame
 
-    def files_of(self, kind: str) -> DataFrame:
-        """The ids of the files of one kind."""
-        return self.files.where(F.col("kind") == kind).select("file_id")
-
-    def rows_of(self, kind: str) -> DataFrame:
-        """The grid rows of the files of one kind."""
-        if "kind" in self.grid.columns:
-            return self.grid.where(F.col("kind") == kind)
-        return lookup(self.grid, self.files_of(kind), ["file_id"], "left_semi")
+    def of_kind(self, kind: str) -> tuple[DataFrame, DataFrame]:
+        """The grid, narrowed where that takes no join, and the files of one kind."""
+        wanted = F.col("kind") == kind
+        grid = self.grid.where(wanted) if "kind" in self.grid.columns else self.grid
+        return grid, self.files.where(wanted)
 
     def reports(self, channel: str) -> SalesReports:
         """The sales reports of a channel."""
-        return _REPORT_READERS[channel](self.rows_of(channel))
+        return _REPORT_READERS[channel](*self.of_kind(channel))
 
     def customers(self) -> DataFrame:
         """The rows of the customer workbooks."""
-        return customer_rows(self.rows_of(MASTER))
+        return customer_rows(*self.of_kind(MASTER))

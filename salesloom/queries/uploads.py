@@ -67,8 +67,7 @@ def distributor_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each sales report still has the expected layout, with its size and empty columns."""
-    uploads = uploads_in(spark, folder)
-    return _both(uploads, lambda reports: reports.layout_check(uploads.files_of(reports.channel)))
+    return _both(uploads_in(spark, folder), SalesReports.layout_check)
 
 
 def unreadable_report_cells(
@@ -86,11 +85,11 @@ def report_total_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _direct(spark: SparkSession, folder: str) -> DirectReports:
-    return DirectReports(uploads_in(spark, folder).rows_of(DIRECT))
+    return DirectReports(*uploads_in(spark, folder).of_kind(DIRECT))
 
 
 def _distributor(spark: SparkSession, folder: str) -> DistributorReports:
-    return DistributorReports(uploads_in(spark, folder).rows_of(DISTRIBUTOR))
+    return DistributorReports(*uploads_in(spark, folder).of_kind(DISTRIBUTOR))
 
 
 def _both(uploads: Uploads, check: Callable[[SalesReports], DataFrame]) -> DataFrame:

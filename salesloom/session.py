@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles several hundred stages, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the call site of every column operation slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never forget a key, so their state belongs on disk rather than on the heap.

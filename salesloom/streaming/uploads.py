@@ -24,9 +24,18 @@ REPORT_LOAD = "report_load"
 def start_file_intake(
     listing: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Route each spreadsheet in a stream of listings, and record it in ``arrival_status``."""
+    """Route each spreadsheet in a stream of listings, and record it in ``arrival_status``.
+
+    A file that a later listing names again is not recorded again.
+    """
+    table = warehouse.table("arrival_status")
+
+    def write(listed: DataFrame, batch: str) -> None:
+        fresh = listed.dropDuplicates(["file_id"]).join(table.read(), "file_id", "left_anti")
+        table.append(fresh, batch)
+
     statuses = status_rows(route(listing), utc_day("uploaded_at"))
-    return start(statuses, warehouse, FILE_INTAKE, warehouse.table("arrival_status").append, every)
+    return start(statuses, warehouse, FILE_INTAKE, write, every)
 
 
 def start_report_load(
