@@ -58,11 +58,13 @@ class ChartData:
     def together(self, *labels: str) -> ChartData:
         """The same data after the one shuffle that all later grouping within ``labels`` needs.
 
-        For labels that include the company only: condensing has left even the biggest one no
-        more rows than it has places, products and periods.
+        This is safe only if the labels include the company, since condensing has left even the
+        biggest one no more rows than it has places, products and periods. A whole city can be
+        large, so for other labels the data stays where it is and is summed there first.
         """
-        shuffled = replace(self, lines=self.lines.repartition(*self.scope, *labels))
-        return shuffled if "company" in labels else self
+        if "company" not in labels:
+            return self
+        return replace(self, lines=self.lines.repartition(*self.scope, *labels))
 
     def stored(self) -> ChartData:
         """The same data, materialised for charts that read it more than once."""
@@ -86,7 +88,7 @@ def charted(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def clean_lines(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One cleaned row per charted line of ``sales``, which has a ``channel`` column."""
-    return _clean(_with_company(charted(sales, settings)), list(_CLEANERS)).select(
+    return _clean(_shortened(charted(sales, settings)), list(_CLEANERS)).select(
         "channel", "invoice_date", "company", *PLACE, *PRODUCT, "product", *MEASURES, *POSITION
     )
 
@@ -106,7 +108,7 @@ def chart_data(
     cleaned = [name for name in details if name not in _PERIODS]
     keys: list[Column | str] = ["channel", *cleaned]
     keys += [_PERIODS[name]("invoice_date").alias(name) for name in details if name in _PERIODS]
-    sales = _with_company(charted(sales, settings))
+    sales = _shortened(charted(sales, settings))
     if windows is not None:
         sales = sales.where(in_any(windows))
         keys += _sides(windows)
@@ -127,9 +129,10 @@ def _sides(windows: Sequence[DateWindow]) -> list[Column]:
     return [F.expr(f"{bound} AS side_{number}") for number, bound in enumerate(bounds)]
 
 
-def _with_company(sales: DataFrame) -> DataFrame:
+def _shortened(sales: DataFrame) -> DataFrame:
+    """Cut branches off names and districts off cities, which is cheap enough for every line."""
     names = (F.when(F.col("channel") == name, labels.without_branch(name)) for name in CHANNELS)
-    return sales.withColumn("company", F.coalesce(*names))
+    return sales.withColumns({"company": F.coalesce(*names), "city": labels.without_district()})
 
 
 def _clean(rows: DataFrame, details: Sequence[str]) -> DataFrame:

@@ -63,8 +63,8 @@ def city_map(data: ChartData) -> DataFrame:
     )
     return shown(
         _sized(cities, data.scope, PLACE),
-        *(*data.scope, *PLACE, *MEASURES, "province_total", "city_percentage"),
-        *("size_category", *POSITION, "city_color"),
+        *data.scope, *PLACE, *MEASURES, "province_total", "city_percentage",
+        "size_category", *POSITION, "city_color",
     )
 
 
@@ -88,8 +88,8 @@ def company_map(data: ChartData) -> DataFrame:
     )
     return shown(
         companies,
-        *(*data.scope, *BRANCH, *MEASURES, "company_percentage"),
-        *("size_category", *POSITION, "city_color", "company_color"),
+        *data.scope, *BRANCH, *MEASURES, "company_percentage",
+        "size_category", *POSITION, "city_color", "company_color",
     )
 
 

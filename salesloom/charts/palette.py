@@ -42,7 +42,7 @@ def product_palette(lines: DataFrame, scope: Sequence[str]) -> DataFrame:
         )
     )
     return products.select(
-        *(*scope, "sku", "series_num", "product", "stack", "base_color"),
+        *scope, "sku", "series_num", "product", "stack", "base_color",
         lighten("base_color", f"(step - 1) * {shade}").alias("color"),
         F.row_number().over(catalogue.orderBy("stack", "step")).alias("product_order"),
     )

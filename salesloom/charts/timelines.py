@@ -90,7 +90,7 @@ def monthly_bars(data: ChartData, label: str, home: str | None = None) -> DataFr
     months = data.lines.select(*data.scope, "month_start").distinct()
     labelled = months.withColumn("label", dates.month_label("month_start"))
     return lookup(monthly_amounts(data, label, home), labelled, data.scope, "inner").selectExpr(
-        *(*data.scope, label, "month_start", "label", *([home] if home else [])),
+        *data.scope, label, "month_start", "label", *([home] if home else []),
         "coalesce(try_element_at(amounts, month_start), 0) AS amount_million",
     )
 
@@ -102,7 +102,7 @@ def week_of_month_bars(sales: DataFrame) -> DataFrame:
     centre's month has a row.
     """
     weekly = sales.groupBy(
-        *("customer_name", *PRODUCT),
+        "customer_name", *PRODUCT,
         dates.month_start("invoice_date").alias("month_start"),
         dates.week_of_month("invoice_date").alias("week"),
     ).agg(exact_sum("amount"))
@@ -125,7 +125,7 @@ def week_of_month_bars(sales: DataFrame) -> DataFrame:
         flagged.selectExpr("*", f"stack({len(weeks)}, {cells}) AS (week_of_month, amount, sold)")
         .where("sold")
         .select(
-            *("center", "month_start", "week_of_month", "product"),
+            "center", "month_start", "week_of_month", "product",
             F.greatest(monday, "month_start").alias("beg_date"),
             F.least(F.date_add(monday, 6), F.last_day("month_start")).alias("end_date"),
             F.expr("CAST(amount AS DECIMAL(28, 2)) AS amount"),
@@ -141,9 +141,9 @@ def _product_vectors(data: ChartData, period: str, axis: str) -> DataFrame:
     spans = one_per_scope.withColumn("periods", F.expr(axis))
     styled = lookup(sparse, data.palette, [*data.scope, *PRODUCT])
     return styled.join(spans, list(data.scope)).selectExpr(
-        *(*data.scope, "company", "product", f"first_{period}", f"last_{period}"),
+        *data.scope, "company", "product", f"first_{period}", f"last_{period}",
         "transform(periods, start -> coalesce(try_element_at(amounts, start), 0)) AS data",
-        *("color", "stack"),
+        "color", "stack",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from salesloom.plans.batch_run import STAGES, BatchRun, StageFailed
@@ -52,7 +53,8 @@ def _request(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
     exports = read_sheet_files(warehouse.spark, options.folder)
-    print(f"{land_sheets(warehouse, exports, str(options.date)).count()} rows landed")
+    landed = land_sheets(warehouse, exports, f"{options.date}-{uuid.uuid4().hex[:8]}")
+    print(f"{landed.count()} rows landed")
 
 
 def _backfill(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -82,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--to-date")
     request.set_defaults(command=_request)
 
-    land = commands.add_parser("land", parents=[shared], help="store CSV sheets as grid rows")
+    land = commands.add_parser("land", parents=[shared], help="land CSV sheets for the next run")
     land.add_argument("folder", help="holds one WORKBOOK/SHEET.csv per sheet")
     land.set_defaults(command=_land)
 

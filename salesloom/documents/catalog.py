@@ -27,7 +27,8 @@ _MONTHS = (*PLACE, "company", "month_start")
 
 # For each shape of body, how to parse it into an array with the revenue of every record in it.
 _DATASETS = "datasets array<struct<data array<double>>>"
-_LISTED = "from_json(json_file, 'output array<struct<amount_million double>>').output.amount_million"
+_OUTPUT = "output array<struct<amount_million double>>"
+_LISTED = f"from_json(json_file, '{_OUTPUT}').output.amount_million"
 _SERIES = "from_json(json_file, 'data array<double>').data"
 _BARS = f"flatten(from_json(json_file, '{_DATASETS}').datasets.data)"
 _BARS_BY_CITY = f"""flatten(transform(

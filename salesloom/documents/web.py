@@ -58,8 +58,8 @@ def province_map(data: ChartData, pager: Pager, graph_type: str) -> DataFrame:
 def city_map(data: ChartData, pager: Pager, graph_type: str) -> DataFrame:
     """The city markers, by province."""
     entry = _entry(
-        *(*PLACE, *MEASURES, "city_color", "city_percentage"),
-        *("longitude", "latitude", "province_total", "size_category"),
+        *PLACE, *MEASURES, "city_color", "city_percentage",
+        "longitude", "latitude", "province_total", "size_category",
     )
     pages = pager.pages(maps.city_map(data), PLACE, entry)
     return pager.bodies(pages, _listing(graph_type, "None"))
@@ -68,8 +68,8 @@ def city_map(data: ChartData, pager: Pager, graph_type: str) -> DataFrame:
 def company_map(data: ChartData, pager: Pager, graph_type: str) -> DataFrame:
     """The company markers, by province and city."""
     entry = _entry(
-        *(*maps.BRANCH, *MEASURES, "size_category", "company_percentage"),
-        *("city_color", "company_color", "longitude", "latitude"),
+        *maps.BRANCH, *MEASURES, "size_category", "company_percentage",
+        "city_color", "company_color", "longitude", "latitude",
     )
     pages = pager.pages(maps.company_map(data), maps.BRANCH, entry)
     return pager.bodies(pages, _listing(graph_type, "None"))

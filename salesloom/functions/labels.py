@@ -17,9 +17,14 @@ def without_branch(channel: str) -> Column:
     return before("customer_name", BRANCH_MARKERS[channel])
 
 
+def without_district() -> Column:
+    """``city`` up to the comma that may start a district, untrimmed."""
+    return before("city", ",")
+
+
 def city_label() -> Column:
-    """``city`` in title case, without the district that may follow a comma."""
-    return title_case(before(F.coalesce("city", F.lit(UNKNOWN_CITY)), ","))
+    """``city`` in title case and without its district."""
+    return title_case(F.coalesce(without_district(), F.lit(UNKNOWN_CITY)))
 
 
 def province_label() -> Column:

@@ -55,7 +55,7 @@ def customer_rows(grid: DataFrame, files: DataFrame) -> DataFrame:
         lookup(rows, headers, sheet, "inner")
         .where("row_no > header AND exists(cells, cell -> cell IS NOT NULL)")
         .select(
-            *(*sheet, "row_no"),
+            *sheet, "row_no",
             F.when(is_distributor, code).otherwise(F.get("cells", 0)).alias("customer_id"),
             *(
                 F.expr(f"upper(get(cells, {index})) AS {detail}")

@@ -49,7 +49,7 @@ class DirectReports(SalesReports):
         named = columns_where("header", F.isnotnull)
         sheets = headers.withColumn("named", named).join(bounds, "file_id")
         return sheets.select(
-            *("file_id", "start_row", "sub_header_row", "total_row"),
+            "file_id", "start_row", "sub_header_row", "total_row",
             F.expr("true AS usable"),
             F.expr("get(named, 0) AS date_col"),
             F.expr("get(named, 1) AS id_col"),
@@ -87,7 +87,7 @@ class DirectReports(SalesReports):
             .withColumn("packs_per_carton", products.packs_per_carton("sku", settings))
             .select(
                 F.col("heading").alias("sku_type"),
-                *("sku", "series_num", "packs_per_carton", "line_count"),
+                "sku", "series_num", "packs_per_carton", "line_count",
                 F.expr("double(qty_packs) / packs_per_carton AS qty_mc"),
                 in_millions("amount").cast("double").alias("amount_million"),
             )

@@ -69,7 +69,7 @@ class DistributorReports(SalesReports):
         quantities = columns_where("sub_header", lambda cell: cell == QUANTITY_MARK)
         complete = "total_row IS NOT NULL AND series_num IS NOT NULL"
         return blocks.select(
-            *("file_id", "start_row", "sub_header_row", "total_row", "series_num"),
+            "file_id", "start_row", "sub_header_row", "total_row", "series_num",
             F.array_position("header", START_MARK).cast("int").alias("date_col"),
             F.array_position("sub_header", CENTER_MARK).cast("int").alias("center_col"),
             product_columns("header", quantities).alias("products"),
@@ -93,6 +93,6 @@ class DistributorReports(SalesReports):
     def blocks(self) -> DataFrame:
         """Every block with its rows, series and products, and whether lines can be read from it."""
         return self.sections.rows.selectExpr(
-            *("file_id", "start_row", "total_row AS end_row", "series_num"),
-            *("products.heading AS skus", "usable"),
+            "file_id", "start_row", "total_row AS end_row", "series_num",
+            "products.heading AS skus", "usable",
         )

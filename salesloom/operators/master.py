@@ -133,7 +133,7 @@ def snapshot_changes(master: DataFrame) -> DataFrame:
                 ELSE 'changed' END AS change_type""",
         f"""IF(old IS NULL OR new IS NULL, array(), array_compact(array({differing})))
             AS changed_columns""",
-        *("old.city AS old_city", "new.city AS new_city"),
+        "old.city AS old_city", "new.city AS new_city",
     )
 
 

@@ -47,7 +47,8 @@ class SalesReports(ABC):
     channel: str
 
     def __init__(self, grid: DataFrame, files: DataFrame) -> None:
-        self.sheets = grid.where(F.col("sheet") == REPORT_SHEET).select("file_id", "row_no", "cells")
+        sheets = grid.where(F.col("sheet") == REPORT_SHEET)
+        self.sheets = sheets.select("file_id", "row_no", "cells")
         self.files = files.select("file_id")
 
     @property
@@ -85,7 +86,7 @@ class SalesReports(ABC):
     def lines(self) -> DataFrame:
         """One row per sale. Only a day's first row bears the date, so it is filled downwards."""
         rows = self._body().select(
-            *(*_SECTION, "row_no", *self._row_details()),
+            *_SECTION, "row_no", *self._row_details(),
             cell_at("cells", "date_col").alias("date_cell"),
             _filled_pairs().alias("pairs"),
         )
@@ -104,8 +105,8 @@ class SalesReports(ABC):
             .selectExpr("*", f"{both_cells} AS (offset, measure, cell_text)")
             .where(~is_blank("cell_text") & number("cell_text").isNull())
             .selectExpr(
-                *("file_id", "row_no", "col_no + offset AS col_no", "measure"),
-                *(f"'{self.channel}' AS channel", "heading", "cell_text"),
+                "file_id", "row_no", "col_no + offset AS col_no", "measure",
+                f"'{self.channel}' AS channel", "heading", "cell_text",
             )
         )
 
@@ -130,8 +131,8 @@ class SalesReports(ABC):
             printed.join(parsed, product, "left")
             .fillna(0, ["parsed_qty", "parsed_amount"])
             .selectExpr(
-                *(*product, f"'{self.channel}' AS channel"),
-                *("printed_qty", "printed_amount", "parsed_qty", "parsed_amount"),
+                *product, f"'{self.channel}' AS channel",
+                "printed_qty", "printed_amount", "parsed_qty", "parsed_amount",
                 "printed_qty <=> parsed_qty AND printed_amount <=> parsed_amount AS balanced",
             )
         )
@@ -154,11 +155,11 @@ class SalesReports(ABC):
         for known in (shapes, layouts, line_counts):
             facts = facts.join(known, "file_id", "left")
         return facts.fillna(0, ["row_count", "width", "line_count"]).selectExpr(
-            *("file_id", f"'{self.channel}' AS kind"),
+            "file_id", f"'{self.channel}' AS kind",
             """CASE WHEN row_count = 0 THEN 'no_sheet' WHEN usable IS NULL THEN 'no_header'
                     WHEN NOT usable THEN 'bad_block' WHEN line_count = 0 THEN 'no_lines'
                     ELSE 'ok' END AS status""",
-            *("line_count", "row_count", "width"),
+            "line_count", "row_count", "width",
             "IF(width = 0, array(), array_except(sequence(1, width), used)) AS empty_columns",
         )
 

@@ -37,7 +37,7 @@ def status_rows(routed: DataFrame, process_date: Column) -> DataFrame:
     extension = F.expr("substr(file_name, length(table_name) + 1)")
     archive_name = F.concat("table_name", F.lit("_"), process_date.cast("string"), extension)
     return routed.select(
-        *("file_id", "table_name", "kind"),
+        "file_id", "table_name", "kind",
         archive_name.alias("archive_name"),
         process_date.alias("process_date"),
         F.lit("processed").alias("process_status"),

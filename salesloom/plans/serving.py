@@ -78,7 +78,9 @@ def answer(
     stored = stored_documents(warehouse, request)
     if request.days is None or not stored.isEmpty():
         return Answer(stored, built=False)
-    pages = publish_range(warehouse, request.target, request.category, request.days, today, settings)
+    pages = publish_range(
+        warehouse, request.target, request.category, request.days, today, settings
+    )
     return Answer(pages, built=True)
 
 

@@ -30,8 +30,8 @@ def stored_problem_rows(spark: SparkSession, folder: str) -> DataFrame:
 def reupload_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The history without the lines that a batch repeated from the batch before it."""
     return history.without_reuploads(read_sales(spark, folder)).select(
-        *("channel", "system_date", "invoice_date", "customer_name"),
-        *("sku", "series_num", "qty_packs", "amount"),
+        "channel", "system_date", "invoice_date", "customer_name",
+        "sku", "series_num", "qty_packs", "amount",
     )
 
 
@@ -40,8 +40,8 @@ def lookback_windows(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_sales(spark, folder)
     windows = preset_windows(sales)
     return window_totals(sales, windows).select(
-        *("channel", "dt_range", "latest_date", cutoff(windows).alias("cutoff")),
-        *("line_count", "qty_mc", "amount_million"),
+        "channel", "dt_range", "latest_date", cutoff(windows).alias("cutoff"),
+        "line_count", "qty_mc", "amount_million",
     )
 
 

@@ -36,8 +36,8 @@ def rfm_scores_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The scores from approximate quartiles, for customer bases too large to sort."""
     scored = _customers(spark, folder).scored(approximate=True)
     return scored.select(
-        *(*CUSTOMER, "recency", "monetary", "f_score", "recency_edges", "monetary_edges"),
-        *("r_score", "m_score", "rfm_score"),
+        *CUSTOMER, "recency", "monetary", "f_score", "recency_edges", "monetary_edges",
+        "r_score", "m_score", "rfm_score",
     )
 
 

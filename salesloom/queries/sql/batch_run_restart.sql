@@ -1,7 +1,8 @@
 -- uses: customer_master_refresh, loaded_sales
 -- Every batch of the three loaded tables after one whole run.
 WITH stored AS (
-    SELECT 'customer_master' AS table_name, updated_date AS batch_date, customer_name, NULL AS amount
+    SELECT 'customer_master' AS table_name, updated_date AS batch_date, customer_name,
+           NULL AS amount
     FROM customer_master
     UNION ALL
     SELECT 'customer_master', updated_date, customer_name, NULL FROM customer_master_refresh

@@ -10,7 +10,8 @@ WITH slices AS (
     FROM slices
 )
 SELECT channel, province, city, company, sku, series_num, qty::DOUBLE AS qty_mc,
-       amount::DOUBLE AS amount_million, family::DOUBLE AS sku_total, whole::DOUBLE AS company_total,
+       amount::DOUBLE AS amount_million, family::DOUBLE AS sku_total,
+       whole::DOUBLE AS company_total,
        @percent(family; whole) AS sku_percentage, @percent(amount; whole) AS series_percentage,
        base_color
 FROM totals JOIN product_palette USING (channel, sku, series_num)

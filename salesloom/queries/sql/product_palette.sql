@@ -16,6 +16,7 @@ WITH families AS (
     FROM (SELECT DISTINCT channel, sku, series_num, product FROM chart_lines)
     JOIN families USING (channel, sku)
 )
-SELECT channel, sku, series_num, product, stack, base_color, @lighten(base_color; n * step) AS color,
+SELECT channel, sku, series_num, product, stack, base_color,
+       @lighten(base_color; n * step) AS color,
        (row_number() OVER (PARTITION BY channel ORDER BY stack, n))::INTEGER AS product_order
 FROM products

@@ -12,7 +12,8 @@ WITH totals AS (
     SELECT * FROM direct_report_lines UNION ALL BY NAME SELECT * FROM distributor_report_lines
 ), compared AS (
     SELECT t.file_id, total_row, c::INTEGER AS col_no, channel,
-           @number_or_zero(cells[c]) AS printed_qty, @number_or_zero(cells[c + 1]) AS printed_amount,
+           @number_or_zero(cells[c]) AS printed_qty,
+           @number_or_zero(cells[c + 1]) AS printed_amount,
            coalesce(sum(qty_packs), 0)::DECIMAL(28, 2) AS parsed_qty,
            coalesce(sum(amount), 0)::DECIMAL(28, 2) AS parsed_amount
     FROM totals t LEFT JOIN lines l

@@ -2,7 +2,8 @@
 -- The sales by place, after the master has placed those without a city.
 WITH lines AS (
     SELECT s.channel, amount,
-           coalesce(s.city, 'CITY NA') = 'CITY NA' AND coalesce(m.city, 'CITY NA') <> 'CITY NA' AS fix,
+           coalesce(s.city, 'CITY NA') = 'CITY NA'
+           AND coalesce(m.city, 'CITY NA') <> 'CITY NA' AS fix,
            if(fix, m.province, s.province) AS province, if(fix, m.city, s.city) AS city
     FROM all_sales s LEFT JOIN (SELECT * FROM current_buyers WHERE wins) m
       ON m.channel = s.channel AND buyer = if(s.channel = 'direct', s.customer_id, s.customer_name)

@@ -21,7 +21,8 @@ WITH ranges AS (
     FROM range_requests JOIN chart_doc USING (doc_target, category, from_date, to_date)
 )
 SELECT request_id,
-       CASE WHEN kind IS NULL OR kind NOT IN ('direct', 'distributor', 'rfm') THEN 'unknown_category'
+       CASE WHEN kind IS NULL OR kind NOT IN ('direct', 'distributor', 'rfm')
+                THEN 'unknown_category'
             WHEN kind = 'rfm' THEN 'segments' WHEN no_dates THEN 'preset'
             WHEN turn IS NULL THEN 'bad_range' WHEN count(process_date) > 0 THEN 'stored'
             WHEN turn = 1 THEN 'compute' ELSE 'reused' END AS outcome,

@@ -32,8 +32,8 @@ def stream_report_load(spark: SparkSession, folder: str, run_date: dt.date = RUN
     replay(spark, _tables(spark, folder, "report_grid"), by_upload, start)
     loaded = by_channel({name: uploads.streamed_sales(warehouse, name) for name in CHANNELS})
     return loaded.select(
-        *("channel", "invoice_date", "customer_id", "customer_name", "sku", "series_num"),
-        *("qty_mc", "qty_packs", "amount", "city", "province", "system_date"),
+        "channel", "invoice_date", "customer_id", "customer_name", "sku", "series_num",
+        "qty_mc", "qty_packs", "amount", "city", "province", "system_date",
     )
 
 

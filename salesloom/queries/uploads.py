@@ -16,13 +16,13 @@ from salesloom.plans.intake import land_sheets, take_uploads
 from salesloom.queries.common import RUN_DATE, uploads_in
 from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS, DIRECT, DISTRIBUTOR
-from salesloom.sources.inputs import read_table, union_all
+from salesloom.sources.inputs import read_table, read_uploads, union_all
 from salesloom.sources.warehouse import Warehouse
 
 
 def drop_folder_intake(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Route, archive and record every uploaded spreadsheet; one row per file taken."""
-    listing, grid = (read_table(spark, folder, name) for name in ("drop_files", "report_grid"))
+    listing, grid = read_uploads(spark, folder)
     taken = take_uploads(Warehouse.working_copy(spark, folder), listing, grid, run_date)
     sizes = taken.grid.groupBy("file_id").agg(F.expr("count(1) AS grid_rows"))
     return taken.files.join(sizes, "file_id", "left").fillna({"grid_rows": 0})
@@ -42,8 +42,8 @@ def customer_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
 def direct_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The wide direct reports as one line per buyer row and product sold."""
     return _direct(spark, folder).lines.selectExpr(
-        *("file_id", "row_no", "col_no", "invoice_date", "customer_id", "customer_name"),
-        *("heading AS sku_type", "qty_packs", "amount"),
+        "file_id", "row_no", "col_no", "invoice_date", "customer_id", "customer_name",
+        "heading AS sku_type", "qty_packs", "amount",
     )
 
 
@@ -60,8 +60,8 @@ def distributor_report_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def distributor_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The usable blocks of the distributor reports as one line per centre row and product sold."""
     return _distributor(spark, folder).lines.selectExpr(
-        *("file_id", "row_no", "col_no", "invoice_date", "customer_name AS distribution_center"),
-        *("heading AS sku", "series_num", "qty_packs", "amount"),
+        "file_id", "row_no", "col_no", "invoice_date", "customer_name AS distribution_center",
+        "heading AS sku", "series_num", "qty_packs", "amount",
     )
 
 

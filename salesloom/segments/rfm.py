@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.labels import city_label, without_branch
+from salesloom.functions.labels import city_label, without_branch, without_district
 from salesloom.functions.numbers import edges_below, exact_sum, in_millions, whole_mean
 from salesloom.functions.text import strip
 from salesloom.operators.ordering import approximate_quartiles, numbered, quartile_edges
@@ -26,7 +26,8 @@ _QUARTILED = ("recency", "monetary")
 
 def customer_spelling() -> list[Column | str]:
     """Cheap keys to sum lines under before their customer is cleaned; branches fall together."""
-    return ["customer_id", without_branch(DIRECT).alias("customer_name"), "city"]
+    name, city = without_branch(DIRECT).alias("customer_name"), without_district().alias("city")
+    return ["customer_id", name, city]
 
 
 def customer_labels() -> dict[str, Column]:
@@ -67,7 +68,7 @@ def features(totals: DataFrame) -> DataFrame:
     latest = stored.figures["latest"]
     mean_age = whole_mean(f"line_count * {latest} - day_sum", "line_count")
     return stored.rows.where("customer_id IS NOT NULL").select(
-        *(*CUSTOMER, "last_invoice", "spend", "frequency"),
+        *CUSTOMER, "last_invoice", "spend", "frequency",
         in_millions("spend").cast("double").alias("monetary"),
         mean_age.cast("int").alias("mean_age_days"),
         F.expr(f"{latest} - unix_date(last_invoice) AS recency"),
@@ -76,7 +77,7 @@ def features(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Customers:
-    """All customers with ``FEATURES`` and ``POINT``, and each feature's least and greatest value."""
+    """All customers with ``FEATURES`` and ``POINT``, and the range of each feature."""
 
     rows: DataFrame
     count: int

@@ -22,7 +22,7 @@ def merge_cells(cells: Cells, clusters: int) -> np.ndarray:
 
 
 def _hierarchy(means: np.ndarray, sizes: np.ndarray) -> list[tuple[float, int, int]]:
-    """All merges as (added sum of squares, one group, the other), by the nearest-neighbour chain."""
+    """All merges as (added sum of squares, one group, another), by a nearest-neighbour chain."""
     merges: list[tuple[float, int, int]] = []
     is_open = np.ones(len(sizes), dtype=bool)
     chain: list[int] = []

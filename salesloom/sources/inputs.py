@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
 
 
+def read_uploads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The drop folder's listing, and the grid rows of its spreadsheets."""
+    return read_table(spark, folder, "drop_files"), read_table(spark, folder, "report_grid")
+
+
 def read_sales(spark: SparkSession, folder: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """The stored sales of some channels as one table with a ``channel`` column."""
     return by_channel({name: read_table(spark, folder, f"sales_{name}") for name in channels})

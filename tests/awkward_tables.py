@@ -23,13 +23,13 @@ WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
 IDS = ["1", "1", "1", " 1", "2", "3", "4", "5", "G012", "", None]
 NAMES = [
-    *("Toko A", "Toko A", "Toko A (Mall)", "toko a", f"\tToko B{NBSP}", "(x)", ""),
-    *("DC ONE-(G012)", "DC ONE-(G013)", "DC TWO (north)", "DC THREE", 'Say "hi", \\ \n twice'),
-    *("Ｚ wide", "\N{PLAYING CARD ACE OF SPADES} cards", DEFAULTS.aggregate_account),
+    "Toko A", "Toko A", "Toko A (Mall)", "toko a", f"\tToko B{NBSP}", "(x)", "",
+    "DC ONE-(G012)", "DC ONE-(G013)", "DC TWO (north)", "DC THREE", 'Say "hi", \\ \n twice',
+    "Ｚ wide", "\N{PLAYING CARD ACE OF SPADES} cards", DEFAULTS.aggregate_account,
 ]
 CITIES = [
-    *("O'DELU-RAM", "o'delu-ram , kab.", "ÉDA  ÑUM", "3RD TOWN", f"{WIDE_SPACE}KOTA\n"),
-    *("KOTA", ",", "CITY NA", None),
+    "O'DELU-RAM", "o'delu-ram , kab.", "ÉDA  ÑUM", "3RD TOWN", f"{WIDE_SPACE}KOTA\n",
+    "KOTA", ",", "CITY NA", None,
 ]
 PROVINCES = ["WEST", "west ", "EAST-END", "NaN", " nan", "", None]
 ADDRESSES = ["JL. A 1", "RUKO 2,JL. A 1", "X,  Y,, JL. A 1", "Große Str.", ' "Q"\r\nR ', "", None]
@@ -42,16 +42,16 @@ DAYS = [dt.date(2020, 12, 28) + dt.timedelta(n) for n in (-400, -150, -31, -13,
 BATCHES = [dt.date(2020, 6, 1), dt.date(2021, 1, 7), dt.date(2021, 1, 14), dt.date(2021, 3, 11)]
 COORDINATES = [1.5, 2.5, -3.25, float("nan"), None]
 DATE_CELLS = [
-    *(None, None, None, "2020-12-28", "2020-12-31 00:00:00", "2021-01-01"),
-    *("2021-02-30", "2021-1-5", " 2021-01-01", "soon"),
+    None, None, None, "2020-12-28", "2020-12-31 00:00:00", "2021-01-01",
+    "2021-02-30", "2021-1-5", " 2021-01-01", "soon",
 ]
 NUMBER_CELLS = [
-    *("5000", "5000", "15000", "0.09", "0.27", "-5000", "0", "007", "9999999999999.99"),
-    *("-", "-", None, "", f"30{NBSP}", "30\n", "1.234", "1e3", "#REF!", "99999999999999", "３"),
+    "5000", "5000", "15000", "0.09", "0.27", "-5000", "0", "007", "9999999999999.99",
+    "-", "-", None, "", f"30{NBSP}", "30\n", "1.234", "1e3", "#REF!", "99999999999999", "３",
 ]
 DATE_TEXTS = [
-    *("", "", "2020-12-15", "2020-12-28", "2021-01-03", "2021-01-15", "0001-01-01", "9999-12-31"),
-    *("2021-02-30", "2021-1-3", "2021-01-03\n"),
+    "", "", "2020-12-15", "2020-12-28", "2021-01-03", "2021-01-15", "0001-01-01", "9999-12-31",
+    "2021-02-30", "2021-1-3", "2021-01-03\n",
 ]
 
 _ARROW_TYPES = {

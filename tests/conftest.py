@@ -17,7 +17,7 @@ from tests.support import AS_IF_LARGE, configured
 def spark() -> SparkSession:
     config = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

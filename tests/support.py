@@ -16,8 +16,8 @@ from salesloom.schemas import TABLES
 from salesloom.sources.inputs import literal_rows
 
 INPUT_TABLES = (
-    *("drop_files", "report_grid", "sheet_exports", "customer_master", "geo_reference"),
-    *("sales_direct", "sales_distributor", "chart_doc", "chart_requests"),
+    "drop_files", "report_grid", "sheet_exports", "customer_master", "geo_reference",
+    "sales_direct", "sales_distributor", "chart_doc", "chart_requests",
 )
 
 # Under these settings nothing counts as small, and shuffles keep all their partitions.

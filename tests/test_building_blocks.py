@@ -1,4 +1,4 @@
-"""Joins, numbering, filling and range sums against brute force, on both sides of each size check."""
+"""Joins, numbering, filling and range sums against brute force, for small and large data."""
 
 from __future__ import annotations
 
@@ -100,9 +100,10 @@ def test_join_days_counts_each_day_of_a_range_once(spark):
     days = [dt.date.min, *near_epoch, dt.date.max]
     amounts = {day: draw.randrange(1, 10**9) for day in days}
     ranges = {(dt.date.min, dt.date.max), *(tuple(draw.choices(days, k=2)) for _ in range(400))}
+    daily = [(1, day, amount) for day, amount in amounts.items()]
     joined = join_days(
         spark.createDataFrame([(1, *r) for r in ranges], "k int, first_day date, last_day date"),
-        spark.createDataFrame([(1, *a) for a in amounts.items()], "k int, invoice_date date, x long"),
+        spark.createDataFrame(daily, "k int, invoice_date date, x long"),
         ["k"],
         ["x"],
     )

@@ -75,11 +75,11 @@ def test_map_layouts(bodies):
 def test_doughnut_layout(bodies):
     doughnut = bodies["web", "direct", "company_doughnut"]["output"][1]
     assert {**doughnut, "sku_level": doughnut["sku_level"][:1]} == {
-        **{"company_name": "Toko A", "comp_total_value": 4, "province": "West", "city": "Kota"},
-        **{"Booster A_percent": 75, "Starter Deck_percent": 25},
+        "company_name": "Toko A", "comp_total_value": 4, "province": "West", "city": "Kota",
+        "Booster A_percent": 75, "Starter Deck_percent": 25,
         "sku_level": [
             {
-                **{"sku": "Booster A", "sku_total_amount_million": 3, "sku_percentage": 75},
+                "sku": "Booster A", "sku_total_amount_million": 3, "sku_percentage": 75,
                 "backgroundColor": "#101214",
                 "data": [
                     {"series_num": "series 1", "qty_mc": 1}
@@ -131,7 +131,7 @@ def test_company_timeline_layouts(bodies):
 def test_monthly_layouts(bodies):
     colors = ["#032762", "#064181"]
     assert bodies["mobile", "direct", "monthly_country"] == {
-        **{"labels": ["Feb", "Mar"], "data": [3, 5], "backgroundColor": colors},
+        "labels": ["Feb", "Mar"], "data": [3, 5], "backgroundColor": colors,
         "graph_description": "mobile bar monthly country data",
     }
     assert bodies["mobile", "direct", "monthly_city"] == {
@@ -204,9 +204,8 @@ def test_small_pages_lose_nothing_and_are_published_once(spark, odd_tables, tmp_
     pages = publish_presets(warehouse, target, TODAY, settings=Settings(page_size=4))
     expected = sql_rows(duckdb_over(odd_tables), sql.statement(f"{target}_presets_publish"))
     columns = [name for name in expected[0] if name != "cutoff"]
-    assert_same_rows(
-        records(contents(pages).select(*columns)), ({c: row[c] for c in columns} for row in expected)
-    )
+    expected = [{name: row[name] for name in columns} for row in expected]
+    assert_same_rows(records(contents(pages).select(*columns)), expected)
 
     stored = pages.collect()
     sizes = Counter((page.category, page.dt_range, page.graph_type) for page in stored)
@@ -214,7 +213,8 @@ def test_small_pages_lose_nothing_and_are_published_once(spark, odd_tables, tmp_
     for page in stored:
         body = json.loads(page.json_file)
         assert body["graph_description"] and len(body.get("output", [])) <= 4
-        assert page.page_no <= page.page_count == sizes[page.category, page.dt_range, page.graph_type]
+        assert page.page_no <= page.page_count
+        assert page.page_count == sizes[page.category, page.dt_range, page.graph_type]
 
     publish_presets(warehouse, target, TODAY)
     assert warehouse.table("chart_doc").read().count() == older + len(stored)
@@ -222,7 +222,7 @@ def test_small_pages_lose_nothing_and_are_published_once(spark, odd_tables, tmp_
 
 def test_a_range_without_sales_gets_empty_documents_once(spark, tiny_tables, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), tiny_tables)
-    request = ChartRequest.parse("web", "DIRECT", from_date="2020-01-01", to_date=dt.date(2020, 1, 2))
+    request = ChartRequest.parse("web", "DIRECT", None, "2020-01-01", dt.date(2020, 1, 2))
     first = answer(warehouse, request, TODAY)
     assert tuples(contents(first.pages), "record_count", "total_million") == [(0, 0)] * 11
     again = answer(warehouse, request, TODAY + dt.timedelta(1))

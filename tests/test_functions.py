@@ -28,7 +28,8 @@ def maps(spark):
 
 
 def test_title_case_starts_a_word_after_any_non_letter(maps):
-    texts = ["O'DELU-RAM", "kab. éda  ñum", "3RD (b)", "PLAIN WORDS", "a-- b", "", " \tx\xa0", "x\n"]
+    texts = ["O'DELU-RAM", "kab. éda  ñum", "3RD (b)", "PLAIN WORDS", "a-- b"]
+    texts += ["", " \tx\xa0", "x\n"]
     maps(text.title_case("x"), {value: value.strip().title() for value in texts} | {None: None})
 
 
@@ -39,12 +40,13 @@ def test_strip_removes_unicode_white_space_only_at_the_ends(maps):
 
 
 def test_strict_date_takes_only_whole_valid_dates(maps):
-    wrong = ["2021-02-29", "2021-2-3", "2021-02-03\n", " 2021-02-03", "0000-01-01", "2021", "", None]
+    wrong = ["2021-02-29", "2021-2-3", "2021-02-03\n", " 2021-02-03", "0000-01-01", "2021"]
+    wrong += ["", None]
     maps(dates.strict_date("x"), {"2020-02-29": dt.date(2020, 2, 29)} | dict.fromkeys(wrong))
 
 
 def test_a_month_has_up_to_six_weeks(maps):
-    weeks = {dt.date(2020, 8, day): week for day, week in [(1, 1), (2, 1), (3, 2), (30, 5), (31, 6)]}
+    weeks = {dt.date(2020, 8, day): no for day, no in [(1, 1), (2, 1), (3, 2), (30, 5), (31, 6)]}
     maps(dates.week_of_month("x"), weeks, "date")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 from decimal import Decimal
@@ -196,3 +197,16 @@ def test_the_command_line_serves_documents_and_signals_failures(loaded, inbox, t
     assert [body["data"] for body in bodies if "data" in body] == [[5]]
     assert cli.main([*request, "--from-date", "soon"]) == 2
     assert cli.main(["run", "--input", str(tmp_path / "none"), "--warehouse", str(tmp_path)]) == 1
+
+
+def test_csv_files_alone_can_feed_a_run(spark, tmp_path, capsys):
+    report = tmp_path / "sheets" / "sales.xlsx" / "Sheet1.csv"
+    report.parent.mkdir(parents=True)
+    with report.open("w", newline="") as file:
+        csv.writer(file).writerows(REPORT)
+    folders = ["--input", f"{tmp_path}/none", "--warehouse", f"{tmp_path}/warehouse"]
+    for _ in range(2):
+        assert cli.main(["land", f"{tmp_path}/sheets", *folders]) == 0
+    assert capsys.readouterr().out == "8 rows landed\n0 rows landed\n"
+    assert cli.main(["run", *folders, "--stages", *LOAD_STAGES]) == 0
+    assert Warehouse(spark, f"{tmp_path}/warehouse").sales().count() == 2

@@ -139,7 +139,8 @@ def test_far_apart_groups_have_the_density_of_their_own_gaussians(spark):
     draw = np.random.default_rng(1)
     days = pd.date_range("2019-01-01", periods=1000).strftime("%Y-%m-%d")
     sales = [
-        sale(days[250 * (buyer % 4) + draw.integers(9)], str(draw.integers(9)), customer_id=str(buyer))
+        sale(days[250 * (buyer % 4) + draw.integers(9)], str(draw.integers(9)))
+        | {"customer_id": str(buyer)}
         for buyer in range(60)
         for _ in range(draw.integers(1, 4))
     ]
@@ -194,7 +195,8 @@ def test_the_comparison_describes_each_methods_own_segments(spark, odd_tables, c
 @pytest.mark.parametrize("kinds", [1, 3])
 def test_fewer_distinct_customers_give_fewer_segments(spark, method, kinds):
     sales = [sale(million=str(number % kinds), customer_id=str(number)) for number in range(5)]
-    segmented = methods.LEARNED_METHODS[method](Customers.of(table_of(spark, "sales_direct", sales)))
+    customers = Customers.of(table_of(spark, "sales_direct", sales))
+    segmented = methods.LEARNED_METHODS[method](customers)
     assert len(set(tuples(segmented, "monetary", "segment"))) == kinds
     silhouettes = dict(tuples(quality.segment_quality(segmented), "segment", "silhouette"))
     assert set(silhouettes) == {*SEGMENT_NAMES[:kinds], quality.EVERYONE}

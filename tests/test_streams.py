@@ -52,7 +52,8 @@ def test_running_figures_count_a_redelivered_batch_once(
     crash_after_writing("revision", start)
     deliver("second", sale("2021-02-01"), sale("2021-03-11", customer_id=None))
     start().awaitTermination()
-    assert tuples(table.read(warehouse), "customer_id", "frequency", "recency", "mean_age_days") == [
+    features = table.read(warehouse)
+    assert tuples(features, "customer_id", "frequency", "recency", "mean_age_days") == [
         ("1", 2, 10, 24),
         ("idle", 1, 10, 10),
     ]
