@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,12 @@ def strict_date(text: Column | str) -> Column:
     return F.regexp_extract(text, _ISO_DATE, 0).try_cast("date")
 
 
+def on_days(column: str, days: Iterable[dt.date]) -> Column:
+    """Whether a date column holds one of some days, in a form that lets a scan skip the others."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def utc_day(timestamp: str) -> Column:
     """The UTC calendar day of a timestamp column, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")

@@ -29,8 +29,8 @@ def city_label() -> Column:
 
 def province_label() -> Column:
     """``province`` in title case; 'Unknown' if it is missing or was stored as the text NaN."""
-    title = title_case(F.coalesce("province", F.lit("NaN")))
-    return F.coalesce(F.nullif(title, F.lit("Nan")), F.lit("Unknown"))
+    is_known = F.lower(strip("province")) != "nan"
+    return F.when(is_known, title_case("province")).otherwise("Unknown")
 
 
 def sku_label() -> Column:

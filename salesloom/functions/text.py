@@ -18,8 +18,13 @@ _PLAIN_WORDS = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
 
 
 def strip(text: Column | str) -> Column:
-    """Trim white space of any kind; spreadsheets pad with tabs and no-break spaces too."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Trim white space of any kind; spreadsheets pad with tabs and no-break spaces too.
+
+    Trimming by a set of characters is slow, so a text with visible ASCII at both ends skips it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def before(text: Column | str, marker: str) -> Column:

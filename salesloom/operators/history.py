@@ -11,7 +11,7 @@ from salesloom.operators.joins import lookup
 from salesloom.operators.master import GEOGRAPHY, buyer, buyer_geography, is_in_force
 from salesloom.operators.sales_lines import SALE, problem
 from salesloom.settings import BUYER_COLUMN, UNKNOWN_CITY
-from salesloom.sources.scratch import Measured
+from salesloom.sources.scratch import Measured, materialize
 
 BUYER_MONTH = ("channel", "customer_name", "month_start")
 
@@ -50,21 +50,29 @@ def unlisted_buyers(sales: DataFrame, master: DataFrame) -> DataFrame:
 def without_reuploads(sales: DataFrame) -> DataFrame:
     """The history without the rows whose sale is also in the channel's batch just before.
 
-    Only the sales' keys are shuffled to find the repeats. Those are few, so the full rows are
-    usually filtered where they lie.
+    Only the sales' keys are shuffled to find the repeats. Most rows are newer than every invoice
+    of the batch before, so they cannot be among them and stay out of the join.
     """
     batch = ["channel", "system_date"]
-    previous = F.lag("system_date").over(Window.partitionBy("channel").orderBy("system_date"))
-    one_per_day = F.broadcast(sales.select(*batch).distinct().withColumn("previous", previous))
+    in_order = Window.partitionBy("channel").orderBy("system_date")
+    one_per_day = sales.groupBy(*batch).agg(
+        F.lag(F.max("invoice_date")).over(in_order).alias("covered_until"),
+        F.lead("system_date").over(in_order).alias("next_batch"),
+    )
+    rows = sales.join(F.broadcast(materialize(one_per_day)), batch).withColumn(
+        "suspect", F.expr("coalesce(invoice_date <= covered_until, false)")
+    )
+    # A sale may be a repeat in its own batch, and the original of one in the next.
+    roles = "stack(2, IF(suspect, system_date, NULL), false, next_batch, true)"
     repeats = (
-        sales.groupBy("channel", *SALE)
-        .agg(F.collect_set("system_date").alias("batches"))
-        .where("size(batches) > 1")
-        .withColumn("system_date", F.explode("batches"))
-        .join(one_per_day, batch)
-        .where("array_contains(batches, previous)")
+        rows.selectExpr("channel", *SALE, f"{roles} AS (system_date, is_original)")
+        .where("system_date IS NOT NULL")
+        .groupBy(*batch, *SALE)
+        .agg(F.expr("any(is_original) AND NOT every(is_original) AS repeated"))
+        .where("repeated")
     )
-    return lookup(sales, repeats.select(*batch, *SALE), [*batch, *SALE], "left_anti")
+    cleared = lookup(rows.where("suspect"), repeats, [*batch, *SALE], "left_anti")
+    return rows.where("NOT suspect").unionByName(cleared).select(*sales.columns)
 
 
 def monthly_totals(sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -56,3 +56,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Call several independent jobs at once, and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)

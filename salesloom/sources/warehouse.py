@@ -120,8 +120,15 @@ class Table:
         return bool(self._history) and Files(self._spark, self._history).exists(self._history)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        if not self._versions() and self._has_history():
+            self._check_history()
         self._files.write_whole(folder, conform(rows, self._schema).write.parquet)
 
+    def _check_history(self) -> None:
+        """Refuse to continue a history that has other types, or columns that the table lacks."""
+        stored = self._spark.read.parquet(self._history)
+        conform(stored, {n: kind for n, kind in self._schema.items() if n in stored.columns})
+
     def _scan(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
 

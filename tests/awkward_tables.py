@@ -5,7 +5,9 @@ Every name, address and corrupted cell here is made up for the tests.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
@@ -91,6 +93,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "sales_distributor": [_sale(draw) for _ in range(300)],
         "chart_doc": [_document(draw) for _ in range(200)],
         "chart_requests": [_request(draw, number) for number in range(400)] * 2,
+        "sheet_exports": [_export(draw, export_id) for export_id in range(20)],
     }
 
 
@@ -197,6 +200,14 @@ def _uploads(draw: random.Random) -> tuple[list[dict], list[dict]]:
     return files, grid
 
 
+def _export(draw: random.Random, export_id: int) -> dict:
+    name, make = draw.choice([("sales", _direct_report), ("distributor", _distributor_report)])
+    file = io.StringIO()
+    csv.writer(file).writerows(_damaged(draw, make(draw)))
+    text = draw.choice([file.getvalue()] * 6 + [f'{file.getvalue()}"cut off', "", None])
+    return dict(export_id=export_id, file_name=name, sheet="Sheet1", csv_text=text)
+
+
 def _damaged(draw: random.Random, rows: Iterator[list]) -> Iterator[list]:
     """Now and then lose a row, repeat it, cut it short or follow it with an empty one."""
     for cells in rows:

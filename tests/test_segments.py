@@ -203,8 +203,9 @@ def test_fewer_distinct_customers_give_fewer_segments(spark, method, kinds):
     assert silhouettes[quality.EVERYONE] == (None if kinds == 1 else pytest.approx(0.8))
 
 
-def test_approximate_scores_follow_their_edges(spark, large_tables):
-    rows = segments.rfm_scores_approx(spark, large_tables).toPandas()
+@pytest.mark.parametrize("tables", ["odd_tables", "large_tables"])
+def test_approximate_scores_follow_their_edges(spark, request, tables):
+    rows = segments.rfm_scores_approx(spark, request.getfixturevalue(tables)).toPandas()
     below = {}
     for feature in ("recency", "monetary"):
         (edges,) = set(map(tuple, rows[f"{feature}_edges"]))

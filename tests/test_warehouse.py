@@ -51,6 +51,13 @@ def test_rows_that_do_not_fit_are_refused(spark, table, columns):
         table.append(spark.range(1).selectExpr(*columns), "monday")
 
 
+def test_a_history_of_other_types_is_not_continued(spark, tmp_path, rows):
+    rows("1.5", 1).write.parquet(str(tmp_path / "history"))
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, history=str(tmp_path / "history"))
+    with pytest.raises(SchemaMismatch, match="value is decimal"):
+        table.append(rows("'x'", 1), "monday")
+
+
 def test_a_batch_name_cannot_leave_the_table(table, rows):
     with pytest.raises(ValueError, match="batch name"):
         table.append(rows("'x'", 1), "../elsewhere")
