@@ -8,7 +8,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from salesloom.plans.batch_run import STAGES, BatchRun, StageFailed
+from salesloom.plans.batch_run import PUBLISH_STAGES, BatchRun, StageFailed
 from salesloom.plans.intake import land_sheets
 from salesloom.plans.maintenance import backfill_geography
 from salesloom.plans.serving import BadRequest, ChartRequest, answer
@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     run = BatchRun(warehouse, options.input, options.date)
-    for stage, outcome in run.execute(options.stages).items():
+    for stage, outcome in run.execute(options.publish).items():
         print(f"{stage}: {outcome}")
 
 
@@ -73,7 +73,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     run = commands.add_parser("run", parents=[shared], help="do or finish the run of a date")
-    run.add_argument("--stages", nargs="+", choices=STAGES, help="default: all")
+    run.add_argument(
+        "--load-only",
+        dest="publish",
+        action="store_const",
+        const=(),
+        default=PUBLISH_STAGES,
+        help="publish nothing yet",
+    )
     run.set_defaults(command=_run)
 
     request = commands.add_parser("request", parents=[shared], help="print documents as JSON lines")

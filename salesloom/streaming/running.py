@@ -2,7 +2,8 @@
 
 Each is a streaming aggregation without a watermark: invoices come months late and must still
 count. Spark's state store holds the running figures, and only the keys that a micro-batch changed
-are upserted, so a batch costs what it holds and earlier rows are never read again.
+are upserted, so a batch costs what it holds and earlier rows are never read again. The state has
+one entry per key for good, so a large table needs the RocksDB store that ``build_session`` picks.
 """
 
 from __future__ import annotations

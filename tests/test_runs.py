@@ -14,13 +14,16 @@ from salesloom import Warehouse, cli
 from salesloom.plans import maintenance
 from salesloom.plans.batch_run import LOAD_STAGES, BatchRun, StageFailed
 from salesloom.plans.chart_publish import publish_segments
+from salesloom.plans.intake import take_uploads, waiting_uploads
 from salesloom.plans.master_refresh import exported_address_errors
+from salesloom.sources.files import Files
 from tests.awkward_tables import write_tables
 from tests.support import sale, sheet, table_of, tuples
 
 FRIDAY = dt.date(2021, 3, 26)
 NEXT_FRIDAY = FRIDAY + dt.timedelta(7)
-STAGES = (*LOAD_STAGES, "error_reports")
+PUBLISH = ("error_reports",)
+STAGES = (*LOAD_STAGES, *PUBLISH)
 
 # All of these uploads are made up, the faulty cells included.
 CUSTOMERS = [
@@ -63,19 +66,26 @@ def inbox(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def loaded(spark, inbox, tmp_path_factory) -> Warehouse:
-    """A warehouse that started with no tables, after a run that stopped after every stage."""
+    """A warehouse that started with no tables, after a run in which every write failed once."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
-    stopped: list[str] = []
-
-    def stop_once(stage: str) -> None:
-        if stage not in stopped:
-            stopped.append(stage)
-            raise ConnectionError(stage)
-
-    for stage in STAGES:
-        with pytest.raises(StageFailed, match=stage):
-            BatchRun(warehouse, inbox, FRIDAY).execute(STAGES, stop_once)
-    BatchRun(warehouse, inbox, FRIDAY).execute(STAGES)
+    publish, tried, failed_stages = Files.publish, set(), set()
+
+    def fail_at_first(files: Files, staged: str, target: str) -> None:
+        if target not in tried:
+            tried.add(target)
+            raise ConnectionError("made-up crash")
+        publish(files, staged, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "publish", fail_at_first)
+        while True:
+            try:
+                BatchRun(warehouse, inbox, FRIDAY).execute(PUBLISH)
+                break
+            except StageFailed as failure:
+                assert isinstance(failure.__cause__, ConnectionError)
+                failed_stages.add(failure.stage)
+    assert failed_stages == set(STAGES)
     return warehouse
 
 
@@ -133,20 +143,20 @@ def test_error_reports_keep_nulls_and_exist_when_empty(loaded):
 
 def test_a_finished_run_writes_nothing_and_reports_the_missing_upload(loaded, inbox):
     before = files_in(loaded)
-    outcomes = BatchRun(loaded, inbox, FRIDAY).execute(STAGES)
+    outcomes = BatchRun(loaded, inbox, FRIDAY).execute(PUBLISH)
     assert outcomes == dict.fromkeys(STAGES, "done") | {"distributor_sales": "not_uploaded"}
     assert files_in(loaded) == before
 
 
 def test_the_next_run_takes_no_file_again(loaded, inbox):
     run = BatchRun(loaded, inbox, NEXT_FRIDAY)
-    outcomes = run.execute([*LOAD_STAGES, "web_presets"])
+    outcomes = run.execute(["web_presets"])
     assert list(outcomes.values()) == ["done"] + ["not_uploaded"] * 4
     assert run.additions().count() == 0
 
 
 def test_a_run_waits_for_an_earlier_one_that_holds_unloaded_files(warehouse, inbox):
-    BatchRun(warehouse, inbox, FRIDAY).execute(["intake"])
+    take_uploads(warehouse, *waiting_uploads(warehouse, inbox), FRIDAY)
     with pytest.raises(StageFailed) as failure:
         BatchRun(warehouse, inbox, NEXT_FRIDAY).execute()
     assert str(FRIDAY) in str(failure.value.__cause__)
@@ -208,5 +218,5 @@ def test_csv_files_alone_can_feed_a_run(spark, tmp_path, capsys):
     for _ in range(2):
         assert cli.main(["land", f"{tmp_path}/sheets", *folders]) == 0
     assert capsys.readouterr().out == "8 rows landed\n0 rows landed\n"
-    assert cli.main(["run", *folders, "--stages", *LOAD_STAGES]) == 0
+    assert cli.main(["run", *folders, "--load-only"]) == 0
     assert Warehouse(spark, f"{tmp_path}/warehouse").sales().count() == 2
