@@ -6,6 +6,9 @@ of the calendar, however many lines stand behind it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,26 +17,62 @@ from salesloom.functions import dates
 from salesloom.functions.choices import cycle
 from salesloom.functions.colors import MONTH_COLORS
 from salesloom.functions.labels import product_label, sku_label
-from salesloom.functions.numbers import exact_sum, rounded_sum
+from salesloom.functions.numbers import amount_or_zero, exact_sum, rounded_sum
 from salesloom.functions.text import strip
 from salesloom.operators.joins import lookup
 
-# The periods that the values of a company's product vectors stand for.
-WEEKS_NEWEST_FIRST = """transform(
-    sequence(0, int(datediff(last_week, first_week) / 7)), n -> date_sub(last_week, 7 * n))"""
-MONTHS_OLDEST_FIRST = """transform(
-    sequence(0, int(months_between(last_month, first_month))), n -> add_months(first_month, n))"""
-
 WEEKS_PER_MONTH = 6
 
 
+@dataclass(frozen=True)
+class Axis:
+    """A gapless run of weeks or months.
+
+    Attributes:
+        unit: 'week' or 'month'.
+        periods: SQL for the first days of all periods between ``first`` and ``last``, in order.
+        label: How a chart spells a period.
+    """
+
+    unit: str
+    periods: str
+    label: Callable[[Column], Column]
+
+    @property
+    def start(self) -> str:
+        """The column of the chart data that holds the first day of a line's period."""
+        return f"{self.unit}_start"
+
+    def span(self) -> tuple[Column, Column]:
+        """Aggregates of the ``first`` and the ``last`` period with sales."""
+        return F.min(self.start).alias("first"), F.max(self.start).alias("last")
+
+    def amounts(self) -> Column:
+        """An aggregate of per-period totals into the map ``amounts`` from period to revenue."""
+        entries = f"collect_list(({self.start}, double(amount_million)))"
+        return F.expr(f"map_from_entries({entries}) AS amounts")
+
+
+WEEKS_NEWEST_FIRST = Axis(
+    "week",
+    "transform(sequence(0, int(datediff(last, first) / 7)), n -> date_sub(last, 7 * n))",
+    dates.week_label,
+)
+MONTHS_OLDEST_FIRST = Axis(
+    "month",
+    "transform(sequence(0, int(months_between(last, first))), n -> add_months(first, n))",
+    dates.month_label,
+)
+
+
 def weekly_axis(data: ChartData) -> DataFrame:
     """Every week from a scope's first sale to its last, labelled, with the week's revenue."""
+    axis = WEEKS_NEWEST_FIRST
     weeks = (
-        data.totals("week_start")
+        data.totals(axis.start)
         .groupBy(*data.scope)
-        .agg(*_span("week"), _amounts("week"))
-        .selectExpr(*data.scope, "amounts", f"posexplode({WEEKS_NEWEST_FIRST}) AS (n, beg_date)")
+        .agg(*axis.span(), axis.amounts())
+        .selectExpr(*data.scope, "amounts", f"posexplode({axis.periods}) AS (n, beg_date)")
     )
     return weeks.select(
         *data.scope,
@@ -42,18 +81,34 @@ def weekly_axis(data: ChartData) -> DataFrame:
         F.weekofyear("beg_date").alias("iso_week"),
         dates.week_label("beg_date").alias("label"),
         F.expr("n + 1 AS slot"),
-        F.expr("coalesce(try_element_at(amounts, beg_date), 0) AS amount_million"),
+        amount_or_zero("amounts", "beg_date").alias("amount_million"),
     )
 
 
-def weekly_products(data: ChartData) -> DataFrame:
-    """Per company and product bought, the revenue of every week of the scope, newest first."""
-    return _product_vectors(data, "week", WEEKS_NEWEST_FIRST)
+def scope_axes(data: ChartData, axis: Axis) -> DataFrame:
+    """One row per scope, to be broadcast, with ``first``, ``last``, ``periods`` and ``labels``."""
+    spans = data.lines.groupBy(*data.scope).agg(*axis.span())
+    periods = spans.withColumn("periods", F.expr(axis.periods))
+    return F.broadcast(periods.withColumn("labels", F.transform("periods", axis.label)))
 
 
-def monthly_products(data: ChartData) -> DataFrame:
-    """Per company and product bought, the revenue of every month of the scope, oldest first."""
-    return _product_vectors(data, "month", MONTHS_OLDEST_FIRST)
+def company_products(data: ChartData, axis: Axis) -> DataFrame:
+    """Per company and product bought, the product's look and the sparse map ``amounts``."""
+    series = ("company", *PRODUCT)
+    totals = data.together("company").totals(*series, axis.start)
+    sparse = totals.groupBy(*data.scope, *series).agg(axis.amounts())
+    return lookup(sparse, data.palette, [*data.scope, *PRODUCT])
+
+
+def product_vectors(data: ChartData, axis: Axis) -> DataFrame:
+    """Per company and product bought, the revenue of every period of the scope as ``data``."""
+    rows = company_products(data, axis).join(scope_axes(data, axis), list(data.scope))
+    return rows.select(
+        *data.scope, "company", "product",
+        *(F.col(end).alias(f"{end}_{axis.unit}") for end in ("first", "last")),
+        F.transform("periods", lambda start: amount_or_zero("amounts", start)).alias("data"),
+        "color", "stack",
+    )
 
 
 def monthly_country(data: ChartData) -> DataFrame:
@@ -80,7 +135,7 @@ def monthly_amounts(data: ChartData, label: str, home: str | None = None) -> Dat
         .lines.groupBy(*keys, "month_start")
         .agg(rounded_sum("amount_million"), F.min(earliest).alias("earliest"))
         .groupBy(*keys)
-        .agg(_amounts("month"), F.min("earliest").alias("earliest"))
+        .agg(MONTHS_OLDEST_FIRST.amounts(), F.min("earliest").alias("earliest"))
     )
     return rows.select(*keys, *([f"earliest.{home}"] if home else []), "amounts")
 
@@ -89,9 +144,9 @@ def monthly_bars(data: ChartData, label: str, home: str | None = None) -> DataFr
     """One row per value of ``label`` and month in which the scope sold anything, zero-filled."""
     months = data.lines.select(*data.scope, "month_start").distinct()
     labelled = months.withColumn("label", dates.month_label("month_start"))
-    return lookup(monthly_amounts(data, label, home), labelled, data.scope, "inner").selectExpr(
+    return lookup(monthly_amounts(data, label, home), labelled, data.scope, "inner").select(
         *data.scope, label, "month_start", "label", *([home] if home else []),
-        "coalesce(try_element_at(amounts, month_start), 0) AS amount_million",
+        amount_or_zero("amounts", "month_start").alias("amount_million"),
     )
 
 
@@ -131,27 +186,3 @@ def week_of_month_bars(sales: DataFrame) -> DataFrame:
             F.expr("CAST(amount AS DECIMAL(28, 2)) AS amount"),
         )
     )
-
-
-def _product_vectors(data: ChartData, period: str, axis: str) -> DataFrame:
-    series = ("company", *PRODUCT)
-    totals = data.together("company").totals(*series, f"{period}_start")
-    sparse = totals.groupBy(*data.scope, *series).agg(_amounts(period))
-    one_per_scope = F.broadcast(data.lines.groupBy(*data.scope).agg(*_span(period)))
-    spans = one_per_scope.withColumn("periods", F.expr(axis))
-    styled = lookup(sparse, data.palette, [*data.scope, *PRODUCT])
-    return styled.join(spans, list(data.scope)).selectExpr(
-        *data.scope, "company", "product", f"first_{period}", f"last_{period}",
-        "transform(periods, start -> coalesce(try_element_at(amounts, start), 0)) AS data",
-        "color", "stack",
-    )
-
-
-def _span(period: str) -> tuple[Column, Column]:
-    start = f"{period}_start"
-    return F.min(start).alias(f"first_{period}"), F.max(start).alias(f"last_{period}")
-
-
-def _amounts(period: str) -> Column:
-    entries = f"collect_list(({period}_start, double(amount_million)))"
-    return F.expr(f"map_from_entries({entries}) AS amounts")

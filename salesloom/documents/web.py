@@ -10,8 +10,7 @@ from salesloom.charts.lines import MEASURES, PLACE, ChartData
 from salesloom.charts.rankings import best_first
 from salesloom.documents.pages import Pager, grouped
 from salesloom.documents.titles import description
-from salesloom.functions.dates import week_label
-from salesloom.functions.numbers import shown
+from salesloom.functions.numbers import amount_or_zero, shown
 from salesloom.functions.records import json_object, json_text, list_in_order, merge_objects, record
 
 # What the clients call our columns, where the names differ.
@@ -109,28 +108,35 @@ def city_company_bars(data: ChartData, pager: Pager, graph_type: str) -> DataFra
 
 def company_weekly_bars(data: ChartData, pager: Pager, graph_type: str) -> DataFrame:
     """One chart per company, with a bar for every week."""
-    labels = F.transform(F.expr(timelines.WEEKS_NEWEST_FIRST), week_label)
-    pages = company_timelines(timelines.weekly_products(data), pager, "week", labels)
+    pages = company_timelines(data, pager, timelines.WEEKS_NEWEST_FIRST)
     body = json_object(graph_description=description(graph_type), data="entries")
     return pager.bodies(pages, body)
 
 
-def company_timelines(vectors: DataFrame, pager: Pager, period: str, labels: Column) -> DataFrame:
-    """Pages of companies, each with the axis ``labels`` and its products, starter decks first."""
-    span = (f"first_{period}", f"last_{period}")
-    dataset = record(label="product", backgroundColor="color", stack="stack", data="data")
-    companies = vectors.groupBy(*pager.scopes.columns, "company", *span).agg(
-        list_in_order("NOT contains(product, 'Starter Deck')", dataset).alias("datasets")
-    )
-    # All companies share the axis, so its labels are spelled out once per page.
-    chart = "struct(entry.company AS customer_name, labels, entry.datasets)"
-    return (
-        pager.pages(companies, ["company"], F.struct("company", *span, "datasets"))
-        .withColumns({end: F.expr(f"get(entries, 0).{end}") for end in span})
-        .withColumn("labels", F.explode(F.array(labels)))
-        .withColumn("entries", F.expr(f"transform(entries, entry -> {chart})"))
+def company_timelines(data: ChartData, pager: Pager, axis: timelines.Axis) -> DataFrame:
+    """Pages of companies, each with the axis labels and its products, starter decks first."""
+    order = F.expr("struct(NOT contains(product, 'Starter Deck'), product)")
+    bought = list_in_order(order, F.struct("product", "color", "stack", "amounts"))
+    companies = timelines.company_products(data, axis).groupBy(*data.scope, "company")
+    pages = pager.pages(
+        companies.agg(bought.alias("bought")), ["company"], F.struct("company", "bought")
     )
 
+    def dataset(product: Column) -> Column:
+        return record(
+            label=product["product"],
+            backgroundColor=product["color"],
+            stack=product["stack"],
+            data=F.transform("periods", lambda start: amount_or_zero(product["amounts"], start)),
+        )
+
+    def chart(entry: Column) -> Column:
+        datasets = F.transform(entry["bought"], dataset)
+        return record(customer_name=entry["company"], labels="labels", datasets=datasets)
+
+    on_axis = pages.join(timelines.scope_axes(data, axis), list(data.scope), "left")
+    return on_axis.withColumn("entries", F.transform("entries", chart))
+
 
 def _entry(*names: str) -> Column:
     return record(**{CLIENT_NAMES.get(name, name): name for name in names})
@@ -154,10 +160,7 @@ def _bars(bars: Column, label: str) -> dict[str, Column]:
     """Bars turned on their side: the labels, and for each product its value in every bar."""
 
     def dataset(tick: Column) -> Column:
-        def value(bar: Column) -> Column:
-            return F.coalesce(F.try_element_at(bar["amounts"], tick["product"]), F.lit(0.0))
-
-        values = F.transform(bars, value)
+        values = F.transform(bars, lambda bar: amount_or_zero(bar["amounts"], tick["product"]))
         return record(label=tick["product"], data=values, backgroundColor=tick["color"])
 
     return {"labels": bars[label], "datasets": F.transform("axis", dataset)}

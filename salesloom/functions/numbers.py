@@ -44,6 +44,11 @@ def in_millions(amount: str) -> Column:
     return F.expr(f"CAST({amount} AS DECIMAL(30, 2)) * 0.000001")
 
 
+def amount_or_zero(amounts: Column | str, key: Column | str) -> Column:
+    """What a sparse map of revenue holds for a product or period; 0 if nothing was sold."""
+    return F.coalesce(F.try_element_at(amounts, key), F.lit(0.0))
+
+
 def nan_to_null(name: str) -> Column:
     """A floating-point column with NaN read as missing."""
     return F.expr(f"nanvl({name}, NULL)")

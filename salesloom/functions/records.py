@@ -17,8 +17,18 @@ def record(**fields: Column | str) -> Column:
 
 
 def list_in_order(order: Column | str, value: Column) -> Column:
-    """An aggregate that lists a group's values by ``order``. The group must be of bounded size."""
-    return F.sort_array(F.collect_list(record(order=order, value=value)))["value"]
+    """An aggregate that lists a group's values by ``order``, leaving out rows that have none.
+
+    The group must be of bounded size.
+    """
+
+    def compare(one: Column, other: Column) -> Column:
+        return F.when(one["order"] < other["order"], -1).otherwise(
+            (one["order"] > other["order"]).cast("int")
+        )
+
+    items = F.collect_list(F.when(F.isnotnull(order), record(order=order, value=value)))
+    return F.array_sort(items, compare)["value"]
 
 
 def json_text(value: Column) -> Column:

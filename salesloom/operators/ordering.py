@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.functions.records import list_in_order
 from salesloom.sources.scratch import materialize, measure
 
 # Most rows of one group that ``look_back`` gives to one task.
@@ -132,15 +133,15 @@ def paginate(ranked: DataFrame, entry: Column, scopes: DataFrame, size: int) ->
         *scopes.columns,
         page_number("place", size).alias("page_no"),
         page_number("scope_size", size).alias("page_count"),
-        F.struct("place", entry.alias("entry")).alias("item"),
+        "place",
+        entry.alias("entry"),
     )
     first_pages = scopes.selectExpr("*", "1L AS page_no", "1L AS page_count")
-    by_place = "(one, other) -> int(one.place - other.place)"
     return (
         on_pages.unionByName(first_pages, allowMissingColumns=True)
         .groupBy(*scopes.columns, "page_no")
         .agg(
             F.expr("max(page_count) AS page_count"),
-            F.expr(f"array_sort(collect_list(item), {by_place}).entry AS entries"),
+            list_in_order("place", F.col("entry")).alias("entries"),
         )
     )

@@ -100,7 +100,8 @@ def city_company_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
     """For each company and product, a gapless vector of weekly revenue, newest week first."""
-    return timelines.weekly_products(_products(spark, folder, "company", "week_start"))
+    data = _products(spark, folder, "company", "week_start")
+    return timelines.product_vectors(data, timelines.WEEKS_NEWEST_FIRST)
 
 
 def weekly_axis(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +136,8 @@ def monthly_company(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_company_products(spark: SparkSession, folder: str) -> DataFrame:
     """For each company and product, a gapless vector of monthly revenue, oldest month first."""
-    return timelines.monthly_products(_products(spark, folder, "company", "month_start"))
+    data = _products(spark, folder, "company", "month_start")
+    return timelines.product_vectors(data, timelines.MONTHS_OLDEST_FIRST)
 
 
 def _data(spark: SparkSession, folder: str, *details: str) -> ChartData:

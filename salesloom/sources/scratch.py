@@ -16,7 +16,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIELD_BYTES = 8
-_FEW_PARTITIONS = 256
 _folder_lock = threading.Lock()
 
 
@@ -66,28 +65,28 @@ class Measured:
 
 def measure(rows: DataFrame, *figures: Column) -> Measured:
     """Materialise rows and, in the same pass, take their size and any named aggregates."""
-    limit = _small_limit(rows.sparkSession)
-    row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType, limit) for f in rows.schema)
-    size = (F.expr("count(1) AS _count"), F.expr(f"sum(double({row_bytes})) AS _bytes"))
+    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = (F.expr("count(1) AS _count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"))
     observation = Observation()
     stored = materialize(rows.observe(observation, *size, *figures))
     seen = observation.get
-    count, is_small = seen.pop("_count"), (seen.pop("_bytes") or 0) <= limit
-    return Measured(stored, count, is_small, seen)
+    is_small = seen.pop("_bytes") <= _small_limit(rows.sparkSession)
+    return Measured(stored, seen.pop("_count"), is_small, seen)
 
 
-def _bytes(value: str, kind: DataType, limit: int) -> str:
-    """SQL for the size of a value.
-
-    Sizing a list means printing it, which is not worth doing for a result that fills many
-    partitions: that counts as large unseen.
-    """
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the size of a value in memory."""
     if isinstance(kind, StructType):
-        return " + ".join(_bytes(f"{value}.`{f.name}`", f.dataType, limit) for f in kind)
-    printed = f"coalesce(octet_length(string({value})), 0L) + {2 * _FIELD_BYTES}"
-    if isinstance(kind, (ArrayType, MapType)):
-        return f"IF(spark_partition_id() < {_FEW_PARTITIONS}, {printed}, {max(limit, 0) + 1}L)"
-    return printed if isinstance(kind, StringType) else str(_FIELD_BYTES)
+        return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + " + _bytes(f"map_values({value})", ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        items = f"aggregate({value}, 0L, (size, item) -> size + {_bytes('item', kind.elementType)})"
+        return f"coalesce({items}, 0L) + {2 * _FIELD_BYTES}"
+    if isinstance(kind, StringType):
+        return f"coalesce(octet_length({value}), 0L) + {2 * _FIELD_BYTES}"
+    return str(_FIELD_BYTES)
 
 
 def _small_limit(spark: SparkSession) -> int:
