@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def translate(key: Column | str, pairs: Iterable[tuple[object, object]]) -> Column:
     """The value paired with ``key``, or null if there is none."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in pairs for item in pair)), key)
+    items = [F.lit(item) for pair in pairs for item in pair]
+    return F.try_element_at(F.create_map(*items), key) if items else F.lit(None)
 
 
 def cycle(values: Sequence[str], position: Column) -> Column:

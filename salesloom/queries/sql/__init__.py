@@ -15,9 +15,10 @@ _SPACE = r"[\t-\r\x{{85}}\pZ]+"
 
 SHORTHANDS = {
     "strip": f"regexp_replace({{0}}, '^{_SPACE}|{_SPACE}$', '', 'g')",
+    # DuckDB changes case letter by letter, so the sharp s and the final sigma need help.
     "upper": "upper(replace({0}, 'ß', 'ss'))",
     "title": (
-        "array_to_string([upper(run[1]) || lower(run[2:])"
+        "array_to_string([upper(run[1]) || lower(regexp_replace(run[2:], 'Σ$', 'ς'))"
         r" FOR run IN regexp_extract_all({0}, '\pL+|\PL+')], '')"
     ),
     "date": (

@@ -29,7 +29,7 @@ def maps(spark):
 
 def test_title_case_starts_a_word_after_any_non_letter(maps):
     texts = ["O'DELU-RAM", "kab. éda  ñum", "3RD (b)", "PLAIN WORDS", "a-- b"]
-    texts += ["", " \tx\xa0", "x\n"]
+    texts += ["ΟΔΟΣ", "", " \tx\xa0", "x\n"]
     maps(text.title_case("x"), {value: value.strip().title() for value in texts} | {None: None})
 
 
@@ -93,6 +93,11 @@ def test_the_first_family_rule_that_fits_wins(maps):
     maps(products.product_series("x"), {"Set 23": "2", "Sleeves": "1"})
 
 
+def test_carton_sizes_come_from_the_settings(maps):
+    maps(products.packs_per_carton("x", DEFAULTS), {"STARTER DECK": 120, "Tin": 720, None: 720})
+    maps(products.packs_per_carton("x", Settings(carton_sizes=())), {"STARTER DECK": 720})
+
+
 def test_lighten_pads_and_stops_at_white(maps):
     maps(lighten("x", "10"), {"#0001fa": "#0a0bff"})
 

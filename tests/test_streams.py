@@ -79,3 +79,22 @@ def test_reports_are_loaded_once_against_the_first_baseline(spark, tmp_path, cra
     deliver(2, 1, 2, 3)
     start().awaitTermination()
     assert tuples(warehouse.sales(), "amount_million") == [(1,), (2,), (2,), (3,)]
+
+
+def test_a_running_intake_ignores_files_that_are_listed_again(spark, warehouse, tmp_path):
+    def deliver(*file_ids: int) -> None:
+        files = [dict(file_id=number, file_name="a.xls", mime_type="sheet") for number in file_ids]
+        table_of(spark, "drop_files", files).write.parquet(f"{tmp_path}/listing")
+        (tmp_path / "listing").rename(tmp_path / "inbox" / str(len(files)))
+
+    (tmp_path / "inbox").mkdir()
+    listings = watch(spark, f"{tmp_path}/inbox", "drop_files")
+    query = uploads.start_file_intake(listings, warehouse, every="100 milliseconds")
+    try:
+        for listed in ([1], [1, 2, 2]):
+            deliver(*listed)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    uploads.start_file_intake(listings, warehouse).awaitTermination()
+    assert tuples(warehouse.table("arrival_status").read(), "file_id") == [(1,), (2,)]
