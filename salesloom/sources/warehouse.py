@@ -23,6 +23,7 @@ from salesloom.sources.scratch import new_folder
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _REWRITE = "rewrite-"
+_REVISIONS_PER_VERSION = 1_000_000
 
 
 class SchemaMismatch(ValueError):
@@ -66,17 +67,17 @@ class Table:
         """Store rows under a batch name; do nothing and return False if it is stored already."""
         if self.has(batch):
             return False
-        self._write(rows, self._folder(self._version(), batch))
+        self._write(rows, self._folder(self.version(), batch))
         return True
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the table itself, its whole content."""
-        version = self._version() + 1
+        version = self.version() + 1
         self._write(rows, self._folder(version, f"{_REWRITE}{version}"))
 
     def read(self) -> DataFrame:
         """All rows that are stored now."""
-        version = self._version()
+        version = self.version()
         parts = []
         if version == 0 and self._has_history():
             parts.append(self._scan(self._history))
@@ -93,20 +94,20 @@ class Table:
         """The batch names of the current version or, with ``ever``, of all versions."""
         return [
             name.removeprefix("batch=")
-            for version in (self._versions() if ever else [self._version()])
+            for version in (self._versions() if ever else [self.version()])
             for name in self._files.names(f"{self._path}/version={version}")
             if name.startswith("batch=")
         ]
 
-    def _versions(self) -> list[int]:
-        names = (name.partition("=") for name in self._files.names(self._path))
-        return sorted(int(number) for key, _, number in names if key == "version")
-
-    def _version(self) -> int:
+    def version(self) -> int:
         """The newest version that holds a batch; a rewrite that broke off left none."""
         filled = (v for v in self._versions() if self._files.names(f"{self._path}/version={v}"))
         return max(filled, default=0)
 
+    def _versions(self) -> list[int]:
+        names = (name.partition("=") for name in self._files.names(self._path))
+        return sorted(int(number) for key, _, number in names if key == "version")
+
     def _folder(self, version: int, batch: str) -> str:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"not a usable batch name: {batch!r}")
@@ -141,13 +142,13 @@ class KeyedTable:
 
     An upsert stores only the rows that changed, so it costs what the change costs, and reading
     picks each key's newest ``revision``. The changes are folded together now and then, which
-    keeps the number of stored rows per key below ``FOLD_AFTER``.
+    leaves a key at most ``FOLD_AFTER`` stored rows.
     """
 
     FOLD_AFTER = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]) -> None:
-        self._changes = Table(spark, path, {**schema, "revision": "int"})
+        self._changes = Table(spark, path, {**schema, "revision": "bigint"})
         self._keys = keys
 
     def has(self, batch: str) -> bool:
@@ -160,11 +161,13 @@ class KeyedTable:
             return False
         if len(self._changes.batches()) >= self.FOLD_AFTER:
             self._changes.rewrite(self.read())
-        return self._changes.append(rows.withColumn("revision", F.lit(self.revision() + 1)), batch)
+        revised = rows.withColumn("revision", F.lit(self.revision() + 1).cast("bigint"))
+        return self._changes.append(revised, batch)
 
     def revision(self) -> int:
-        """The number of the latest upsert; it rises with each one."""
-        return sum(not name.startswith(_REWRITE) for name in self._changes.batches(ever=True))
+        """The number of the latest upsert. It keeps rising even if old versions are cleared."""
+        upserts = sum(not name.startswith(_REWRITE) for name in self._changes.batches())
+        return self._changes.version() * _REVISIONS_PER_VERSION + upserts
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``revision`` of the upsert that wrote it."""

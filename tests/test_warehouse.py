@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -83,7 +84,18 @@ def test_upserts_keep_the_newest_row_across_folds(spark, tmp_path, rows, monkeyp
         assert table.upsert(rows(f"'{name}'", first, first + 2), name)
     assert not table.upsert(rows("'late'", 5), "d")
     assert [value for _, value, _ in tuples(table.read())] == list("dcbaa")
-    assert table.revision() == 4
+    assert tuples(table.read().where(f"revision = {table.revision()}"), "value") == [("a",)] * 2
+
+
+def test_upserts_do_not_depend_on_old_versions(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FOLD_AFTER", 3)
+    table = KeyedTable(spark, str(tmp_path / "whole"), SCHEMA, ["key"])
+    for name in "abcd":
+        table.upsert(rows(f"'{name}'", 1), name)
+    shutil.copytree(tmp_path / "whole" / "version=1", tmp_path / "cleared" / "version=1")
+    cleared = KeyedTable(spark, str(tmp_path / "cleared"), SCHEMA, ["key"])
+    cleared.upsert(rows("'e'", 1), "e")
+    assert tuples(cleared.read(), "value") == [("e",)]
 
 
 def cluster_session(checkpoint_setting: str | None) -> Mock:
