@@ -15,33 +15,47 @@ KEY_BUCKETS = 65536
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a dimension on equal keys, null being equal to null.
 
     The dimension is measured first. A small one is broadcast, so ``rows`` is not shuffled at
-    all. Otherwise both sides are shuffled, with the rows of each hot key spread over as many
-    tasks as they need. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+    all. Any other goes to ``salted_join``, which explains the remaining arguments.
     """
     side = dimension if isinstance(dimension, Measured) else measure(dimension)
     if side.is_small:
         return _join(rows, F.broadcast(side.rows), keys, how)
+    return salted_join(rows, side.rows, keys, how, row_keys)
 
+
+def salted_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, spreading the rows of each hot key over as many tasks as they need.
+
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Finding the hot keys takes a pass over
+    ``rows``; where that is costly, give ``row_keys``, a cheaper frame with the same keys.
+    """
     bucket = F.expr(f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS})")
-    rows = rows.withColumn("_bucket", bucket)
-    splits = F.broadcast(_hot_buckets(rows))
+    counted = rows if row_keys is None else row_keys
+    splits = F.broadcast(_hot_buckets(counted.select(bucket.alias("_bucket"))))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_splits = side.withColumn("_bucket", bucket).join(splits, "_bucket", "left")
+        return with_splits.withColumn("_salt", F.expr(salt)).drop("_bucket", "_splits")
+
     # A row's input partition tells even exact copies apart and is the same when a task is retried.
-    spread = rows.join(splits, "_bucket", "left").withColumn(
-        "_salt", F.expr("spark_partition_id() % coalesce(_splits, 1)")
-    )
-    repeated = (
-        side.rows.withColumn("_bucket", bucket)
-        .join(splits, "_bucket", "left")
-        .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_splits, 1) - 1))"))
-    )
-    helpers = ("_bucket", "_splits")
-    joined = _join(spread.drop(*helpers), repeated.drop(*helpers), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    spread = salted(rows, "spark_partition_id() % coalesce(_splits, 1)")
+    repeated = salted(dimension, "explode(sequence(0, coalesce(_splits, 1) - 1))")
+    return _join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_buckets(rows: DataFrame) -> DataFrame:

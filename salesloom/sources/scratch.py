@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,6 +40,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def as_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows as a new Parquet table under ``folder`` and read them back.
+
+    Unlike a checkpoint, a table can be read by column, and the planner sees its true size.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and store them, for plans that read them more than once."""
     shared_folder(rows.sparkSession)
@@ -62,13 +84,19 @@ class Measured:
     is_small: bool
     figures: Mapping[str, Any]
 
+    def narrowed(self, rows: DataFrame) -> Measured:
+        """A filter or projection of the stored rows, for which their size is an upper bound."""
+        return replace(self, rows=rows)
+
 
-def measure(rows: DataFrame, *figures: Column) -> Measured:
-    """Materialise rows and, in the same pass, take their size and any named aggregates."""
+def measure(
+    rows: DataFrame, *figures: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> Measured:
+    """Store rows and, in the same pass, take their size and any named aggregates."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     size = (F.expr("count(1) AS _count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"))
     observation = Observation()
-    stored = materialize(rows.observe(observation, *size, *figures))
+    stored = store(rows.observe(observation, *size, *figures))
     seen = observation.get
     is_small = seen.pop("_bytes") <= _small_limit(rows.sparkSession)
     return Measured(stored, seen.pop("_count"), is_small, seen)
