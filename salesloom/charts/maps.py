@@ -1,7 +1,7 @@
 """Revenue by province, city and company, with the shares, markers and colours of the maps.
 
 Windows here run over lists of provinces and cities. Whatever has a row per company is joined or
-numbered instead, since one city may hold a large share of them.
+counted instead, since one city may hold a large share of them.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from salesloom.functions.numbers import (
     shown,
 )
 from salesloom.operators.joins import lookup
-from salesloom.operators.ordering import approximate_quartiles, numbered, quartile_edges
-from salesloom.sources.scratch import materialize
+from salesloom.operators.ordering import approximate_quartiles, quartile_edges
+from salesloom.sources.scratch import materialize, measure
 
 BRANCH = (*PLACE, "company")
 
@@ -62,7 +62,7 @@ def city_map(data: ChartData) -> DataFrame:
         "city_percentage", percentage("amount_million", "province_total")
     )
     return shown(
-        _sized(cities, data.scope, PLACE),
+        _sized(cities, data.scope),
         *data.scope, *PLACE, *MEASURES, "province_total", "city_percentage",
         "size_category", *POSITION, "city_color",
     )
@@ -77,7 +77,7 @@ def company_map(data: ChartData) -> DataFrame:
     branches = data.lines.groupBy(*data.scope, *BRANCH).agg(
         *map(rounded_sum, MEASURES), F.expr(_EARLIEST)
     )
-    markers = _sized(_positioned(branches, data.scope, "company"), data.scope, BRANCH)
+    markers = _sized(_positioned(branches, data.scope, "company"), data.scope)
     city = [*data.scope, *PLACE]
     cities = _cities(data).selectExpr(*city, "amount_million AS city_total", "city_color")
     companies = lookup(markers, cities, city).withColumns(
@@ -157,10 +157,9 @@ def _positioned(rows: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
     return with_earliest.select("*", "earliest.longitude", "earliest.latitude").drop("earliest")
 
 
-def _sized(rows: DataFrame, scope: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _sized(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add ``size_category``: the quarter of the scope, 0 to 3, that a row's revenue falls in."""
-    ranked = numbered(rows, scope, ["amount_million", *keys])
-    one_per_scope = F.broadcast(quartile_edges(ranked, scope, "amount_million"))
-    return ranked.join(one_per_scope, list(scope)).select(
-        *rows.columns, edges_below("amount_million", "edges").alias("size_category")
-    )
+    stored = measure(rows)
+    edges = quartile_edges(stored, scope, "amount_million")
+    sized = lookup(stored.rows, stored.narrowed(edges) if stored.is_small else edges, scope)
+    return sized.withColumn("size_category", edges_below("amount_million", "edges")).drop("edges")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.records import list_in_order
-from salesloom.sources.scratch import materialize, measure
+from salesloom.operators.joins import lookup
+from salesloom.sources.scratch import Measured, materialize, measure
 
 # Most rows of one group that ``look_back`` gives to one task.
 CHUNK_ROWS = 50_000
@@ -22,7 +23,7 @@ CHUNK_ROWS = 50_000
 def numbered(rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``, counting from 1 in ``order`` within each scope, and the ``scope_size``.
 
-    Scopes are few and never null (channels, date ranges), and ``order`` should leave no ties.
+    There may be any number of scopes, of any size. ``order`` should leave no ties.
     """
     measured = measure(rows)
     whole_scope = Window.partitionBy(*scope)
@@ -49,8 +50,7 @@ def numbered(rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str
         (last_place - F.col("_last_id")).alias("_shift"),
         F.sum("_size").over(whole_scope).alias("scope_size"),
     )
-    # There are fewer shifts than partitions plus scopes.
-    placed = in_order.join(F.broadcast(shifts), [*scope, "_piece"])
+    placed = lookup(in_order, shifts, [*scope, "_piece"], "inner")
     return placed.select(*rows.columns, F.expr("_id + _shift AS place"), "scope_size")
 
 
@@ -65,17 +65,36 @@ def leading(
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def quartile_edges(ranked: DataFrame, scope: Sequence[str], value: str) -> DataFrame:
+def quartile_edges(rows: DataFrame | Measured, scope: Sequence[str], value: str) -> DataFrame:
     """One row per scope with the three ``edges`` that bin its values into exact quartiles.
 
-    ``ranked`` is ``numbered`` by rising value. Each edge is the value at or just below the
-    interpolated quartile. No value lies between the two, so both sort every row into the same
-    bin, and no floating-point interpolation can blur a tie.
+    Each edge is the value at or just below the interpolated quartile. No value lies between the
+    two, so both sort every row into the same bin, and no floating-point interpolation can blur a
+    tie. Only the distinct values are shuffled, and only the pieces that hold an edge are sorted.
     """
-    positions = [f"{quarter} * (scope_size - 1) div 4 + 1" for quarter in (1, 2, 3)]
-    picks = ", ".join(f"max(IF(place = {position}, {value}, NULL))" for position in positions)
-    at_edges = ranked.where(f"place IN ({', '.join(positions)})")
-    return at_edges.groupBy(*scope).agg(F.expr(f"array({picks}) AS edges"))
+    stored = rows if isinstance(rows, Measured) else measure(rows.select(*scope, value))
+    counts = stored.rows.groupBy(*scope, value).agg(F.count("*").alias("_size"))
+    positions = [f"{quarter} * (_total - 1) div 4" for quarter in (1, 2, 3)]
+    whole_scope = Window.partitionBy(*scope)
+    total = F.sum("_size").over(whole_scope).alias("_total")
+    if stored.is_small:
+        reached = counts.select("*", total, F.sum("_size").over(whole_scope.orderBy(value)))
+    else:
+        spread = counts.repartitionByRange(*scope, value)
+        in_pieces = materialize(spread.withColumn("_piece", F.spark_partition_id()))
+        before = F.sum("_size").over(whole_scope.orderBy("_piece")) - F.col("_size")
+        with_edges = (
+            in_pieces.groupBy(*scope, "_piece")
+            .agg(F.sum("_size").alias("_size"))
+            .select("*", total, before.alias("_before"))
+            .where(" OR ".join(f"{at} - _before BETWEEN 0 AND _size - 1" for at in positions))
+        )
+        in_piece = F.sum("_size").over(Window.partitionBy(*scope, "_piece").orderBy(value))
+        near_edges = lookup(in_pieces, with_edges.drop("_size"), [*scope, "_piece"], "inner")
+        reached = near_edges.select(*counts.columns, "_total", F.col("_before") + in_piece)
+    picks = ", ".join(f"min(IF(_reached > {at}, {value}, NULL))" for at in positions)
+    counted = reached.toDF(*counts.columns, "_total", "_reached")
+    return counted.groupBy(*scope).agg(F.expr(f"array({picks}) AS edges"))
 
 
 def approximate_quartiles(value: str) -> Column:

@@ -9,24 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.segments import kmeans, mixture, ward
-from salesloom.segments.cells import summarize, with_cells
-from salesloom.segments.kernels import Cells
+from salesloom.segments import hierarchy, kmeans, mixture
 from salesloom.segments.naming import CLUSTERS, name_clusters
 from salesloom.segments.rfm import FEATURES, POINT, Customers
 
 KMEANS_SEED = 50
 MIXTURE_SEED = 42
 
-# About this many grid cells summarise the customers for Ward's merges and the k-means starts.
-CELL_LIMIT = 2048
-# K-means ends when no more than this share of the customers has a nearer mean than its own.
-KMEANS_TOLERANCE = 0.001
-
 _RULE = """
     CASE WHEN r_score >= 3 AND m_score >= 3 THEN 1
          WHEN m_score >= 3 THEN 2
@@ -51,14 +43,10 @@ def by_refined_rule(customers: Customers) -> DataFrame:
 
 
 def by_hierarchy(customers: Customers) -> DataFrame:
-    """Merge the scaled points by Ward's criterion until four groups are left."""
+    """Split the scaled points by Ward's criterion until there are four groups."""
     if not customers.count:
         return _nobody(customers.scored())
-    celled, cells = _gridded(customers.scored())
-    numbers = (ward.merge_cells(cells, CLUSTERS) + 1).astype(np.int32)
-    one_per_cell = pa.table({"cell": cells.ids, "cluster_no": numbers})
-    clusters = F.broadcast(celled.sparkSession.createDataFrame(one_per_cell))
-    return name_clusters(celled.join(clusters, "cell").drop("cell"))
+    return name_clusters(hierarchy.split_into(customers.scored(), CLUSTERS))
 
 
 def by_kmeans(customers: Customers, seed: int = KMEANS_SEED) -> DataFrame:
@@ -66,9 +54,8 @@ def by_kmeans(customers: Customers, seed: int = KMEANS_SEED) -> DataFrame:
     scored = customers.scored()
     if not customers.count:
         return _nobody(scored, "distance")
-    _, cells = _gridded(customers.rows)
-    centers = kmeans.best_start(cells, CLUSTERS, seed)
-    return name_clusters(kmeans.settle(scored, centers, KMEANS_TOLERANCE * customers.count))
+    centers = kmeans.best_start(customers.rows, POINT, CLUSTERS, seed)
+    return name_clusters(kmeans.settle(scored, centers))
 
 
 def by_mixture(customers: Customers, seed: int = MIXTURE_SEED) -> DataFrame:
@@ -76,10 +63,8 @@ def by_mixture(customers: Customers, seed: int = MIXTURE_SEED) -> DataFrame:
     scored = customers.scored()
     if not customers.count:
         return _nobody(scored, "probability", "log_density")
-    lows, highs = np.array([customers.bounds[name] for name in FEATURES]).T
-    _, cells = _gridded(customers.rows)
-    unscaled = cells._replace(means=lows + cells.means * (highs - lows))
-    return name_clusters(mixture.fit(scored, kmeans.best_start(unscaled, CLUSTERS, seed)))
+    centers = kmeans.best_start(customers.rows, FEATURES, CLUSTERS, seed)
+    return name_clusters(mixture.fit(scored, centers))
 
 
 LEARNED_METHODS: dict[str, Callable[[Customers], DataFrame]] = {
@@ -89,11 +74,6 @@ LEARNED_METHODS: dict[str, Callable[[Customers], DataFrame]] = {
 }
 
 
-def _gridded(rows: DataFrame) -> tuple[DataFrame, Cells]:
-    celled = with_cells(rows.withColumn("cluster_no", F.lit(1)), CELL_LIMIT)
-    return celled.drop("cluster_no"), summarize(celled, 2 * CELL_LIMIT)
-
-
 def _nobody(scored: DataFrame, *figures: str) -> DataFrame:
     """The result for a table without customers: no rows, but all columns."""
     nulls = (f"double(NULL) AS {name}" for name in figures)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from salesloom.functions.labels import city_label, without_branch, without_district
 from salesloom.functions.numbers import edges_below, exact_sum, in_millions, whole_mean
 from salesloom.functions.text import strip
-from salesloom.operators.ordering import approximate_quartiles, numbered, quartile_edges
+from salesloom.operators.ordering import approximate_quartiles, quartile_edges
 from salesloom.settings import DIRECT
-from salesloom.sources.scratch import measure
+from salesloom.sources.scratch import Measured, measure
 
 CUSTOMER = ("customer_id", "company", "city")
 
@@ -80,9 +80,14 @@ class Customers:
     """All customers with ``FEATURES`` and ``POINT``, and the range of each feature."""
 
     rows: DataFrame
-    count: int
+    stored: Measured
     bounds: Mapping[str, tuple[float, float]]
 
+    @property
+    def count(self) -> int:
+        """How many customers there are."""
+        return self.stored.count
+
     @classmethod
     def of(cls, sales: DataFrame) -> Customers:
         """The customers of a direct sales table, the aggregate account among them."""
@@ -97,7 +102,7 @@ class Customers:
             f"({name} - {low!r}D) / {(high - low) or 1.0!r}D AS {alias}"
             for (name, (low, high)), alias in zip(bounds.items(), POINT)
         )
-        return cls(stored.rows.selectExpr("*", *scaled), stored.count, bounds)
+        return cls(stored.rows.selectExpr("*", *scaled), stored, bounds)
 
     def scored(self, approximate: bool = False) -> DataFrame:
         """The rows with their scores from 1 to 4, and the quartile edges that gave them.
@@ -122,13 +127,8 @@ class Customers:
 
     def _exact_edges(self) -> dict[str, Sequence[float]]:
         pairs = ", ".join(f"'{name}', double({name})" for name in _QUARTILED)
-        # Many customers share a recency; the hash lets the sort spread them over tasks.
-        values = self.rows.selectExpr(
-            f"stack({len(_QUARTILED)}, {pairs}) AS (feature, value)",
-            f"xxhash64({', '.join(CUSTOMER)}) AS spread",
-        )
-        ranked = numbered(values, ["feature"], ["value", "spread"])
-        return dict(quartile_edges(ranked, ["feature"], "value").collect())
+        values = self.rows.selectExpr(f"stack({len(_QUARTILED)}, {pairs}) AS (feature, value)")
+        return dict(quartile_edges(self.stored.narrowed(values), ["feature"], "value").collect())
 
     def _sketched_edges(self) -> dict[str, Sequence[float]]:
         sketches = (approximate_quartiles(name).alias(name) for name in _QUARTILED)

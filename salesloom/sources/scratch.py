@@ -85,7 +85,7 @@ class Measured:
     figures: Mapping[str, Any]
 
     def narrowed(self, rows: DataFrame) -> Measured:
-        """A filter or projection of the stored rows, for which their size is an upper bound."""
+        """Rows that derive from the stored ones and are not materially larger than they are."""
         return replace(self, rows=rows)
 
 

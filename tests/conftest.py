@@ -26,18 +26,25 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def medium_tables(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.1")
 
 
 @pytest.fixture(scope="session")

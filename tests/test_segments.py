@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from salesloom.queries import charts, segments
-from salesloom.segments import methods, quality
+from salesloom.segments import kmeans, methods, mixture, passes, quality, silhouette
 from salesloom.segments.naming import SEGMENT_NAMES
 from salesloom.segments.rfm import CUSTOMER, FEATURES, POINT, Customers
 from salesloom.sources.inputs import read_table
@@ -19,9 +19,9 @@ from tests.support import AS_IF_LARGE, configured, records, sale, table_of, tupl
 
 @pytest.fixture(scope="module")
 def many(spark, large_tables) -> Customers:
-    """More customers than grid cells, so that the summary really summarises."""
+    """More customers than the silhouette has cells, so that these really summarise."""
     customers = Customers.of(read_table(spark, large_tables, "sales_direct"))
-    assert customers.count > 2 * methods.CELL_LIMIT
+    assert customers.count > 8 * silhouette.FREE_CELLS
     return customers
 
 
@@ -55,27 +55,60 @@ def lloyd(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def ward(points: np.ndarray) -> np.ndarray:
-    """Always merge the cheapest of all pairs, updating costs by the Lance-Williams formula."""
-    costs, sizes = np.square(distances(points, points)), np.ones(len(points))
+    """Merge mutually nearest groups until one is left, and undo the three dearest merges."""
+    means, sizes, merges, chain = points.copy(), np.ones(len(points)), [], []
+    while len(merges) < len(points) - 1:
+        tip = (chain := chain or [sizes.argmax()])[-1]
+        weights = sizes * sizes[tip] / (sizes + sizes[tip])
+        costs = weights * np.square(means - means[tip]).sum(axis=1)
+        costs[sizes == 0] = costs[tip] = np.inf
+        if len(chain) == 1 or costs[chain[-2]] > costs.min() * (1 + 1e-12):
+            chain.append(costs.argmin())
+            continue
+        *chain, kept, _ = chain
+        merges.append((costs[kept], kept, tip))
+        means[kept] = np.average(means[[kept, tip]], axis=0, weights=sizes[[kept, tip]])
+        sizes[[kept, tip]] = sizes[kept] + sizes[tip], 0
     labels = np.arange(len(points))
-    np.fill_diagonal(costs, np.inf)
-    for _ in range(len(points) - 4):
-        a, b = divmod(costs.argmin(), len(points))
-        merged = (sizes + sizes[a]) * costs[a] + (sizes + sizes[b]) * costs[b] - sizes * costs[a, b]
-        costs[a] = costs[:, a] = merged / (sizes + sizes[a] + sizes[b])
-        costs[b] = costs[:, b] = np.inf
-        sizes[a] += sizes[b]
-        labels[labels == b] = a
+    for _, kept, absorbed in sorted(merges)[:-3]:
+        labels[labels == labels[absorbed]] = labels[kept]
     return labels
 
 
 def exact_silhouettes(rows: pd.DataFrame) -> dict[str, float]:
-    points, members = points_of(rows), pd.get_dummies(rows.segment).to_numpy()
-    others = members.sum(axis=0) - members
-    means = distances(points, points) @ members / np.maximum(others, 1)
+    distinct = rows.value_counts(["segment", *POINT]).reset_index()
+    points, members = points_of(distinct), pd.get_dummies(distinct.segment).to_numpy()
+    weights = members * distinct[["count"]].to_numpy()
+    others = weights.sum(axis=0) - members
+    means = distances(points, points) @ weights / np.maximum(others, 1)
     inside, outside = means[members], np.where(members, np.inf, means).min(axis=1)
-    each = pd.Series((outside - inside) / np.maximum(inside, outside) * (others[members] > 0))
-    return {**each.groupby(rows.segment).mean(), quality.EVERYONE: each.mean()}
+    each = (outside - inside) / np.maximum(inside, outside) * (others[members] > 0)
+    per_segment = zip(sorted(set(rows.segment)), each @ weights / weights.sum(axis=0))
+    return {**dict(per_segment), quality.EVERYONE: np.average(each, weights=distinct["count"])}
+
+
+def skewed_customers(spark, shape: str) -> Customers:
+    """Made-up buyers: a dense crowd with one line each, and a few scattered far around it."""
+    crowd = {
+        "two_crowds": "IF(id < 51000, 4e5 * (1 + id % 40), IF(id % 20 = 0, 12e7, 17e6))",
+        "thin_layers": "1e6 * (1 + id % 3) + 100 * (id % 500)",
+        "long_tail": "1e3 * pow(1.02, id % 700)",
+    }
+    dense = spark.range(100_000).selectExpr("id", f"{crowd[shape]} AS amount", "0 AS age")
+    scattered = (
+        spark.range(-1500, 0)
+        .selectExpr("id", "explode(sequence(0, 1 + pmod(hash(id), 30))) AS line")
+        .selectExpr(
+            "id",
+            "IF(line = 0, 2e7 + 1e6 * pmod(hash(id, 1), 980), 0)",
+            "IF(line = 0, 0, pmod(hash(id, 2), 600))",
+        )
+    )
+    sales = dense.union(scattered).selectExpr(
+        "string(id) AS customer_id", "'Toko' AS customer_name", "'KOTA' AS city", "1 AS qty_packs",
+        "CAST(amount AS DECIMAL(18, 2)) AS amount", "date_sub('2021-03-10', age) AS invoice_date",
+    )
+    return Customers.of(sales)
 
 
 def assert_named_by_score(rows: pd.DataFrame) -> None:
@@ -97,21 +130,34 @@ def with_points(spark, folder: str, query) -> pd.DataFrame:
     return rows.merge(scaled, on=list(CUSTOMER), validate="one_to_one")
 
 
-def test_few_customers_get_exactly_wards_clusters(spark, medium_tables):
+def test_a_run_splits_nearly_as_compactly_as_ward_merges(spark, medium_tables):
     rows = with_points(spark, medium_tables, segments.segmentation_run)
-    assert len(set(zip(rows.segment, ward(points_of(rows))))) == rows.segment.nunique() == 4
+    points = points_of(rows)
+    assert rows.segment.nunique() == 4
+    assert sum_of_squares(points, rows.segment) <= 1.25 * sum_of_squares(points, ward(points))
     assert np.allclose(rows.segment_score, rows.groupby("segment").rfm_score.transform("mean"))
     assert_named_by_score(rows)
 
 
-def test_merging_cells_is_nearly_as_compact_as_ward(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(methods, "CELL_LIMIT", 150)
-    customers = Customers.of(read_table(spark, medium_tables, "sales_direct"))
-    rows = methods.by_hierarchy(customers).toPandas()
+def test_many_customers_split_nearly_as_compactly_as_ward_merges(many):
+    rows = methods.by_hierarchy(many).toPandas()
     points = points_of(rows)
     assert sum_of_squares(points, rows.segment) <= 1.25 * sum_of_squares(points, ward(points))
 
 
+def test_results_of_many_tasks_are_merged_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(passes, "MOST_RESULTS", 2)
+    with passes.cached_points(spark.range(100, numPartitions=4), ["id"]) as points:
+        assert passes.add_up(points, np.sum) == 4950
+
+
+@pytest.mark.parametrize(("module", "method"), [(kmeans, "kmeans"), (mixture, "mixture")])
+def test_a_fit_that_runs_out_of_steps_says_so(many, monkeypatch, module, method):
+    monkeypatch.setattr(module, "MAX_STEPS", 2)
+    with pytest.warns(passes.NotConverged):
+        methods.LEARNED_METHODS[method](many)
+
+
 def test_kmeans_is_as_compact_as_many_starts_on_all_points(many):
     rows = methods.by_kmeans(many).toPandas()
     points, labels, draw = points_of(rows), rows.cluster_no.to_numpy(), np.random.default_rng(0)
@@ -120,7 +166,7 @@ def test_kmeans_is_as_compact_as_many_starts_on_all_points(many):
     assert sum_of_squares(points, labels) <= 1.02 * best
     assert np.allclose(rows.distance, distances_to_own_mean(points, labels))
     nearest = distances(points, means_of(points, labels)).min(axis=1)
-    assert np.isclose(rows.distance, nearest).mean() >= 0.999
+    assert np.isclose(rows.distance, nearest).mean() == 1
     assert_named_by_score(rows)
 
 
@@ -167,6 +213,16 @@ def test_the_silhouette_from_cells_is_close_to_the_exact_one(many):
     assert estimated == pytest.approx(exact_silhouettes(segmented.toPandas()), abs=0.005)
 
 
+@pytest.mark.parametrize("method", [methods.by_rule, methods.by_hierarchy])
+@pytest.mark.parametrize("shape", ["two_crowds", "thin_layers", "long_tail"])
+def test_the_silhouette_keeps_its_stated_error_on_skewed_customers(spark, shape, method):
+    segmented = method(skewed_customers(spark, shape))
+    exact = exact_silhouettes(segmented.select("segment", *POINT).toArrow().to_pandas())
+    for row in quality.segment_quality(segmented).collect():
+        assert abs(row.silhouette - exact[row.segment]) <= row.silhouette_error + 1e-9
+        assert row.silhouette_error <= silhouette.TOLERANCE
+
+
 def test_the_silhouette_of_few_customers_is_exact(spark, odd_tables):
     exact = exact_silhouettes(with_points(spark, odd_tables, segments.rule_segments))
     reported = tuples(segments.segment_silhouette(spark, odd_tables), "segment", "silhouette")
@@ -228,10 +284,12 @@ def test_approximate_marker_sizes_follow_their_edges(spark, request, tables):
 def test_pages_of_company_lists_add_up_to_the_whole_lists(spark, odd_tables):
     joined: dict[tuple, dict] = {}
     pages = segments.segment_city_company_pages(spark, odd_tables, page_size=3)
-    for page in records(pages.orderBy("page_no").drop("page_no")):
-        assert len(page["labels"]) <= 3
+    for page in records(pages.orderBy("page_no")):
+        page_no, page_count = page.pop("page_no"), page.pop("page_count")
+        assert len(page["labels"]) == 3 or (page_no == page_count and len(page["labels"]) < 3)
         key = (page["city"], page["segment"], page["measure"])
         whole = joined.setdefault(key, {**page, "labels": [], "data": []})
+        assert len(whole["labels"]) == 3 * (page_no - 1)
         whole["labels"] += page["labels"]
         whole["data"] += page["data"]
     lists = records(segments.segment_city_company(spark, odd_tables))
