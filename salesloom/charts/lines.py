@@ -70,6 +70,13 @@ class ChartData:
         """The same data, materialised for charts that read it more than once."""
         return replace(self, lines=materialize(self.lines))
 
+    def coarser(self, details: Sequence[str]) -> ChartData:
+        """The same sales, told apart by only some of their details."""
+        keys = [*self.scope, *details, *(["product"] if "sku" in details else [])]
+        sums = map(exact_sum, ("line_count", *MEASURES))
+        earliest = F.expr("min(invoice_date) AS invoice_date")
+        return replace(self, lines=self.lines.groupBy(*keys).agg(earliest, *sums))
+
     @property
     def palette(self) -> Measured:
         """The look of each scope's products, worked out once even for charts built side by side."""

@@ -86,10 +86,10 @@ def weekly_axis(data: ChartData) -> DataFrame:
 
 
 def scope_axes(data: ChartData, axis: Axis) -> DataFrame:
-    """One row per scope, to be broadcast, with ``first``, ``last``, ``periods`` and ``labels``."""
+    """One row per scope with ``first``, ``last``, ``periods`` and ``labels``."""
     spans = data.lines.groupBy(*data.scope).agg(*axis.span())
     periods = spans.withColumn("periods", F.expr(axis.periods))
-    return F.broadcast(periods.withColumn("labels", F.transform("periods", axis.label)))
+    return periods.withColumn("labels", F.transform("periods", axis.label))
 
 
 def company_products(data: ChartData, axis: Axis) -> DataFrame:
@@ -102,7 +102,7 @@ def company_products(data: ChartData, axis: Axis) -> DataFrame:
 
 def product_vectors(data: ChartData, axis: Axis) -> DataFrame:
     """Per company and product bought, the revenue of every period of the scope as ``data``."""
-    rows = company_products(data, axis).join(scope_axes(data, axis), list(data.scope))
+    rows = lookup(company_products(data, axis), scope_axes(data, axis), data.scope)
     return rows.select(
         *data.scope, "company", "product",
         *(F.col(end).alias(f"{end}_{axis.unit}") for end in ("first", "last")),

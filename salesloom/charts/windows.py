@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,9 +43,16 @@ def latest_dates(sales: DataFrame, column: str) -> dict[str, dt.date]:
 
 def preset_windows(sales: DataFrame, settings: Settings = DEFAULTS) -> list[DateWindow]:
     """The preset ranges of each channel that has sales, counted back from its latest invoice."""
+    return presets_up_to(latest_dates(sales, "invoice_date"), settings)
+
+
+def presets_up_to(
+    latest_invoices: Mapping[str, dt.date], settings: Settings = DEFAULTS
+) -> list[DateWindow]:
+    """The preset ranges of some channels whose latest invoices are known."""
     return [
         DateWindow(channel, name, latest - dt.timedelta(days))
-        for channel, latest in sorted(latest_dates(sales, "invoice_date").items())
+        for channel, latest in sorted(latest_invoices.items())
         for name, days in settings.preset_days
     ]
 

@@ -8,9 +8,12 @@ import logging
 import uuid
 from collections.abc import Sequence
 
+from salesloom.documents.assembly import IncompleteDocument, whole_documents
+from salesloom.documents.requests import RANGE
 from salesloom.plans.batch_run import PUBLISH_STAGES, BatchRun, StageFailed
+from salesloom.plans.chart_publish import rebuild_stale_ranges
 from salesloom.plans.intake import land_sheets
-from salesloom.plans.maintenance import backfill_geography
+from salesloom.plans.maintenance import backfill_geography, import_history
 from salesloom.plans.serving import BadRequest, ChartRequest, answer
 from salesloom.session import build_session
 from salesloom.settings import CHANNELS, TARGETS, WEB
@@ -30,6 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except BadRequest as error:
         log.error("bad request: %s", error)
         return 2
+    except IncompleteDocument as error:
+        log.error("cannot serve a whole document: %s", error)
+        return 1
     except StageFailed:
         log.exception("the run stopped; start it again with the same date to finish it")
         return 1
@@ -46,9 +52,9 @@ def _request(warehouse: Warehouse, options: argparse.Namespace) -> None:
     request = ChartRequest.parse(
         options.target, options.category, options.preset, options.from_date, options.to_date
     )
-    pages = answer(warehouse, request, options.date).pages.orderBy("graph_type", "page_no")
-    for page in pages.select("json_file").toLocalIterator():
-        print(page.json_file or "null")
+    pages = answer(warehouse, request, options.date).response()
+    for page in whole_documents(pages) if options.whole else pages:
+        print(page.as_json())
 
 
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -62,6 +68,17 @@ def _backfill(warehouse: Warehouse, _: argparse.Namespace) -> None:
         print(f"{channel}: {backfill_geography(warehouse, channel).count()} buyers placed")
 
 
+def _import(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    totals = import_history(warehouse).groupBy("table_name").sum("row_count")
+    for table, rows in sorted(totals.collect()):
+        print(f"{table}: {rows} rows")
+
+
+def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    pages = rebuild_stale_ranges(warehouse, options.date)
+    print(f"{pages.select(*RANGE).distinct().count()} ranges rebuilt")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder of uploads and earlier tables")
@@ -83,12 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(command=_run)
 
-    request = commands.add_parser("request", parents=[shared], help="print documents as JSON lines")
+    request = commands.add_parser("request", parents=[shared], help="print pages as JSON lines")
     request.add_argument("category", help="direct, distributor or rfm")
     request.add_argument("--target", choices=TARGETS, default=WEB)
     request.add_argument("--preset", default="6_month", help="used when no dates are given")
     request.add_argument("--from-date")
     request.add_argument("--to-date")
+    request.add_argument("--whole", action="store_true", help="join each chart's pages into one")
     request.set_defaults(command=_request)
 
     land = commands.add_parser("land", parents=[shared], help="land CSV sheets for the next run")
@@ -97,4 +115,10 @@ def _parser() -> argparse.ArgumentParser:
 
     backfill = commands.add_parser("backfill", parents=[shared], help="place sales without a city")
     backfill.set_defaults(command=_backfill)
+
+    take_over = commands.add_parser("import", parents=[shared], help="take earlier tables over")
+    take_over.set_defaults(command=_import)
+
+    rebuild = commands.add_parser("rebuild", parents=[shared], help="renew outdated custom ranges")
+    rebuild.set_defaults(command=_rebuild)
     return parser

@@ -13,10 +13,12 @@ from salesloom.charts.lines import PLACE, POSITION, PRODUCT, ChartData, chart_da
 from salesloom.charts.windows import DateWindow
 from salesloom.documents import mobile, web
 from salesloom.documents.pages import Pager
+from salesloom.documents.titles import SEGMENT_FILTERS
+from salesloom.functions.dates import month_start
+from salesloom.operators.joins import lookup
 from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS, DEFAULTS, DIRECT, MOBILE, WEB, Settings
 from salesloom.sources.inputs import literal_rows, union_all
-from salesloom.sources.scratch import materialize
 
 # The levels of detail to which sales are condensed. Charts with the same one share that work.
 _PLACES = (*PLACE, "company", *POSITION)
@@ -47,6 +49,21 @@ def _vectors(key: str) -> str:
     return f"transform(flatten({companies}.datasets).data, vector -> {total})"
 
 
+def _segment_sales(clusters: str) -> str:
+    return f"flatten(filter(flatten({clusters}.datasets), bars -> bars.desc0 = 'Sales').data)"
+
+
+_CLUSTERS = "array<struct<datasets array<struct<desc0 string, data array<double>>>>>"
+_SEGMENTS = {
+    **dict.fromkeys(
+        SEGMENT_FILTERS, _segment_sales(f"from_json(json_file, 'output {_CLUSTERS}').output")
+    ),
+    "segment_city_company": _segment_sales(
+        f"flatten(from_json(json_file, 'output array<struct<data {_CLUSTERS}>>').output.data)"
+    ),
+}
+
+
 @dataclass(frozen=True)
 class Chart:
     """One kind of sales document.
@@ -106,39 +123,78 @@ def render_charts(
     sales: DataFrame, target: str, windows: Sequence[DateWindow], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The pages of every chart of a target, for each window; one without sales gets empty ones."""
-    spark = sales.sparkSession
     scopes = literal_rows(
-        spark,
+        sales.sparkSession,
         [(window.channel, window.dt_range) for window in windows],
         {"channel": "string", "dt_range": "string"},
     )
-    pager = Pager(scopes, settings.page_size)
+    condensed = chart_data(sales, _details(target), windows, settings).stored()
+    return _render(condensed, scopes, target, settings)
+
+
+def render_ranges(
+    sales: DataFrame, target: str, ranges: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The pages of every chart of a target, for any number of overlapping date ranges at once.
+
+    ``ranges`` has a ``channel``, a name as ``dt_range``, a ``first_day`` and a ``last_day``. Sales
+    are condensed to days once, and meet the ranges by equal months, never each with each.
+    """
+    daily = chart_data(sales, (*_details(target), "day"), settings=settings).stored().lines
+    months = "explode(sequence(trunc(first_day, 'month'), last_day, INTERVAL 1 MONTH)) AS month"
+    met = lookup(
+        daily.withColumn("month", month_start("day")),
+        ranges.selectExpr("channel", "dt_range", "first_day", "last_day", months),
+        ["channel", "month"],
+        "inner",
+    )
+    scope = ("channel", "dt_range")
+    condensed = ChartData(met.where("day BETWEEN first_day AND last_day"), scope)
+    return _render(condensed, ranges.select(*scope), target, settings)
+
+
+def with_page_totals(pages: DataFrame) -> DataFrame:
+    """Parse each rendered page, and add its ``record_count`` and their ``total_million``.
+
+    Both are null for a document that was stored in one piece, whose layout is unknown.
+    """
+    amounts = {chart.graph_type: chart.amounts for target in CHARTS.values() for chart in target}
+    parsers = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in (amounts | _SEGMENTS).items())
+    parsed = f"IF(page_no IS NULL, NULL, CASE graph_type {parsers} END) AS amounts"
+    return pages.selectExpr("*", parsed).selectExpr(
+        *pages.columns,
+        "array_size(amounts) AS record_count",
+        "CAST(aggregate(amounts, 0D, (sum, amount) -> sum + amount) AS DECIMAL(24, 2))"
+        " AS total_million",
+    )
+
+
+def contents(pages: DataFrame) -> DataFrame:
+    """Parse stored sales documents, and give each one's number of records and their revenue."""
+    documents = with_page_totals(pages).groupBy(*DOCUMENT, "process_date", "replaced_date")
+    return documents.agg(
+        F.expr("sum(record_count) AS record_count"),
+        F.expr("double(sum(total_million)) AS total_million"),
+    )
+
+
+def _details(target: str) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(name for chart in CHARTS[target] for name in chart.details))
+
+
+def _render(condensed: ChartData, scopes: DataFrame, target: str, settings: Settings) -> DataFrame:
+    spark, pager = scopes.sparkSession, Pager(scopes, settings.page_size)
 
     def render(chart: Chart, data: ChartData) -> DataFrame:
         pages = chart.layout(data, pager, chart.graph_type)
         wanted = pages.where(F.col("channel").isin(*chart.channels))
-        return materialize(wanted.withColumn("graph_type", F.lit(chart.graph_type)))
+        return wanted.withColumn("graph_type", F.lit(chart.graph_type))
 
     def render_family(details: tuple[str, ...]) -> DataFrame:
-        data = chart_data(sales, details, windows, settings).stored()
+        data = condensed.coarser(details).stored()
         family = [chart for chart in CHARTS[target] if chart.details == details]
         return union_all(map_concurrently(spark, partial(render, data=data), family))
 
     families = dict.fromkeys(chart.details for chart in CHARTS[target])
     pages = union_all(map_concurrently(spark, render_family, families))
     return pages.withColumnRenamed("channel", "category").withColumn("doc_target", F.lit(target))
-
-
-def contents(pages: DataFrame) -> DataFrame:
-    """Parse stored sales documents, and give each one's number of records and their revenue."""
-    charts = (chart for target in CHARTS.values() for chart in target)
-    parsers = " ".join(f"WHEN '{chart.graph_type}' THEN {chart.amounts}" for chart in charts)
-    page_total = "CAST(aggregate(amounts, 0D, (total, amount) -> total + amount) AS DECIMAL(24, 2))"
-    return (
-        pages.withColumn("amounts", F.expr(f"CASE graph_type {parsers} END"))
-        .groupBy(*DOCUMENT, "process_date")
-        .agg(
-            F.expr("sum(array_size(amounts)) AS record_count"),
-            F.expr(f"double(sum({page_total})) AS total_million"),
-        )
-    )

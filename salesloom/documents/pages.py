@@ -35,7 +35,8 @@ class Pager:
 
     def bodies(self, pages: DataFrame, body: Column) -> DataFrame:
         """The finished pages, with ``body`` as their ``json_file``."""
-        return pages.select(*self.scopes.columns, "page_no", "page_count", body.alias("json_file"))
+        counted = ("page_no", "page_count", F.expr("bigint(size(entries)) AS entry_count"))
+        return pages.select(*self.scopes.columns, *counted, body.alias("json_file"))
 
 
 def grouped(entries: Column, field: str) -> Column:

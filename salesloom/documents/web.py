@@ -12,6 +12,7 @@ from salesloom.documents.pages import Pager, grouped
 from salesloom.documents.titles import description
 from salesloom.functions.numbers import amount_or_zero, shown
 from salesloom.functions.records import json_object, json_text, list_in_order, merge_objects, record
+from salesloom.operators.joins import lookup
 
 # What the clients call our columns, where the names differ.
 CLIENT_NAMES = {
@@ -134,7 +135,7 @@ def company_timelines(data: ChartData, pager: Pager, axis: timelines.Axis) -> Da
         datasets = F.transform(entry["bought"], dataset)
         return record(customer_name=entry["company"], labels="labels", datasets=datasets)
 
-    on_axis = pages.join(timelines.scope_axes(data, axis), list(data.scope), "left")
+    on_axis = lookup(pages, timelines.scope_axes(data, axis), data.scope)
     return on_axis.withColumn("entries", F.transform("entries", chart))
 
 

@@ -50,29 +50,25 @@ def unlisted_buyers(sales: DataFrame, master: DataFrame) -> DataFrame:
 def without_reuploads(sales: DataFrame) -> DataFrame:
     """The history without the rows whose sale is also in the channel's batch just before.
 
-    Only the sales' keys are shuffled to find the repeats. Most rows are newer than every invoice
-    of the batch before, so they cannot be among them and stay out of the join.
+    A sale can be in two batches only if both have invoices of its day. A first look at the two
+    date columns finds those days, and only their rows are ever shuffled.
     """
-    batch = ["channel", "system_date"]
-    in_order = Window.partitionBy("channel").orderBy("system_date")
-    one_per_day = sales.groupBy(*batch).agg(
-        F.lag(F.max("invoice_date")).over(in_order).alias("covered_until"),
-        F.lead("system_date").over(in_order).alias("next_batch"),
+    day = ["channel", "system_date", "invoice_date"]
+    by_batch = Window.partitionBy("channel", "invoice_date").orderBy("system_date")
+    batch_no = F.dense_rank().over(Window.partitionBy("channel").orderBy("system_date"))
+    # The calendar bounds this list of days, however many sales there are.
+    days = sales.select(*day).distinct().withColumn("batch_no", batch_no)
+    neighbours = {
+        "in_previous": F.lag("batch_no").over(by_batch).eqNullSafe(F.col("batch_no") - 1),
+        "in_next": F.lead("batch_no").over(by_batch).eqNullSafe(F.col("batch_no") + 1),
+    }
+    marked = lookup(sales, days.withColumns(neighbours).where("in_previous OR in_next"), day)
+    involved = materialize(marked.where("in_previous OR in_next"))
+    originals = involved.where("in_next").selectExpr("channel", "batch_no + 1 AS batch_no", *SALE)
+    cleared = lookup(
+        involved.where("in_previous"), originals.distinct(), originals.columns, "left_anti"
     )
-    rows = sales.join(F.broadcast(materialize(one_per_day)), batch).withColumn(
-        "suspect", F.expr("coalesce(invoice_date <= covered_until, false)")
-    )
-    # A sale may be a repeat in its own batch, and the original of one in the next.
-    roles = "stack(2, IF(suspect, system_date, NULL), false, next_batch, true)"
-    repeats = (
-        rows.selectExpr("channel", *SALE, f"{roles} AS (system_date, is_original)")
-        .where("system_date IS NOT NULL")
-        .groupBy(*batch, *SALE)
-        .agg(F.expr("any(is_original) AND NOT every(is_original) AS repeated"))
-        .where("repeated")
-    )
-    cleared = lookup(rows.where("suspect"), repeats, [*batch, *SALE], "left_anti")
-    return rows.where("NOT suspect").unionByName(cleared).select(*sales.columns)
+    return marked.where("in_previous IS NOT TRUE").unionByName(cleared).select(*sales.columns)
 
 
 def monthly_totals(sales: DataFrame) -> DataFrame:
@@ -97,10 +93,12 @@ def add_monthly_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
 def geography_fixes(sales: DataFrame, master: DataFrame, channel: str) -> DataFrame:
     """The buyers with lines stored without a city whom the master can place by now.
 
-    Each comes with its ``geography`` and the number of ``updated_lines``.
+    Each comes with its ``geography``, the number of ``updated_lines`` and their ``months``.
     """
     key = BUYER_COLUMN[channel]
-    unplaced = sales.where(_lacks("city")).groupBy(key).agg(F.expr("count(1) AS updated_lines"))
+    lines = F.expr("count(1) AS updated_lines")
+    months = F.collect_set(month_start("invoice_date")).alias("months")
+    unplaced = sales.where(_lacks("city")).groupBy(key).agg(lines, months)
     return unplaced.join(buyer_geography(master, channel).where(~_lacks("geography.city")), key)
 
 

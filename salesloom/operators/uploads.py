@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.operators.customer_sheets import customer_rows
 from salesloom.operators.direct_reports import DirectReports
 from salesloom.operators.distributor_reports import DistributorReports
+from salesloom.operators.joins import lookup
+from salesloom.operators.ordering import numbered
 from salesloom.operators.reports import SalesReports
+from salesloom.schemas import UPLOAD
 from salesloom.settings import DIRECT, DISTRIBUTOR
+from salesloom.sources.scratch import measure
 
 MASTER = "master"
 
+# Where an upload came from. Each source has ids of its own, which may equal those of the other.
+DROP, CSV = "drop", "csv"
+
 # A word in a file's name and the kind of upload it stands for. The first fit wins; a spreadsheet
 # with neither word is a direct sales report.
 NAME_RULES = (("customer", MASTER), ("distributor", DISTRIBUTOR))
@@ -32,7 +39,49 @@ def route(listing: DataFrame) -> DataFrame:
     )
 
 
-def status_rows(routed: DataFrame, process_date: Column) -> DataFrame:
+def dropped(rows: DataFrame) -> DataFrame:
+    """Rows of the drop folder's listing or grid, with their ``source`` and ``upload_id``."""
+    return rows.withColumns({"source": F.lit(DROP), "upload_id": F.col("file_id")})
+
+
+def csv_uploads(exports: DataFrame, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landed exports and their rows as a listing and a grid, keyed by ``source`` and ``upload_id``.
+
+    A sales report is one export. A customer workbook is the latest export of each sheet under one
+    file name, and has the highest of their ids. The listing gives a ``reason`` if any of an
+    upload's exports is malformed.
+    """
+    routed = route(exports.withColumn("mime_type", F.lit("sheet")))
+    by_itself = F.when(F.col("kind") != MASTER, F.col("export_id")).alias("report")
+    upload = Window.partitionBy("file_name", "report")
+    latest = routed.groupBy("file_name", "mime_type", by_itself, "sheet").agg(
+        F.max("export_id").alias("export_id"),
+        F.concat("sheet", F.lit(": "), F.max_by("reason", "export_id")).alias("reason"),
+    )
+    named = {"source": F.lit(CSV), "upload_id": F.max("export_id").over(upload)}
+    parts = measure(latest.withColumns(named))
+    files = parts.rows.groupBy(*UPLOAD, "file_name", "mime_type")
+    owners = parts.narrowed(parts.rows.select("export_id", *UPLOAD))
+    grid = lookup(sheets, owners, ["export_id"], "inner").drop("export_id", "file_name")
+    return files.agg(F.min("reason").alias("reason")), grid
+
+
+def with_file_ids(files: DataFrame) -> DataFrame:
+    """Number one run's CSV uploads on from its drop files, which keep their ids as ``file_id``."""
+    stored = measure(
+        files,
+        F.expr(f"coalesce(max(IF(source = '{DROP}', upload_id, NULL)), 0) AS last_dropped"),
+        F.expr(f"count_if(source = '{CSV}') AS landed"),
+    )
+    own_ids = stored.rows.where(F.col("source") == DROP).withColumn("file_id", F.col("upload_id"))
+    if not stored.figures["landed"]:
+        return own_ids
+    landed = numbered(stored.rows.where(F.col("source") == CSV), ["source"], ["upload_id"])
+    new_ids = landed.withColumn("file_id", F.col("place") + stored.figures["last_dropped"])
+    return own_ids.unionByName(new_ids.select(*own_ids.columns))
+
+
+def status_rows(routed: DataFrame, process_date: Column, *kept: str) -> DataFrame:
     """The record of taking each file, whose archive name has the date before the first dot."""
     extension = F.expr("substr(file_name, length(table_name) + 1)")
     archive_name = F.concat("table_name", F.lit("_"), process_date.cast("string"), extension)
@@ -41,6 +90,7 @@ def status_rows(routed: DataFrame, process_date: Column) -> DataFrame:
         archive_name.alias("archive_name"),
         process_date.alias("process_date"),
         F.lit("processed").alias("process_status"),
+        *kept,
     )
 
 

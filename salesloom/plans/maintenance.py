@@ -7,22 +7,51 @@ from pyspark.sql import functions as F
 
 from salesloom.operators import history
 from salesloom.schemas import MONTHLY_TOTALS
+from salesloom.session import map_concurrently
+from salesloom.sources.inputs import union_all
 from salesloom.sources.scratch import measure
 from salesloom.sources.warehouse import KeyedTable, Warehouse
 
+# The tables that may have been stored before the warehouse existed.
+HISTORY_TABLES = ("customer_master", "sales_direct", "sales_distributor", "chart_doc")
+
+
+def import_history(warehouse: Warehouse) -> DataFrame:
+    """Take the earlier tables over into the warehouse's layout, and return their register.
+
+    Afterwards a period is read from its own folders, and the latest dates from the register. The
+    register has a row per table, batch date and section. A second call writes nothing.
+    """
+
+    def imported(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        table.import_history()
+        return table.register().withColumn("table_name", F.lit(name))
+
+    noted = union_all(map_concurrently(warehouse.spark, imported, HISTORY_TABLES))
+    return noted.groupBy("table_name", "batch_date", "section").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_invoice").alias("first_invoice"),
+        F.max("last_invoice").alias("last_invoice"),
+        F.sum("amount").cast("decimal(28, 2)").alias("amount"),
+    )
+
 
 def backfill_geography(warehouse: Warehouse, channel: str) -> DataFrame:
     """Place the sales that were stored before the master knew their buyer's city.
 
-    Returns the buyers that were fixed, with their ``geography`` and ``updated_lines``. If there
-    are none, as on a second run, the table is not written at all.
+    Returns the buyers that were fixed, with their ``geography`` and ``updated_lines``. Only the
+    months that hold such lines are written again; on a second run there are none.
     """
     table = warehouse.table(f"sales_{channel}")
-    sales = table.read()
-    master = warehouse.table("customer_master").read()
-    fixes = measure(history.geography_fixes(sales, master, channel))
+    master = warehouse.table("customer_master").read_latest()
+    fixes = measure(history.geography_fixes(table.read(), master, channel))
     if fixes.count:
-        table.rewrite(history.apply_geography_fixes(sales, fixes, channel))
+        months = fixes.rows.select(F.explode("months")).distinct().collect()
+        table.patch(
+            [month for (month,) in months],
+            lambda sales: history.apply_geography_fixes(sales, fixes, channel),
+        )
     return fixes.rows
 
 

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from salesloom.documents.requests import latest_presets, latest_segments
+from salesloom.documents.assembly import Page
+from salesloom.documents.requests import (
+    current_ranges,
+    latest_presets,
+    latest_segments,
+    numbered_pages,
+)
 from salesloom.plans.chart_publish import publish_range
 from salesloom.settings import CHANNELS, DEFAULTS, SEGMENT_CATEGORY, TARGETS, Settings
 from salesloom.sources.warehouse import Warehouse
@@ -53,31 +59,39 @@ class ChartRequest:
 
 @dataclass(frozen=True)
 class Answer:
-    """The pages that answer a request, and whether they had to be built for it."""
+    """The stored rows that answer a request, and whether they had to be built for it."""
 
     pages: DataFrame
     built: bool
 
+    def response(self) -> Iterator[Page]:
+        """The bodies one by one and in order, each with its chart, page and page count."""
+        named = numbered_pages(self.pages).select(*(field.name for field in fields(Page)))
+        in_order = named.orderBy("graph_type", "copy_no", "page")
+        return (Page(*row) for row in in_order.toLocalIterator())
 
-def stored_documents(warehouse: Warehouse, request: ChartRequest) -> DataFrame:
-    """The rows of ``chart_doc`` that answer a request; none if they are still to be built."""
-    own = (F.col("doc_target") == request.target) & (F.col("category") == request.category)
-    documents = warehouse.table("chart_doc").read().where(own)
+
+def stored_answer(warehouse: Warehouse, request: ChartRequest) -> Answer:
+    """Answer a request from storage alone; there are no pages if they are still to be built."""
+    table = warehouse.table("chart_doc")
+    own = {"doc_target": request.target, "category": request.category}
     if request.category == SEGMENT_CATEGORY:
-        return latest_segments(documents)
-    if request.days is None:
-        return latest_presets(documents.where(F.col("dt_range") == F.lit(request.preset)))
-    first, last = map(str, request.days)
-    return documents.where((F.col("from_date") == first) & (F.col("to_date") == last))
+        pages = latest_segments(table.read(**own))
+    elif request.days is None:
+        pages = latest_presets(table.read(**own, dt_range=request.preset))
+    else:
+        first, last = map(str, request.days)
+        pages = current_ranges(table.read(**own, from_date=first, to_date=last))
+    return Answer(pages, built=False)
 
 
 def answer(
     warehouse: Warehouse, request: ChartRequest, today: dt.date, settings: Settings = DEFAULTS
 ) -> Answer:
     """Serve a request from storage, first building a custom range that was never asked for."""
-    stored = stored_documents(warehouse, request)
-    if request.days is None or not stored.isEmpty():
-        return Answer(stored, built=False)
+    stored = stored_answer(warehouse, request)
+    if request.days is None or not stored.pages.isEmpty():
+        return stored
     pages = publish_range(
         warehouse, request.target, request.category, request.days, today, settings
     )

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from salesloom.operators.uploads import Uploads, route
+from salesloom.operators.uploads import Uploads, dropped, route
 from salesloom.sources.inputs import read_uploads
 
 # The date of a run for which the caller names none. It is fixed so that results can be repeated.
@@ -16,4 +16,4 @@ RUN_DATE = dt.date(2021, 3, 26)
 def uploads_in(spark: SparkSession, folder: str) -> Uploads:
     """All spreadsheets in a folder's ``drop_files``, with their grid rows."""
     listing, grid = read_uploads(spark, folder)
-    return Uploads(route(listing), grid)
+    return Uploads(route(dropped(listing)), grid)

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.operators import addresses, master
-from salesloom.plans import master_refresh
+from salesloom.plans import intake, master_refresh
 from salesloom.queries.common import RUN_DATE, uploads_in
+from salesloom.schemas import UPLOAD
 from salesloom.sources.inputs import read_table
 from salesloom.sources.warehouse import Warehouse
 
@@ -27,6 +28,19 @@ def customer_master_refresh(
     return _refresh(Warehouse.working_copy(spark, folder), folder, run_date)
 
 
+def csv_master_refresh(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Append a snapshot from the uploaded workbooks and those saved as one CSV file per sheet.
+
+    A customer's row in a CSV workbook wins over one in the drop folder. Each customer comes with
+    the ``source`` and ``upload_id`` of its row.
+    """
+    warehouse = Warehouse.working_copy(spark, folder)
+    intake.land_sheets(warehouse, read_table(spark, folder, "sheet_exports"), str(run_date))
+    uploads = intake.take_uploads(warehouse, *intake.waiting_uploads(warehouse, folder), run_date)
+    answers = read_table(spark, folder, "geo_reference")
+    return master_refresh.refresh_master(warehouse, uploads, answers, run_date).drop("row_id")
+
+
 def customer_address_errors(
     spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE
 ) -> DataFrame:
@@ -50,7 +64,7 @@ def address_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_master_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The customer list now in force."""
-    return master.in_force(read_table(spark, folder, "customer_master")).drop("carried")
+    return master.in_force(read_table(spark, folder, "customer_master")).drop("carried", *UPLOAD)
 
 
 def master_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,4 +80,5 @@ def master_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def _refresh(warehouse: Warehouse, folder: str, run_date: dt.date) -> DataFrame:
     uploads = uploads_in(warehouse.spark, folder)
     answers = read_table(warehouse.spark, folder, "geo_reference")
-    return master_refresh.refresh_master(warehouse, uploads, answers, run_date).drop("row_id")
+    snapshot = master_refresh.refresh_master(warehouse, uploads, answers, run_date)
+    return snapshot.drop("row_id", *UPLOAD)

@@ -16,6 +16,11 @@ from salesloom.sources.inputs import by_channel, read_sales, read_table, union_a
 from salesloom.sources.warehouse import Warehouse
 
 
+def stored_history_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the stored tables over into a new warehouse, and return the register of its batches."""
+    return maintenance.import_history(Warehouse.working_copy(spark, folder))
+
+
 def missing_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The buyers in the whole history that the current master lacks, with the revenue at stake."""
     master = read_table(spark, folder, "customer_master")
@@ -29,10 +34,11 @@ def stored_problem_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def reupload_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The history without the lines that a batch repeated from the batch before it."""
-    return history.without_reuploads(read_sales(spark, folder)).select(
+    sales = read_sales(spark, folder).select(
         "channel", "system_date", "invoice_date", "customer_name",
         "sku", "series_num", "qty_packs", "amount",
     )
+    return history.without_reuploads(sales)
 
 
 def lookback_windows(spark: SparkSession, folder: str) -> DataFrame:

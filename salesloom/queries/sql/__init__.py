@@ -2,8 +2,9 @@
 
 These statements favour the obvious over the fast and share no code with the Spark jobs, which is
 what makes them a useful check. ``NAME.sql`` reads the stored tables as views. It may read other
-statements by name after listing them in a first line ``-- uses: one, another``, and may write a
-recurring expression of ``SHORTHANDS`` as ``@name(argument; argument)``.
+statements by name after listing them in a first line ``-- uses: one, another``, where
+``one as other`` puts one statement in the place of another. It may write a recurring expression of
+``SHORTHANDS`` as ``@name(argument; argument)``.
 """
 
 from __future__ import annotations
@@ -69,13 +70,14 @@ def statement(name: str) -> str:
     return _spelled_out(f"WITH {tables}\nSELECT * FROM {name}")
 
 
-def _gather(name: str, parts: dict[str, str]) -> None:
+def _gather(use: str, parts: dict[str, str]) -> None:
+    name, _, alias = use.partition(" as ")
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     first_line = text.partition("\n")[0]
     if first_line.startswith(_USES):
         for used in first_line.removeprefix(_USES).split(","):
             _gather(used.strip(), parts)
-    parts.setdefault(name, text)
+    parts.setdefault(alias or name, text)
 
 
 def _spelled_out(text: str) -> str:

@@ -12,7 +12,7 @@ from salesloom.queries.common import RUN_DATE
 from salesloom.settings import CHANNELS
 from salesloom.sources.inputs import by_channel, read_table
 from salesloom.sources.warehouse import Warehouse
-from salesloom.streaming import running, uploads
+from salesloom.streaming import distinct_sales, running, uploads
 from salesloom.streaming.replay import in_order_of, replay, scattered
 
 
@@ -39,7 +39,10 @@ def stream_report_load(spark: SparkSession, folder: str, run_date: dt.date = RUN
 
 def stream_reupload_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """One record per direct sale, however often and however late its line was sent."""
-    return _kept_current(spark, folder, running.distinct_sales(), "sales_direct")
+    warehouse = Warehouse.working_copy(spark)
+    start = partial(distinct_sales.start, warehouse=warehouse)
+    replay(spark, _tables(spark, folder, "sales_direct"), scattered(), start)
+    return distinct_sales.read(warehouse)
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:

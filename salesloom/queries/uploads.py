@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from salesloom.operators.direct_reports import DirectReports
 from salesloom.operators.distributor_reports import DistributorReports
 from salesloom.operators.reports import SalesReports
-from salesloom.operators.uploads import Uploads
+from salesloom.operators.uploads import Uploads, dropped
 from salesloom.plans.intake import land_sheets, take_uploads
 from salesloom.queries.common import RUN_DATE, uploads_in
+from salesloom.schemas import UPLOAD
 from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS, DIRECT, DISTRIBUTOR
 from salesloom.sources.inputs import read_table, read_uploads, union_all
@@ -22,10 +23,10 @@ from salesloom.sources.warehouse import Warehouse
 
 def drop_folder_intake(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Route, archive and record every uploaded spreadsheet; one row per file taken."""
-    listing, grid = read_uploads(spark, folder)
+    listing, grid = map(dropped, read_uploads(spark, folder))
     taken = take_uploads(Warehouse.working_copy(spark, folder), listing, grid, run_date)
     sizes = taken.grid.groupBy("file_id").agg(F.expr("count(1) AS grid_rows"))
-    return taken.files.join(sizes, "file_id", "left").fillna({"grid_rows": 0})
+    return taken.files.drop(*UPLOAD).join(sizes, "file_id", "left").fillna({"grid_rows": 0})
 
 
 def sheet_landing(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -35,7 +35,10 @@ CHART_REQUESTS = {
     **_strings("doc_target", "category", "date_range", "from_date", "to_date"),
 }
 
-# ``carried`` tells whether the coordinates came from the snapshot before; older rows have null.
+# An upload is known by its source, 'drop' or 'csv', and by its id there.
+UPLOAD = {"source": "string", "upload_id": "bigint"}
+
+# ``carried`` tells whether the coordinates came from the snapshot before.
 CUSTOMER_MASTER = {
     "row_id": "bigint",
     **_strings("channel", "customer_id", "customer_name", "customer_address", "formal_address"),
@@ -45,6 +48,7 @@ CUSTOMER_MASTER = {
     "error_type": "string",
     "updated_date": "date",
     "carried": "boolean",
+    **UPLOAD,
 }
 
 SALES_DIRECT = {
@@ -70,21 +74,39 @@ SALES_DISTRIBUTOR = {
 }
 
 # A document is the rows of its pages; those stored in one piece by older runs have null pages.
+# A rebuilt custom range has the ``replaced_date`` of the sets that it supersedes.
 CHART_DOC = {
     **_strings("doc_target", "graph_type", "category", "dt_range", "to_date", "from_date"),
     "process_date": "date",
     "json_file": "string",
     "page_no": "bigint",
     "page_count": "bigint",
+    "entry_count": "bigint",
+    "replaced_date": "date",
+}
+
+# Columns that tables stored before the warehouse existed may lack; they read as null there.
+LATER_COLUMNS = {"carried", *UPLOAD, "page_no", "page_count", "entry_count", "replaced_date"}
+
+REGISTER = {
+    "batch_date": "date",
+    "section": "string",
+    "row_count": "bigint",
+    "first_invoice": "date",
+    "last_invoice": "date",
+    "amount": "decimal(28,2)",
 }
 
-RUN_STATUS = {
+FILE_STATUS = {
     "file_id": "bigint",
     **_strings("table_name", "kind", "archive_name"),
     "process_date": "date",
     "process_status": "string",
 }
 
+# Within one run, ``file_id`` tells the uploads of both sources apart.
+RUN_STATUS = {**FILE_STATUS, **UPLOAD}
+
 RUN_PROGRESS = {"run_date": "date", **_strings("stage", "outcome")}
 
 GRID_ARCHIVE = {**REPORT_GRID, **_strings("kind", "archive_name")}
@@ -98,6 +120,11 @@ LANDED_SHEETS = {
 
 MALFORMED_EXPORTS = {**SHEET_EXPORTS, "reason": "string"}
 
+# Every export that was landed, empty ones included; only a malformed one has a ``reason``.
+LANDED_EXPORTS = {"export_id": "bigint", **_strings("file_name", "sheet", "reason")}
+
+REJECTED_UPLOADS = {**UPLOAD, **_strings("file_name", "reason")}
+
 REJECTED_CUSTOMERS = {
     "file_id": "bigint",
     "channel": "string",
@@ -191,7 +218,10 @@ CURRENT_CUSTOMERS = {
     "first_listed": "date",
 }
 
-STREAM_BASELINE = {"channel": "string", "system_date": "date"}
+STREAM_BASELINE = {
+    "channel": "string",
+    **dict.fromkeys(("system_date", "first_invoice", "last_invoice"), "date"),
+}
 
 TABLES: Mapping[str, Schema] = {
     "drop_files": DROP_FILES,
@@ -204,11 +234,14 @@ TABLES: Mapping[str, Schema] = {
     "sales_distributor": SALES_DISTRIBUTOR,
     "chart_doc": CHART_DOC,
     "run_status": RUN_STATUS,
-    "arrival_status": RUN_STATUS,
+    "arrival_status": FILE_STATUS,
     "run_progress": RUN_PROGRESS,
     "grid_archive": GRID_ARCHIVE,
     "landed_sheets": LANDED_SHEETS,
+    "landed_exports": LANDED_EXPORTS,
     "malformed_exports": MALFORMED_EXPORTS,
+    "rejected_uploads": REJECTED_UPLOADS,
+    "unlisted_rows": REPORT_GRID,
     "rejected_customers": REJECTED_CUSTOMERS,
     "layout_problems": LAYOUT_PROBLEMS,
     "unreadable_cells": UNREADABLE_CELLS,
@@ -217,4 +250,5 @@ TABLES: Mapping[str, Schema] = {
     "error_report": ERROR_REPORT,
     "segment_quality": SEGMENT_QUALITY,
     "stream_baseline": STREAM_BASELINE,
+    "distinct_sales": DISTINCT_SALES,
 }

@@ -18,6 +18,9 @@ TARGETS = (WEB, MOBILE)
 SEGMENT_CATEGORY = "rfm"
 CUSTOM_RANGE = "custom_date"
 
+# The dt_range of the segmentation documents, which cover the whole history.
+NO_RANGE = "NA"
+
 UNKNOWN_CITY = "CITY NA"
 
 

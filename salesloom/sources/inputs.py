@@ -44,9 +44,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A handful of given rows, or none, as part of the plan rather than as a job of their own."""
-    records = [
-        F.struct(*(F.lit(value) for value in row)).cast(f"struct<{ddl(schema)}>")
-        for row in rows or [[None] * len(schema)]
-    ]
-    frame = spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
-    return frame if rows else frame.limit(0)
+    one_row = spark.range(1, numPartitions=1)
+    if not rows:
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+        return one_row.selectExpr(*nulls).limit(0)
+    records = (F.struct(*map(F.lit, row)).cast(f"struct<{ddl(schema)}>") for row in rows)
+    return one_row.select(F.inline(F.array(*records)))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesloom.session import map_concurrently
 from salesloom.sources.files import Files
-from salesloom.sources.scratch import new_folder
+from salesloom.sources.scratch import temporary_folder
 from salesloom.streaming.runner import watch
 
 DELIVERIES = 3
@@ -37,15 +38,18 @@ def replay(
 
     ``start`` gets one stream per table, in order, and must stop when it has read what is there.
     """
-    root = new_folder(spark, "replay")
-    files = Files(spark, root)
-    for name, rows in tables.items():
-        numbered = rows.withColumn("delivery", delivery)
-        numbered.write.partitionBy("delivery").parquet(f"{root}/waiting/{name}")
-        files.make_folder(f"{root}/arrived/{name}")
-    for number in range(DELIVERIES):
-        for part in (f"{name}/delivery={number}" for name in tables):
-            if files.exists(f"{root}/waiting/{part}"):
-                files.publish(f"{root}/waiting/{part}", f"{root}/arrived/{part}")
-        streams = (watch(spark, f"{root}/arrived/{name}", name) for name in tables)
-        start(*streams).awaitTermination()
+    with temporary_folder(spark, "replay") as root:
+        files = Files(spark, root)
+
+        def prepare(name: str) -> None:
+            numbered = tables[name].withColumn("delivery", delivery)
+            numbered.write.partitionBy("delivery").parquet(f"{root}/waiting/{name}")
+            files.make_folder(f"{root}/arrived/{name}")
+
+        map_concurrently(spark, prepare, tables)
+        for number in range(DELIVERIES):
+            for part in (f"{name}/delivery={number}" for name in tables):
+                if files.exists(f"{root}/waiting/{part}"):
+                    files.publish(f"{root}/waiting/{part}", f"{root}/arrived/{part}")
+            streams = (watch(spark, f"{root}/arrived/{name}", name) for name in tables)
+            start(*streams).awaitTermination()

@@ -22,7 +22,6 @@ from salesloom.functions.dates import month_start
 from salesloom.functions.labels import province_label
 from salesloom.functions.numbers import exact_sum, rounded, shown
 from salesloom.operators.master import is_in_force
-from salesloom.operators.sales_lines import SALE
 from salesloom.segments import rfm
 from salesloom.settings import DEFAULTS, Settings
 from salesloom.sources.warehouse import KeyedTable, Warehouse
@@ -72,11 +71,6 @@ class RunningTable:
         return warehouse.keyed_table(self.name, self.schema, self.keys)
 
 
-def distinct_sales() -> RunningTable:
-    """One row per sale in a stream of sales lines, with how often and when it was sent."""
-    return RunningTable("distinct_sales", schemas.DISTINCT_SALES, SALE, _count_copies)
-
-
 def province_months(settings: Settings = DEFAULTS) -> RunningTable:
     """Charted totals per channel, province and month, from sales lines with a ``channel``."""
     aggregate = partial(_sum_province_months, settings=settings)
@@ -102,14 +96,6 @@ def current_customers() -> RunningTable:
     )
 
 
-def _count_copies(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*SALE).agg(
-        F.expr("count(1) AS copies"),
-        F.expr("min(system_date) AS first_batch"),
-        F.expr("max(system_date) AS last_batch"),
-    )
-
-
 def _sum_province_months(sales: DataFrame, settings: Settings) -> DataFrame:
     labels = {"province": province_label(), "month_start": month_start("invoice_date")}
     months = charted(sales, settings).withColumns(labels).groupBy(*_PROVINCE_MONTH)

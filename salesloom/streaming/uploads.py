@@ -12,9 +12,11 @@ from salesloom.functions.dates import utc_day
 from salesloom.operators.joins import lookup
 from salesloom.operators.uploads import Uploads, route, status_rows
 from salesloom.plans.sales_load import load_batch
+from salesloom.schemas import STREAM_BASELINE
 from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS, DEFAULTS, Settings
-from salesloom.sources.warehouse import Warehouse
+from salesloom.sources.inputs import literal_rows
+from salesloom.sources.warehouse import Days, Warehouse
 from salesloom.streaming.runner import start
 
 FILE_INTAKE = "file_intake"
@@ -47,18 +49,19 @@ def start_report_load(
 ) -> StreamingQuery:
     """Load the sales reports in a stream of grid rows, as the scheduled run would.
 
-    A file's rows must arrive together, after its entry in ``drop_files``, and files in the order
-    of their ids. A line is left out if this stream stored its sale before, or if the batch that
-    was the latest when the stream first started has it.
+    A file's rows must arrive together, and files in the order of their ids. Rows that arrive
+    before their entry in ``drop_files`` wait in ``unlisted_rows``, and the first micro-batch that
+    finds them listed loads them. A line is left out if this stream stored its sale before, or if
+    the batch that was the latest when the stream first started has it.
     """
     baseline = _baseline(warehouse)
-    archive = warehouse.table("grid_archive")
+    archive, unlisted = warehouse.table("grid_archive"), warehouse.table("unlisted_rows")
 
     def load(channel: str, uploads: Uploads, batch: str) -> None:
         table = warehouse.table(f"sales_{channel}")
         if table.has(batch):
             return
-        before = table.read().where(F.col("system_date") == F.lit(baseline.get(channel)))
+        before = table.read(**baseline[channel])
         load_batch(
             warehouse,
             uploads,
@@ -70,7 +73,13 @@ def start_report_load(
         )
 
     def write(rows: DataFrame, batch: str) -> None:
-        files = status_rows(route(warehouse.table("drop_files").read()), F.lit(load_date))
+        listing = warehouse.table("drop_files").read()
+        earlier = sorted(name for name in unlisted.batches() if name < batch)
+        rows = rows.unionByName(unlisted.read_batches(*earlier[-1:]))
+        # Storing what waits comes first, so that a batch delivered again is divided the same way.
+        unlisted.append(lookup(rows, listing.select("file_id"), ["file_id"], "left_anti"), batch)
+        waiting = unlisted.read_batches(batch).select("file_id").distinct()
+        files = status_rows(route(listing.join(waiting, "file_id", "left_anti")), F.lit(load_date))
         names = files.select("file_id", "kind", "archive_name")
         archive.append(lookup(rows, names, ["file_id"], "inner"), batch)
         arrived = archive.read_batches(batch)
@@ -87,9 +96,19 @@ def streamed_sales(warehouse: Warehouse, channel: str) -> DataFrame:
     return table.read_batches(*own)
 
 
-def _baseline(warehouse: Warehouse) -> dict[str, dt.date]:
-    """Each channel's latest ``system_date`` at the first start, kept for all later starts."""
+def _baseline(warehouse: Warehouse) -> dict[str, dict]:
+    """The dates of each channel's latest batch at the first start, kept for all later starts."""
+
+    def latest(channel: str) -> tuple:
+        spans = warehouse.table(f"sales_{channel}").spans()
+        system_date, days = max(spans.items(), default=(None, (None, None)))
+        return channel, system_date, *days
+
     table = warehouse.table("stream_baseline")
-    latest = warehouse.sales().groupBy("channel").agg(F.max("system_date").alias("system_date"))
-    table.append(latest, REPORT_LOAD)
-    return dict(table.read_batches(REPORT_LOAD).collect())
+    if not table.has(REPORT_LOAD):
+        rows = literal_rows(warehouse.spark, [*map(latest, CHANNELS)], STREAM_BASELINE)
+        table.append(rows, REPORT_LOAD)
+    return {
+        channel: {"system_date": system_date, "invoice_date": Days(*days)}
+        for channel, system_date, *days in table.read_batches(REPORT_LOAD).collect()
+    }

@@ -65,6 +65,26 @@ def sale(day: str = "2021-03-01", million: str | None = "1", **columns: Any) ->
     }
 
 
+def document(day: str = "2021-03-01", days: tuple[str, str] = ("", ""), **columns: Any) -> Record:
+    """A chart document published on a day, for a custom range or else for a preset."""
+    return {
+        **dict(doc_target="web", category="direct", graph_type="top_companies", json_file="{}"),
+        **dict(dt_range="custom_date" if days[1] else "6_month"),
+        **dict(from_date=days[0], to_date=days[1], process_date=dt.date.fromisoformat(day)),
+        **columns,
+    }
+
+
+def logged(request_id: int, days: tuple = (None, None), minute: int = 0, **columns: Any) -> Record:
+    """A logged request, for a custom range or else for a preset."""
+    return {
+        **dict(request_id=request_id, doc_target="web", category="direct", date_range="6_month"),
+        **dict(requested_at=dt.datetime(2021, 3, 20, 9, minute, tzinfo=dt.timezone.utc)),
+        **dict(from_date=days[0], to_date=days[1]),
+        **columns,
+    }
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a folder's tables as views."""
     connection = duckdb.connect()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import io
 import json
 from decimal import Decimal
 from pathlib import Path
@@ -14,8 +15,9 @@ from salesloom import Warehouse, cli
 from salesloom.plans import maintenance
 from salesloom.plans.batch_run import LOAD_STAGES, BatchRun, StageFailed
 from salesloom.plans.chart_publish import publish_segments
-from salesloom.plans.intake import take_uploads, waiting_uploads
+from salesloom.plans.intake import land_sheets, take_uploads, waiting_uploads
 from salesloom.plans.master_refresh import exported_address_errors
+from salesloom.queries.customers import csv_master_refresh
 from salesloom.sources.files import Files
 from tests.awkward_tables import write_tables
 from tests.support import sale, sheet, table_of, tuples
@@ -47,6 +49,14 @@ FILES = {1: "Customers.xlsx", 2: "sales.xlsx", 3: "sales.xlsx", 4: "notes.xlsx"}
 ANSWERS = ["JL. SATU 1, KOTA, WEST, Indonesia", "KOTA, WEST, Indonesia"]
 
 
+def export(export_id: int, file_name: str, name: str, rows: list[list] | str | None) -> dict:
+    """A sheet saved as CSV, from its rows or its text."""
+    file = io.StringIO()
+    csv.writer(file).writerows(rows if isinstance(rows, list) else [])
+    text = file.getvalue() or rows
+    return dict(export_id=export_id, file_name=file_name, sheet=name, csv_text=text)
+
+
 def files_in(warehouse: Warehouse) -> set[Path]:
     return set(Path(warehouse.root).rglob("*"))
 
@@ -203,8 +213,10 @@ def test_the_command_line_serves_documents_and_signals_failures(loaded, inbox, t
     request = ["request", "direct", "--input", inbox, "--warehouse", loaded.root]
     march = ["--target", "mobile", "--from-date", "2021-03-01", "--to-date", "2021-03-31"]
     assert cli.main([*request, *march]) == 0
-    bodies = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert [body["data"] for body in bodies if "data" in body] == [[5]]
+    pages = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert {(page["copy_no"], page["page"], page["page_count"]) for page in pages} == {(1, 1, 1)}
+    bodies = {page["graph_type"]: json.loads(page["json_file"]) for page in pages}
+    assert len(bodies) == 5 and bodies["monthly_country"]["data"] == [5]
     assert cli.main([*request, "--from-date", "soon"]) == 2
     assert cli.main(["run", "--input", str(tmp_path / "none"), "--warehouse", str(tmp_path)]) == 1
 
@@ -220,3 +232,61 @@ def test_csv_files_alone_can_feed_a_run(spark, tmp_path, capsys):
     assert capsys.readouterr().out == "8 rows landed\n0 rows landed\n"
     assert cli.main(["run", *folders, "--load-only"]) == 0
     assert Warehouse(spark, f"{tmp_path}/warehouse").sales().count() == 2
+
+
+def test_an_export_with_the_id_of_a_drop_file_is_another_upload(spark, warehouse, tmp_path):
+    def report(product: str, name: str, amount: str) -> list[list]:
+        line = ["2021-03-12", "1", name, "1", amount]
+        return [["Date", "No.", "Name", product], ["Qty"], line, ["Grand Total"]]
+
+    tables = {
+        "drop_files": [dict(file_id=1, file_name="sales.xlsx", mime_type="sheet")],
+        "report_grid": sheet(1, report("Booster A", "Toko A", "100")),
+    }
+    saved = export(1, "sales.xlsx", "Sheet1", report("Starter", "Toko B", "200"))
+    land_sheets(warehouse, table_of(spark, "sheet_exports", [saved]), "first")
+    inbox = write_tables(tmp_path / "inbox", tables)
+    for day in (FRIDAY, NEXT_FRIDAY):
+        BatchRun(warehouse, inbox, day).execute(publish=())
+    assert tuples(warehouse.sales(), "customer_name", "sku", "amount") == [
+        ("Toko A", "BOOSTER A", 100),
+        ("Toko B", "STARTER DECK", 200),
+    ]
+    status = warehouse.table("run_status").read()
+    assert tuples(status, "source", "upload_id") == [("csv", 1), ("drop", 1)]
+
+
+def test_the_sheets_of_a_csv_workbook_are_one_upload(spark, warehouse, tmp_path, monkeypatch):
+    def listed(*customers: str) -> list[list]:
+        return [["No.", "Name"], *([n[0], "Toko", "Jl. Satu", n[1:]] for n in customers)]
+
+    tables = {
+        "drop_files": [dict(file_id=4, file_name="customers.xlsx", mime_type="sheet")],
+        "report_grid": sheet(4, listed("1dropped", "2dropped"), "Direct"),
+        "sheet_exports": [
+            export(1, "customers.xlsx", "Direct", '"superseded, so no fault'),
+            export(2, "customers.xlsx", "Direct", listed("1first", "1second", "3newer")),
+            export(4, "customers.xlsx", "Distributor", listed("9centre")),
+            export(3, "Customers.xlsx", "Direct", listed("3older", "4other book")),
+            export(5, "customers b.xlsx", "Direct", listed("5left out")),
+            export(6, "customers b.xlsx", "Notes", '"cut off'),
+            export(7, "customers c.xlsx", "Direct", listed("6emptied")),
+            export(8, "customers c.xlsx", "Direct", None),
+        ],
+    }
+    inbox = write_tables(tmp_path / "inbox", tables)
+    monkeypatch.setattr(Warehouse, "working_copy", lambda *_: warehouse)
+    for _ in range(2):
+        snapshot = csv_master_refresh(spark, inbox)
+        assert tuples(snapshot, "customer_id", "city", "source", "upload_id") == [
+            ("1", "FIRST", "csv", 4),
+            ("2", "DROPPED", "drop", 4),
+            ("3", "NEWER", "csv", 4),
+            ("4", "OTHER BOOK", "csv", 3),
+            ("Toko", "CENTRE", "csv", 4),
+        ]
+    status = tuples(warehouse.table("run_status").read(), "source", "upload_id")
+    assert status == [("csv", 3), ("csv", 4), ("csv", 8), ("drop", 4)]
+    assert tuples(warehouse.table("rejected_uploads").read()) == [
+        ("csv", 6, "customers b.xlsx", "Notes: unclosed quote at character 1")
+    ]

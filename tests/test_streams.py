@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from salesloom import Warehouse
 from salesloom.sources.warehouse import Table
-from salesloom.streaming import running, uploads
+from salesloom.streaming import distinct_sales, running, uploads
 from salesloom.streaming.runner import watch
 from tests.awkward_tables import write_tables
 from tests.support import sale, sheet, table_of, tuples
@@ -98,3 +98,44 @@ def test_a_running_intake_ignores_files_that_are_listed_again(spark, warehouse,
         query.stop()
     uploads.start_file_intake(listings, warehouse).awaitTermination()
     assert tuples(warehouse.table("arrival_status").read(), "file_id") == [(1,), (2,)]
+
+
+def test_rows_that_arrive_before_their_listing_wait_for_it(spark, warehouse, tmp_path):
+    def deliver(file_id: int, *listed: int) -> list[tuple]:
+        line = ["2021-03-01", "1", "Toko A", "1", f"{file_id}000000"]
+        report = [["Date", "No.", "Name", "Booster A"], ["Qty"], line, ["Grand Total"]]
+        rows = table_of(spark, "report_grid", sheet(file_id, report))
+        rows.write.parquet(f"{tmp_path}/inbox/{file_id}")
+        files = [dict(file_id=number, file_name="a.xlsx", mime_type="sheet") for number in listed]
+        warehouse.table("drop_files").append(table_of(spark, "drop_files", files), str(file_id))
+        grid = watch(spark, f"{tmp_path}/inbox", "report_grid")
+        uploads.start_report_load(grid, warehouse, LOAD_DATE).awaitTermination()
+        return tuples(warehouse.sales(), "amount_million")
+
+    assert deliver(1) == []
+    assert deliver(2, 2) == [(2,)]
+    assert deliver(3, 1, 3) == [(1,), (2,), (3,)]
+
+
+def test_distinct_sales_keep_no_state_and_count_late_lines_once(
+    spark, warehouse, tmp_path, crash_after_writing, monkeypatch
+):
+    def deliver(name: str, *days: str) -> None:
+        table_of(spark, "sales_direct", map(sale, days)).write.parquet(f"{tmp_path}/inbox/{name}")
+
+    def start():
+        return distinct_sales.start(watch(spark, f"{tmp_path}/inbox", "sales_direct"), warehouse)
+
+    monkeypatch.setattr(distinct_sales, "FOLD_AFTER", 2)
+    deliver("first", "2019-07-04", "2021-03-01")
+    start().awaitTermination()
+    deliver("second", "2021-03-01", "2021-03-01")
+    crash_after_writing("copies", start)
+    deliver("third", "2019-07-04")
+    start().awaitTermination()
+    assert tuples(distinct_sales.read(warehouse), "invoice_date", "copies") == [
+        (dt.date(2019, 7, 4), 2),
+        (dt.date(2021, 3, 1), 3),
+    ]
+    assert warehouse.table("distinct_sales").partitions("patch-1") == ["2021-03-01"]
+    assert not list(tmp_path.rglob("state"))
