@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.session import shuffle_partitions
 from salesloom.sources.scratch import Measured, measure
 
-# Keys are counted in this many hash buckets, which bounds the list of hot ones.
+# Keys are counted in this many hash buckets, which bounds what is fetched and broadcast.
 KEY_BUCKETS = 65536
 
+# So few rows of one key are never worth spreading.
+SMALLEST_SHARE = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -46,7 +50,10 @@ def salted_join(
     """
     bucket = F.expr(f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS})")
     counted = rows if row_keys is None else row_keys
-    splits = F.broadcast(_hot_buckets(counted.select(bucket.alias("_bucket"))))
+    hot = _hot_buckets(counted.select(bucket.alias("_bucket")))
+    if not hot.num_rows:
+        return _join(rows, dimension, keys, how)
+    splits = F.broadcast(rows.sparkSession.createDataFrame(hot))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_splits = side.withColumn("_bucket", bucket).join(splits, "_bucket", "left")
@@ -58,13 +65,13 @@ def salted_join(
     return _join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_buckets(rows: DataFrame) -> DataFrame:
+def _hot_buckets(rows: DataFrame) -> pa.Table:
     """The buckets that hold more rows than one task should get, with how many tasks they need."""
-    counts = measure(rows.groupBy("_bucket").count(), F.expr("coalesce(sum(count), 0) AS total"))
+    buckets, counts = (each.to_numpy() for each in rows.groupBy("_bucket").count().toArrow())
     tasks = shuffle_partitions(rows.sparkSession)
-    fair_share = max(1, counts.figures["total"] // min(4 * tasks, KEY_BUCKETS // 4))
-    hot = counts.rows.where(f"count > {fair_share}")
-    return hot.selectExpr("_bucket", f"int(ceil(count / {fair_share})) AS _splits")
+    fair_share = max(SMALLEST_SHARE, counts.sum() // min(4 * tasks, KEY_BUCKETS // 4))
+    is_hot = counts > fair_share
+    return pa.table({"_bucket": buckets[is_hot], "_splits": -(-counts[is_hot] // fair_share)})
 
 
 def _join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
