@@ -49,7 +49,7 @@ def odd_documents() -> list[tuple]:
         (3, " \t\r\n\x0b\x0c", "a"),
         (4, "One", "b"),
         (5, "ONE\ttwo", "b"),
-        (6, "a b c\x85d \U0001f600 ΟΔΟΣ İ é ́e <|endoftext|> it's 12.5\x00", "é"),
+        (6, "a\xa0b c\x85d \U0001f600 ΟΔΟΣ İ é \u0301e <|endoftext|> it's 12.5\x00", "é"),
         (7, prose(1, 30_000), "a"),
         (8, prose(2, 80), "b"),
         (8, prose(2, 80), "b"),

@@ -87,7 +87,8 @@ def test_the_better_answer_is_formatted_and_masked(spark):
 
 def test_no_text_can_forge_a_turn_or_get_lost(spark):
     template, draw = ChatTemplate(), random.Random(2)
-    bits = [*template.controls, "\\", "\\\\", "<", "<|", "|>", "<\\", "s>", "\n", "$1", "﻿", "😀"]
+    bits = [*template.controls, "\\", "\\\\", "<", "<|", "|>", "<\\", "s>", "\n", "$1"]
+    bits += ["\ufeff", "😀"]
 
     def junk() -> str:
         return "".join(draw.choices(bits, k=draw.randrange(6)))

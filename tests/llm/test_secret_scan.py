@@ -84,7 +84,9 @@ def test_redaction_merges_spans_that_touch_or_overlap(spark, ledger):
         None: None,
         "nothing here": "nothing here",
         HEX: "[REDACTED]",
-        f"﻿😀 token={HEX}x{HEX}, é {HEX}AKIA{'X' * 14}!": "﻿😀 [REDACTED], é [REDACTED]!",
+        f"\ufeff😀 token={HEX}x{HEX}, é {HEX}AKIA{'X' * 14}!": (
+            "\ufeff😀 [REDACTED], é [REDACTED]!"
+        ),
         f"{HEX} é " * 30_000: "[REDACTED] é " * 30_000,
     }
     rows = redact_secrets(frame(spark, zip(cases), "text string"), ledger)

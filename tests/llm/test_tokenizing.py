@@ -14,7 +14,7 @@ from salesloom.llm import tokenizing
 from salesloom.llm.tokenizing import TextEncoder, Vocabulary
 from tests.llm.support import ids_in, odd_documents, prose
 
-TRICKY = st.sampled_from([" ", "\n", "\t", "\x1c", " ", "́", "'s", "Σ", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\t\x1c\xa0\u0301aİΣ.,)!", "'s", "<|endoftext|>"])
 TEXTS = st.lists(TRICKY | st.text(max_size=4), max_size=12).map("".join)
 
 
