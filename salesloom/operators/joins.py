@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.session import shuffle_partitions
 from salesloom.sources.scratch import Measured, measure
 
-# Keys are counted in this many hash buckets, which bounds what is fetched and broadcast.
+# Keys are counted in this many hash buckets, which bounds the list of hot ones.
 KEY_BUCKETS = 65536
 
 # So few rows of one key are never worth spreading.
@@ -51,9 +50,9 @@ def salted_join(
     bucket = F.expr(f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS})")
     counted = rows if row_keys is None else row_keys
     hot = _hot_buckets(counted.select(bucket.alias("_bucket")))
-    if not hot.num_rows:
+    if not hot.count:
         return _join(rows, dimension, keys, how)
-    splits = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    splits = F.broadcast(hot.rows)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_splits = side.withColumn("_bucket", bucket).join(splits, "_bucket", "left")
@@ -65,13 +64,19 @@ def salted_join(
     return _join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_buckets(rows: DataFrame) -> pa.Table:
+def _hot_buckets(rows: DataFrame) -> Measured:
     """The buckets that hold more rows than one task should get, with how many tasks they need."""
-    buckets, counts = (each.to_numpy() for each in rows.groupBy("_bucket").count().toArrow())
-    tasks = shuffle_partitions(rows.sparkSession)
-    fair_share = max(SMALLEST_SHARE, counts.sum() // min(4 * tasks, KEY_BUCKETS // 4))
-    is_hot = counts > fair_share
-    return pa.table({"_bucket": buckets[is_hot], "_splits": -(-counts[is_hot] // fair_share)})
+    shares = min(4 * shuffle_partitions(rows.sparkSession), KEY_BUCKETS // 4)
+    tally = (
+        rows.groupBy("_bucket")
+        .count()
+        .selectExpr(
+            f"greatest({SMALLEST_SHARE}, sum(count) div {shares}) AS fair_share",
+            "collect_list(struct(_bucket, count)) AS buckets",
+        )
+    )
+    hot = tally.selectExpr("fair_share", "inline(buckets)").where("count > fair_share")
+    return measure(hot.selectExpr("_bucket", "int(ceil(count / fair_share)) AS _splits"))
 
 
 def _join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

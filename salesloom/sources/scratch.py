@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -93,7 +93,7 @@ def measure(
     rows: DataFrame, *figures: Column, store: Callable[[DataFrame], DataFrame] = materialize
 ) -> Measured:
     """Store rows and, in the same pass, take their size and any named aggregates."""
-    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    row_bytes = " + ".join(_bytes(_quoted(field.name), field.dataType) for field in rows.schema)
     size = (F.expr("count(1) AS _count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"))
     observation = Observation()
     stored = store(rows.observe(observation, *size, *figures))
@@ -105,18 +105,22 @@ def measure(
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for the size of a value in memory."""
     if isinstance(kind, StructType):
-        return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join(_bytes(f"{value}.{_quoted(part.name)}", part.dataType) for part in kind)
     if isinstance(kind, MapType):
         keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
         return f"{keys} + " + _bytes(f"map_values({value})", ArrayType(kind.valueType))
     if isinstance(kind, ArrayType):
         items = f"aggregate({value}, 0L, (size, item) -> size + {_bytes('item', kind.elementType)})"
         return f"coalesce({items}, 0L) + {2 * _FIELD_BYTES}"
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return f"coalesce(octet_length({value}), 0L) + {2 * _FIELD_BYTES}"
     return str(_FIELD_BYTES)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _small_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -41,6 +41,7 @@ def test_measure_counts_the_bytes_of_texts_and_lists(spark):
 
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         assert is_small("array('x')")
+        assert not is_small("binary(repeat('x', 200))")
         for wrapped in ("{}", "array({})", "struct({})", "map(1, {})", "array(struct(array({})))"):
             assert not is_small(wrapped.format("repeat('x', 200)"))
 
