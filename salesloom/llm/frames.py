@@ -28,9 +28,11 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The columns in ``row`` and then the results, which replace columns of the same name."""
-    names = wrapped.schema["row"].dataType.names
-    kept = (F.col("row")[name].alias(name) for name in names if name.lower() not in results)
-    return wrapped.select(*kept, *(column.alias(name) for name, column in results.items()))
+    kept = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in results]
+    values = [*(F.col("row")[name] for name in kept), *results.values()]
+    # Names come last: inside a lambda, Spark prefers an alias of the same select to a column.
+    unnamed = wrapped.select(*(value.alias(f"_{nth}") for nth, value in enumerate(values)))
+    return unnamed.toDF(*kept, *results)
 
 
 def computed_once(value: Column) -> Column:

@@ -73,7 +73,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each of the ``near_copy_groups``, with all its columns.
 
-    The smallest ``doc_id`` stays, null last. Among rows of that id, a hash of the text decides.
+    The smallest ``doc_id`` stays, null last. Among rows of that id, a hash of the text decides,
+    and rows with the same id and text are interchangeable.
     """
 
     def identity(text_hash: Column) -> Column:

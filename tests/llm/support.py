@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 DOCUMENT = "doc_id long, text string, source string"
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ("row", "_bucket", "_salt", "content", "address", "identity", "place", "odd.name")
+CLASHING = ("row", "_bucket", "_salt", "content", "address", "identity", "place", "odd.`name")
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -67,6 +67,23 @@ def test_small_sources_are_repeated_and_every_copy_is_packed(after, ids_of):
     assert Counter(i for piece in after["packing"] for i in ids_in(piece.ids)) == wanted
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("simhash_near_dedup", [1, 3]),
+        ("secret_scan", [1, 2, 3, 3, None]),
+        ("source_mixing", [1, 2, 3, 3, None]),
+        ("packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_later_stages_take_rows_that_the_first_would_drop(spark, name, expected):
+    texts = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, None)]
+    docs = corpus(spark, [(doc_id, text, None) for doc_id, text in texts])
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused").collect()
+    assert Counter(row.doc_id for row in rows) == Counter(expected)
+    assert name == "packing" or set(rows) <= set(docs.collect())
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, records, sql_rows, tuples
 
 
 def judged(spark, rows: list[tuple], **limits) -> dict:
-    verdicts = judge_quality(frame(spark, rows, DOCUMENT), "source", QualityRules(**limits))
+    documents = with_clashes(frame(spark, rows, DOCUMENT), "removed")
+    verdicts = judge_quality(documents, "source", QualityRules(**limits))
     return {row.doc_id: row for row in verdicts.collect()}
 
 

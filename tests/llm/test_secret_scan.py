@@ -89,8 +89,8 @@ def test_redaction_merges_spans_that_touch_or_overlap(spark, ledger):
         ),
         f"{HEX} é " * 30_000: "[REDACTED] é " * 30_000,
     }
-    rows = redact_secrets(frame(spark, zip(cases), "text string"), ledger)
-    assert dict(rows.collect()) == cases
+    rows = redact_secrets(with_clashes(frame(spark, zip(cases), "text string"), "secrets"), ledger)
+    assert dict(rows.select("text", "clean_text").collect()) == cases
 
 
 def test_no_versions_give_no_findings(spark, ledger):
