@@ -65,7 +65,6 @@ def hamming_links(
         _page_pairs(pages.drop("members"), max_distance, width, store)
         .join(members("one"), ["band", "one"])
         .join(members("other"), ["band", "other"])
-        .repartition("band", "one", "other")
     )
     return meetings.mapInArrow(partial(_link_pages, max_distance, width), "one long, other long")
 

@@ -23,7 +23,8 @@ TEXT_BYTES_AT_ONCE = 2 << 20
 
 # Such as LICENSE, Licence.md, LICENSE-MIT.txt and COPYING.LESSER, but not license.py.
 LICENSE_FILE = (
-    r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+){0,3})?(\.(txt|md|rst|lesser|lib))?\z"
+    r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+){0,3})?"
+    r"(\.(apache|bsd|lesser|lib|mit))?(\.(md|rst|txt))?\z"
 )
 
 
