@@ -1,9 +1,8 @@
 """From raw documents to packed training data, in five stages.
 
 Each stage takes what the one before kept. All but the last return the columns of ``documents``,
-and carry any further ones. Null and empty texts fail the quality rules, rows that repeat are near
-copies of each other, null sources form one source, and an empty table stays empty. The operators
-in ``salesloom.llm`` say what each stage does with such rows when it is called by itself.
+and carry any further ones unchanged, whatever their names. Every stage reads texts of any length
+whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -21,29 +20,44 @@ from salesloom.sources.scratch import as_table, new_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, and the boilerplate lines of the others."""
+    """Drop short, repetitive and depleted documents, and the boilerplate lines of the others.
+
+    Null and empty texts are too short. Null sources form one host, and repeated rows fare alike.
+    """
     return _with_clean_text(judge_quality(_text_apart(docs), host="source").where("kept"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints link within three bits."""
+    """Keep the first document of each group whose fingerprints link within three bits.
+
+    Repeated rows are in one group, and so are all texts without words. A null id comes last.
+    """
     return drop_near_copies(docs)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a mark in place of each secret."""
+    """Keep every document, with a mark in place of each secret.
+
+    Null and empty texts pass unchanged, and repeated rows all stay.
+    """
     ledger = BlobLedger(spark, new_folder(spark, "ledger"))
     return _with_clean_text(redact_secrets(_text_apart(docs), ledger))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, so that each source has its weight."""
+    """Leave out or repeat documents, under their own ids, so that each source has its weight.
+
+    Null sources form one source, a null text has no words, and rows of one id are drawn together.
+    """
     wrapped = wrap(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     return unwrap(queries.training_mix(wrapped).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its place in a sequence, and its token ``ids``."""
+    """One row per piece of a document: its place in a sequence, and its token ``ids``.
+
+    Every row is packed, repeats included. A null or empty text is a piece of just the end id.
+    """
     pieces = pack_documents(docs, queries.training_vocabulary())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*queries.PIECE_COLUMNS, "ids")
 
