@@ -25,7 +25,7 @@ from salesloom.llm.frames import LARGE_ROWS, step_tables
 from salesloom.llm.va_cells import Cells, approximate, refine
 from salesloom.operators.joins import lookup, salted_join
 from salesloom.operators.ordering import leading
-from salesloom.sources.scratch import materialize
+from salesloom.sources.scratch import materialize, measure
 
 CELL_BITS = 6
 
@@ -70,7 +70,8 @@ def write_vector_file(
             marks, cells = approximate(exact, bits)
             page = dict(page=rows["page"][0].as_py(), dimensions=dimensions)
             ids = rows["vec_id"].to_numpy().astype("<i8").tobytes()
-            content = dict(ids=ids, marks=marks, cells=cells, vectors=exact.tobytes())
+            narrow = exact.astype(f"<i{np.min_scalar_type(-1 - np.abs(exact).max()).itemsize}")
+            content = dict(ids=ids, marks=marks, cells=cells, vectors=narrow.tobytes())
             return pa.Table.from_pylist([page | content])
 
         page = _dealt(usable.count * dimensions, page_values)
@@ -94,7 +95,7 @@ def search_vector_file(
     with step_tables(spark, "vector-search") as store:
         usable = store(_usable(queries), F.sum(F.size("vector") + 1).alias("values"))
         asked = usable.rows.withColumn("block", _dealt(usable.figures["values"] or 0, block_values))
-        blocks = store(
+        blocks = measure(
             asked.groupBy("block").agg(F.collect_list(F.struct(*_QUERY)).alias("queries")),
             F.max("block").alias("last"),
         )
@@ -103,13 +104,17 @@ def search_vector_file(
         scans = lookup(approximations, blocks, ["block"], "inner").mapInArrow(
             partial(_scan, k), "row_no long, page long, ceiling double, floors array<double>"
         )
-        visits = (
+        visits = measure(
             _hopeful_pages(store(scans).rows, k)
             .join(asked, "row_no")
             .groupBy("page", "block")
             .agg(F.collect_list(F.struct(*_QUERY, "needed")).alias("queries"))
         )
-        found = salted_join(store(visits).rows, pages, ["page"], "inner").mapInArrow(
+        if visits.is_small:
+            visited = pages.join(F.broadcast(visits.rows), "page")
+        else:
+            visited = salted_join(visits.rows, pages, ["page"], "inner")
+        found = visited.mapInArrow(
             partial(_visit, k), "row_no long, query_id long, vec_id long, score long"
         )
         best = leading(found, ["row_no"], [F.desc("score"), "vec_id"], k)
@@ -152,7 +157,8 @@ def _scan(k: int, batches: Batches) -> Batches:
 def _visit(k: int, batches: Batches) -> Batches:
     for row in each_row(batches):
         cells, query_ids, queries = _opened(row)
-        vectors = np.frombuffer(row["vectors"].as_buffer(), "<i8").reshape(len(cells.ids), -1)
+        octets = np.frombuffer(row["vectors"].as_buffer(), np.uint8).reshape(len(cells.ids), -1)
+        vectors = octets.view(f"<i{octets.shape[1] // queries.shape[1]}")
         asked = row["queries"].values
         needed = asked.field("needed").to_numpy()
         ceilings = (each for _, some in cells.bounds(query_ids, queries) for each in some)
