@@ -44,11 +44,13 @@ class ChartData:
 
     A row of ``lines`` may stand for several stored lines: ``line_count`` counts them, and
     ``invoice_date`` is the earliest of theirs. Every chart is computed for all values of
-    ``scope`` at once, so channels and date ranges share one pass over the sales.
+    ``scope`` at once, so channels and date ranges share one pass over the sales. ``is_small`` says
+    that the lines were measured to fit one task, and lie in one partition.
     """
 
     lines: DataFrame
     scope: tuple[str, ...] = ("channel",)
+    is_small: bool = False
     _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def totals(self, *details: str) -> DataFrame:
@@ -62,7 +64,7 @@ class ChartData:
         biggest one no more rows than it has places, products and periods. A whole city can be
         large, so for other labels the data stays where it is and is summed there first.
         """
-        if "company" not in labels:
+        if self.is_small or "company" not in labels:
             return self
         return replace(self, lines=self.lines.repartition(*self.scope, *labels))
 
@@ -70,6 +72,11 @@ class ChartData:
         """The same data, materialised for charts that read it more than once."""
         return replace(self, lines=materialize(self.lines))
 
+    def gathered(self) -> ChartData:
+        """``stored``, and in one partition if it is small, for many charts built side by side."""
+        stored = measure(self.lines)
+        return replace(self, lines=stored.gathered, is_small=stored.is_small)
+
     def coarser(self, details: Sequence[str]) -> ChartData:
         """The same sales, told apart by only some of their details."""
         keys = [*self.scope, *details, *(["product"] if "sku" in details else [])]

@@ -16,9 +16,10 @@ from salesloom.documents.pages import Pager
 from salesloom.documents.titles import SEGMENT_FILTERS
 from salesloom.functions.dates import month_start
 from salesloom.operators.joins import lookup
-from salesloom.session import map_concurrently
+from salesloom.session import map_concurrently, shuffle_partitions
 from salesloom.settings import CHANNELS, DEFAULTS, DIRECT, MOBILE, WEB, Settings
 from salesloom.sources.inputs import literal_rows, union_all
+from salesloom.sources.scratch import materialize
 
 # The levels of detail to which sales are condensed. Charts with the same one share that work.
 _PLACES = (*PLACE, "company", *POSITION)
@@ -140,7 +141,9 @@ def render_ranges(
     ``ranges`` has a ``channel``, a name as ``dt_range``, a ``first_day`` and a ``last_day``. Sales
     are condensed to days once, and meet the ranges by equal months, never each with each.
     """
-    daily = chart_data(sales, (*_details(target), "day"), settings=settings).stored().lines
+    lines = chart_data(sales, (*_details(target), "day"), settings=settings).lines
+    # Each line may meet very many ranges, so the lines are spread over a fixed number of tasks.
+    daily = materialize(lines.repartition(shuffle_partitions(sales.sparkSession), "company"))
     months = "explode(sequence(trunc(first_day, 'month'), last_day, INTERVAL 1 MONTH)) AS month"
     met = lookup(
         daily.withColumn("month", month_start("day")),
@@ -191,7 +194,7 @@ def _render(condensed: ChartData, scopes: DataFrame, target: str, settings: Sett
         return wanted.withColumn("graph_type", F.lit(chart.graph_type))
 
     def render_family(details: tuple[str, ...]) -> DataFrame:
-        data = condensed.coarser(details).stored()
+        data = condensed.coarser(details).gathered()
         family = [chart for chart in CHARTS[target] if chart.details == details]
         return union_all(map_concurrently(spark, partial(render, data=data), family))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesloom.operators.joins import lookup
 from salesloom.operators.ordering import numbered, paginate
+from salesloom.sources.scratch import Measured
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,16 @@ class Pager:
         """Pages whose array ``entries`` holds one ``entry`` per row, in ``order``."""
         return paginate(numbered(rows, self.scopes.columns, order), entry, self.scopes, self.size)
 
-    def with_axis(self, pages: DataFrame, ticks: DataFrame, tick: Column | str) -> DataFrame:
+    def with_axis(
+        self, pages: DataFrame, ticks: DataFrame | Measured, tick: Column | str
+    ) -> DataFrame:
         """Add to each page the sorted array ``axis`` of its scope's distinct ``tick`` values."""
         scope = self.scopes.columns
-        axes = ticks.groupBy(*scope).agg(F.sort_array(F.collect_set(tick)).alias("axis"))
+        axis = F.sort_array(F.collect_set(tick)).alias("axis")
+        if isinstance(ticks, Measured):
+            axes = ticks.narrowed(ticks.gathered.groupBy(*scope).agg(axis))
+        else:
+            axes = ticks.groupBy(*scope).agg(axis)
         return lookup(pages, axes, scope).withColumn("axis", F.expr("coalesce(axis, array())"))
 
     def bodies(self, pages: DataFrame, body: Column) -> DataFrame:

@@ -154,7 +154,7 @@ def _listing(graph_type: str, filter_links: str) -> Column:
 def _bar_pages(data: ChartData, pager: Pager, labels: list[str]) -> DataFrame:
     bars = products.product_amounts(data, labels)
     pages = pager.pages(bars, labels, F.struct(*labels, "amounts"))
-    return pager.with_axis(pages, data.palette.rows, F.struct("product_order", "product", "color"))
+    return pager.with_axis(pages, data.palette, F.struct("product_order", "product", "color"))
 
 
 def _bars(bars: Column, label: str) -> dict[str, Column]:

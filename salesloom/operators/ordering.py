@@ -28,7 +28,7 @@ def numbered(rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str
     measured = measure(rows)
     whole_scope = Window.partitionBy(*scope)
     if measured.is_small:
-        return measured.rows.select(
+        return measured.gathered.select(
             "*",
             F.row_number().over(whole_scope.orderBy(*order)).cast("bigint").alias("place"),
             F.count("*").over(whole_scope).alias("scope_size"),
@@ -73,7 +73,7 @@ def quartile_edges(rows: DataFrame | Measured, scope: Sequence[str], value: str)
     tie. Only the distinct values are shuffled, and only the pieces that hold an edge are sorted.
     """
     stored = rows if isinstance(rows, Measured) else measure(rows.select(*scope, value))
-    counts = stored.rows.groupBy(*scope, value).agg(F.count("*").alias("_size"))
+    counts = stored.gathered.groupBy(*scope, value).agg(F.count("*").alias("_size"))
     positions = [f"{quarter} * (_total - 1) div 4" for quarter in (1, 2, 3)]
     whole_scope = Window.partitionBy(*scope)
     total = F.sum("_size").over(whole_scope).alias("_total")

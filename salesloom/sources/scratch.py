@@ -84,6 +84,11 @@ class Measured:
     is_small: bool
     figures: Mapping[str, Any]
 
+    @property
+    def gathered(self) -> DataFrame:
+        """The rows, in one partition if they are small, so that grouping them takes no shuffle."""
+        return self.rows.coalesce(1) if self.is_small else self.rows
+
     def narrowed(self, rows: DataFrame) -> Measured:
         """Rows that derive from the stored ones and are not materially larger than they are."""
         return replace(self, rows=rows)
