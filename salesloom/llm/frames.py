@@ -51,6 +51,6 @@ def step_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
         def store(rows: DataFrame, *figures: Column) -> Measured:
             step = measure(rows, *figures, store=lambda observed: as_table(observed, folder))
-            return step.narrowed(step.rows.coalesce(1)) if step.is_small else step
+            return step.narrowed(step.gathered)
 
         yield store
