@@ -35,8 +35,10 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each run of ``values`` between two bounds, without copying."""
-    offsets = pa.array(bounds * values.itemsize).cast(pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    if values.nbytes >= 1 << 31:
+        raise OverflowError("one batch cannot hold 2 GiB of binary values")
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 

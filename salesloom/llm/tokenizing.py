@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -24,8 +25,11 @@ TEXT_BYTES_AT_ONCE = 8 << 20
 REMEMBERED_BYTES = 64 << 20
 WORDS_PER_CALL = 256
 
-# Every kind of gap, between letters, digits, marks and accents.
-_SPACING_PROBE = " One two,  3 4\t(five)\n\nsix's \r\n. - ́e\x0bsieben\x0c八 nine "
+# Every kind of gap, between letters, digits, punctuation and accents.
+_PROBE = " One two,  3 4\t(five).\n\nsix's e.g.?! \r\n. - \u0301e\x0bsieben;8\x0c\u4e5d ten:x "
+
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?)"))
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,9 @@ class Vocabulary:
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without added tokens or truncation.
 
-    Where the tokenizer drops white space and never merges across it, a text's ids are those of
-    its words in turn. Each distinct word is then encoded once and remembered, in bounded memory.
+    Where the tokenizer drops white space and merges neither across it nor a letter with the
+    punctuation after it, a text's ids are those of its words in turn. Each distinct word is then
+    encoded once and remembered, in bounded memory. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary, id_type: str = ID_TYPE) -> None:
@@ -61,7 +66,8 @@ class TextEncoder:
         self._id_type = id_type
         self._end = np.array([vocabulary.end_id], id_type).tobytes()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        probe = pa.array([_SPACING_PROBE])
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = pa.array([_PROBE, *(token.content for token in added)])
         self._words_stand_alone = self._by_word(probe).equals(self._by_text(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -75,9 +81,13 @@ class TextEncoder:
         return pa.array([np.array(each, self._id_type).tobytes() for each in ids], pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
+        return self._in_parts(texts, lambda words: self._in_parts(_loosened(words), self._recall))
+
+    def _in_parts(self, texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Split texts at white space, ``encode`` each distinct part, and join the ids again."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids, bounds = from_binary(self._recall(words.dictionary).take(words.indices), self._id_type)
+        parts = split.flatten().dictionary_encode()
+        ids, bounds = from_binary(encode(parts.dictionary).take(parts.indices), self._id_type)
         return to_binary(ids, bounds[split.offsets.to_numpy()])
 
     def _recall(self, words: pa.Array) -> pa.Array:
@@ -105,6 +115,13 @@ class TextEncoder:
         return to_binary(np.array(encoded.ids, self._id_type), bounds)
 
 
+def _loosened(words: pa.Array) -> pa.Array:
+    """The words with a space between any ASCII letter and the punctuation that follows it."""
+    octets, bounds = from_binary(words, "u1")
+    gaps = 1 + np.flatnonzero(_IS_LETTER[octets[:-1]] & _IS_PUNCTUATION[octets[1:]])
+    return to_binary(np.insert(octets, gaps, ord(" ")), bounds + gaps.searchsorted(bounds))
+
+
 def map_token_ids(
     documents: DataFrame,
     vocabulary: Vocabulary,
