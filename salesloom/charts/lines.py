@@ -45,12 +45,14 @@ class ChartData:
     A row of ``lines`` may stand for several stored lines: ``line_count`` counts them, and
     ``invoice_date`` is the earliest of theirs. Every chart is computed for all values of
     ``scope`` at once, so channels and date ranges share one pass over the sales. ``is_small`` says
-    that the lines were measured to fit one task, and lie in one partition.
+    that the lines were measured to fit one task, and lie in one partition. Data that was made
+    ``coarser`` shares the palette of its ``finer`` form.
     """
 
     lines: DataFrame
     scope: tuple[str, ...] = ("channel",)
     is_small: bool = False
+    finer: ChartData | None = None
     _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def totals(self, *details: str) -> DataFrame:
@@ -82,7 +84,7 @@ class ChartData:
         keys = [*self.scope, *details, *(["product"] if "sku" in details else [])]
         sums = map(exact_sum, ("line_count", *MEASURES))
         earliest = F.expr("min(invoice_date) AS invoice_date")
-        return replace(self, lines=self.lines.groupBy(*keys).agg(earliest, *sums))
+        return replace(self, lines=self.lines.groupBy(*keys).agg(earliest, *sums), finer=self)
 
     @property
     def palette(self) -> Measured:
@@ -92,6 +94,8 @@ class ChartData:
 
     @cached_property
     def _palette(self) -> Measured:
+        if self.finer:
+            return self.finer.palette
         return measure(product_palette(self.lines, self.scope))
 
 

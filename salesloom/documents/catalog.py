@@ -194,8 +194,8 @@ def _render(condensed: ChartData, scopes: DataFrame, target: str, settings: Sett
         return wanted.withColumn("graph_type", F.lit(chart.graph_type))
 
     def render_family(details: tuple[str, ...]) -> DataFrame:
-        data = condensed.coarser(details).gathered()
         family = [chart for chart in CHARTS[target] if chart.details == details]
+        data = condensed.coarser(details).gathered() if len(family) > 1 else condensed
         return union_all(map_concurrently(spark, partial(render, data=data), family))
 
     families = dict.fromkeys(chart.details for chart in CHARTS[target])

@@ -11,7 +11,7 @@ from salesloom.operators.joins import lookup
 from salesloom.operators.master import GEOGRAPHY, buyer, buyer_geography, is_in_force
 from salesloom.operators.sales_lines import SALE, problem
 from salesloom.settings import BUYER_COLUMN, UNKNOWN_CITY
-from salesloom.sources.scratch import Measured, materialize
+from salesloom.sources.scratch import Measured, measure
 
 BUYER_MONTH = ("channel", "customer_name", "month_start")
 
@@ -63,11 +63,10 @@ def without_reuploads(sales: DataFrame) -> DataFrame:
         "in_next": F.lead("batch_no").over(by_batch).eqNullSafe(F.col("batch_no") + 1),
     }
     marked = lookup(sales, days.withColumns(neighbours).where("in_previous OR in_next"), day)
-    involved = materialize(marked.where("in_previous OR in_next"))
-    originals = involved.where("in_next").selectExpr("channel", "batch_no + 1 AS batch_no", *SALE)
-    cleared = lookup(
-        involved.where("in_previous"), originals.distinct(), originals.columns, "left_anti"
-    )
+    involved = measure(marked.where("in_previous OR in_next"))
+    earlier = involved.rows.where("in_next").selectExpr("channel", "batch_no + 1 batch_no", *SALE)
+    originals = involved.narrowed(earlier) if involved.is_small else earlier.distinct()
+    cleared = lookup(involved.rows.where("in_previous"), originals, earlier.columns, "left_anti")
     return marked.where("in_previous IS NOT TRUE").unionByName(cleared).select(*sales.columns)
 
 

@@ -156,8 +156,10 @@ def paginate(ranked: DataFrame, entry: Column, scopes: DataFrame, size: int) ->
         entry.alias("entry"),
     )
     first_pages = scopes.selectExpr("*", "1L AS page_no", "1L AS page_count")
+    # Rendering multiplies a page's bytes, so even few rows are spread by page.
     return (
         on_pages.unionByName(first_pages, allowMissingColumns=True)
+        .repartition(*scopes.columns, "page_no")
         .groupBy(*scopes.columns, "page_no")
         .agg(
             F.expr("max(page_count) AS page_count"),
