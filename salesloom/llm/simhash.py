@@ -76,14 +76,12 @@ def drop_near_copies(
     The smallest ``doc_id`` stays, null last. Among rows of that id, a hash of the text decides,
     and rows with the same id and text are interchangeable.
     """
-
-    def identity(text_hash: Column) -> Column:
-        return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
-
-    groups = near_copy_groups(documents, shingle_words, max_distance)
-    keepers = groups.groupBy("component").agg(F.min(identity(F.col("text_hash"))).alias("identity"))
-    rows = wrap(documents, identity=identity(F.xxhash64("text"))).dropDuplicates(["identity"])
-    return unwrap(rows.join(keepers, "identity"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    groups = near_copy_groups(documents, shingle_words, max_distance).groupBy("component")
+    keepers = groups.agg(first).selectExpr("xxhash64(first.doc_id) AS id_hash", "first.text_hash")
+    rows = wrap(documents, id_hash=F.xxhash64("doc_id"), text_hash=F.xxhash64("text"))
+    # Dropping repeats and joining share one shuffle of the texts, which no group can skew.
+    return unwrap(rows.dropDuplicates(keepers.columns).join(keepers, keepers.columns))
 
 
 def _shingle_hashes(text: Column, size: int) -> Column:
