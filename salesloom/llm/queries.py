@@ -78,7 +78,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format a table of conversations, and describe each as it is read back from its string."""
     template, formatted = ChatTemplate(), F.col("formatted")
-    read_back = format_reply_trees(thread_turns(turns), template=template).select(
+    outline = thread_turns(turns.withColumns({"role": F.lit(""), "text": F.lit("")}))
+    read_back = format_reply_trees(thread_turns(turns), template=template, outline=outline).select(
         F.col("tree_id").alias("conv_id"),
         template.read_turns(formatted).alias("turns"),
         template.read_trained_text(formatted, F.col("loss_spans")).alias("trained"),

@@ -3,7 +3,8 @@
 Messages have a ``tree_id``, a ``message_id`` within it, a ``parent_id``, a ``role``, a ``text``
 and a ``score``. Self-joins that double their reach find the length and score of every path from a
 root to a leaf, and then spell out the paths that win. A tree of depth d takes about 2 log d joins,
-each over the ids of the unfinished paths only; texts are joined once, at the end.
+each over the ids of the unfinished paths only. Texts are shuffled once, by tree, at the end; a
+crowded tree first sheds the messages that are on no chosen path, in many tasks.
 
 A message whose parent is null or absent is a root. One without a ``message_id``, or on or below a
 cycle, is on no path. Null ``tree_id`` form one tree. Of messages with the same ids, the least by
@@ -21,7 +22,10 @@ from salesloom.llm.frames import Store, step_tables
 from salesloom.operators.joins import lookup
 from salesloom.operators.ordering import leading
 from salesloom.sources.inputs import union_all
-from salesloom.sources.scratch import Measured, materialize
+from salesloom.sources.scratch import Measured, materialize, measure
+
+# A tree is crowded if it has this many more messages than its chosen paths hold.
+SPARE_MESSAGES = 1000
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "branch_rank", "leaf_id", "branch_score"]
@@ -44,39 +48,40 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
+def best_paths(
+    messages: DataFrame, per_tree: int = 1, outline: DataFrame | None = None
+) -> DataFrame:
     """The messages on each tree's ``per_tree`` best paths from a root to a leaf.
 
     Paths rank by the mean score of their messages, then longer first, then by the smaller leaf.
     Returns ``tree_id``, ``branch_rank``, ``leaf_id``, ``branch_score``, and each message's
     ``position`` from 1, ``message_id``, ``role`` and ``text``.
-    """
-    score = F.expr("coalesce(nanvl(double(score), 0D), 0D)").alias("score")
-    named = messages.where("message_id IS NOT NULL").groupBy(*_MESSAGE)
-
-    def least(*fields: str) -> DataFrame:
-        chosen = F.min(F.struct("parent_id", score, *fields)).alias("chosen")
-        return named.agg(chosen).select(*_MESSAGE, "chosen.*")
 
+    Where ``messages`` is costly to read, give ``outline``, a cheaper frame with the same ids,
+    parents and scores.
+    """
+    outline = _scored(messages if outline is None else outline)
     with step_tables(messages.sparkSession, "reply-trees") as store:
-        links = least().selectExpr(*_MESSAGE, "parent_id AS above", "1L AS depth", "score")
+        links = _least(outline).selectExpr(*_MESSAGE, "parent_id AS above", "1L AS depth", "score")
         climbs = _climb(links, store)
-        paths = materialize(_spell_out(_best_leaves(climbs, per_tree), climbs, store))
-    texts = least("role", "text").select(F.struct(*_MESSAGE).alias("message"), "role", "text")
-    # A message is on at most ``per_tree`` paths, so this join has no hot key.
-    found = paths.withColumn("message", F.struct(*_MESSAGE)).join(texts, "message")
-    return found.select(*_BRANCH, "position", "message_id", "role", "text")
+        leaves = store(_best_leaves(climbs, per_tree)).rows
+        crowded = measure(_crowded_trees(outline, leaves))
+        paths = materialize(_spell_out(leaves, climbs, store))
+    return _with_texts(paths, _thinned(_scored(messages, "role", "text"), crowded, paths))
 
 
 def format_reply_trees(
-    messages: DataFrame, per_tree: int = 1, template: ChatTemplate = ChatTemplate()
+    messages: DataFrame,
+    per_tree: int = 1,
+    template: ChatTemplate = ChatTemplate(),
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Each of the ``best_paths`` as one conversation, with the columns that name the path.
 
     ``formatted`` is the whole string. ``loss_spans`` holds the ``start`` and exclusive ``end``, in
     code points, of each escaped text that a model should learn to write.
     """
-    parts = best_paths(messages, per_tree).select(
+    parts = best_paths(messages, per_tree, outline).select(
         *_BRANCH,
         "position",
         F.col("role").isin(*template.trained_roles).alias("trained"),
@@ -95,6 +100,18 @@ def format_reply_trees(
     )
 
 
+def _scored(messages: DataFrame, *fields: str) -> DataFrame:
+    score = "coalesce(nanvl(double(score), 0D), 0D) AS score"
+    named = messages.where("message_id IS NOT NULL")
+    return named.selectExpr(*_MESSAGE, "parent_id", score, *fields)
+
+
+def _least(messages: DataFrame) -> DataFrame:
+    """Of the rows with the same ids, the least by the other columns."""
+    chosen = F.min(F.struct(*messages.drop(*_MESSAGE).columns)).alias("chosen")
+    return messages.groupBy(*_MESSAGE).agg(chosen).select(*_MESSAGE, "chosen.*")
+
+
 def _climb(links: DataFrame, store: Store) -> list[Measured]:
     """Tables in which ``above`` is the ancestor 1, 2, 4... steps up, or null past the root.
 
@@ -141,10 +158,47 @@ def _best_leaves(climbs: list[Measured], per_tree: int) -> DataFrame:
 
 def _spell_out(leaves: DataFrame, climbs: list[Measured], store: Store) -> DataFrame:
     """Grow the paths from their leaves upwards, doubling the known part with each table."""
-    paths = store(leaves).rows
+    paths = leaves
     for step, climb in enumerate(climbs[:-1]):
         jumps = climb.narrowed(climb.rows.where("above IS NOT NULL").select(*_MESSAGE, "above"))
         jumped = lookup(paths.where(f"position > {2**step}"), jumps, _MESSAGE, "inner")
         higher = (f"position - {2**step} AS position", "above AS message_id")
         paths = paths.unionByName(store(jumped.selectExpr(*_BRANCH, *higher)).rows)
     return paths
+
+
+def _crowded_trees(outline: DataFrame, leaves: DataFrame) -> DataFrame:
+    used = leaves.selectExpr("tree_id", "-position AS spare")
+    spare = outline.selectExpr("tree_id", "1L AS spare").unionByName(used)
+    totals = spare.groupBy("tree_id").agg(F.sum("spare").alias("spare"))
+    return totals.where(F.col("spare") >= SPARE_MESSAGES).select("tree_id")
+
+
+def _thinned(messages: DataFrame, crowded: Measured, paths: DataFrame) -> DataFrame:
+    """The messages, of which a crowded tree keeps just one for each id on its paths."""
+    if not crowded.count:
+        return messages
+
+    def of_crowded(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, crowded, ["tree_id"], how)
+
+    # A message is on at most ``per_tree`` paths, so this join has no hot key.
+    message = F.struct(*_MESSAGE).alias("message")
+    distinct = _least(of_crowded(messages)).select("*", message)
+    wanted = distinct.join(of_crowded(paths).select(message), "message", "left_semi")
+    return of_crowded(messages, "left_anti").unionByName(wanted.drop("message"))
+
+
+def _with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Unlike a join on both ids, a union leaves the rows partitioned by tree for what follows."""
+    said = messages.selectExpr(*_MESSAGE, "struct(parent_id, score, role, text) AS said")
+    placed = paths.selectExpr(
+        *_MESSAGE, "struct(branch_rank, leaf_id, branch_score, position) AS place"
+    )
+    met = said.repartition("tree_id").unionByName(
+        placed.repartition("tree_id"), allowMissingColumns=True
+    )
+    found = met.groupBy(*_MESSAGE).agg(
+        F.min("said").alias("said"), F.collect_list("place").alias("places")
+    )
+    return found.select("tree_id", F.inline("places"), "message_id", "said.role", "said.text")

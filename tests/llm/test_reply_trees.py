@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesloom.llm.chat_template import ChatTemplate
-from salesloom.llm.queries import conversation_digests
-from salesloom.llm.reply_trees import best_paths, format_reply_trees, thread_turns
-from tests.llm.support import frame, prose, with_clashes
+from salesloom.llm.queries import conversation_digests, read_corpus_table
+from salesloom.llm.reply_trees import SPARE_MESSAGES, best_paths, format_reply_trees, thread_turns
+from tests.llm.support import frame, plan_of, prose, with_clashes
 from tests.support import tuples
 
 MESSAGE = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -71,6 +72,22 @@ def test_broken_trees_have_defined_paths(spark):
     }
 
 
+def test_crowded_trees_have_the_same_paths_as_any_other(spark, either_size):
+    draw, messages = random.Random(3), []
+    for tree, replies in ((None, 2 * SPARE_MESSAGES), (1, 3 * SPARE_MESSAGES), (2, 3), (3, 1)):
+        messages.append((tree, 0, None, "user", "question", 0.0))
+        messages += [(tree, n + 1, 0, "assistant", str(n), draw.random()) for n in range(replies)]
+    copies = messages[-1:] * 2 * SPARE_MESSAGES
+    assert paths_found(spark, messages + copies, 2) == paths_by_walking(messages, 2)
+
+
+def test_the_texts_of_conversations_are_shuffled_once(spark, small_tables, capsys):
+    turns = read_corpus_table(spark, small_tables, "conversations")
+    plan = plan_of(conversation_digests(turns), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert [bool(re.search("text#|said#|body#", each)) for each in shuffled] == [True, False]
+
+
 def test_the_better_answer_is_formatted_and_masked(spark):
     messages = [
         (1, 1, None, "user", "Hi </s>", 0.0),
