@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +51,9 @@ def start_report_load(
     """Load the sales reports in a stream of grid rows, as the scheduled run would.
 
     A file's rows must arrive together, and files in the order of their ids. Rows that arrive
-    before their entry in ``drop_files`` wait in ``unlisted_rows``, and the first micro-batch that
-    finds them listed loads them. A line is left out if this stream stored its sale before, or if
-    the batch that was the latest when the stream first started has it.
+    before their entry in ``drop_files`` wait in ``unlisted_rows``, and the first start or
+    micro-batch that finds them listed loads them. A line is left out if this stream stored its sale
+    before, or if the batch that was the latest when the stream first started has it.
     """
     baseline = _baseline(warehouse)
     archive, unlisted = warehouse.table("grid_archive"), warehouse.table("unlisted_rows")
@@ -86,6 +87,7 @@ def start_report_load(
         uploads = Uploads(arrived.select("file_id", "kind").distinct(), arrived)
         map_concurrently(warehouse.spark, lambda channel: load(channel, uploads, batch), CHANNELS)
 
+    _catch_up(warehouse, write)
     return start(grid, warehouse, REPORT_LOAD, write, every)
 
 
@@ -96,6 +98,24 @@ def streamed_sales(warehouse: Warehouse, channel: str) -> DataFrame:
     return table.read_batches(*own)
 
 
+def _catch_up(warehouse: Warehouse, write: Callable[[DataFrame, str], None]) -> None:
+    """Load the waiting rows that are listed by now, as no micro-batch runs unless more arrive.
+
+    Their batch is named to sort between the last micro-batch and the next. The stream would not
+    deliver it again after a crash, so one that broke off is finished here first.
+    """
+    unlisted = warehouse.table("unlisted_rows")
+    if not (last := max(unlisted.batches(), default=None)):
+        return
+    no_rows = unlisted.read_batches()
+    micro_batch, _, catch_ups = last.partition(".")
+    if catch_ups and not all(warehouse.table(f"sales_{name}").has(last) for name in CHANNELS):
+        write(no_rows, last)
+    waiting = unlisted.read_batches(last).select("file_id").distinct()
+    if not waiting.join(warehouse.table("drop_files").read(), "file_id", "left_semi").isEmpty():
+        write(no_rows, f"{micro_batch}.{int(catch_ups or 0) + 1:010d}")
+
+
 def _baseline(warehouse: Warehouse) -> dict[str, dict]:
     """The dates of each channel's latest batch at the first start, kept for all later starts."""
 

@@ -23,14 +23,14 @@ def crash_after_writing(monkeypatch) -> Callable:
     """Runs a stream until it has appended rows that have a given column, and kills it there."""
     append = Table.append
 
-    def crash(column: str, start: Callable) -> None:
+    def crash(column: str, start: Callable, raised: type = StreamingQueryException) -> None:
         def append_and_crash(table, rows, batch):
             stored = append(table, rows, batch)
             if column in rows.columns:
                 raise ConnectionError("made-up crash")
             return stored
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        with monkeypatch.context() as patch, pytest.raises(raised, match="crash"):
             patch.setattr(Table, "append", append_and_crash)
             start().awaitTermination()
 
@@ -117,6 +117,31 @@ def test_rows_that_arrive_before_their_listing_wait_for_it(spark, warehouse, tmp
     assert deliver(3, 1, 3) == [(1,), (2,), (3,)]
 
 
+def test_waiting_rows_are_loaded_once_although_no_more_arrive(
+    spark, warehouse, tmp_path, crash_after_writing
+):
+    def list_file(file_id: int) -> None:
+        files = [dict(file_id=file_id, file_name="a.xlsx", mime_type="sheet")]
+        warehouse.table("drop_files").append(table_of(spark, "drop_files", files), str(file_id))
+
+    def start():
+        grid = watch(spark, f"{tmp_path}/inbox", "report_grid")
+        return uploads.start_report_load(grid, warehouse, LOAD_DATE)
+
+    for file_id in (1, 2):
+        line = ["2021-03-01", "1", "Toko A", "1", f"{file_id}000000"]
+        report = [["Date", "No.", "Name", "Booster A"], ["Qty"], line, ["Grand Total"]]
+        rows = table_of(spark, "report_grid", sheet(file_id, report))
+        rows.write.parquet(f"{tmp_path}/inbox/{file_id}")
+    start().awaitTermination()
+    list_file(1)
+    crash_after_writing("archive_name", start, ConnectionError)
+    list_file(2)
+    for _ in range(2):
+        start().awaitTermination()
+        assert tuples(warehouse.sales(), "amount_million") == [(1,), (2,)]
+
+
 def test_distinct_sales_keep_no_state_and_count_late_lines_once(
     spark, warehouse, tmp_path, crash_after_writing, monkeypatch
 ):
