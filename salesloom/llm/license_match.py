@@ -32,12 +32,16 @@ class TemplateIndex:
         weights = self._unit_weights(owners, terms, counts)
         self._vectors = [(terms[owners == no], weights[owners == no]) for no in range(len(names))]
 
-    def best_matches(self, texts: pa.Array, threshold: float) -> tuple[pa.Array, pa.Array]:
-        """Each text's licence and cosine, or nulls if no passage reaches the threshold.
+    def best_matches(self, texts: pa.Array, threshold: float) -> list[pa.Array]:
+        """Each text's main licence, its cosine, and the sorted list of all that the text states.
 
-        Every sentence, line and paragraph, and the whole text, finds its nearest template. The
-        passage that shares most terms with its template decides; then the higher cosine, and
-        then the earlier template.
+        Every sentence, line and paragraph, and the whole text, finds its nearest template. Two
+        notices together can resemble a third, so a passage replaces those within it only if its
+        cosine is as high as theirs, or it shares more terms than all of them together.
+
+        The main licence is that of the passage with most shared terms; then the higher cosine
+        decides, and then the earlier template. If no passage reaches the threshold, licence and
+        cosine are null and the list is empty.
         """
         sentences, text_of, levels = _passages(texts)
         owners, terms, spelled = _terms(sentences)
@@ -47,14 +51,22 @@ class TemplateIndex:
         for passage_of in levels:
             passages, local_terms, counts = _tally(passage_of[owners], terms)
             hits, *match = self._nearest(passages, known_as[local_terms], counts, threshold)
-            found.append([text_of[passage_of.searchsorted(hits)], *match])
-        text, template, shared, cosine = map(np.concatenate, zip(*found))
+            bounds = (passage_of.searchsorted(hits, side) for side in ("left", "right"))
+            found.append([*bounds, *match])
+        first, stop, template, shared, cosine = map(np.concatenate, zip(*found))
+        text, names = text_of[first], self._licenses.take(template)
 
         order = np.lexsort((template, -cosine, -shared, text))
+        order = order[np.isin(order, _prevailing(first, stop, shared, cosine))]
         matched, firsts = np.unique(text[order], return_index=True)
         rows = pc.index_in(pa.array(np.arange(len(texts))), value_set=pa.array(matched))
         winners = pa.array(order[firsts]).take(rows)
-        return self._licenses.take(template).take(winners), pa.array(cosine).take(winners)
+
+        stated = [set() for _ in range(len(texts))]
+        for owner, name in zip(text[order], names.take(order).to_pylist()):
+            stated[owner].add(name)
+        lists = pa.array([sorted(each) for each in stated], pa.list_(pa.string()))
+        return [names.take(winners), pa.array(cosine).take(winners), lists]
 
     def _unit_weights(
         self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray
@@ -86,6 +98,19 @@ class TemplateIndex:
         return [column[highest >= threshold] for column in (hopeful, nearest, overlap, highest)]
 
 
+def _prevailing(
+    first: np.ndarray, stop: np.ndarray, shared: np.ndarray, cosine: np.ndarray
+) -> np.ndarray:
+    """The matches that count. Their ranges of sentences nest, and the inner ones come first."""
+    starting_at = np.full(stop.max(initial=0), -1)
+    for nth in range(len(first)):
+        covered = starting_at[first[nth] : stop[nth]]
+        inner = covered[covered >= 0]
+        if shared[nth] > shared[inner].sum() or cosine[nth] >= cosine[inner].max():
+            covered[0], covered[1:] = nth, -1
+    return starting_at[starting_at >= 0]
+
+
 def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
     """All sentences, the text of each, and its rising passage number at each of four levels."""
     by_text = pc.split_pattern(texts, "\n")

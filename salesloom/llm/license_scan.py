@@ -41,10 +41,13 @@ def scan_licenses(
     licence file that matches nothing is 'NOASSERTION' and hides the licences above it.
 
     The added columns are ``license``, ``similarity``, ``license_origin`` ('header',
-    'license_file' or 'inherited') and ``license_path``, the file that states it; all are null
-    where there is none. Every row comes back, repeats included, with its other columns unless an
-    added one has their name. A null text is empty, a null path lies in the top folder, and null
-    repositories form one.
+    'license_file' or 'inherited'), ``license_path``, the file that states it, and
+    ``all_licenses``; all are null where there is none. The last also lists what else the file
+    states or, if it inherits, what any licence file of that folder does, so that a bundled licence
+    cannot hide behind a longer one.
+
+    Every row comes back, repeats included, with its other columns unless an added one has their
+    name. A null text is empty, a null path lies in the top folder, and null repositories form one.
     """
     # The texts are read once, and only the matches are stored and shuffled.
     matched = wrap(files, match=_best_match(F.col("text"), templates, threshold))
@@ -52,18 +55,20 @@ def scan_licenses(
     placed = wrap(stored, repository=F.col("repository"), folder=_folder_of(F.col("path")))
 
     path, match = F.col("row.path"), F.col("row.license")
-    is_license_file = or_empty(path).rlike(LICENSE_FILE)
+    is_license_file, has_header = or_empty(path).rlike(LICENSE_FILE), match["license"].isNotNull()
+    listed = F.when(has_header, match["licenses"]).otherwise(F.lit([UNRECOGNISED]))
     own = F.struct(
         (1 - F.coalesce(match["similarity"], F.lit(0.0))).alias("doubt"),
         path.alias("path"),
         F.coalesce(match["license"], F.lit(UNRECOGNISED)).alias("license"),
         match["similarity"].alias("similarity"),
+        listed.alias("licenses"),
     )
-    declared = placed.where(is_license_file).groupBy("repository", "folder")
-    nearest = _nearest_above(placed, declared.agg(F.min(own).alias("stated")))
+    stated = F.min(own).withField("licenses", F.sort_array(F.collect_set("named"))).alias("stated")
+    declared = placed.where(is_license_file).withColumn("named", F.explode(listed))
+    nearest = _nearest_above(placed, declared.groupBy("repository", "folder").agg(stated))
     joined = lookup(placed, nearest, ["repository", "folder"])
 
-    has_header = match["license"].isNotNull()
     ruling = F.when(is_license_file | has_header, own).otherwise(F.col("stated"))
     origin = (
         F.when(is_license_file, "license_file")
@@ -76,6 +81,7 @@ def scan_licenses(
         similarity=ruling["similarity"],
         license_origin=origin,
         license_path=ruling["path"],
+        all_licenses=ruling["licenses"],
     )
 
 
@@ -87,10 +93,11 @@ def _best_match(text: Column, templates: Sequence[tuple[str, str]], threshold: f
     def match(texts: pa.Array) -> pa.Array:
         portions = by_size([pa.record_batch({"text": texts})], "text", TEXT_BYTES_AT_ONCE)
         matches = (index.best_matches(portion["text"], threshold) for portion in portions)
-        names = ["license", "similarity"]
+        names = ["license", "similarity", "licenses"]
         return pa.concat_arrays([pa.StructArray.from_arrays(each, names) for each in matches])
 
-    return F.arrow_udf(match, "license string, similarity double")(or_empty(text))
+    fields = "license string, similarity double, licenses array<string>"
+    return F.arrow_udf(match, fields)(or_empty(text))
 
 
 def _folder_of(path: Column) -> Column:

@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -97,5 +98,39 @@ def test_files_inherit_from_the_nearest_licence_file(spark, either_size):
     assert_clashes_survive(rows)
 
 
+def test_the_parts_of_one_wording_name_no_further_licence():
+    wrapped = [textwrap.fill(wording, 70) for _, wording in TEMPLATES]
+    listed = INDEX.best_matches(pa.array(wrapped), 0.8)[2]
+    assert listed.to_pylist() == [[name] for name, _ in TEMPLATES]
+
+
+def test_two_notices_are_not_blended_into_a_third():
+    pairs = list(combinations(TEMPLATES, 2))
+    bundles = pa.array([f"{one}\n\n{other}" for (_, one), (_, other) in pairs])
+    expected = [sorted({one, other}) for (one, _), (other, _) in pairs]
+    listed = INDEX.best_matches(bundles, 0.8)[2].to_pylist()
+    misread = {(*wanted, *found) for wanted, found in zip(expected, listed) if wanted != found}
+    # The two-clause text and a third clause really are the three-clause licence.
+    assert misread <= {("BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause")}
+
+
+def test_bundled_and_neighbouring_licences_are_all_listed(spark):
+    copyleft = "SPDX-License-Identifier: GPL-3.0"
+    expected = {
+        ("r", "LICENSE-MIT", MIT): ["MIT"],
+        ("r", "LICENSE-APACHE", APACHE): ["Apache-2.0"],
+        ("r", "src/a.c", None): ["Apache-2.0", "MIT"],
+        ("r", "src/b.c", f"{MIT}\n{prose(1, 900)}\n{copyleft}\n\n{MIT}"): ["GPL-3.0", "MIT"],
+        ("r", "lib/COPYING", f"{APACHE}\n\n{copyleft}\n{prose(2, 9)}"): ["Apache-2.0", "GPL-3.0"],
+        ("r", "lib/c.c", "code"): ["Apache-2.0", "GPL-3.0"],
+        ("r", "own/LICENSE", "Ask us first."): ["NOASSERTION"],
+        ("other", "d.c", "code"): None,
+    }
+    rows = scan_licenses(with_clashes(frame(spark, expected, FILE), "named")).collect()
+    assert {row.path: row.all_licenses for row in rows} == {
+        path: listed for (_, path, _), listed in expected.items()
+    }
+
+
 def test_no_files_give_no_licences(spark):
     assert scan_licenses(frame(spark, [], FILE)).count() == 0
