@@ -21,15 +21,15 @@ class QualityRules:
     Attributes:
         min_words: A text with fewer words fails.
         max_repeat_percent: So does one with more of its words in repeated three-word windows.
-        line_share: A line is removed if it is in more than this share of its host's documents.
-        line_floor: A line in no more documents than this stays, however small the host.
-        line_ceiling: A line in more documents than this goes, however large the host.
+        line_share: If set, raises the line limit to this share of a host's documents.
+        line_floor: The line limit: a line in more of a host's documents than this is removed.
+        line_ceiling: The most that ``line_share`` can raise the line limit to.
         max_removed_percent: A document that loses more of its words is depleted.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    line_share: float = 0.02
+    line_share: float = 0.0
     line_floor: int = 5
     line_ceiling: int = 10_000
     max_removed_percent: int = 50
@@ -46,11 +46,14 @@ def judge_quality(
     repetitive), ``n_removed_lines``, ``n_removed_words``, ``kept`` (neither failed nor depleted)
     and ``clean_text``. Texts pass through a shuffle only if they or ``clean_text`` are used.
 
+    Near copies share most of their lines, and would all deplete each other. So a frequent line
+    that only depleted texts hold stays in one of them: the longest, then the greatest by MD5.
+
     Every row comes back, repeats included, and other columns are carried unless an added one has
     their name. A null text has no words, fails and stays null. Null hosts form one host.
     """
     text, site = F.col("text"), F.col(host)
-    content = F.unhex(F.md5(F.concat_ws(":", F.hex(F.xxhash64(site)), or_empty(text))))
+    content = F.concat(F.unhex(F.md5(or_empty(text))), F.unhex(F.hex(F.xxhash64(site))))
     outlines = documents.select(
         site.alias("host"), content.alias("content"), _line_outline(text).alias("lines")
     )
@@ -67,11 +70,15 @@ def judge_quality(
         base_failed=failed,
         n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
         n_removed_words=removed_words,
-        kept=~failed & (100 * removed_words <= rules.max_removed_percent * n_words),
+        kept=~failed & ~_depleted(removed_words, n_words, rules),
         clean_text=_without_lines(F.col("row.text"), F.col("removed")),
     )
 
 
+def _depleted(removed_words: Column, n_words: Column, rules: QualityRules) -> Column:
+    return 100 * removed_words > rules.max_removed_percent * n_words
+
+
 def _line_outline(text: Column) -> Column:
     """The hash and the number of words of each normalised line."""
 
@@ -88,7 +95,8 @@ def _line_outline(text: Column) -> Column:
 def _removals(outlines: DataFrame, rules: QualityRules) -> Measured:
     """For each text with frequent lines: their places, and how many words they hold."""
     with step_tables(outlines.sparkSession, "line-counts") as store:
-        texts = store(outlines.dropDuplicates(["content"])).rows
+        text_words = F.expr("aggregate(lines, 0L, (total, seen) -> total + seen.n_words)")
+        texts = store(outlines.dropDuplicates(["content"]).withColumn("words", text_words)).rows
         hosts = store(texts.groupBy("host").agg(F.count("*").alias("host_documents")))
         repeated = store(
             texts.select("host", F.explode(F.array_distinct("lines")).alias("seen"))
@@ -101,15 +109,32 @@ def _removals(outlines: DataFrame, rules: QualityRules) -> Measured:
         over_limit = lookup(repeated.rows, hosts, ["host"]).where(F.col("documents") > limit)
         frequent = store(over_limit.select("host", "line"))
 
-        lines = texts.select("host", "content", F.posexplode("lines").alias("place", "seen"))
+        lines = texts.selectExpr("host", "content", "words", "posexplode(lines) AS (place, seen)")
         found = lookup(lines.select("*", "seen.*"), frequent, ["host", "line"], "left_semi")
+        holders = store(
+            found.groupBy("host", "content", "words").agg(
+                _depleted(F.sum("n_words"), F.col("words"), rules).alias("depleted"),
+                F.collect_list(F.struct("place", "line", "n_words")).alias("lines"),
+            )
+        )
+        held = holders.rows.select("host", "content", "words", "depleted", F.inline("lines"))
+        removed = lookup(held, store(_spared(held)), ["content", "line"], "left_anti")
         return measure(
-            found.groupBy("content").agg(
+            removed.groupBy("content").agg(
                 F.collect_list("place").alias("removed"), F.sum("n_words").alias("removed_words")
             )
         )
 
 
+def _spared(held: DataFrame) -> DataFrame:
+    """Each frequent line that only depleted texts hold, with the one text that keeps it."""
+    lines = held.groupBy("host", "line").agg(
+        F.bool_and("depleted").alias("all_depleted"),
+        F.max(F.struct("words", "content")).alias("keeper"),
+    )
+    return lines.where("all_depleted").select("keeper.content", "line")
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     """The text without the lines at some places, counted from 0."""
 

@@ -4,23 +4,32 @@ QUALITY_VERDICTS = r"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS text_no, source, text,
         regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS host_size
+        row_number() OVER (ORDER BY len(words), md5(text)) AS standing
     FROM (SELECT DISTINCT source, coalesce(text, '') AS text FROM documents)
 ), lines AS (
     SELECT *, regexp_replace(lower(array_to_string(line_words, ' ')), '[0-9]', '0', 'g') AS plain
     FROM (
         SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS line_words
-        FROM (SELECT text_no, source, host_size, unnest(split(text, chr(10))) AS line FROM texts)
+        FROM (SELECT text_no, source, standing, unnest(split(text, chr(10))) AS line FROM texts)
     )
     WHERE len(line_words) > 0
+), counted AS (
+    SELECT *, count(DISTINCT text_no) OVER (PARTITION BY source, plain) > 5 AS frequent FROM lines
+), weighed AS (
+    SELECT *, 100 * sum(if(frequent, len(line_words), 0)) OVER whole_text
+        > 50 * sum(len(line_words)) OVER whole_text AS depleted
+    FROM counted
+    WINDOW whole_text AS (PARTITION BY text_no)
 ), line_counts AS (
     SELECT text_no, count(*) - count(DISTINCT line) AS dup_lines,
-        count(*) FILTER (frequent) AS removed_lines,
-        sum(len(line_words)) FILTER (frequent) AS removed_words
+        count(*) FILTER (removed) AS removed_lines,
+        sum(len(line_words)) FILTER (removed) AS removed_words
     FROM (
-        SELECT *, count(DISTINCT text_no) OVER (PARTITION BY source, plain)
-            > greatest(5, least(0.02 * host_size, 10000)) AS frequent
-        FROM lines
+        SELECT *, frequent AND NOT (
+            bool_and(depleted) OVER holders AND standing = max(standing) OVER holders
+        ) AS removed
+        FROM weighed
+        WINDOW holders AS (PARTITION BY source, plain)
     )
     GROUP BY text_no
 ), windows AS (

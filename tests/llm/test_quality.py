@@ -59,6 +59,30 @@ def test_depleted_documents_go_but_exact_copies_do_not_deplete_each_other(spark)
     assert not any(row.base_failed for row in rows.values())
 
 
+def test_a_shared_line_still_goes_when_thousands_of_documents_join_its_host(spark):
+    menu = prose(99, 60)
+    pages = [(n, f"{menu}\n{prose(n, 57 + n)}", "a") for n in range(6)]
+    unrelated = [(n, prose(n, 60), "a") for n in range(100, 3100)]
+    rows = judged(spark, pages + unrelated)
+    assert [n for n, row in sorted(rows.items()) if not row.kept] == [0, 1, 2]
+    assert all(rows[n].clean_text == prose(n, 57 + n) for n in range(6))
+
+
+def test_one_of_each_group_of_near_copies_stays_whole_but_for_boilerplate(spark):
+    def edited(article: int, n: int) -> str:
+        lines = [prose(article + line, 20) for line in range(8)]
+        lines[n % 8] += f" {prose(n, 2)}"
+        return "\n".join(lines)
+
+    groups = {1000: range(8), 2000: range(100, 400)}
+    bodies = {n: edited(article, n) for article, members in groups.items() for n in members}
+    bodies[500] = prose(500, 60)
+    rows = judged(spark, [(n, f"{body}\nFollow us", "a") for n, body in bodies.items()])
+    for members in groups.values():
+        (kept,) = (n for n in members if rows[n].kept)
+        assert rows[kept].clean_text == bodies[kept]
+
+
 def test_a_large_host_needs_a_larger_count_up_to_the_ceiling(spark):
     pages = [(n, prose(n, 5) + "\nthree" * (n < 3) + "\nfive" * (n < 5), "a") for n in range(10)]
     assert judged(spark, pages, line_floor=1, line_share=0.5)[0].n_removed_lines == 0
