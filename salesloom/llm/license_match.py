@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ class TemplateIndex:
         self._licenses = pa.array(names)
         license_no = self._licenses.dictionary_encode().indices.to_numpy()
         owners, terms, self._vocabulary = _terms(pa.array(wordings))
+        self._runs = [self._runs_of(terms[owners == no]) for no in range(len(names))]
+        self._all_runs = np.unique(np.concatenate(self._runs))
         owners, terms, counts = _tally(owners, terms)
         users = np.bincount(_tally(license_no[owners], terms)[1], minlength=terms.max() + 2)
         # The last entry is for all terms that no template has.
@@ -39,6 +41,9 @@ class TemplateIndex:
         notices together can resemble a third, so a passage replaces those within it only if its
         cosine is as high as theirs, or it shares more terms than all of them together.
 
+        A notice need not fill such a passage: windows of a template's length are scored wherever
+        its wording shows. Of matches that then overlap, the one that explains most terms counts.
+
         The main licence is that of the passage with most shared terms; then the higher cosine
         decides, and then the earlier template. If no passage reaches the threshold, licence and
         cosine are null and the list is empty.
@@ -54,10 +59,15 @@ class TemplateIndex:
             bounds = (passage_of.searchsorted(hits, side) for side in ("left", "right"))
             found.append([*bounds, *match])
         first, stop, template, shared, cosine = map(np.concatenate, zip(*found))
-        text, names = text_of[first], self._licenses.take(template)
+        prevailing = _prevailing(first, stop, shared, cosine)
+        in_terms = owners.searchsorted(first), owners.searchsorted(stop), template, shared, cosine
+        found = [[column[prevailing] for column in in_terms]]
+        found += self._windows(text_of[owners], terms, known_as, threshold)
+        first, stop, template, shared, cosine = map(np.concatenate, zip(*found))
+        text, names = text_of[owners[first]], self._licenses.take(template)
 
         order = np.lexsort((template, -cosine, -shared, text))
-        order = order[np.isin(order, _prevailing(first, stop, shared, cosine))]
+        order = order[np.isin(order, _disjoint(first, stop, shared * cosine**2))]
         matched, firsts = np.unique(text[order], return_index=True)
         rows = pc.index_in(pa.array(np.arange(len(texts))), value_set=pa.array(matched))
         winners = pa.array(order[firsts]).take(rows)
@@ -68,6 +78,50 @@ class TemplateIndex:
         lists = pa.array([sorted(each) for each in stated], pa.list_(pa.string()))
         return [names.take(winners), pa.array(cosine).take(winners), lists]
 
+    def _runs_of(self, terms: np.ndarray) -> np.ndarray:
+        """One number for each three consecutive terms."""
+        base, wide = len(self._vocabulary) + 1, terms.astype(np.int64)
+        return (wide[:-2] * base + wide[1:-1]) * base + wide[2:]
+
+    def _windows(
+        self, text_of: np.ndarray, terms: np.ndarray, known_as: np.ndarray, threshold: float
+    ) -> Iterator[list[np.ndarray]]:
+        """Per template, the windows that reach the threshold, as matches over ranges of terms.
+
+        Each run of three terms that a text shares with a template lays the template over the text.
+        A window may cut through any sentence, so it must hold most of the template's runs as well.
+        """
+        runs = self._runs_of(known_as[terms])
+        seeds = np.flatnonzero(np.isin(runs, self._all_runs) & (text_of[:-2] == text_of[2:]))
+        run_no = self._all_runs.searchsorted(runs[seeds])
+        for no, (own_runs, (own_terms, own_weights)) in enumerate(zip(self._runs, self._vectors)):
+            distinct, offsets = np.unique(own_runs, return_index=True)
+            offset_of = np.full(len(self._all_runs), -1)
+            offset_of[self._all_runs.searchsorted(distinct)] = offsets
+            own = offset_of[run_no] >= 0
+            places = seeds[own]
+            if 2 * len(places) <= len(own_runs):
+                continue
+            start = places - offset_of[run_no[own]]
+            ends = [text_of.searchsorted(text_of[places], side) for side in ("left", "right")]
+            start, stop, _ = _tally(start.clip(*ends), (start + len(own_runs) + 2).clip(*ends))
+            low, high = places.searchsorted(start), places.searchsorted(stop - 2)
+            dense = 2 * (high - low) > len(own_runs)
+            if not dense.any():
+                continue
+            start, sizes, low, high = start[dense], (stop - start)[dense], low[dense], high[dense]
+
+            windows = np.repeat(np.arange(len(sizes)), sizes)
+            inside = np.arange(len(windows)) + (start - np.cumsum(sizes) + sizes)[windows]
+            windows, local_terms, counts = _tally(windows, terms[inside])
+            known, spread = known_as[local_terms], np.zeros(len(self._rarity))
+            spread[own_terms] = own_weights
+            products = self._unit_weights(windows, known, counts) * spread[known]
+            cosine = np.bincount(windows, products).round(DECIMALS)
+            shared = np.bincount(windows, products > 0)
+            match = places[low], places[high - 1] + 3, np.full(len(sizes), no), shared, cosine
+            yield [column[(cosine >= threshold) & (shared >= MIN_SHARED_TERMS)] for column in match]
+
     def _unit_weights(
         self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray
     ) -> np.ndarray:
@@ -111,6 +165,16 @@ def _prevailing(
     return starting_at[starting_at >= 0]
 
 
+def _disjoint(first: np.ndarray, stop: np.ndarray, strength: np.ndarray) -> list[int]:
+    """The matches whose terms no stronger match has taken; of equal ones the earlier counts."""
+    taken, chosen = np.zeros(stop.max(initial=0), bool), []
+    for nth in np.argsort(-strength, kind="stable"):
+        if not taken[first[nth] : stop[nth]].any():
+            taken[first[nth] : stop[nth]] = True
+            chosen.append(nth)
+    return chosen
+
+
 def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
     """All sentences, the text of each, and its rising passage number at each of four levels."""
     by_text = pc.split_pattern(texts, "\n")

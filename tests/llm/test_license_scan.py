@@ -57,6 +57,25 @@ def test_every_template_is_found_as_a_wrapped_comment_deep_in_a_file():
     assert found == [name for name, _ in TEMPLATES]
 
 
+def test_every_template_is_found_with_no_blank_line_around_it():
+    code = "\n".join(f"{prose(n, 1)} = call({prose(n + 9, 3)})" for n in range(7))
+    comments = [textwrap.indent(textwrap.fill(wording, 70), "# ") for _, wording in TEMPLATES]
+    files = pa.array([f"{code}\n{comment}\n{code}" for comment in comments])
+    _, cosines, listed = INDEX.best_matches(files, 0.8)
+    assert listed.to_pylist() == [[name] for name, _ in TEMPLATES]
+    assert set(cosines.to_pylist()) == {1.0}
+
+
+def test_a_notice_is_found_within_a_sentence_but_not_across_texts():
+    expected = {
+        "Copyright (c) 2020 Jane Doe, released under the MIT License": "MIT",
+        "Photo by Jane Doe, licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        f"{prose(1, 9)} released under": None,
+        f"the MIT License {prose(2, 9)}": None,
+    }
+    assert licenses_of(*expected) == list(expected.values())
+
+
 def test_wordings_that_are_no_template_are_told_apart():
     held_out = {
         "Copyright (c) Nobody. Licensed under the MIT license.": "MIT",
