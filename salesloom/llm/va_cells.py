@@ -13,12 +13,15 @@ import numpy as np
 
 BOUNDS_AT_ONCE = 1 << 20
 
+LONG = np.iinfo(np.int64)
+
 
 def approximate(vectors: np.ndarray, bits: int) -> tuple[bytes, bytes]:
     """The marks of each dimension and the packed cell numbers of each vector."""
     ordered = np.sort(vectors, axis=0)
-    marks = np.vstack([ordered[np.arange(1 << bits) * len(vectors) >> bits], ordered[-1] + 1])
-    cells = [mark.searchsorted(values, "right") - 1 for mark, values in zip(marks.T, vectors.T)]
+    starts = ordered[np.arange(1 << bits) * len(vectors) >> bits]
+    marks = np.vstack([starts, np.minimum(ordered[-1], LONG.max - 1) + 1])
+    cells = [mark.searchsorted(values, "right") - 1 for mark, values in zip(starts.T, vectors.T)]
     numbers = np.column_stack(cells).astype(np.uint8).reshape(-1, 1)
     packed = np.packbits(np.unpackbits(numbers, axis=1, count=bits, bitorder="little"))
     return marks.astype("<i8").tobytes(), packed.tobytes()
@@ -35,8 +38,8 @@ class Cells:
         cells, axes = numbers.reshape(len(ids), dimensions), np.arange(dimensions)
         self.ids = ids
         self._centres = ((edges[1:] - 1 + edges[:-1]) / 2)[cells, axes]
-        # The margin covers the rounding of sums that are too large for exact doubles.
-        margin = np.abs(edges).max(axis=0) * (dimensions + 2) * np.finfo(float).eps
+        # The margin covers the rounding of components and sums that are too large for exact doubles.
+        margin = np.abs(edges).max(axis=0) * (dimensions + 4) * np.finfo(float).eps
         self._radii = ((edges[1:] - 1 - edges[:-1]) / 2 + margin)[cells, axes]
 
     def bounds(
@@ -57,14 +60,21 @@ def refine(
     """Read vectors from the highest ceiling down until no other can reach or tie the k best.
 
     ``needed`` is a score that k vectors are known to reach. Returns the places and exact scores
-    of the vectors read.
+    of the vectors read; a score may exceed 64 bits.
     """
     hopeful = np.flatnonzero((ceilings >= needed) & (ceilings > -np.inf))
     order = hopeful[np.argsort(-ceilings[hopeful])]
     scores = np.empty(0, np.int64)
     while len(scores) < len(order) and ceilings[order[len(scores)]] >= needed:
         following = order[len(scores) : 2 * len(scores) + k]
-        scores = np.concatenate([scores, vectors[following] @ query])
+        scores = np.concatenate([scores, _exact_scores(vectors[following], query)])
         if len(scores) >= k:
             needed = max(needed, np.partition(scores, -k)[-k])
     return order[: len(scores)], scores
+
+
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products, in Python's unbounded integers where 64 bits might wrap around."""
+    if (np.abs(vectors.astype(float)) @ np.abs(query.astype(float))).max() < LONG.max / 2:
+        return vectors @ query
+    return vectors.astype(object) @ query.astype(object)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.batches import Batches, each_row
 from salesloom.llm.frames import LARGE_ROWS, step_tables
-from salesloom.llm.va_cells import Cells, approximate, refine
+from salesloom.llm.va_cells import LONG, Cells, approximate, refine
 from salesloom.operators.joins import lookup, salted_join
 from salesloom.operators.ordering import leading
 from salesloom.sources.scratch import materialize, measure
@@ -33,19 +33,22 @@ CELL_BITS = 6
 PAGE_VALUES = 1 << 20
 BLOCK_VALUES = 1 << 18
 
-# The inner product of two vectors shorter than this fits 64 bits.
-LONGEST_VECTOR = 2.0**31
-
 _PAGE = "page long, dimensions long, ids binary, marks binary, cells binary, vectors binary"
 _QUERY = ("row_no", "vec_id", "vector")
+_OVERFLOW = "the score of query %s and vector %s does not fit 64 bits"
 
 
 def fixed_point(embedding: Column, scale: int) -> Column:
-    """Each component x as floor(scale * x), or null where x is null or not finite."""
+    """Each component x as floor(scale * x), or null where x is null or not finite.
+
+    A finite component that does not fit 64 bits is an error, as ``floor`` would silently clamp it.
+    """
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        fits = (scaled >= float(LONG.min)) & (scaled < -float(LONG.min))
+        too_large = F.raise_error("a scaled component does not fit 64 bits")
+        return F.when(fits, F.floor(scaled)).when(F.abs(value) < float("inf"), too_large)
 
     return F.transform(embedding, component)
 
@@ -55,9 +58,9 @@ def write_vector_file(
 ) -> None:
     """Index every row of ``vec_id`` and integer ``vector``, with ``bits`` (1 to 8) per dimension.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is too long
-    for its scores to fit 64 bits. Vectors with fewer components end in zeros. Repeated rows all
-    count, other columns are ignored, and no rows give an empty file.
+    A row takes no part if its id, its vector or a component is null. Vectors with fewer components
+    end in zeros. Repeated rows all count, other columns are ignored, and no rows give an empty
+    file.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must lie between 1 and 8")
@@ -70,7 +73,8 @@ def write_vector_file(
             marks, cells = approximate(exact, bits)
             page = dict(page=rows["page"][0].as_py(), dimensions=dimensions)
             ids = rows["vec_id"].to_numpy().astype("<i8").tobytes()
-            narrow = exact.astype(f"<i{np.min_scalar_type(-1 - np.abs(exact).max()).itemsize}")
+            lowest = min(exact.min(), -1 - exact.max())
+            narrow = exact.astype(f"<i{np.min_scalar_type(lowest).itemsize}")
             content = dict(ids=ids, marks=marks, cells=cells, vectors=narrow.tobytes())
             return pa.Table.from_pylist([page | content])
 
@@ -86,7 +90,8 @@ def search_vector_file(
 
     Queries are rows as ``write_vector_file`` takes them, under the same rules, and a repeated one
     is answered each time. A query never finds its own id. Ties go to the smaller ``vec_id``, and
-    with fewer than k candidates all are returned.
+    with fewer than k candidates all are returned. Scores are exact; one that does not fit 64 bits
+    is an error only if it is among a query's k highest.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -118,13 +123,14 @@ def search_vector_file(
             partial(_visit, k), "row_no long, query_id long, vec_id long, score long"
         )
         best = leading(found, ["row_no"], [F.desc("score"), "vec_id"], k)
-        return materialize(best.selectExpr("query_id", "place AS rank", "vec_id", "score"))
+        overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
+        checked = best.withColumn("score", F.coalesce("score", overflow))
+        return materialize(checked.selectExpr("query_id", "place AS rank", "vec_id", "score"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
-    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    whole = typed.where(F.col("vec_id").isNotNull() & (length < LONGEST_VECTOR))
+    whole = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return whole.withColumn("row_no", F.monotonically_increasing_id())
 
 
@@ -166,8 +172,13 @@ def _visit(k: int, batches: Batches) -> Batches:
         for nth, ceiling in enumerate(ceilings):
             places, scores = refine(queries[nth], ceiling, needed[nth], vectors, k)
             best = np.lexsort((cells.ids[places], -scores))[:k]
-            results.append([np.full(len(best), nth), cells.ids[places[best]], scores[best]])
-        owners, ids, scores = np.hstack(results)
+            ids, scores = cells.ids[places[best]], scores[best]
+            if len(best) and scores[0] > LONG.max:
+                raise OverflowError(_OVERFLOW % (query_ids[nth], ids[0]))
+            results.append([np.full(len(best), nth), ids, scores])
+        owners, ids, scores = map(np.concatenate, zip(*results))
+        # A score below the range goes on as null and ranks last: other pages may still beat it.
+        scores = pa.array(np.maximum(scores, LONG.min).astype(np.int64), mask=scores < LONG.min)
         columns = [asked.field("row_no").take(owners), query_ids[owners], ids, scores]
         yield pa.record_batch(columns, ["row_no", "query_id", "vec_id", "score"])
 

@@ -63,10 +63,34 @@ def test_ties_copies_and_odd_vectors_equal_scoring_everything(spark, tmp_path, e
     rows = [(n, [draw.randint(-3, 3) for _ in range(6)]) for n in range(200)]
     rows += [(n, [3, 3, 3, 0, 0, 0]) for n in range(200, 300)]
     rows += [rows[0], (1, [9] * 6), (300, []), (301, [5]), (302, [1] * 9), (303, [-(2**30)] * 3)]
-    unusable = [(None, [9] * 6), (400, None), (401, [9, None]), (402, [2**62] * 6)]
+    unusable = [(None, [9] * 6), (400, None), (401, [9, None])]
     assert searched(spark, tmp_path, rows + unusable, 5) == best_by_scoring_all(rows, 5)
 
 
+def test_long_vectors_are_found_and_answered(spark, tmp_path):
+    rows = [(1, [2**40, 1, 0, 0]), (2, [3, 4, 0, 0]), (3, [-2, 5, 0, 0]), (4, [0, 0, 1, 1])]
+    rows += [(5, [0, 0, 2**63 - 1, 0]), (6, [0, 0, 0, -(2**63)])]
+    assert searched(spark, tmp_path, rows, 5) == best_by_scoring_all(rows, 5)
+
+
+def test_huge_products_that_cancel_or_rank_too_low_are_no_error(spark, tmp_path):
+    rows = [(1, [2**62, 2**62, 1]), (2, [2**62, -(2**62), 7]), (3, [-9, 0, 1]), (4, [0, 0, 1])]
+    rows += [(5, [0, 0, -1])]
+    assert searched(spark, tmp_path, rows, 2) == best_by_scoring_all(rows, 2)
+
+
+@pytest.mark.parametrize("component", [9, -9])
+def test_a_result_beyond_64_bits_is_an_error(spark, tmp_path, component):
+    with pytest.raises(Exception, match=r"query \d+ and vector \d+ does not fit 64 bits"):
+        searched(spark, tmp_path, [(1, [component] * 6), (402, [2**62] * 6)], 5)
+
+
+def test_fixed_point_does_not_clamp(spark):
+    rows = frame(spark, [([1e30],)], "embedding array<float>")
+    with pytest.raises(Exception, match="component does not fit 64 bits"):
+        rows.select(fixed_point(F.col("embedding"), 256)).collect()
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_asked_for_are_all_returned(spark, tmp_path, count):
     rows = [(n, [n - 1, 1]) for n in range(count)]
