@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm import packing
 from salesloom.llm.chat_template import ChatTemplate
+from salesloom.llm.conversation_repair import Repairs
+from salesloom.llm.digests import sha256_of_parts
+from salesloom.llm.edit_lattice import DELETE
+from salesloom.llm.html_extraction import extract_main_text
+from salesloom.llm.lexical_search import rank_documents
 from salesloom.llm.mixing import Mix, cycling_weights, plan_mix
 from salesloom.llm.quality import judge_quality
 from salesloom.llm.reply_trees import format_reply_trees, thread_turns
@@ -41,11 +47,13 @@ EMBEDDING_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 
+MATCHES_PER_ITEM = 50
+
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``conversations`` and ``embeddings``."""
+    """One of ``documents``, ``pages``, ``conversations``, ``embeddings`` and ``benchmark``."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -151,3 +159,39 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     with temporary_folder(spark, "vector-file") as index:
         write_vector_file(vectors, index)
         return search_vector_file(queries, index, NEIGHBOURS)
+
+
+def repair_digests(repairs: Repairs, conversations: DataFrame) -> DataFrame:
+    """The report on each ``conv_id`` of ``conversations``, with a digest of its repaired turns.
+
+    A conversation that has lost all its rows has nothing to mend, and the digest of no text.
+    """
+    kept = f"filter(steps, step -> step.edit <> '{DELETE}')"
+    spoken = F.array_join(F.expr(f"transform({kept}, step -> step.role || ':' || step.text)"), "\n")
+    segments, is_whole = repairs.segments, F.col("segments") == 1
+    hashed = segments.withColumn("whole_sha256", F.when(is_whole, F.sha2(spoken, 256)))
+    report = replace(repairs, segments=hashed).report()
+    parts = segments.where(~is_whole).select("conv_id", "segment", spoken.alias("text"))
+
+    listed = conversations.selectExpr("conv_id AS listed").distinct()
+    for side in (report, sha256_of_parts(parts, "conv_id", "segment", separator="\n")):
+        listed = listed.join(side, F.expr("listed <=> conv_id"), "left").drop("conv_id")
+    counts = report.drop("conv_id", "audit", "whole_sha256").columns
+    return listed.selectExpr(
+        "listed AS conv_id",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        "coalesce(audit, '') AS audit",
+        "coalesce(whole_sha256, sha256, sha2('', 256)) AS repaired_sha256",
+    )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    pages = read_corpus_table(spark, folder, "pages")
+    return extract_main_text(pages.select("page_id", "url", "html"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by BM25."""
+    tables = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return rank_documents(*tables, MATCHES_PER_ITEM)

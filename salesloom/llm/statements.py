@@ -81,3 +81,33 @@ FROM scores
 WINDOW best_first AS (PARTITION BY row_no ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
+
+BENCHMARK_MATCHES = r"""
+WITH tokens AS MATERIALIZED (
+    SELECT is_item, row_no, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (
+        SELECT false AS is_item, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, row_number() OVER (), item_id, text FROM benchmark
+    )
+), corpus AS (
+    SELECT count(DISTINCT row_no) AS texts, count(*) AS terms FROM tokens WHERE NOT is_item
+), postings AS (
+    SELECT row_no, id AS doc_id, term, count(*) AS tf,
+        count(*) OVER (PARTITION BY term) AS df,
+        (sum(count(*)) OVER (PARTITION BY row_no))::BIGINT AS n
+    FROM tokens WHERE NOT is_item GROUP BY row_no, id, term
+), scores AS (
+    SELECT asked.row_no, asked.id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * texts + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * texts // terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT * FROM tokens WHERE is_item) AS asked JOIN postings USING (term), corpus
+    GROUP BY asked.row_no, asked.id, postings.row_no, doc_id
+)
+SELECT item_id, (row_number() OVER best_first)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+WINDOW best_first AS (PARTITION BY row_no ORDER BY score DESC, doc_id NULLS LAST)
+QUALIFY rank <= 50
+"""
