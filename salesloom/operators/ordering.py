@@ -54,6 +54,28 @@ def numbered(rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str
     return placed.select(*rows.columns, F.expr("_id + _shift AS place"), "scope_size")
 
 
+def with_sum_before(
+    rows: Measured, scope: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over the rows of a scope that come earlier in ``order``.
+
+    There may be any number of scopes, of any size. ``order`` must leave no ties.
+    """
+
+    def earlier(group: Sequence[str], by: Sequence[str]) -> Column:
+        return F.sum(value).over(Window.partitionBy(*group).orderBy(*by)) - F.col(value)
+
+    piece, piece_no = [*scope, "_piece"], "spark_partition_id() AS _piece"
+    if rows.is_small:
+        one_piece = rows.gathered.selectExpr("*", piece_no)
+        return one_piece.withColumn("before", earlier(piece, order)).drop("_piece")
+    pieces = materialize(rows.rows.repartitionByRange(*scope, *order).selectExpr("*", piece_no))
+    totals = pieces.groupBy(*piece).agg(F.sum(value).alias(value))
+    shifts = totals.select(*piece, earlier(scope, ["_piece"]).alias("before"))
+    shifted = lookup(pieces, shifts, piece, "inner")
+    return shifted.withColumn("before", F.col("before") + earlier(piece, order)).drop("_piece")
+
+
 def leading(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

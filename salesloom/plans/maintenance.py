@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators import history
 from salesloom.schemas import MONTHLY_TOTALS
 from salesloom.session import map_concurrently
+from salesloom.sources import upkeep
 from salesloom.sources.inputs import union_all
 from salesloom.sources.scratch import measure
 from salesloom.sources.warehouse import KeyedTable, Warehouse
@@ -15,6 +19,8 @@ from salesloom.sources.warehouse import KeyedTable, Warehouse
 # The tables that may have been stored before the warehouse existed.
 HISTORY_TABLES = ("customer_master", "sales_direct", "sales_distributor", "chart_doc")
 
+log = logging.getLogger(__name__)
+
 
 def import_history(warehouse: Warehouse) -> DataFrame:
     """Take the earlier tables over into the warehouse's layout, and return their register.
@@ -37,6 +43,20 @@ def import_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def tidy_table(
+    warehouse: Warehouse,
+    name: str,
+    target_bytes: int = upkeep.TARGET_FILE_BYTES,
+    grace: dt.timedelta = upkeep.GRACE,
+) -> upkeep.Cleared:
+    """Merge a table's small files, clear those that have long been unused, and report on both."""
+    table = warehouse.table(name)
+    merged, cleared = upkeep.compact(table, target_bytes), upkeep.clear(table, grace)
+    log.info("%s: merged %d files into %d", name, *merged)
+    log.info("%s: freed %d files of %d bytes", name, cleared.files, cleared.bytes)
+    return cleared
+
+
 def backfill_geography(warehouse: Warehouse, channel: str) -> DataFrame:
     """Place the sales that were stored before the master knew their buyer's city.
 

@@ -13,6 +13,7 @@ from salesloom.settings import CHANNELS
 from salesloom.sources.inputs import by_channel, read_table
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming import distinct_sales, running, uploads
+from salesloom.streaming.admission import completion_manifest
 from salesloom.streaming.replay import in_order_of, replay, scattered
 
 
@@ -29,7 +30,9 @@ def stream_report_load(spark: SparkSession, folder: str, run_date: dt.date = RUN
     warehouse = Warehouse.working_copy(spark, folder)
     by_upload = in_order_of(read_table(spark, folder, "drop_files"), "file_id")
     start = partial(uploads.start_report_load, warehouse=warehouse, load_date=run_date)
-    replay(spark, _tables(spark, folder, "report_grid"), by_upload, start)
+    grid = read_table(spark, folder, "report_grid")
+    sent = {"report_grid": grid, "upload_manifest": completion_manifest(grid)}
+    replay(spark, sent, by_upload, start)
     loaded = by_channel({name: uploads.streamed_sales(warehouse, name) for name in CHANNELS})
     return loaded.select(
         "channel", "invoice_date", "customer_id", "customer_name", "sku", "series_num",

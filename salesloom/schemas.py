@@ -85,6 +85,14 @@ CHART_DOC = {
     "replaced_date": "date",
 }
 
+# The files, in order, that hold the whole JSON of a document.
+DOCUMENT_BODIES = {
+    "body": "string",
+    "parts": "array<string>",
+    "byte_count": "bigint",
+    "group_count": "bigint",
+}
+
 # Columns that tables stored before the warehouse existed may lack; they read as null there.
 LATER_COLUMNS = {"carried", *UPLOAD, "page_no", "page_count", "entry_count", "replaced_date"}
 
@@ -111,6 +119,19 @@ RUN_PROGRESS = {"run_date": "date", **_strings("stage", "outcome")}
 
 GRID_ARCHIVE = {**REPORT_GRID, **_strings("kind", "archive_name")}
 
+# The sender's word that an upload's rows are all written, and how many they are.
+UPLOAD_MANIFEST = {"file_id": "bigint", "row_count": "bigint"}
+
+# Arrivals are named by their micro-batch. ``loaded_up_to`` is the highest id admitted before.
+UPLOAD_QUEUE = {
+    **UPLOAD_MANIFEST,
+    "arrived_rows": "bigint",
+    "arrived_bytes": "bigint",
+    **_strings("first_arrival", "last_arrival", "status"),
+    "load_no": "bigint",
+    "loaded_up_to": "bigint",
+}
+
 LANDED_SHEETS = {
     "export_id": "bigint",
     "row_no": "bigint",
@@ -218,10 +239,7 @@ CURRENT_CUSTOMERS = {
     "first_listed": "date",
 }
 
-STREAM_BASELINE = {
-    "channel": "string",
-    **dict.fromkeys(("system_date", "first_invoice", "last_invoice"), "date"),
-}
+STREAM_BASELINE = {"channel": "string", "system_date": "date"}
 
 TABLES: Mapping[str, Schema] = {
     "drop_files": DROP_FILES,
@@ -233,6 +251,7 @@ TABLES: Mapping[str, Schema] = {
     "sales_direct": SALES_DIRECT,
     "sales_distributor": SALES_DISTRIBUTOR,
     "chart_doc": CHART_DOC,
+    "document_bodies": DOCUMENT_BODIES,
     "run_status": RUN_STATUS,
     "arrival_status": FILE_STATUS,
     "run_progress": RUN_PROGRESS,
@@ -241,7 +260,9 @@ TABLES: Mapping[str, Schema] = {
     "landed_exports": LANDED_EXPORTS,
     "malformed_exports": MALFORMED_EXPORTS,
     "rejected_uploads": REJECTED_UPLOADS,
-    "unlisted_rows": REPORT_GRID,
+    "upload_manifest": UPLOAD_MANIFEST,
+    "arrived_rows": REPORT_GRID | UPLOAD_MANIFEST,
+    "upload_queue": UPLOAD_QUEUE,
     "rejected_customers": REJECTED_CUSTOMERS,
     "layout_problems": LAYOUT_PROBLEMS,
     "unreadable_cells": UNREADABLE_CELLS,

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Callable
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems on which a file's content shows while it is written, but which link or rename
+# atomically and never over another file. Elsewhere a new file appears whole when it is closed.
+_LOCAL, _HIERARCHICAL = "file", ("hdfs", "viewfs", "abfs", "abfss")
+
+# The folders that this process has made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
+
+class Usage(NamedTuple):
+    """A number of files and their size."""
+
+    files: int
+    bytes: int
+
 
 class Files:
-    """The file system that holds ``root``. Nothing here removes or replaces a file."""
+    """The file system that holds ``root``. No file is ever replaced."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,10 +42,69 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def usage(self, folder: str) -> Usage:
+        """The files anywhere under a folder."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def last_change(self, folder: str) -> float:
+        """When anything under a folder was last written, in seconds since 1970."""
+        latest, waiting = 0, [self._system.getFileStatus(self._path(folder))]
+        while waiting:
+            entry = waiting.pop()
+            latest = max(latest, entry.getModificationTime())
+            if entry.isDirectory():
+                waiting += self._system.listStatus(entry.getPath())
+        return latest / 1000
+
+    def read(self, path: str) -> str | None:
+        """The text of a small file, or None if it is absent."""
+        if not self.exists(path):
+            return None
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create(self, path: str, text: str) -> bool:
+        """Make a small file appear whole, unless it exists; of rival writers, only one succeeds.
+
+        An object store must create files conditionally. It is not asked to rename anything.
+        """
+        scheme = self._system.getUri().getScheme()
+        if scheme != _LOCAL and scheme not in _HIERARCHICAL:
+            return self._put_if_absent(path, text)
+        drafts = self.new_folder(f"{path.rpartition('/')[0]}/_draft-")
+        draft, target = self._path(f"{drafts}/text"), self._path(path)
+        try:
+            self._put(f"{drafts}/text", text)
+            if scheme == _LOCAL:
+                return _link(draft.toUri().getPath(), target.toUri().getPath())
+            return self._system.rename(draft, target)
+        finally:
+            self.remove_own(drafts)
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, if absent."""
         self._system.mkdirs(self._path(folder))
 
+    def new_folder(self, prefix: str) -> str:
+        """A path that starts with ``prefix`` and that nobody else will ever write to."""
+        folder = prefix + uuid.uuid4().hex
+        _own_folders.add(folder)
+        return folder
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a ``new_folder`` of this process or a part of one; return False for any other."""
+        steps = folder.split("/")
+        ancestors = ("/".join(steps[:depth]) for depth in range(1, len(steps) + 1))
+        own = next((ancestor for ancestor in ancestors if ancestor in _own_folders), None)
+        if own is None or ".." in folder.removeprefix(own).split("/"):
+            return False
+        self._system.delete(self._path(folder), True)
+        return True
+
     def publish(self, staged: str, target: str) -> None:
         """Give a finished folder its final name, which must still be free."""
         if self.exists(target):
@@ -39,8 +113,25 @@ class Files:
         if not self._system.rename(self._path(staged), self._path(target)):
             raise OSError(f"could not publish {staged} as {target}")
 
-    def write_whole(self, target: str, write: Callable[[str], None]) -> None:
-        """Let ``write`` fill a staging folder and publish that, so no reader sees half of it."""
-        staged = f"{self._root}/_staging/{uuid.uuid4().hex}"
-        write(staged)
-        self.publish(staged, target)
+    def _put(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path), False)
+        stream.write(text.encode())
+        stream.close()
+
+    def _put_if_absent(self, path: str, text: str) -> bool:
+        try:
+            self._put(path, text)
+        except Py4JJavaError:
+            # Each store has its own error for a taken name, and may report its own retry as one.
+            if (stored := self.read(path)) is None:
+                raise
+            return stored == text
+        return True
+
+
+def _link(draft: str, target: str) -> bool:
+    try:
+        os.link(draft, target)
+    except FileExistsError:
+        return False
+    return True

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -32,6 +33,18 @@ def read_sales(spark: SparkSession, folder: str, channels: Sequence[str] = CHANN
     return by_channel({name: read_table(spark, folder, f"sales_{name}") for name in channels})
 
 
+def list_files(spark: SparkSession, root: str, folders: list[str], levels: Schema) -> DataFrame:
+    """The ``path`` and ``length`` of the files in some folders, listed by Spark but not opened.
+
+    ``levels`` are the columns that the folders' names spell, from ``root`` down.
+    """
+    wanted = {"path": "string", "length": "bigint", **levels}
+    if not folders:
+        return literal_rows(spark, [], wanted)
+    fields = f"path string, modificationTime timestamp, length long, content binary, {ddl(levels)}"
+    return spark.read.load(folders, "binaryFile", fields, basePath=root).select(*wanted)
+
+
 def by_channel(sales: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the rows of several channels and tag each with its ``channel``."""
     return union_all(rows.withColumn("channel", F.lit(name)) for name, rows in sales.items())
@@ -50,3 +63,10 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: Schema)
         return one_row.selectExpr(*nulls).limit(0)
     records = (F.struct(*map(F.lit, row)).cast(f"struct<{ddl(schema)}>") for row in rows)
     return one_row.select(F.inline(F.array(*records)))
+
+
+def text_rows(spark: SparkSession, rows: Sequence[Mapping], schema: Schema) -> DataFrame:
+    """Rows whose values are spelled as text, sent to the JVM in one piece and typed there."""
+    spelled = f"array<struct<{ddl(dict.fromkeys(schema, 'string'))}>>"
+    records = F.from_json(F.lit(json.dumps(rows)), spelled).cast(f"array<struct<{ddl(schema)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -30,19 +30,28 @@ class Layout:
         """The partition columns, as they follow from a row."""
         return {f"by_{name}": folder(F.col(name)) for name, folder in self.folders.items()}
 
-    def register(self, rows: DataFrame) -> DataFrame:
-        """Sum up rows, which have the partition columns, per partition, batch date and section."""
-        is_sales = "invoice_date" in rows.columns
-        day = "invoice_date" if is_sales else "date(NULL)"
-        amount = "coalesce(sum(amount), 0)" if is_sales else "NULL"
-        keys = F.col(self.batch_date).alias("batch_date"), F.expr(self.section).alias("section")
-        return rows.groupBy(*keys, *self.partitions(), "version").agg(
-            F.expr("count(1) AS row_count"),
-            F.expr(f"min({day}) AS first_invoice"),
-            F.expr(f"max({day}) AS last_invoice"),
-            F.expr(f"CAST({amount} AS DECIMAL(28, 2)) AS amount"),
+    def register(self, rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
+        """Sum up rows per ``keys``, batch date and section, with the register's fields as text."""
+        amount = "coalesce(sum(amount), 0)" if "amount" in rows.columns else "NULL"
+        return rows.groupBy(*keys, self._batch_day(), F.expr(f"{self.section} AS section")).agg(
+            F.expr("string(count(1)) AS row_count"),
+            *_invoiced(rows),
+            F.expr(f"string({amount}) AS amount"),
+            *more,
         )
 
+    def spans(self, rows: DataFrame) -> DataFrame:
+        """Only the dates of the register, one row per batch date."""
+        return rows.groupBy(self.batch_date).agg(self._batch_day(), *_invoiced(rows))
+
+    def _batch_day(self) -> Column:
+        return F.expr(f"string({self.batch_date or 'NULL'}) AS batch_date")
+
+
+def _invoiced(rows: DataFrame) -> tuple[Column, Column]:
+    day = "invoice_date" if "invoice_date" in rows.columns else "date(NULL)"
+    return F.expr(f"string(min({day})) first_invoice"), F.expr(f"string(max({day})) last_invoice")
+
 
 def _plain_name(text: Column) -> Column:
     """A folder name that is safe on any file system; all unusual texts share one."""

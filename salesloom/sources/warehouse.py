@@ -1,337 +1,59 @@
-"""The stored tables: Parquet folders that grow by whole, named batches.
-
-A batch lies in ``TABLE/version=N/batch=NAME``, divided further by the table's ``Layout``. It
-appears there in one rename after it has been written in full, and a name is stored only once, so
-every job can be started again after a crash. Rewriting a table, or patching some of its
-partitions, starts the next version and leaves the older ones in place. A table takes one writer
-at a time for each batch name, and no other writer during a rewrite or a patch.
-"""
+"""All stored tables under one folder, and those that are kept current by upserts."""
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-from collections.abc import Callable, Collection, Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions.choices import translate
-from salesloom.schemas import LATER_COLUMNS, REGISTER, TABLES, Schema, ddl
+from salesloom.schemas import TABLES, Schema
 from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS
-from salesloom.sources.files import Files
-from salesloom.sources.inputs import by_channel, literal_rows, table_path, union_all
+from salesloom.sources.inputs import by_channel, table_path
 from salesloom.sources.layouts import LAYOUTS, Layout
 from salesloom.sources.scratch import new_folder
-
-_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
-_REWRITE = "rewrite-"
-_PATCH = "patch-"
-_REGISTER = "_register/rows"
-_REVISIONS_PER_VERSION = 1_000_000
-
-
-class Days(NamedTuple):
-    """The days from ``first`` to ``last``, both included; None leaves an end open."""
-
-    first: dt.date | None
-    last: dt.date | None
-
-
-class ContentMismatch(RuntimeError):
-    """What was written to a table is not what its source holds."""
-
-
-class SchemaMismatch(ValueError):
-    """Rows do not have the columns and types of the table they were meant for."""
-
-
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Put columns into a table's order, by name; refuse missing, extra and mistyped ones."""
-    given = dict(rows.dtypes)
-    faults = [
-        f"{name} is {given.get(name, 'absent')} but should be {schema.get(name, 'absent')}"
-        for name in {**schema, **given}
-        if given.get(name) != schema.get(name)
-    ]
-    if faults:
-        raise SchemaMismatch("; ".join(faults))
-    return rows.selectExpr(*schema)
-
-
-class Table:
-    """One table, created by its first batch.
-
-    ``history`` names Parquet data stored before the warehouse existed. It counts as part of the
-    table until it is imported or the table is rewritten, and is only ever read.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        history: str | None = None,
-        layout: Layout = Layout(),
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._history = history
-        self._layout = layout
-        self._files = Files(spark, path)
-        self._location = {"version": "int"} | {f"by_{n}": schema[n] for n in layout.folders}
-
-    def has(self, batch: str) -> bool:
-        """Whether a batch of this name was ever stored."""
-        return self._find(batch) is not None
-
-    def append(self, rows: DataFrame, batch: str) -> bool:
-        """Store rows under a batch name; do nothing and return False if it is stored already."""
-        if self.has(batch):
-            return False
-        self._write(rows, self.version(), batch)
-        return True
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from the table itself, its whole content."""
-        version = self.version() + 1
-        self._write(rows, version, f"{_REWRITE}{version}")
-
-    def patch(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by ``change`` of their rows, and leave all others unwritten.
-
-        The layout must have one level of folders, and ``change`` must empty none of them.
-        """
-        (column,), version = self._layout.partitions(), self.version() + 1
-        rows = self._located().where(F.col(column).isin(*partitions)).selectExpr(*self._schema)
-        self._write(change(rows), version, f"{_PATCH}{version}", regroup=True)
-
-    def import_history(self) -> None:
-        """Copy the history into the table's layout, once, and only if no row or value changes."""
-        if not self._uses_history():
-            return
-        self._check_history(required=self._schema.keys() - LATER_COLUMNS)
-        source, version = self.read(), self.version() + 1
-
-        def compare(written: DataFrame) -> None:
-            if _digest(written.selectExpr(*self._schema)) != _digest(source):
-                raise ContentMismatch(f"the rows written to {self._path} differ from their source")
-
-        self._write(source, version, f"{_REWRITE}{version}", regroup=True, check=compare)
-
-    def read(self, **wanted: Any) -> DataFrame:
-        """The rows stored now, or those whose named columns have a value or lie within ``Days``.
-
-        Naming a column of the layout leaves the other folders unopened.
-        """
-        rows = self._located()
-        for name, value in wanted.items():
-            rows = rows.where(_matches(F.col(name), value, F.lit))
-            if folder := self._layout.folders.get(name):
-                rows = rows.where(_matches(F.col(f"by_{name}"), value, folder))
-        return rows.selectExpr(*self._schema)
-
-    def read_latest(self) -> DataFrame:
-        """The rows of the latest batch date, read from only the folders that hold any."""
-        spans = self.spans()
-        if not spans:
-            return self._nothing(self._schema)
-        invoiced = {"invoice_date": spans[max(spans)]} if "invoice_date" in self._schema else {}
-        return self.read(**{self._layout.batch_date: max(spans)}, **invoiced)
-
-    def read_batches(self, *batches: str) -> DataFrame:
-        """The rows that were stored under some names; an unknown name adds none."""
-        folders = [folder for folder in map(self._find, batches) if folder]
-        return self._scan(self._schema, *folders, recursiveFileLookup=True)
-
-    def spans(self) -> dict[dt.date, Days]:
-        """The invoice days of each batch date. Only a history that is not imported is scanned."""
-        noted = [self.register()]
-        if self._uses_history():
-            day = "invoice_date" if "invoice_date" in self._schema else "date(NULL)"
-            history = self._scan(self._schema, self._history)
-            dates = history.selectExpr(self._layout.batch_date, day, day)
-            noted.append(dates.toDF("batch_date", "first_invoice", "last_invoice"))
-        days = union_all(noted).groupBy("batch_date")
-        one_per_day = days.agg(F.min("first_invoice"), F.max("last_invoice")).collect()
-        return {day: Days(first, last) for day, first, last in one_per_day}
-
-    def register(self) -> DataFrame:
-        """What the warehouse's own batches hold, as noted when they were written."""
-        folders = [f"{folder}/{_REGISTER}" for folder in self._live_batches()]
-        noted = self._scan({**REGISTER, **self._location}, *folders)
-        return noted.where(self._not_patched()).selectExpr(*REGISTER)
-
-    def batches(self, *, ever: bool = False) -> list[str]:
-        """The batch names of the current version or, with ``ever``, of all versions."""
-        versions = self._versions() if ever else [self.version()]
-        return [name for version in versions for name in self._values(self._folder(version))]
-
-    def partitions(self, batch: str) -> list[str]:
-        """The values that name a stored batch's first level of folders."""
-        return self._values(self._find(batch))
-
-    def version(self) -> int:
-        """The newest version that holds a batch; a rewrite that broke off left none."""
-        return next((v for v in reversed(self._versions()) if self._values(self._folder(v))), 0)
-
-    def _values(self, folder: str) -> list[str]:
-        return [name.partition("=")[2] for name in self._files.names(folder) if "=" in name]
-
-    def _versions(self) -> list[int]:
-        return sorted(map(int, self._values(self._path)))
-
-    def _folder(self, version: int, batch: str | None = None) -> str:
-        if batch is None:
-            return f"{self._path}/version={version}"
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"not a usable batch name: {batch!r}")
-        return f"{self._path}/version={version}/batch={batch}"
-
-    def _find(self, batch: str) -> str | None:
-        folders = (self._folder(version, batch) for version in reversed(self._versions()))
-        return next(filter(self._files.exists, folders), None)
-
-    def _last_rewrite(self) -> int:
-        newest_first = ((v, self._folder(v, f"{_REWRITE}{v}")) for v in reversed(self._versions()))
-        return next((version for version, folder in newest_first if self._files.exists(folder)), 0)
-
-    def _live_versions(self) -> list[int]:
-        oldest = self._last_rewrite()
-        return [version for version in self._versions() if version >= oldest]
-
-    def _live_batches(self) -> list[str]:
-        versions = self._live_versions()
-        return [self._folder(v, name) for v in versions for name in self._values(self._folder(v))]
-
-    def _not_patched(self) -> Column:
-        """Whether no later version has replaced a row's partition."""
-        replaced_in = {
-            value: version
-            for version in self._live_versions()
-            for value in self._values(self._folder(version, f"{_PATCH}{version}"))
-        }
-        if not replaced_in:
-            return F.lit(True)
-        (column,) = self._layout.partitions()
-        latest = translate(F.col(column).cast("string"), replaced_in.items())
-        return F.col("version") >= F.coalesce(latest, F.lit(0))
-
-    def _located(self) -> DataFrame:
-        """The rows stored now, with the version and the partition that each lies in."""
-        parts = []
-        if self._uses_history():
-            location = {"version": F.lit(0), **self._layout.partitions()}
-            parts.append(self._scan(self._schema, self._history).withColumns(location))
-        if (versions := self._live_versions()) or not parts:
-            schema = {**self._schema, **self._location, "batch": "string"}
-            parts.append(self._scan(schema, *map(self._folder, versions), basePath=self._path))
-        return union_all(parts).where(self._not_patched())
-
-    def _uses_history(self) -> bool:
-        is_there = self._history and Files(self._spark, self._history).exists(self._history)
-        return bool(is_there) and not self._last_rewrite()
-
-    def _write(
-        self,
-        rows: DataFrame,
-        version: int,
-        batch: str,
-        regroup: bool = False,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Publish a batch with its register. ``regroup`` is for rows of very many partitions."""
-        if not self._versions() and self._uses_history():
-            self._check_history(required=())
-        partitions = self._layout.partitions()
-        rows = conform(rows, self._schema)
-        if partitions:
-            rows = rows.withColumns(partitions)
-            rows = rows.hint("rebalance", *partitions) if regroup else rows
-            # In this order, the files' statistics let a date range skip most of a month as well.
-            rows = rows.sortWithinPartitions(*partitions, *self._layout.folders)
-
-        def write(staged: str) -> None:
-            rows.write.partitionBy(*partitions).parquet(staged)
-            if self._layout.batch_date:
-                written = self._scan({**self._schema, **self._location}, staged)
-                noted = self._layout.register(written.withColumn("version", F.lit(version)))
-                noted.coalesce(1).write.parquet(f"{staged}/{_REGISTER}")
-            if check:
-                check(self._scan(self._schema, staged))
-
-        self._files.write_whole(self._folder(version, batch), write)
-
-    def _check_history(self, required: Collection[str]) -> None:
-        """Refuse a history that has other types or columns than the table, or lacks some."""
-        stored = self._spark.read.parquet(self._history)
-        expected = {*stored.columns, *required}
-        try:
-            conform(stored, {name: kind for name, kind in self._schema.items() if name in expected})
-        except SchemaMismatch as mismatch:
-            raise SchemaMismatch(f"{self._history}: {mismatch}") from None
-
-    def _scan(self, schema: Schema, *paths: str, **options: Any) -> DataFrame:
-        if not paths:
-            return self._nothing(schema)
-        return self._spark.read.schema(ddl(schema)).options(**options).parquet(*paths)
-
-    def _nothing(self, schema: Schema) -> DataFrame:
-        return literal_rows(self._spark, [], schema)
-
-
-def _matches(column: Column, wanted: Any, spelled: Callable[[Column], Column]) -> Column:
-    if not isinstance(wanted, Days):
-        return column == spelled(F.lit(wanted))
-    from_first = column >= spelled(F.lit(wanted.first)) if wanted.first else F.lit(True)
-    return from_first & (column <= spelled(F.lit(wanted.last))) if wanted.last else from_first
-
-
-def _digest(rows: DataFrame) -> tuple:
-    """The number of rows and a sum of their hashes, which their order cannot change."""
-    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38, 0)")
-    return tuple(rows.agg(F.count("*"), F.sum(hashed)).first())
+from salesloom.sources.table import Days, Table
 
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, which takes one writer at a time.
 
     An upsert stores only the rows that changed, so it costs what the change costs, and reading
-    picks each key's newest ``revision``. The changes are folded together now and then, which
+    picks each key's newest ``revision``. The ``changes`` are folded together now and then, which
     leaves a key at most ``FOLD_AFTER`` stored rows.
     """
 
     FOLD_AFTER = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]) -> None:
-        self._changes = Table(spark, path, {**schema, "revision": "bigint"})
+        self.changes = Table(spark, path, {**schema, "revision": "bigint"})
         self._keys = keys
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name was upserted."""
-        return self._changes.has(batch)
+        return self.changes.has(batch)
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Insert or replace rows, at most one per key; a batch name takes effect only once."""
         if self.has(batch):
             return False
-        if len(self._changes.batches()) >= self.FOLD_AFTER:
-            self._changes.rewrite(self.read())
+        if len(self.changes.parts()) >= self.FOLD_AFTER:
+            self.changes.rewrite(self._newest)
         revised = rows.withColumn("revision", F.lit(self.revision() + 1).cast("bigint"))
-        return self._changes.append(revised, batch)
+        return self.changes.append(revised, batch)
 
     def revision(self) -> int:
-        """The number of the latest upsert. It keeps rising even if old versions are cleared."""
-        upserts = sum(not name.startswith(_REWRITE) for name in self._changes.batches())
-        return self._changes.version() * _REVISIONS_PER_VERSION + upserts
+        """The number of the latest upsert."""
+        return len(self.changes.batches())
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``revision`` of the upsert that wrote it."""
+        return self._newest(self.changes.read())
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("revision"))
-        aged = self._changes.read().withColumn("_age", F.row_number().over(newest_first))
+        aged = changes.withColumn("_age", F.row_number().over(newest_first))
         return aged.where("_age = 1").drop("_age")
 
 
@@ -342,6 +64,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._history = history
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def working_copy(cls, spark: SparkSession, history: str | None = None) -> Warehouse:
@@ -350,9 +73,11 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table of ``schemas.TABLES``."""
-        history = table_path(self._history, name) if self._history else None
-        layout = LAYOUTS.get(name, Layout())
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name], history, layout)
+        if name not in self._tables:
+            history = table_path(self._history, name) if self._history else None
+            path, layout = f"{self.root}/{name}", LAYOUTS.get(name, Layout())
+            self._tables[name] = Table(self.spark, path, TABLES[name], history, layout)
+        return self._tables[name]
 
     def keyed_table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
         """A table that is kept current by upserts."""

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.operators.sales_lines import SALE
-from salesloom.sources.warehouse import Days, Warehouse
+from salesloom.sources.table import Days
+from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming import runner
 
 TABLE = "distinct_sales"
 
-# A month is folded once this many micro-batches since the last fold have added to it.
+# A month is folded once its rows lie in this many folders.
 FOLD_AFTER = 32
 
 
@@ -29,7 +30,7 @@ def start(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> S
     table = warehouse.table(TABLE)
 
     def write(lines: DataFrame, batch: str) -> None:
-        parts = Counter(month for name in table.batches() for month in table.partitions(name))
+        parts = Counter(part.partition for part in table.parts())
         if busy := [month for month, count in parts.items() if count >= FOLD_AFTER]:
             table.patch(busy, _added_up)
         dates = ("system_date AS first_batch", "system_date AS last_batch")

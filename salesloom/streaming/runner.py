@@ -13,16 +13,16 @@ from salesloom.sources.warehouse import Warehouse
 # A backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 64 << 30
 
-# A sheet's rows must be loaded together, and may lie in several files.
-_UNDIVIDED = ("report_grid",)
 
+def watch(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere under a folder, in a table's schema.
 
-def watch(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere under a folder, in a table's schema."""
+    A micro-batch takes files of at most ``batch_bytes`` together, or a single larger one.
+    """
     reader = spark.readStream.schema(ddl(TABLES[table]))
-    if table not in _UNDIVIDED:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(folder)
 
 
 def start(

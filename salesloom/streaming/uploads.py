@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.functions.dates import utc_day
-from salesloom.operators.joins import lookup
 from salesloom.operators.uploads import Uploads, route, status_rows
 from salesloom.plans.sales_load import load_batch
 from salesloom.schemas import STREAM_BASELINE
 from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS, DEFAULTS, Settings
-from salesloom.sources.inputs import literal_rows
-from salesloom.sources.warehouse import Days, Warehouse
-from salesloom.streaming.runner import start
+from salesloom.sources.inputs import literal_rows, union_all
+from salesloom.sources.table import Days
+from salesloom.sources.upkeep import begin_withdrawal
+from salesloom.sources.warehouse import Warehouse
+from salesloom.streaming.admission import UploadQueue
+from salesloom.streaming.runner import BYTES_PER_BATCH, start
 
 FILE_INTAKE = "file_intake"
 REPORT_LOAD = "report_load"
@@ -43,92 +46,94 @@ def start_file_intake(
 
 def start_report_load(
     grid: DataFrame,
+    manifest: DataFrame,
     warehouse: Warehouse,
     load_date: dt.date,
     every: str | None = None,
     settings: Settings = DEFAULTS,
+    load_bytes: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Load the sales reports in a stream of grid rows, as the scheduled run would.
 
-    A file's rows must arrive together, and files in the order of their ids. Rows that arrive
-    before their entry in ``drop_files`` wait in ``unlisted_rows``, and the first start or
-    micro-batch that finds them listed loads them. A line is left out if this stream stored its sale
-    before, or if the batch that was the latest when the stream first started has it.
+    ``manifest`` is the stream of the senders' ``completion_manifest``, in the order of file ids.
+    Rows may arrive in any order and division. An upload is loaded whole, once all its rows are
+    there and ``drop_files`` lists it, after the announced uploads before it, and in a load of at
+    most ``load_bytes``. ``UploadQueue.waiting`` tells what holds an upload back; one whose rows
+    are lost is let through by announcing it again with fewer.
+
+    A line is left out if this stream stored its sale before, or if the batch that was the latest
+    when the stream first started has it.
     """
-    baseline = _baseline(warehouse)
-    archive, unlisted = warehouse.table("grid_archive"), warehouse.table("unlisted_rows")
+    baseline, queue = _baseline(warehouse), UploadQueue(warehouse)
+    archive = warehouse.table("grid_archive")
 
-    def load(channel: str, uploads: Uploads, batch: str) -> None:
+    def load(batch: str, channel: str) -> None:
         table = warehouse.table(f"sales_{channel}")
-        if table.has(batch):
-            return
-        before = table.read(**baseline[channel])
-        load_batch(
-            warehouse,
-            uploads,
-            channel,
-            batch=batch,
-            already_stored=before.unionByName(streamed_sales(warehouse, channel)),
-            load_date=load_date,
-            settings=settings,
-        )
-
-    def write(rows: DataFrame, batch: str) -> None:
-        listing = warehouse.table("drop_files").read()
-        earlier = sorted(name for name in unlisted.batches() if name < batch)
-        rows = rows.unionByName(unlisted.read_batches(*earlier[-1:]))
-        # Storing what waits comes first, so that a batch delivered again is divided the same way.
-        unlisted.append(lookup(rows, listing.select("file_id"), ["file_id"], "left_anti"), batch)
-        waiting = unlisted.read_batches(batch).select("file_id").distinct()
-        files = status_rows(route(listing.join(waiting, "file_id", "left_anti")), F.lit(load_date))
-        names = files.select("file_id", "kind", "archive_name")
-        archive.append(lookup(rows, names, ["file_id"], "inner"), batch)
-        arrived = archive.read_batches(batch)
-        uploads = Uploads(arrived.select("file_id", "kind").distinct(), arrived)
-        map_concurrently(warehouse.spark, lambda channel: load(channel, uploads, batch), CHANNELS)
-
-    _catch_up(warehouse, write)
-    return start(grid, warehouse, REPORT_LOAD, write, every)
-
-
-def streamed_sales(warehouse: Warehouse, channel: str) -> DataFrame:
-    """The rows that the report stream has appended to a channel's sales table."""
+
+        def already_stored(days: frozenset[dt.date]) -> DataFrame:
+            before = table.read(system_date=baseline[channel], invoice_date=days)
+            return before.unionByName(streamed_sales(warehouse, channel, invoice_date=days))
+
+        if not table.has(batch):
+            rows = archive.read_batches(batch)
+            load_batch(
+                warehouse,
+                Uploads(rows.select("file_id", "kind").distinct(), rows),
+                channel,
+                batch=batch,
+                already_stored=already_stored,
+                load_date=load_date,
+                settings=settings,
+            )
+
+    def load_admitted(step: str) -> None:
+        queue.admit(step, load_bytes)
+        for batch, rows in queue.loads(step, load_date):
+            archive.append(rows, batch)
+            map_concurrently(warehouse.spark, partial(load, batch), CHANNELS)
+
+    def write(arrived: DataFrame, step: str) -> None:
+        queue.receive(arrived, step)
+        load_admitted(step)
+
+    _catch_up(queue, load_admitted)
+    return start(union_all([grid, manifest]), warehouse, REPORT_LOAD, write, every)
+
+
+def streamed_sales(warehouse: Warehouse, channel: str, **wanted: Any) -> DataFrame:
+    """The sales that the report stream has appended to a channel, picked as by ``Table.read``."""
     table = warehouse.table(f"sales_{channel}")
-    own = (name for name in table.batches(ever=True) if name.startswith(REPORT_LOAD))
-    return table.read_batches(*own)
+    own = (name for name in table.batches() if name.startswith(REPORT_LOAD))
+    return table.read_batches(*own, **wanted)
 
 
-def _catch_up(warehouse: Warehouse, write: Callable[[DataFrame, str], None]) -> None:
-    """Load the waiting rows that are listed by now, as no micro-batch runs unless more arrive.
+def withdraw_baseline(warehouse: Warehouse, since: dt.date) -> None:
+    """Let the stream's next start choose a new baseline if its batch has been withdrawn."""
+    table = warehouse.table("stream_baseline")
+    if table.has(REPORT_LOAD) and not table.read(system_date=Days(since, None)).isEmpty():
+        table.log.commit(begin_withdrawal(table, since, lambda batch: batch == REPORT_LOAD))
+
 
-    Their batch is named to sort between the last micro-batch and the next. The stream would not
-    deliver it again after a crash, so one that broke off is finished here first.
+def _catch_up(queue: UploadQueue, load_admitted: Callable[[str], None]) -> None:
+    """Load the waiting uploads that are listed by now, as no micro-batch runs unless more arrive.
+
+    That step is named to sort between the last micro-batch and the next. The stream would not
+    deliver it again after a crash, so the step before it is finished here first.
     """
-    unlisted = warehouse.table("unlisted_rows")
-    if not (last := max(unlisted.batches(), default=None)):
+    if not (last := queue.last_step()):
         return
-    no_rows = unlisted.read_batches()
     micro_batch, _, catch_ups = last.partition(".")
-    if catch_ups and not all(warehouse.table(f"sales_{name}").has(last) for name in CHANNELS):
-        write(no_rows, last)
-    waiting = unlisted.read_batches(last).select("file_id").distinct()
-    if not waiting.join(warehouse.table("drop_files").read(), "file_id", "left_semi").isEmpty():
-        write(no_rows, f"{micro_batch}.{int(catch_ups or 0) + 1:010d}")
-
-
-def _baseline(warehouse: Warehouse) -> dict[str, dict]:
-    """The dates of each channel's latest batch at the first start, kept for all later starts."""
+    has_work = queue.has_newly_listed()
+    if catch_ups or has_work:
+        load_admitted(last)
+    if has_work:
+        load_admitted(f"{micro_batch}.{int(catch_ups or 0) + 1:010d}")
 
-    def latest(channel: str) -> tuple:
-        spans = warehouse.table(f"sales_{channel}").spans()
-        system_date, days = max(spans.items(), default=(None, (None, None)))
-        return channel, system_date, *days
 
+def _baseline(warehouse: Warehouse) -> dict[str, dt.date | None]:
+    """The date of each channel's latest batch at the first start, kept for all later starts."""
     table = warehouse.table("stream_baseline")
     if not table.has(REPORT_LOAD):
-        rows = literal_rows(warehouse.spark, [*map(latest, CHANNELS)], STREAM_BASELINE)
-        table.append(rows, REPORT_LOAD)
-    return {
-        channel: {"system_date": system_date, "invoice_date": Days(*days)}
-        for channel, system_date, *days in table.read_batches(REPORT_LOAD).collect()
-    }
+        latest = [(name, warehouse.table(f"sales_{name}").latest_batch()) for name in CHANNELS]
+        table.append(literal_rows(warehouse.spark, latest, STREAM_BASELINE), REPORT_LOAD)
+    return dict(table.read().collect())

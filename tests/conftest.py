@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from salesloom import Warehouse, build_session
+from salesloom.sources.table import Table
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import AS_IF_LARGE, configured
 
@@ -73,3 +75,22 @@ def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     """Runs a test on both sides of every size check."""
     with configured(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield
+
+
+@pytest.fixture
+def crash_after_writing(monkeypatch) -> Callable:
+    """Runs a stream until it has appended rows that have a given column, and kills it there."""
+    append = Table.append
+
+    def crash(column: str, start: Callable, raised: type = StreamingQueryException) -> None:
+        def append_and_crash(table, rows, batch):
+            stored = append(table, rows, batch)
+            if column in rows.columns:
+                raise ConnectionError("made-up crash")
+            return stored
+
+        with monkeypatch.context() as patch, pytest.raises(raised, match="crash"):
+            patch.setattr(Table, "append", append_and_crash)
+            start().awaitTermination()
+
+    return crash

@@ -78,16 +78,16 @@ def inbox(tmp_path_factory) -> str:
 def loaded(spark, inbox, tmp_path_factory) -> Warehouse:
     """A warehouse that started with no tables, after a run in which every write failed once."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
-    publish, tried, failed_stages = Files.publish, set(), set()
+    create, tried, failed_stages = Files.create, set(), set()
 
-    def fail_at_first(files: Files, staged: str, target: str) -> None:
-        if target not in tried:
-            tried.add(target)
+    def fail_at_first(files: Files, path: str, text: str) -> bool:
+        if path not in tried:
+            tried.add(path)
             raise ConnectionError("made-up crash")
-        publish(files, staged, target)
+        return create(files, path, text)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Files, "publish", fail_at_first)
+        patch.setattr(Files, "create", fail_at_first)
         while True:
             try:
                 BatchRun(warehouse, inbox, FRIDAY).execute(PUBLISH)

@@ -3,38 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
-import pytest
-from pyspark.errors import StreamingQueryException
-
-from salesloom import Warehouse
-from salesloom.sources.warehouse import Table
 from salesloom.streaming import distinct_sales, running, uploads
 from salesloom.streaming.runner import watch
-from tests.awkward_tables import write_tables
-from tests.support import sale, sheet, table_of, tuples
-
-LOAD_DATE = dt.date(2021, 3, 26)
-
-
-@pytest.fixture
-def crash_after_writing(monkeypatch) -> Callable:
-    """Runs a stream until it has appended rows that have a given column, and kills it there."""
-    append = Table.append
-
-    def crash(column: str, start: Callable, raised: type = StreamingQueryException) -> None:
-        def append_and_crash(table, rows, batch):
-            stored = append(table, rows, batch)
-            if column in rows.columns:
-                raise ConnectionError("made-up crash")
-            return stored
-
-        with monkeypatch.context() as patch, pytest.raises(raised, match="crash"):
-            patch.setattr(Table, "append", append_and_crash)
-            start().awaitTermination()
-
-    return crash
+from tests.support import sale, table_of, tuples
 
 
 def test_running_figures_count_a_redelivered_batch_once(
@@ -59,28 +31,6 @@ def test_running_figures_count_a_redelivered_batch_once(
     ]
 
 
-def test_reports_are_loaded_once_against_the_first_baseline(spark, tmp_path, crash_after_writing):
-    files = [dict(file_id=number, file_name="sales.xlsx", mime_type="sheet") for number in (1, 2)]
-    stored = {"drop_files": files, "sales_direct": [sale("2021-03-01", "1")]}
-    warehouse = Warehouse(spark, f"{tmp_path}/out", write_tables(tmp_path / "history", stored))
-
-    def deliver(file_id: int, *millions: int) -> None:
-        lines = [["2021-03-01", "1", "Toko A", "1", f"{million}000000"] for million in millions]
-        report = [["Date", "No.", "Name", "Booster A"], ["Qty"], *lines, ["Grand Total"]]
-        rows = table_of(spark, "report_grid", sheet(file_id, report))
-        rows.write.parquet(f"{tmp_path}/inbox/{file_id}")
-
-    def start():
-        grid = watch(spark, f"{tmp_path}/inbox", "report_grid")
-        return uploads.start_report_load(grid, warehouse, LOAD_DATE)
-
-    deliver(1, 2, 2)
-    crash_after_writing("iso_week", start)
-    deliver(2, 1, 2, 3)
-    start().awaitTermination()
-    assert tuples(warehouse.sales(), "amount_million") == [(1,), (2,), (2,), (3,)]
-
-
 def test_a_running_intake_ignores_files_that_are_listed_again(spark, warehouse, tmp_path):
     def deliver(*file_ids: int) -> None:
         files = [dict(file_id=number, file_name="a.xls", mime_type="sheet") for number in file_ids]
@@ -100,48 +50,6 @@ def test_a_running_intake_ignores_files_that_are_listed_again(spark, warehouse,
     assert tuples(warehouse.table("arrival_status").read(), "file_id") == [(1,), (2,)]
 
 
-def test_rows_that_arrive_before_their_listing_wait_for_it(spark, warehouse, tmp_path):
-    def deliver(file_id: int, *listed: int) -> list[tuple]:
-        line = ["2021-03-01", "1", "Toko A", "1", f"{file_id}000000"]
-        report = [["Date", "No.", "Name", "Booster A"], ["Qty"], line, ["Grand Total"]]
-        rows = table_of(spark, "report_grid", sheet(file_id, report))
-        rows.write.parquet(f"{tmp_path}/inbox/{file_id}")
-        files = [dict(file_id=number, file_name="a.xlsx", mime_type="sheet") for number in listed]
-        warehouse.table("drop_files").append(table_of(spark, "drop_files", files), str(file_id))
-        grid = watch(spark, f"{tmp_path}/inbox", "report_grid")
-        uploads.start_report_load(grid, warehouse, LOAD_DATE).awaitTermination()
-        return tuples(warehouse.sales(), "amount_million")
-
-    assert deliver(1) == []
-    assert deliver(2, 2) == [(2,)]
-    assert deliver(3, 1, 3) == [(1,), (2,), (3,)]
-
-
-def test_waiting_rows_are_loaded_once_although_no_more_arrive(
-    spark, warehouse, tmp_path, crash_after_writing
-):
-    def list_file(file_id: int) -> None:
-        files = [dict(file_id=file_id, file_name="a.xlsx", mime_type="sheet")]
-        warehouse.table("drop_files").append(table_of(spark, "drop_files", files), str(file_id))
-
-    def start():
-        grid = watch(spark, f"{tmp_path}/inbox", "report_grid")
-        return uploads.start_report_load(grid, warehouse, LOAD_DATE)
-
-    for file_id in (1, 2):
-        line = ["2021-03-01", "1", "Toko A", "1", f"{file_id}000000"]
-        report = [["Date", "No.", "Name", "Booster A"], ["Qty"], line, ["Grand Total"]]
-        rows = table_of(spark, "report_grid", sheet(file_id, report))
-        rows.write.parquet(f"{tmp_path}/inbox/{file_id}")
-    start().awaitTermination()
-    list_file(1)
-    crash_after_writing("archive_name", start, ConnectionError)
-    list_file(2)
-    for _ in range(2):
-        start().awaitTermination()
-        assert tuples(warehouse.sales(), "amount_million") == [(1,), (2,)]
-
-
 def test_distinct_sales_keep_no_state_and_count_late_lines_once(
     spark, warehouse, tmp_path, crash_after_writing, monkeypatch
 ):
@@ -162,5 +70,6 @@ def test_distinct_sales_keep_no_state_and_count_late_lines_once(
         (dt.date(2019, 7, 4), 2),
         (dt.date(2021, 3, 1), 3),
     ]
-    assert warehouse.table("distinct_sales").partitions("patch-1") == ["2021-03-01"]
+    months = sorted(part.partition for part in warehouse.table("distinct_sales").parts())
+    assert months == ["2019-07-01", "2019-07-01", "2021-03-01"]
     assert not list(tmp_path.rglob("state"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import shutil
+import datetime as dt
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +10,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from salesloom.sources.scratch import shared_folder
-from salesloom.sources.warehouse import KeyedTable, SchemaMismatch, Table
+from salesloom.sources.table import SchemaMismatch, Table
+from salesloom.sources.upkeep import clear
+from salesloom.sources.warehouse import KeyedTable
 from tests.support import tuples
 
 SCHEMA = {"key": "bigint", "value": "string"}
@@ -70,7 +72,7 @@ def test_a_rewrite_replaces_the_content_but_no_file(spark, tmp_path, rows):
     table.append(rows("'new'", 1, 2), "monday")
     before = set(tmp_path.rglob("*.parquet"))
 
-    table.rewrite(table.read().selectExpr("key", "upper(value) AS value"))
+    table.rewrite(lambda stored: stored.selectExpr("key", "upper(value) AS value"))
     assert not table.append(rows("'new'", 1, 2), "monday")
     table.append(rows("'newer'", 2, 3), "tuesday")
     assert tuples(table.read()) == [(0, "OLD"), (1, "NEW"), (2, "newer")]
@@ -92,8 +94,8 @@ def test_upserts_do_not_depend_on_old_versions(spark, tmp_path, rows, monkeypatc
     table = KeyedTable(spark, str(tmp_path / "whole"), SCHEMA, ["key"])
     for name in "abcd":
         table.upsert(rows(f"'{name}'", 1), name)
-    shutil.copytree(tmp_path / "whole" / "version=1", tmp_path / "cleared" / "version=1")
-    cleared = KeyedTable(spark, str(tmp_path / "cleared"), SCHEMA, ["key"])
+    assert clear(table.changes, dt.timedelta(0)).files
+    cleared = KeyedTable(spark, str(tmp_path / "whole"), SCHEMA, ["key"])
     cleared.upsert(rows("'e'", 1), "e")
     assert tuples(cleared.read(), "value") == [("e",)]
 
