@@ -17,15 +17,16 @@ from salesloom.llm.frames import unwrap, wrap
 from salesloom.llm.secret_rules import DEFAULT_RULES, SecretRule
 from salesloom.llm.text import excerpts, or_empty
 from salesloom.operators.joins import lookup
-from salesloom.sources.files import Files
 from salesloom.sources.scratch import materialize, measure
+from salesloom.sources.table import Table
 
 REDACTED = "[REDACTED]"
 
-_ENTRY = (
-    "blob_id string, rule_versions array<string>,"
-    " spans array<struct<rule_version: string, start: long, end: long>>"
-)
+_ENTRY = {
+    "blob_id": "string",
+    "rule_versions": "array<string>",
+    "spans": "array<struct<rule_version:string,start:bigint,end:bigint>>",
+}
 _SECRETS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -35,15 +36,14 @@ def blob_id(text: Column) -> Column:
 
 
 class BlobLedger:
-    """An append-only folder of scans. A scan becomes visible whole or not at all."""
+    """An append-only table of scans. A scan becomes visible whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._files, self._scans = spark, Files(spark, folder), f"{folder}/scans"
-        self._files.make_folder(self._scans)
+        self._scans = Table(spark, folder, _ENTRY)
 
     def entries(self) -> DataFrame:
         """One row per blob and scan: the ``rule_versions`` that ran and the ``spans`` found."""
-        return self._spark.read.schema(_ENTRY).parquet(self._scans, recursiveFileLookup=True)
+        return self._scans.read()
 
     def update(self, versions: DataFrame, blobs: DataFrame, rules: Sequence[SecretRule]) -> None:
         """Run the unseen rules over the texts of ``versions``, whose ids are in ``blobs``."""
@@ -63,8 +63,7 @@ class BlobLedger:
             due = texts.join(F.broadcast(pending.rows), "blob_id").dropDuplicates(["blob_id"])
         else:
             due = texts.dropDuplicates(["blob_id"]).join(pending.rows, "blob_id")
-        entries = _scanned(due, rules)
-        self._files.write_whole(f"{self._scans}/{uuid.uuid4().hex}", entries.write.parquet)
+        self._scans.append(_scanned(due, rules), uuid.uuid4().hex)
 
     def findings(self, rules: Sequence[SecretRule]) -> DataFrame:
         """The ``secrets`` of each blob that has any by these rules, by start and then by rule."""
