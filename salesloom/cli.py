@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
 import logging
 import uuid
 from collections.abc import Sequence
 
-from salesloom.documents.assembly import IncompleteDocument, whole_documents
+from salesloom.documents.assembly import IncompleteDocument
 from salesloom.documents.requests import RANGE
 from salesloom.plans.batch_run import PUBLISH_STAGES, BatchRun, StageFailed
 from salesloom.plans.chart_publish import rebuild_stale_ranges
 from salesloom.plans.intake import land_sheets
-from salesloom.plans.maintenance import backfill_geography, import_history
-from salesloom.plans.serving import BadRequest, ChartRequest, answer
+from salesloom.plans.maintenance import backfill_geography, import_history, tidy_table
+from salesloom.plans.rollback import WithdrawalUnfinished, withdraw_run
+from salesloom.plans.serving import BadRequest, ChartRequest, answer, whole_answer
+from salesloom.schemas import TABLES
 from salesloom.session import build_session
 from salesloom.settings import CHANNELS, TARGETS, WEB
+from salesloom.sources import upkeep
+from salesloom.sources.commit_log import Conflict
 from salesloom.sources.csv_files import read_sheet_files
 from salesloom.sources.warehouse import Warehouse
 
@@ -36,6 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except IncompleteDocument as error:
         log.error("cannot serve a whole document: %s", error)
         return 1
+    except (Conflict, WithdrawalUnfinished) as error:
+        log.error("%s; start this command again afterwards", error)
+        return 1
     except StageFailed:
         log.exception("the run stopped; start it again with the same date to finish it")
         return 1
@@ -52,9 +60,13 @@ def _request(warehouse: Warehouse, options: argparse.Namespace) -> None:
     request = ChartRequest.parse(
         options.target, options.category, options.preset, options.from_date, options.to_date
     )
-    pages = answer(warehouse, request, options.date).response()
-    for page in whole_documents(pages) if options.whole else pages:
-        print(page.as_json())
+    if options.whole:
+        bodies = whole_answer(warehouse, request, options.date).orderBy("graph_type", "copy_no")
+        for body in bodies.select("graph_type", "copy_no", "byte_count", "parts").toLocalIterator():
+            print(json.dumps(body.asDict(), ensure_ascii=False))
+    else:
+        for page in answer(warehouse, request, options.date).response():
+            print(page.as_json())
 
 
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -79,6 +91,18 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(f"{pages.select(*RANGE).distinct().count()} ranges rebuilt")
 
 
+def _rollback(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    changed = withdraw_run(warehouse, options.run_date)
+    print(f"withdrawn from {', '.join(changed)}" if changed else "nothing to withdraw")
+
+
+def _tidy(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    grace = dt.timedelta(hours=options.grace_hours)
+    for name in options.table or [f"sales_{channel}" for channel in CHANNELS]:
+        for folder in tidy_table(warehouse, name, options.target_mb << 20, grace).left:
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder of uploads and earlier tables")
@@ -106,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--preset", default="6_month", help="used when no dates are given")
     request.add_argument("--from-date")
     request.add_argument("--to-date")
-    request.add_argument("--whole", action="store_true", help="join each chart's pages into one")
+    request.add_argument(
+        "--whole", action="store_true", help="write one body per chart, and print its files"
+    )
     request.set_defaults(command=_request)
 
     land = commands.add_parser("land", parents=[shared], help="land CSV sheets for the next run")
@@ -121,4 +147,16 @@ def _parser() -> argparse.ArgumentParser:
 
     rebuild = commands.add_parser("rebuild", parents=[shared], help="renew outdated custom ranges")
     rebuild.set_defaults(command=_rebuild)
+
+    rollback = commands.add_parser("rollback", parents=[shared], help="withdraw a faulty run")
+    rollback.add_argument("run_date", type=dt.date.fromisoformat, help="later runs go with it")
+    rollback.set_defaults(command=_rollback)
+
+    tidy = commands.add_parser(
+        "tidy", parents=[shared], help="merge small files, and print the folders no longer used"
+    )
+    tidy.add_argument("--table", action="append", choices=TABLES, help="default: both sales tables")
+    tidy.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
+    tidy.add_argument("--grace-hours", type=float, default=upkeep.GRACE / dt.timedelta(hours=1))
+    tidy.set_defaults(command=_tidy)
     return parser

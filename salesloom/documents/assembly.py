@@ -1,92 +1,157 @@
-"""Joining the pages of a response into the single bodies that older clients expect.
+"""From stored pages to the text of whole documents, for clients that read one body per chart.
 
-This is the client's side of paging: it works on the pages of one response, one document at a time.
+All of it runs on the executors, a page at a time. Spark finds the cities and segments that span
+pages, ``fragments`` cuts each page with that knowledge, and the fragments' sizes are summed in
+order to divide every body into parts.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import groupby
-from operator import iadd as chained
-from typing import Any
-
-# Joins a part of the next page to the same part of the pages before it.
-Join = Callable[[Any, Any], Any]
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesloom.documents import fragments
+from salesloom.documents.catalog import DOCUMENT
+from salesloom.documents.titles import SEGMENT_FILTERS
+from salesloom.operators.joins import lookup
+from salesloom.operators.ordering import with_sum_before
+from salesloom.sources.scratch import Measured, measure
+
+# Tasks carry this code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(fragments)
+
+# The columns that the pages of one document share.
+EDITION = (*DOCUMENT, "process_date", "replaced_date")
+
+_CLUSTERS = "array<struct<cluster string>>"
+
+# For the charts that have groups, SQL for the path of every group on a page.
+_GROUP_PATHS = {
+    "city_company_bars": """transform(
+        array_remove(json_object_keys(json_file), 'graph_description'), city -> array(city))""",
+    **dict.fromkeys(
+        SEGMENT_FILTERS,
+        f"transform(from_json(json_file, 'output {_CLUSTERS}').output, g -> array(g.cluster))",
+    ),
+    "segment_city_company": f"""flatten(transform(
+        from_json(json_file, 'output array<struct<Filter string, data {_CLUSTERS}>>').output,
+        city -> array_prepend(
+            transform(city.data, g -> array(city.Filter, g.cluster)), array(city.Filter))))""",
+}
 
 
 class IncompleteDocument(LookupError):
-    """A response lacks a page of a document, or has one twice."""
-
-
-@dataclass(frozen=True)
-class Page:
-    """One body of a response, and where it belongs."""
-
-    graph_type: str
-    copy_no: int | None
-    page: int
-    page_count: int
-    json_file: str | None
-
-    def as_json(self) -> str:
-        """One line that names the chart and the page, and holds the body as it was stored."""
-        return json.dumps(vars(self), ensure_ascii=False)
-
-
-def whole_documents(pages: Iterable[Page]) -> Iterator[Page]:
-    """Each document as one page, from pages in order of chart, copy and page."""
-    for (graph_type, _), found in groupby(pages, lambda page: (page.graph_type, page.copy_no)):
-        first, *others = parts = list(found)
-        numbers = [part.page for part in parts]
-        if numbers != list(range(1, first.page_count + 1)):
-            raise IncompleteDocument(f"{graph_type} has pages {numbers} of {first.page_count}")
-        if others:
-            body = reduce(_JOINS[graph_type], (json.loads(part.json_file) for part in parts))
-            first = replace(first, page_count=1, json_file=json.dumps(body, ensure_ascii=False))
-        yield first
-
-
-def _fields(**joins: Join) -> Join:
-    """Join some fields of an object; its other fields are the same on every page."""
-    return lambda whole, more: whole | {n: join(whole[n], more[n]) for n, join in joins.items()}
-
-
-def _pairwise(join: Join) -> Join:
-    return lambda whole, more: [join(*pair) for pair in zip(whole, more, strict=True)]
-
-
-def _continued(name: str, join: Join) -> Join:
-    """Chain lists of named groups, of which the last may go on at the top of the next page."""
-
-    def chain(whole: list, more: list) -> list:
-        goes_on = whole[-1][name] == more[0][name]
-        return [*whole[:-1], join(whole[-1], more[0]), *more[1:]] if goes_on else whole + more
-
-    return chain
-
-
-def _bars_by_city(whole: dict, more: dict) -> dict:
-    shared = whole.keys() & more.keys() - {"graph_description"}
-    return whole | more | {city: _BARS(whole[city], more[city]) for city in shared}
-
-
-_BARS = _fields(labels=chained, datasets=_pairwise(_fields(data=chained)))
-_CLUSTERS = _continued("cluster", _fields(datasets=_pairwise(_fields(label=chained, data=chained))))
-
-_JOINS: dict[str, Join] = {
-    **dict.fromkeys(("top_locations", "top_companies", "top_products"), _fields(output=chained)),
-    **dict.fromkeys(("province_map", "city_map", "company_map"), _fields(output=chained)),
-    "company_doughnut": _fields(output=chained),
-    "city_product_bars": _BARS,
-    "company_product_bars": _BARS,
-    "city_company_bars": _bars_by_city,
-    **dict.fromkeys(("company_weekly_bars", "week_of_month_bars"), _fields(data=chained)),
-    "monthly_country": _fields(labels=chained, data=chained, backgroundColor=chained),
-    **{f"monthly_{label}": _fields(datasets=chained) for label in ("province", "city", "company")},
-    "monthly_company_products": _fields(dataForProducts=chained),
-    **{f"segment_{label}": _fields(output=_CLUSTERS) for label in ("city", "company", "product")},
-    "segment_city_company": _fields(output=_continued("Filter", _fields(data=_CLUSTERS))),
-}
+    """A document lacks a page, or has one twice."""
+
+
+def with_document_keys(pages: DataFrame) -> DataFrame:
+    """Rows of ``chart_doc`` with a key for their ``document``.
+
+    A row that was stored in one piece is a document by itself, which only its copies share.
+    """
+    content = F.when(F.isnull("page_no"), F.struct(F.sha2("json_file", 256).alias("digest")))
+    return pages.withColumn("document", F.md5(F.to_json(F.struct(*EDITION, content.alias("own")))))
+
+
+def complete_documents(pages: DataFrame) -> Measured:
+    """One row per ``document`` of keyed pages; an error names one whose pages are not 1 to n.
+
+    Each has its ``EDITION``, ``page_count``, ``entry_count``, the number of its ``copies``,
+    whether it ``is_paged`` and ``has_body``, and a name for that ``body`` that follows its content.
+    """
+    documents = pages.groupBy("document", *EDITION).agg(
+        F.expr("count(1) AS stored"),
+        F.expr("count(DISTINCT page_no) AS numbers"),
+        F.expr("count_if(page_no BETWEEN 1 AND page_count AND json_file IS NOT NULL) AS sound"),
+        F.expr("min(page_count) AS fewest"),
+        F.expr("coalesce(max(page_count), 1) AS page_count"),
+        F.expr("sum(entry_count) AS entry_count"),
+        F.expr("any(json_file IS NOT NULL) AS has_body"),
+        F.expr("bit_xor(IF(page_no IS NULL, 0, xxhash64(page_no, json_file))) AS digest"),
+    )
+    is_whole = "array(stored, numbers, sound, fewest) <=> array_repeat(page_count, 4)"
+    names = ", ".join(f"nullif(string({name}), '')" for name in EDITION)
+    fault = f"""IF(numbers = 0 OR {is_whole}, NULL, format_string(
+        '%s does not have each of its %d pages once', concat_ws('/', {names}), page_count))"""
+    title = r"left(regexp_replace(concat_ws('_', doc_target, category, graph_type), '\\W', ''), 99)"
+    described = documents.selectExpr(
+        "document", *EDITION, "page_count", "entry_count", "has_body",
+        f"{fault} AS fault",
+        "numbers > 0 AS is_paged",
+        "IF(numbers > 0, 1, stored) AS copies",
+        f"{title} || '-' || md5(document || digest) AS body",
+    )
+    checked = measure(described, F.min("fault").alias("fault"))
+    if checked.figures["fault"]:
+        raise IncompleteDocument(checked.figures["fault"])
+    return checked
+
+
+def group_spans(pages: DataFrame) -> DataFrame:
+    """Per ``body``, the ``path`` of each city or segment, and its ``first`` and ``last`` page."""
+    parsers = " ".join(f"WHEN '{name}' THEN {paths}" for name, paths in _GROUP_PATHS.items())
+    grouped = pages.where(F.isnotnull("page_no") & F.col("graph_type").isin(*_GROUP_PATHS))
+    return (
+        grouped.selectExpr("body", "page_no", f"explode(CASE graph_type {parsers} END) AS path")
+        .groupBy("body", "path")
+        .agg(F.expr("min(page_no) AS first"), F.expr("max(page_no) AS last"))
+    )
+
+
+def with_group_counts(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``group_count``, the number of outermost groups; null for a layout without groups."""
+    counts = spans.where("size(path) = 1").groupBy("body").agg(F.expr("count(1) AS group_count"))
+    has_groups = F.col("is_paged") & F.col("graph_type").isin(*_GROUP_PATHS)
+    counted = F.when(has_groups, F.coalesce("group_count", F.lit(0)))
+    return documents.join(counts, "body", "left").withColumn("group_count", counted)
+
+
+def body_fragments(pages: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``text`` and last character (``ending``) of every fragment, by ``body`` and ``place``.
+
+    A document of one row is one fragment, exactly as stored. Others end in a line feed.
+    """
+    is_single = F.expr("page_no IS NULL OR page_count = 1")
+    singles = pages.where(is_single & (F.col("json_file") != "")).select("body", "json_file")
+    unchanged = singles.dropDuplicates(["body"]).selectExpr(
+        "body",
+        "array(0L) AS place",
+        "left(json_file, length(json_file) - 1) AS text",
+        "right(json_file, 1) AS ending",
+    )
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                body, graph_type, json_file, page, page_count, shared = row.as_py().values()
+                spanning = {tuple(s["path"]): (s["first"], s["last"]) for s in shared or ()}
+                spanning[()] = 1, page_count
+                places, texts = zip(*fragments.cut_page(graph_type, json_file, page, spanning))
+                yield pa.record_batch({"body": [body] * len(texts), "place": places, "text": texts})
+
+    # A page shares only its first and last groups with others, so these lists are short.
+    shared_groups = (
+        spans.where("first < last")
+        .selectExpr("*", "explode(sequence(first, last)) AS page_no")
+        .groupBy("body", "page_no")
+        .agg(F.expr("collect_list(struct(path, first, last)) AS shared"))
+    )
+    informed = lookup(pages.where(~is_single), shared_groups, ["body", "page_no"])
+    given = informed.select("body", "graph_type", "json_file", "page_no", "page_count", "shared")
+    pieces = given.mapInArrow(cut, "body string, place array<long>, text string")
+    return unchanged.unionByName(pieces.withColumn("ending", F.lit("\n")))
+
+
+def in_parts(sized: DataFrame, part_bytes: int) -> DataFrame:
+    """Give stored fragments, which know their ``bytes``, the number of their ``part``.
+
+    A part is at most one fragment longer than ``part_bytes``. Only the sizes are sorted for this.
+    """
+    sizes = measure(sized.select("body", "place", "bytes"))
+    offsets = with_sum_before(sizes, ["body"], ["place"], "bytes")
+    numbers = offsets.selectExpr("body", "place", f"before div {part_bytes} + 1 AS part")
+    return sized.join(F.broadcast(numbers) if sizes.is_small else numbers, ["body", "place"])

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
-from salesloom.documents.assembly import Page
 from salesloom.documents.requests import (
     current_ranges,
     latest_presets,
@@ -17,6 +17,7 @@ from salesloom.documents.requests import (
     numbered_pages,
 )
 from salesloom.plans.chart_publish import publish_range
+from salesloom.plans.document_export import export_documents
 from salesloom.settings import CHANNELS, DEFAULTS, SEGMENT_CATEGORY, TARGETS, Settings
 from salesloom.sources.warehouse import Warehouse
 
@@ -57,6 +58,21 @@ class ChartRequest:
         return cls(target, lowered, None, (first, last))
 
 
+@dataclass(frozen=True)
+class Page:
+    """One body of a response, and where it belongs."""
+
+    graph_type: str
+    copy_no: int | None
+    page: int
+    page_count: int
+    json_file: str | None
+
+    def as_json(self) -> str:
+        """One line that names the chart and the page, and holds the body as it was stored."""
+        return json.dumps(vars(self), ensure_ascii=False)
+
+
 @dataclass(frozen=True)
 class Answer:
     """The stored rows that answer a request, and whether they had to be built for it."""
@@ -98,6 +114,13 @@ def answer(
     return Answer(pages, built=True)
 
 
+def whole_answer(
+    warehouse: Warehouse, request: ChartRequest, today: dt.date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``answer`` with one body per document, as the files that ``export_documents`` lists."""
+    return export_documents(warehouse, answer(warehouse, request, today, settings).pages)
+
+
 def _day(value: str | dt.date | None) -> dt.date:
     if isinstance(value, dt.date):
         return dt.date(value.year, value.month, value.day)
