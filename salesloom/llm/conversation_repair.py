@@ -48,12 +48,21 @@ _MOVES = "array<struct<label: long, cost: long, before: long, after: long, rows:
 class Repairs:
     """Repaired conversations, as their edits, their turns or a report.
 
+    Both frames have one row per ``conv_id`` and ``segment``, with its ``steps`` in order. Store
+    them first if you need more than one view.
+
     Attributes:
-        segments: One row per ``conv_id`` and ``segment`` (from 0, of ``segments``), with its
-            ``steps`` in order. Store it first if you need more than one view of it.
+        whole: The conversations that are a single segment.
+        parted: The segments, from 0, of all longer ones.
     """
 
-    segments: DataFrame
+    whole: DataFrame
+    parted: DataFrame
+
+    @property
+    def segments(self) -> DataFrame:
+        """The segments of all conversations."""
+        return self.whole.unionByName(self.parted, allowMissingColumns=True)
 
     def edits(self) -> DataFrame:
         """Every given and inserted row, in order of ``segment`` and ``step``.
@@ -74,7 +83,7 @@ class Repairs:
 
         ``gaps`` counts the missing turn numbers, each of ``FAULTS`` the rows that have it first,
         and ``illegal`` the neighbours whose roles may not follow each other. The audit has one
-        letter per edit. Columns added to ``segments`` come back with their first segment's value.
+        letter per edit. Any further columns come back with their first segment's value.
         """
         added = self.segments.drop(*_SEGMENT, "steps").columns
         given = f"filter(steps, step -> step.edit <> '{INSERT}')"
@@ -129,13 +138,13 @@ def repair_conversations(
     said = (or_empty(F.col(name)).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").cast("long"), *said)
     short, long = split_by_length(rows, "conv_id", _ORDER, segment_rows)
-    whole = _shaped(short.selectExpr("*", "0L AS segment", "1L AS segments", "false AS seen"))
-    segments = whole.withColumns({"before": F.lit(SILENT), "after": F.lit(SILENT)})
-    if long is not None:
-        parts = materialize(_shaped(_in_segments(long, segment_rows)))
-        segments = segments.unionByName(lookup(parts, _borders(parts, lattice), _SEGMENT[:2]))
-    planned = segments.withColumn("edits", _cheapest_edits(lattice))
-    return Repairs(planned.select(*_SEGMENT, F.transform("edits", _applied).alias("steps")))
+    alone = _shaped(short.selectExpr("*", "0L AS segment", "1L AS segments", "false AS seen"))
+    whole = _repaired(alone.withColumns({"before": F.lit(SILENT), "after": F.lit(SILENT)}), lattice)
+    if long is None:
+        return Repairs(whole, whole.limit(0))
+    parts = materialize(_shaped(_in_segments(long, segment_rows)))
+    bordered = lookup(parts, _borders(parts, lattice), ["conv_id", "segment"])
+    return Repairs(whole, _repaired(bordered, lattice))
 
 
 def _is_illegal(pair: str) -> str:
@@ -200,8 +209,8 @@ def _borders(segments: DataFrame, lattice: EditLattice) -> DataFrame:
     return chosen.selectExpr("conv_id", f"inline({borders})")
 
 
-def _cheapest_edits(lattice: EditLattice) -> Column:
-    """Most conversations share a few shapes, so each is searched once per batch."""
+def _repaired(segments: DataFrame, lattice: EditLattice) -> DataFrame:
+    """The steps of segments. Most share a few shapes, so each is searched once per batch."""
     fields = {"letter": pa.string(), "row": pa.int64(), "role": pa.string(), "cost": pa.int64()}
 
     @F.arrow_udf(_EDITS)
@@ -211,7 +220,8 @@ def _cheapest_edits(lattice: EditLattice) -> Column:
         found = [lattice.edits(shape, int(before), int(after)) for shape, before, after in distinct]
         return pa.array(found, pa.list_(pa.struct(fields))).take(coded.indices)
 
-    return search(F.concat_ws(" ", "shape", "before", "after"))
+    planned = segments.withColumn("edits", search(F.concat_ws(" ", "shape", "before", "after")))
+    return planned.select("conv_id", "segment", F.transform("edits", _applied).alias("steps"))
 
 
 def _applied(edit: Column) -> Column:

@@ -13,17 +13,24 @@ from salesloom.sources.scratch import measure
 
 
 def split_by_length(
-    rows: DataFrame, key: str, order: Sequence[Column | str], most: int
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    most: int,
+    row_keys: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at ``most`` so many, and those of longer groups if there are any.
 
     The first are as they were. The second were numbered by many tasks, and have their ``place``
-    in ``order``, from 1, and their group's ``scope_size``.
+    in ``order``, from 1, and their group's ``scope_size``. Counting takes a pass over ``rows``;
+    where that is costly, give ``row_keys``, a cheaper frame with the same keys.
     """
-    long_keys = measure(rows.groupBy(key).count().where(F.col("count") > most).select(key))
+    counted = (rows if row_keys is None else row_keys).groupBy(key).count()
+    long_keys = measure(counted.where(F.col("count") > most).select(key))
     if not long_keys.count:
         return rows, None
-    short, long = (lookup(rows, long_keys, [key], how) for how in ("left_anti", "left_semi"))
+    short = lookup(rows, long_keys, [key], "left_anti", row_keys)
+    long = lookup(rows, long_keys, [key], "left_semi", row_keys)
     # Its input partition tells a row from its exact copies, so that those are spread as well.
     told_apart = long.withColumn("_origin", F.spark_partition_id())
     return short, numbered(told_apart, [key], [*order, "_origin"]).drop("_origin")

@@ -17,7 +17,7 @@ from salesloom.llm.html_extraction import extract_main_text
 from salesloom.llm.lexical_search import rank_documents
 from salesloom.llm.mixing import Mix, cycling_weights, plan_mix
 from salesloom.llm.quality import judge_quality
-from salesloom.llm.reply_trees import format_reply_trees, thread_turns
+from salesloom.llm.reply_trees import format_in_chunks, joined_in_order, thread_turns
 from salesloom.llm.secret_rules import BASE_RULES
 from salesloom.llm.secret_scan import BlobLedger, scan_secrets
 from salesloom.llm.simhash import near_copy_groups
@@ -84,23 +84,39 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format a table of conversations, and describe each as it is read back from its string."""
+    """Format a table of conversations, and describe each as it is read back from its string.
+
+    A long conversation is read back chunk by chunk, and comes together only to be hashed.
+    """
     template, formatted = ChatTemplate(), F.col("formatted")
     outline = thread_turns(turns.withColumns({"role": F.lit(""), "text": F.lit("")}))
-    read_back = format_reply_trees(thread_turns(turns), template=template, outline=outline).select(
-        F.col("tree_id").alias("conv_id"),
-        template.read_turns(formatted).alias("turns"),
-        template.read_trained_text(formatted, F.col("loss_spans")).alias("trained"),
-        F.length(formatted).alias("formatted_chars"),
+
+    def read_back(chunks: DataFrame) -> DataFrame:
+        read = chunks.select(
+            "*",
+            template.read_turns(formatted).alias("turns"),
+            template.read_trained_text(formatted, F.col("loss_spans")).alias("trained"),
+        )
+        return read.selectExpr(
+            "tree_id AS conv_id", "chunk", "trained",
+            r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS spoken",
+            "size(turns) AS n_turns",
+            "length(trained) AS loss_chars",
+            "length(formatted) AS formatted_chars",
+        )
+
+    whole, parted = map(read_back, format_in_chunks(thread_turns(turns), 1, template, outline))
+    joined = parted.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")),
+        *(joined_in_order(F.col(name), "chunk").alias(name) for name in ("spoken", "trained")),
     )
-    return read_back.selectExpr(
+    return whole.select(*joined.columns).unionByName(joined).selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), ''), 256)"
-        " AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
+        "n_turns",
+        "sha2(spoken, 256) AS turns_sha256",
+        "loss_chars",
         "sha2(trained, 256) AS loss_sha256",
-        "bigint(formatted_chars) AS formatted_chars",
+        "formatted_chars",
     )
 
 
@@ -167,11 +183,10 @@ def repair_digests(repairs: Repairs, conversations: DataFrame) -> DataFrame:
     A conversation that has lost all its rows has nothing to mend, and the digest of no text.
     """
     kept = f"filter(steps, step -> step.edit <> '{DELETE}')"
-    spoken = F.array_join(F.expr(f"transform({kept}, step -> step.role || ':' || step.text)"), "\n")
-    segments, is_whole = repairs.segments, F.col("segments") == 1
-    hashed = segments.withColumn("whole_sha256", F.when(is_whole, F.sha2(spoken, 256)))
-    report = replace(repairs, segments=hashed).report()
-    parts = segments.where(~is_whole).select("conv_id", "segment", spoken.alias("text"))
+    spoken = F.expr(rf"array_join(transform({kept}, step -> step.role || ':' || step.text), '\n')")
+    hashed = repairs.whole.withColumn("whole_sha256", F.sha2(spoken, 256))
+    report = replace(repairs, whole=hashed).report()
+    parts = repairs.parted.select("conv_id", "segment", spoken.alias("text"))
 
     listed = conversations.selectExpr("conv_id AS listed").distinct()
     for side in (report, sha256_of_parts(parts, "conv_id", "segment", separator="\n")):

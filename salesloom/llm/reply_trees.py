@@ -3,45 +3,61 @@
 Messages have a ``tree_id``, a ``message_id`` within it, a ``parent_id``, a ``role``, a ``text``
 and a ``score``. Self-joins that double their reach find the length and score of every path from a
 root to a leaf, and then spell out the paths that win. A tree of depth d takes about 2 log d joins,
-each over the ids of the unfinished paths only. Texts are shuffled once, by tree, at the end; a
-crowded tree first sheds the messages that are on no chosen path, in many tasks.
+each over the ids of the unfinished paths only. The texts of ordinary trees are shuffled once, by
+tree, at the end. A large tree meets its paths in many tasks, and those are formatted in chunks.
 
 A message whose parent is null or absent is a root. One without a ``message_id``, or on or below a
 cycle, is on no path. Null ``tree_id`` form one tree. Of messages with the same ids, the least by
 parent, score, role and text counts. A null or NaN score is 0, and a null role or text is empty.
-Other columns are ignored, and no messages give no conversations.
+Other columns are ignored, and no messages give no conversations. Texts and paths may be of any
+length, but a conversation beyond the 2 GB of one string is available only as its chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.llm.chat_template import ChatTemplate
 from salesloom.llm.frames import Store, step_tables
+from salesloom.llm.long_groups import split_by_length
 from salesloom.operators.joins import lookup
 from salesloom.operators.ordering import leading
 from salesloom.sources.inputs import union_all
 from salesloom.sources.scratch import Measured, materialize, measure
 
-# A tree is crowded if it has this many more messages than its chosen paths hold.
-SPARE_MESSAGES = 1000
+# Most messages of one tree that a task numbers, joins or formats.
+CHUNK_MESSAGES = 1024
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "branch_rank", "leaf_id", "branch_score"]
 
 
+class Chunks(NamedTuple):
+    """The paths of ordinary trees, each ``whole`` in one chunk, and the chunks of all others."""
+
+    whole: DataFrame
+    parted: DataFrame
+
+
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``, each a reply to the last.
 
     Every row is a turn, repeats included. Null turns come last; ties go by role and text.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+    rows = turns.select("conv_id", "turn", "role", "text")
+    short, long = split_by_length(rows, "conv_id", order, CHUNK_MESSAGES)
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select("conv_id", place.alias("message_id"), "role", "text").selectExpr(
+    placed = short.withColumn("place", place)
+    if long is not None:
+        placed = placed.unionByName(long.drop("scope_size"))
+    return placed.selectExpr(
         "conv_id AS tree_id",
-        "message_id",
-        "nullif(message_id - 1, 0) AS parent_id",
+        "place AS message_id",
+        "nullif(place - 1, 0) AS parent_id",
         "role",
         "text",
         "0D AS score",
@@ -60,44 +76,90 @@ def best_paths(
     Where ``messages`` is costly to read, give ``outline``, a cheaper frame with the same ids,
     parents and scores.
     """
-    outline = _scored(messages if outline is None else outline)
-    with step_tables(messages.sparkSession, "reply-trees") as store:
-        links = _least(outline).selectExpr(*_MESSAGE, "parent_id AS above", "1L AS depth", "score")
-        climbs = _climb(links, store)
-        leaves = store(_best_leaves(climbs, per_tree)).rows
-        crowded = measure(_crowded_trees(outline, leaves))
-        paths = materialize(_spell_out(leaves, climbs, store))
-    return _with_texts(paths, _thinned(_scored(messages, "role", "text"), crowded, paths))
+    return union_all(_said_on_paths(messages, per_tree, outline))
 
 
-def format_reply_trees(
+def format_in_chunks(
     messages: DataFrame,
     per_tree: int = 1,
     template: ChatTemplate = ChatTemplate(),
     outline: DataFrame | None = None,
-) -> DataFrame:
-    """Each of the ``best_paths`` as one conversation, with the columns that name the path.
+) -> Chunks:
+    """Each of the ``best_paths`` as a conversation, in chunks of at most ``CHUNK_MESSAGES`` turns.
 
-    ``formatted`` is the whole string. ``loss_spans`` holds the ``start`` and exclusive ``end``, in
-    code points, of each escaped text that a model should learn to write.
+    A row has the columns that name the path, its ``chunk`` from 0, and that part of the string as
+    ``formatted``. ``loss_spans`` holds the ``start`` and exclusive ``end``, in code points of the
+    part, of each escaped text that a model should learn to write.
     """
-    parts = best_paths(messages, per_tree, outline).select(
-        *_BRANCH,
-        "position",
-        F.col("role").isin(*template.trained_roles).alias("trained"),
-        template.turn_head(F.col("role")).alias("head"),
-        template.escape(F.col("text")).alias("body"),
-    )
-    turn = F.concat("head", "body", F.lit(template.turn_end))
-    along_path = Window.partitionBy("tree_id", "branch_rank").orderBy("position")
-    written = F.sum(F.length(turn)).over(along_path)
-    located = parts.withColumn("end", written + len(template.begin) - len(template.turn_end))
-    turns = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))["turn"]
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return located.groupBy(*_BRANCH).agg(
-        F.concat_ws("", F.lit(template.begin), turns, F.lit(template.end)).alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
+
+    def chunks(said: DataFrame) -> DataFrame:
+        parts = said.select(
+            *_BRANCH,
+            "position",
+            F.expr(f"(position - 1) div {CHUNK_MESSAGES} AS chunk"),
+            F.col("role").isin(*template.trained_roles).alias("trained"),
+            F.when(F.col("position") == 1, template.begin).otherwise("").alias("begin"),
+            template.turn_head(F.col("role")).alias("head"),
+            template.escape(F.col("text")).alias("body"),
+            F.when(F.expr("message_id = leaf_id"), template.end).otherwise("").alias("ending"),
+        )
+        turn = F.concat("begin", "head", "body", F.lit(template.turn_end), "ending")
+        in_chunk = Window.partitionBy("tree_id", "branch_rank", "chunk").orderBy("position")
+        written = F.sum(F.length(turn)).over(in_chunk)
+        located = parts.withColumn("end", written - len(template.turn_end) - F.length("ending"))
+        span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+        return located.groupBy(*_BRANCH, "chunk").agg(
+            joined_in_order(turn, "position").alias("formatted"),
+            F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
+        )
+
+    return Chunks(*map(chunks, _said_on_paths(messages, per_tree, outline)))
+
+
+def format_reply_trees(
+    messages: DataFrame,
+    per_tree: int = 1,
+    template: ChatTemplate = ChatTemplate(),
+    outline: DataFrame | None = None,
+) -> DataFrame:
+    """``format_in_chunks`` with one row per path: the whole string and its ``loss_spans``."""
+    whole, parted = format_in_chunks(messages, per_tree, template, outline)
+    length = F.length("formatted")
+    before = F.sum(length).over(Window.partitionBy(*_BRANCH).orderBy("chunk")) - length
+    moved = "transform(loss_spans, s -> (s.start + before AS start, s.end + before AS end))"
+    joined = parted.withColumn("before", before).groupBy(*_BRANCH).agg(
+        joined_in_order(F.col("formatted"), "chunk").alias("formatted"),
+        F.expr(f"flatten(sort_array(collect_list({moved}))) AS loss_spans"),
     )
+    return whole.select(*joined.columns).unionByName(joined)
+
+
+def joined_in_order(text: Column, order: str) -> Column:
+    """An aggregate that joins a group's texts with nothing between them."""
+    return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, text.alias("it"))))["it"])
+
+
+def _said_on_paths(
+    messages: DataFrame, per_tree: int, outline: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """``best_paths`` of the ordinary trees, and of the large ones."""
+    outline = _scored(messages if outline is None else outline)
+    with step_tables(messages.sparkSession, "reply-trees") as store:
+        links = _least(outline).selectExpr(*_MESSAGE, "parent_id AS above", "1L AS depth", "score")
+        climbs = _climb(links, store)
+        leaves = store(_best_leaves(climbs, per_tree)).rows
+        paths = materialize(_spell_out(leaves, climbs, store))
+    said, sizes = _scored(messages, "role", "text"), outline.groupBy("tree_id").count()
+    large = measure(sizes.where(F.col("count") > CHUNK_MESSAGES).select("tree_id"))
+    if not large.count:
+        met = _met_by_tree(paths, said)
+        return met, met.limit(0)
+
+    def sides(how: str) -> tuple[DataFrame, DataFrame]:
+        own_paths = lookup(paths, large, ["tree_id"], how)
+        return own_paths, lookup(said, large, ["tree_id"], how, row_keys=outline)
+
+    return _met_by_tree(*sides("left_anti")), _met_by_message(*sides("left_semi"))
 
 
 def _scored(messages: DataFrame, *fields: str) -> DataFrame:
@@ -167,29 +229,14 @@ def _spell_out(leaves: DataFrame, climbs: list[Measured], store: Store) -> DataF
     return paths
 
 
-def _crowded_trees(outline: DataFrame, leaves: DataFrame) -> DataFrame:
-    used = leaves.selectExpr("tree_id", "-position AS spare")
-    spare = outline.selectExpr("tree_id", "1L AS spare").unionByName(used)
-    totals = spare.groupBy("tree_id").agg(F.sum("spare").alias("spare"))
-    return totals.where(F.col("spare") >= SPARE_MESSAGES).select("tree_id")
-
-
-def _thinned(messages: DataFrame, crowded: Measured, paths: DataFrame) -> DataFrame:
-    """The messages, of which a crowded tree keeps just one for each id on its paths."""
-    if not crowded.count:
-        return messages
-
-    def of_crowded(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(rows, crowded, ["tree_id"], how)
-
-    # A message is on at most ``per_tree`` paths, so this join has no hot key.
-    message = F.struct(*_MESSAGE).alias("message")
-    distinct = _least(of_crowded(messages)).select("*", message)
-    wanted = distinct.join(of_crowded(paths).select(message), "message", "left_semi")
-    return of_crowded(messages, "left_anti").unionByName(wanted.drop("message"))
+def _met_by_message(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """A message is on at most ``per_tree`` paths, so this join has no hot key."""
+    said = _least(messages).selectExpr("tree_id AS tree", "message_id AS message", "role", "text")
+    met = paths.join(said, F.expr("tree_id <=> tree AND message_id = message"))
+    return met.drop("tree", "message")
 
 
-def _with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
+def _met_by_tree(paths: DataFrame, messages: DataFrame) -> DataFrame:
     """Unlike a join on both ids, a union leaves the rows partitioned by tree for what follows."""
     said = messages.selectExpr(*_MESSAGE, "struct(parent_id, score, role, text) AS said")
     placed = paths.selectExpr(

@@ -13,7 +13,7 @@ import pytest
 from salesloom.llm import queries
 from salesloom.llm.conversation_repair import repair_conversations
 from salesloom.llm.edit_lattice import EditCosts, EditLattice, states_between
-from tests.llm.support import frame, prose, with_clashes
+from tests.llm.support import frame, plan_of, prose, with_clashes
 from tests.support import tuples
 
 TURN = "conv_id long, turn long, role string, text string"
@@ -162,6 +162,13 @@ def test_a_long_conversation_is_held_in_bounded_segments(spark):
     assert tuples(repairs.report(), "illegal", "cost") == [(2, 3)]
 
 
+def test_the_texts_of_short_conversations_are_shuffled_once(spark, small_tables, capsys):
+    turns = queries.read_corpus_table(spark, small_tables, "conversations")
+    plan = plan_of(queries.repair_digests(repair_conversations(turns), turns), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search("text#|rows#|steps#", each)) for each in shuffled) == 1
+
+
 def test_no_rows_give_no_repairs(spark):
     repairs = repair_conversations(frame(spark, [], TURN))
     assert repairs.report().count() == repairs.turns().count() == 0

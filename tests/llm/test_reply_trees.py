@@ -10,9 +10,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.llm import reply_trees
 from salesloom.llm.chat_template import ChatTemplate
 from salesloom.llm.queries import conversation_digests, read_corpus_table
-from salesloom.llm.reply_trees import SPARE_MESSAGES, best_paths, format_reply_trees, thread_turns
+from salesloom.llm.reply_trees import (
+    CHUNK_MESSAGES,
+    best_paths,
+    format_in_chunks,
+    format_reply_trees,
+    thread_turns,
+)
 from tests.llm.support import frame, plan_of, prose, with_clashes
 from tests.support import tuples
 
@@ -74,10 +81,10 @@ def test_broken_trees_have_defined_paths(spark):
 
 def test_crowded_trees_have_the_same_paths_as_any_other(spark, either_size):
     draw, messages = random.Random(3), []
-    for tree, replies in ((None, 2 * SPARE_MESSAGES), (1, 3 * SPARE_MESSAGES), (2, 3), (3, 1)):
+    for tree, replies in ((None, 2 * CHUNK_MESSAGES), (1, 3 * CHUNK_MESSAGES), (2, 3), (3, 1)):
         messages.append((tree, 0, None, "user", "question", 0.0))
         messages += [(tree, n + 1, 0, "assistant", str(n), draw.random()) for n in range(replies)]
-    copies = messages[-1:] * 2 * SPARE_MESSAGES
+    copies = messages[-1:] * 2 * CHUNK_MESSAGES
     assert paths_found(spark, messages + copies, 2) == paths_by_walking(messages, 2)
 
 
@@ -142,5 +149,37 @@ def test_odd_turns_are_all_kept_in_a_defined_order(spark):
     assert row[:5] == (1, 5, digests[0], 2 * len(long), digests[1])
 
 
+def test_a_table_with_a_third_of_its_turns_in_one_conversation(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(reply_trees, "CHUNK_MESSAGES", 16)
+    turns = tuples(read_corpus_table(spark, medium_tables, "conversations"))
+    turns += [(-1, n // 2, role, f"{text}</s>") for n, (*_, role, text) in enumerate(turns[::2])]
+    by_id = defaultdict(list)
+    for conv_id, _, role, text in sorted(turns):
+        by_id[conv_id].append((role, text))
+
+    def described(said: list[tuple]) -> tuple:
+        spoken = "".join(f"{role}\n{text}\n" for role, text in said)
+        trained = "".join(text for role, text in said if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spoken, trained)]
+        marks = len("<s></s>") + len(said) * (len("<|role|><|text|><|end|>") - 2)
+        escapes = spoken.count("</s>") + spoken.count("\\")
+        return len(said), digests[0], len(trained), digests[1], len(spoken) + marks + escapes
+
+    found = tuples(conversation_digests(frame(spark, turns, TURN)))
+    assert found == [(conv_id, *described(said)) for conv_id, said in by_id.items()]
+
+
+def test_a_long_path_is_formatted_in_chunks_that_join_to_the_same_string(
+    spark, as_if_large, monkeypatch
+):
+    turns = [(None, n, ["user", "assistant"][n % 4 == 3], f"😀</s>{n}") for n in range(8)]
+    whole = format_reply_trees(thread_turns(frame(spark, turns, TURN))).collect()
+    monkeypatch.setattr(reply_trees, "CHUNK_MESSAGES", 3)
+    messages = thread_turns(frame(spark, turns, TURN))
+    chunks = tuples(format_in_chunks(messages).parted, "chunk", "formatted")
+    assert [text.count("<|end|>") for _, text in chunks] == [3, 3, 2]
+    assert format_reply_trees(messages).collect() == whole
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(frame(spark, [], MESSAGE)).count() == 0
