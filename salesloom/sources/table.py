@@ -344,10 +344,14 @@ def _meets(wanted: Any, period: str) -> bool:
 
 
 def _matches(column: Column, wanted: Any, spelled: Callable[[Column], Column]) -> Column:
+    def literal(value: Any) -> Column:
+        # PySpark cannot pass a date before the year 1000 to the JVM, other than as text.
+        return spelled(F.expr(f"DATE '{value}'") if isinstance(value, dt.date) else F.lit(value))
+
     if not isinstance(wanted, Days):
-        return column == spelled(F.lit(wanted))
-    from_first = column >= spelled(F.lit(wanted.first)) if wanted.first else F.lit(True)
-    return from_first & (column <= spelled(F.lit(wanted.last))) if wanted.last else from_first
+        return column == literal(wanted)
+    from_first = column >= literal(wanted.first) if wanted.first else F.lit(True)
+    return from_first & (column <= literal(wanted.last)) if wanted.last else from_first
 
 
 def _digest(rows: DataFrame) -> tuple:
