@@ -50,24 +50,30 @@ def unlisted_buyers(sales: DataFrame, master: DataFrame) -> DataFrame:
 def without_reuploads(sales: DataFrame) -> DataFrame:
     """The history without the rows whose sale is also in the channel's batch just before.
 
-    A sale can be in two batches only if both have invoices of its day. A first look at the two
-    date columns finds those days, and only their rows are ever shuffled.
+    Only a late row can repeat a sale: one invoiced no later than the last invoice of the batch
+    before. So just the keys of those few rows are stored, and looked for in the other rows' keys.
     """
-    day = ["channel", "system_date", "invoice_date"]
-    by_batch = Window.partitionBy("channel", "invoice_date").orderBy("system_date")
-    batch_no = F.dense_rank().over(Window.partitionBy("channel").orderBy("system_date"))
-    # The calendar bounds this list of days, however many sales there are.
-    days = sales.select(*day).distinct().withColumn("batch_no", batch_no)
-    neighbours = {
-        "in_previous": F.lag("batch_no").over(by_batch).eqNullSafe(F.col("batch_no") - 1),
-        "in_next": F.lead("batch_no").over(by_batch).eqNullSafe(F.col("batch_no") + 1),
-    }
-    marked = lookup(sales, days.withColumns(neighbours).where("in_previous OR in_next"), day)
-    involved = measure(marked.where("in_previous OR in_next"))
-    earlier = involved.rows.where("in_next").selectExpr("channel", "batch_no + 1 batch_no", *SALE)
-    originals = involved.narrowed(earlier) if involved.is_small else earlier.distinct()
-    cleared = lookup(involved.rows.where("in_previous"), originals, earlier.columns, "left_anti")
-    return marked.where("in_previous IS NOT TRUE").unionByName(cleared).select(*sales.columns)
+    spans = sales.groupBy("channel", "system_date").agg(F.max("invoice_date").alias("last"))
+    in_order = Window.partitionBy("channel").orderBy("system_date")
+    # The calendar bounds this list of batches, however many sales there are.
+    batches = measure(
+        spans.coalesce(1).select(
+            "channel",
+            "system_date",
+            F.lag("last").over(in_order).alias("covered_until"),
+            F.lead("system_date").over(in_order).alias("next_batch"),
+        )
+    )
+    marked = lookup(sales, batches, ["channel", "system_date"])
+    is_late = F.expr("coalesce(invoice_date <= covered_until, false)")
+    key = ["channel", "system_date", *SALE]
+    suspects = measure(marked.where(is_late).select(*key).distinct())
+    originals = marked.selectExpr("channel", "next_batch AS system_date", *SALE)
+    repeats = suspects.narrowed(lookup(originals, suspects, key, "left_semi").distinct())
+    if repeats.is_small:
+        return lookup(sales, repeats, key, "left_anti")
+    cleared = lookup(marked.where(is_late), repeats, key, "left_anti")
+    return marked.where(~is_late).unionByName(cleared).select(*sales.columns)
 
 
 def monthly_totals(sales: DataFrame) -> DataFrame:
