@@ -23,6 +23,7 @@ PLACE = ("province", "city")
 PRODUCT = ("sku", "series_num")
 POSITION = ("longitude", "latitude")
 MEASURES = ("qty_mc", "amount_million")
+SUMS = ("line_count", *MEASURES)
 
 # How each detail that a chart can tell apart is cleaned.
 _CLEANERS: dict[str, Callable[[], Column]] = {
@@ -45,14 +46,15 @@ class ChartData:
     A row of ``lines`` may stand for several stored lines: ``line_count`` counts them, and
     ``invoice_date`` is the earliest of theirs. Every chart is computed for all values of
     ``scope`` at once, so channels and date ranges share one pass over the sales. ``is_small`` says
-    that the lines were measured to fit one task, and lie in one partition. Data that was made
-    ``coarser`` shares the palette of its ``finer`` form.
+    that each scope's lines were measured to fit one task, and lie in one partition. The palette
+    and the axes come from the ``outline``, if there is one: the same sales at another level of
+    detail, which several charts share.
     """
 
     lines: DataFrame
     scope: tuple[str, ...] = ("channel",)
     is_small: bool = False
-    finer: ChartData | None = None
+    outline: ChartData | None = None
     _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def totals(self, *details: str) -> DataFrame:
@@ -81,10 +83,9 @@ class ChartData:
 
     def coarser(self, details: Sequence[str]) -> ChartData:
         """The same sales, told apart by only some of their details."""
-        keys = [*self.scope, *details, *(["product"] if "sku" in details else [])]
-        sums = map(exact_sum, ("line_count", *MEASURES))
+        keys, sums = [*self.scope, *labelled(details)], map(exact_sum, SUMS)
         earliest = F.expr("min(invoice_date) AS invoice_date")
-        return replace(self, lines=self.lines.groupBy(*keys).agg(earliest, *sums), finer=self)
+        return replace(self, lines=self.lines.groupBy(*keys).agg(earliest, *sums), outline=self)
 
     @property
     def palette(self) -> Measured:
@@ -94,11 +95,16 @@ class ChartData:
 
     @cached_property
     def _palette(self) -> Measured:
-        if self.finer:
-            return self.finer.palette
+        if self.outline:
+            return self.outline.palette
         return measure(product_palette(self.lines, self.scope))
 
 
+def labelled(details: Sequence[str]) -> list[str]:
+    """Some details, with the ``product`` label if that follows from them."""
+    return [*details, *(["product"] if "sku" in details else [])]
+
+
 def charted(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales without the aggregate account, whose lines would count the distributor twice."""
     return sales.where(F.col("customer_name") != settings.aggregate_account)

@@ -18,6 +18,7 @@ from salesloom.functions.choices import cycle
 from salesloom.functions.colors import MONTH_COLORS
 from salesloom.functions.labels import product_label, sku_label
 from salesloom.functions.numbers import amount_or_zero, exact_sum, rounded_sum
+from salesloom.functions.records import collected
 from salesloom.functions.text import strip
 from salesloom.operators.joins import lookup
 
@@ -87,7 +88,7 @@ def weekly_axis(data: ChartData) -> DataFrame:
 
 def scope_axes(data: ChartData, axis: Axis) -> DataFrame:
     """One row per scope with ``first``, ``last``, ``periods`` and ``labels``."""
-    spans = data.lines.groupBy(*data.scope).agg(*axis.span())
+    spans = (data.outline or data).lines.groupBy(*data.scope).agg(*axis.span())
     periods = spans.withColumn("periods", F.expr(axis.periods))
     return periods.withColumn("labels", F.transform("periods", axis.label))
 
@@ -96,7 +97,7 @@ def company_products(data: ChartData, axis: Axis) -> DataFrame:
     """Per company and product bought, the product's look and the sparse map ``amounts``."""
     series = ("company", *PRODUCT)
     totals = data.together("company").totals(*series, axis.start)
-    sparse = totals.groupBy(*data.scope, *series).agg(axis.amounts())
+    sparse = collected(totals, [*data.scope, *series], axis.amounts())
     return lookup(sparse, data.palette, [*data.scope, *PRODUCT])
 
 

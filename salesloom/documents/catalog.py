@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.charts.lines import PLACE, POSITION, PRODUCT, ChartData, chart_data
+from salesloom.charts.ranges import by_weight
 from salesloom.charts.windows import DateWindow
 from salesloom.documents import mobile, web
 from salesloom.documents.pages import Pager
 from salesloom.documents.titles import SEGMENT_FILTERS
-from salesloom.functions.dates import month_start
-from salesloom.operators.joins import lookup
-from salesloom.session import map_concurrently, shuffle_partitions
+from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS, DEFAULTS, DIRECT, MOBILE, WEB, Settings
 from salesloom.sources.inputs import literal_rows, union_all
-from salesloom.sources.scratch import materialize
+
+Details = tuple[str, ...]
 
 # The levels of detail to which sales are condensed. Charts with the same one share that work.
 _PLACES = (*PLACE, "company", *POSITION)
 _PRODUCTS = (*PLACE, "company", *PRODUCT)
+_CITY_PRODUCTS = ("city", *PRODUCT)
 _PRODUCT_WEEKS = ("company", *PRODUCT, "week_start")
 _PRODUCT_MONTHS = ("company", *PRODUCT, "month_start")
 _MONTHS = (*PLACE, "company", "month_start")
@@ -78,7 +79,7 @@ class Chart:
     """
 
     graph_type: str
-    details: tuple[str, ...]
+    details: Details
     layout: Callable[[ChartData, Pager, str], DataFrame]
     amounts: str
     channels: tuple[str, ...] = CHANNELS
@@ -93,12 +94,12 @@ CHARTS = {
     WEB: (
         Chart("top_locations", _PLACES, partial(web.ranking, labels=PLACE), _LISTED, (DIRECT,)),
         Chart("top_companies", _PLACES, partial(web.ranking, labels=("company",)), _LISTED),
-        Chart("top_products", _PRODUCTS, partial(web.ranking, labels=("product",)), _LISTED),
+        Chart("top_products", _CITY_PRODUCTS, partial(web.ranking, labels=("product",)), _LISTED),
         Chart("province_map", _PLACES, web.province_map, _LISTED),
         Chart("city_map", _PLACES, web.city_map, _LISTED),
         Chart("company_map", _PLACES, web.company_map, _LISTED),
         Chart("company_doughnut", _PRODUCTS, web.company_doughnut, _SLICES),
-        Chart("city_product_bars", _PRODUCTS, partial(web.product_bars, label="city"), _BARS),
+        Chart("city_product_bars", _CITY_PRODUCTS, partial(web.product_bars, label="city"), _BARS),
         Chart("company_product_bars", _PRODUCTS, partial(web.product_bars, label="company"), _BARS),
         Chart("city_company_bars", _PRODUCTS, web.city_company_bars, _BARS_BY_CITY),
         Chart("company_weekly_bars", _PRODUCT_WEEKS, web.company_weekly_bars, _vectors("data")),
@@ -130,7 +131,11 @@ def render_charts(
         {"channel": "string", "dt_range": "string"},
     )
     condensed = chart_data(sales, _details(target), windows, settings).stored()
-    return _render(condensed, scopes, target, settings)
+
+    def family(details: Details, is_shared: bool) -> ChartData:
+        return condensed.coarser(details).gathered() if is_shared else condensed
+
+    return _render(family, Pager(scopes, settings.page_size), target)
 
 
 def render_ranges(
@@ -139,21 +144,13 @@ def render_ranges(
     """The pages of every chart of a target, for any number of overlapping date ranges at once.
 
     ``ranges`` has a ``channel``, a name as ``dt_range``, a ``first_day`` and a ``last_day``. Sales
-    are condensed to days once, and meet the ranges by equal months, never each with each.
+    are condensed to days once; ``RangeSales`` tells how the ranges get their share of them.
     """
-    lines = chart_data(sales, (*_details(target), "day"), settings=settings).lines
-    # Each line may meet very many ranges, so the lines are spread over a fixed number of tasks.
-    daily = materialize(lines.repartition(shuffle_partitions(sales.sparkSession), "company"))
-    months = "explode(sequence(trunc(first_day, 'month'), last_day, INTERVAL 1 MONTH)) AS month"
-    met = lookup(
-        daily.withColumn("month", month_start("day")),
-        ranges.selectExpr("channel", "dt_range", "first_day", "last_day", months),
-        ["channel", "month"],
-        "inner",
+    daily = chart_data(sales, (*_details(target), "day"), settings=settings).stored()
+    return union_all(
+        _render(some.family, Pager(some.scopes, settings.page_size, some.are_light), target)
+        for some in by_weight(daily.lines, ranges)
     )
-    scope = ("channel", "dt_range")
-    condensed = ChartData(met.where("day BETWEEN first_day AND last_day"), scope)
-    return _render(condensed, ranges.select(*scope), target, settings)
 
 
 def with_page_totals(pages: DataFrame) -> DataFrame:
@@ -181,22 +178,23 @@ def contents(pages: DataFrame) -> DataFrame:
     )
 
 
-def _details(target: str) -> tuple[str, ...]:
+def _details(target: str) -> Details:
     return tuple(dict.fromkeys(name for chart in CHARTS[target] for name in chart.details))
 
 
-def _render(condensed: ChartData, scopes: DataFrame, target: str, settings: Settings) -> DataFrame:
-    spark, pager = scopes.sparkSession, Pager(scopes, settings.page_size)
+def _render(family: Callable[[Details, bool], ChartData], pager: Pager, target: str) -> DataFrame:
+    """``family`` gives the sales at a level of detail, stored if several charts share them."""
+    spark = pager.scopes.sparkSession
 
     def render(chart: Chart, data: ChartData) -> DataFrame:
         pages = chart.layout(data, pager, chart.graph_type)
         wanted = pages.where(F.col("channel").isin(*chart.channels))
         return wanted.withColumn("graph_type", F.lit(chart.graph_type))
 
-    def render_family(details: tuple[str, ...]) -> DataFrame:
-        family = [chart for chart in CHARTS[target] if chart.details == details]
-        data = condensed.coarser(details).gathered() if len(family) > 1 else condensed
-        return union_all(map_concurrently(spark, partial(render, data=data), family))
+    def render_family(details: Details) -> DataFrame:
+        charts = [chart for chart in CHARTS[target] if chart.details == details]
+        data = family(details, len(charts) > 1)
+        return union_all(map_concurrently(spark, partial(render, data=data), charts))
 
     families = dict.fromkeys(chart.details for chart in CHARTS[target])
     pages = union_all(map_concurrently(spark, render_family, families))

@@ -13,20 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators.joins import lookup
-from salesloom.operators.ordering import numbered, paginate
+from salesloom.operators.ordering import numbered, numbered_by_window, paginate
 from salesloom.sources.scratch import Measured
 
 
 @dataclass(frozen=True)
 class Pager:
-    """Makes the pages of one document for each row of ``scopes``, also for those without data."""
+    """Makes the pages of one document for each row of ``scopes``, also for those without data.
+
+    ``are_light`` says that each scope was measured to fit one task.
+    """
 
     scopes: DataFrame
     size: int
+    are_light: bool = False
 
     def pages(self, rows: DataFrame, order: Sequence[Column | str], entry: Column) -> DataFrame:
         """Pages whose array ``entries`` holds one ``entry`` per row, in ``order``."""
-        return paginate(numbered(rows, self.scopes.columns, order), entry, self.scopes, self.size)
+        number = numbered_by_window if self.are_light else numbered
+        return paginate(number(rows, self.scopes.columns, order), entry, self.scopes, self.size)
 
     def with_axis(
         self, pages: DataFrame, ticks: DataFrame | Measured, tick: Column | str

@@ -11,7 +11,14 @@ from salesloom.charts.rankings import best_first
 from salesloom.documents.pages import Pager, grouped
 from salesloom.documents.titles import description
 from salesloom.functions.numbers import amount_or_zero, shown
-from salesloom.functions.records import json_object, json_text, list_in_order, merge_objects, record
+from salesloom.functions.records import (
+    collected,
+    json_object,
+    json_text,
+    list_in_order,
+    merge_objects,
+    record,
+)
 from salesloom.operators.joins import lookup
 
 # What the clients call our columns, where the names differ.
@@ -118,10 +125,9 @@ def company_timelines(data: ChartData, pager: Pager, axis: timelines.Axis) -> Da
     """Pages of companies, each with the axis labels and its products, starter decks first."""
     order = F.expr("struct(NOT contains(product, 'Starter Deck'), product)")
     bought = list_in_order(order, F.struct("product", "color", "stack", "amounts"))
-    companies = timelines.company_products(data, axis).groupBy(*data.scope, "company")
-    pages = pager.pages(
-        companies.agg(bought.alias("bought")), ["company"], F.struct("company", "bought")
-    )
+    series = timelines.company_products(data, axis)
+    companies = collected(series, [*data.scope, "company"], bought.alias("bought"))
+    pages = pager.pages(companies, ["company"], F.struct("company", "bought"))
 
     def dataset(product: Column) -> Column:
         return record(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,6 +33,15 @@ def list_in_order(order: Column | str, value: Column) -> Column:
     return F.array_sort(items, compare)["value"]
 
 
+def collected(rows: DataFrame, keys: Sequence[str], *lists: Column) -> DataFrame:
+    """Group rows by ``keys`` for aggregates that build lists.
+
+    Spark sorts the rows for those, and quickly only by the first key. Ours start with a scope that
+    many rows share, so a hash of them all goes before it.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*lists).drop("_hash")
+
+
 def json_text(value: Column) -> Column:
     """A struct, array or map as JSON. Null fields stay, since clients expect every key."""
     return F.to_json(value, {"ignoreNullFields": "false"})
@@ -43,5 +54,5 @@ def json_object(**fields: Column | str) -> Column:
 
 def merge_objects(*objects: Column) -> Column:
     """One JSON object with the members of several, for layouts that use data values as keys."""
-    members = (F.regexp_substr(text, F.lit(r"(?s)(?<=\A\{).+(?=\}\z)")) for text in objects)
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    members = F.transform(F.array(*objects), lambda text: F.substring(text, 2, F.length(text) - 2))
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))

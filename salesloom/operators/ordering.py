@@ -26,13 +26,8 @@ def numbered(rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str
     There may be any number of scopes, of any size. ``order`` should leave no ties.
     """
     measured = measure(rows)
-    whole_scope = Window.partitionBy(*scope)
     if measured.is_small:
-        return measured.gathered.select(
-            "*",
-            F.row_number().over(whole_scope.orderBy(*order)).cast("bigint").alias("place"),
-            F.count("*").over(whole_scope).alias("scope_size"),
-        )
+        return numbered_by_window(measured.gathered, scope, order)
 
     # After a global sort, the ids rise through the partitions and have no gaps within one.
     in_order = materialize(
@@ -43,6 +38,7 @@ def numbered(rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str
     pieces = in_order.groupBy(*scope, "_piece").agg(
         F.count("*").alias("_size"), F.max("_id").alias("_last_id")
     )
+    whole_scope = Window.partitionBy(*scope)
     last_place = F.sum("_size").over(whole_scope.orderBy("_piece"))
     shifts = pieces.select(
         *scope,
@@ -54,6 +50,19 @@ def numbered(rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str
     return placed.select(*rows.columns, F.expr("_id + _shift AS place"), "scope_size")
 
 
+def numbered_by_window(
+    rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """``numbered`` for scopes that are each known to fit one task, which stores nothing."""
+    in_order = Window.partitionBy(*scope).orderBy(*order)
+    whole_scope = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        F.row_number().over(in_order).cast("bigint").alias("place"),
+        F.count("*").over(whole_scope).alias("scope_size"),
+    )
+
+
 def with_sum_before(
     rows: Measured, scope: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:

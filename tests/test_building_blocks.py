@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.numbers import edges_below
 from salesloom.operators import ordering
 from salesloom.operators.joins import lookup
-from salesloom.operators.ranges import join_days
+from salesloom.operators.ranges import Tiling, join_days
 from salesloom.sources.scratch import measure
 from tests.support import configured, tuples
 
@@ -95,14 +95,20 @@ def test_paginate_keeps_order_and_gives_empty_scopes_a_page(spark, either_size):
     ]
 
 
-def test_join_days_counts_each_day_of_a_range_once(spark):
+def join_tiled(ranges, daily, keys, sums):
+    tiling = Tiling(ranges.selectExpr("*", "first_day AS a", "last_day AS b"), keys)
+    return tiling.join(daily, sums).withColumnsRenamed({"a": "first_day", "b": "last_day"})
+
+
+@pytest.mark.parametrize("join", [join_days, join_tiled])
+def test_a_range_meets_each_of_its_days_once_and_in_few_sums(spark, join):
     draw = random.Random(4)
     near_epoch = [dt.date(1970, 1, 1) + dt.timedelta(offset) for offset in range(-40, 40)]
     days = [dt.date.min, *near_epoch, dt.date.max]
     amounts = {day: draw.randrange(1, 10**9) for day in days}
     ranges = {(dt.date.min, dt.date.max), *(tuple(draw.choices(days, k=2)) for _ in range(400))}
     daily = [(1, day, amount) for day, amount in amounts.items()]
-    joined = join_days(
+    joined = join(
         spark.createDataFrame([(1, *r) for r in ranges], "k int, first_day date, last_day date"),
         spark.createDataFrame(daily, "k int, invoice_date date, x long"),
         ["k"],
@@ -113,3 +119,10 @@ def test_join_days_counts_each_day_of_a_range_once(spark):
         for first, last in ranges
         if first <= last
     )
+    assert max(tuples(joined.groupBy("first_day", "last_day").count(), "count")) < (25,)
+
+
+def test_sums_before_equal_a_running_total(spark, either_size):
+    rows = spark.range(900).selectExpr("nullif(least(id % 9, 3), 0) AS k", "-id AS at", "id AS x")
+    running = rows.selectExpr("*", "sum(x) OVER (PARTITION BY k ORDER BY at) - x AS before")
+    assert tuples(ordering.with_sum_before(measure(rows), ["k"], ["at"], "x")) == tuples(running)
