@@ -19,19 +19,15 @@ class QualityRules:
     """The limits that ``judge_quality`` applies.
 
     Attributes:
-        min_words: A text with fewer words fails.
-        max_repeat_percent: So does one with more of its words in repeated three-word windows.
-        line_share: If set, raises the line limit to this share of a host's documents.
-        line_floor: The line limit: a line in more of a host's documents than this is removed.
-        line_ceiling: The most that ``line_share`` can raise the line limit to.
-        max_removed_percent: A document that loses more of its words is depleted.
+        min_words: A text with fewer words fails, and one that is left with fewer is depleted.
+        max_repeat_percent: A text with more of its words in repeated three-word windows fails.
+        line_limit: A line in more of a host's documents than this is removed, on any host.
+        max_removed_percent: A document that loses more of its words is depleted too.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    line_share: float = 0.0
-    line_floor: int = 5
-    line_ceiling: int = 10_000
+    line_limit: int = 5
     max_removed_percent: int = 50
 
 
@@ -50,7 +46,8 @@ def judge_quality(
     that only depleted texts hold stays in one of them: the longest, then the greatest by MD5.
 
     Every row comes back, repeats included, and other columns are carried unless an added one has
-    their name. A null text has no words, fails and stays null. Null hosts form one host.
+    their name. A null text has no words, fails and stays null. Null hosts form one host. A text of
+    any length is judged whole, in time about linear in its words and lines.
     """
     text, site = F.col("text"), F.col(host)
     content = F.concat(F.unhex(F.md5(or_empty(text))), F.unhex(F.hex(F.xxhash64(site))))
@@ -76,7 +73,8 @@ def judge_quality(
 
 
 def _depleted(removed_words: Column, n_words: Column, rules: QualityRules) -> Column:
-    return 100 * removed_words > rules.max_removed_percent * n_words
+    too_short = n_words - removed_words < rules.min_words
+    return too_short | (100 * removed_words > rules.max_removed_percent * n_words)
 
 
 def _line_outline(text: Column) -> Column:
@@ -97,17 +95,10 @@ def _removals(outlines: DataFrame, rules: QualityRules) -> Measured:
     with step_tables(outlines.sparkSession, "line-counts") as store:
         text_words = F.expr("aggregate(lines, 0L, (total, seen) -> total + seen.n_words)")
         texts = store(outlines.dropDuplicates(["content"]).withColumn("words", text_words)).rows
-        hosts = store(texts.groupBy("host").agg(F.count("*").alias("host_documents")))
-        repeated = store(
-            texts.select("host", F.explode(F.array_distinct("lines")).alias("seen"))
-            .where("seen.n_words > 0")
-            .groupBy("host", "seen.line")
-            .agg(F.count("*").alias("documents"))
-            .where(F.col("documents") > rules.line_floor)
-        )
-        limit = F.least(F.col("host_documents") * rules.line_share, F.lit(rules.line_ceiling))
-        over_limit = lookup(repeated.rows, hosts, ["host"]).where(F.col("documents") > limit)
-        frequent = store(over_limit.select("host", "line"))
+        # Spark tells numbers apart by hashing, but would compare structs pair by pair.
+        own_lines = "array_distinct(filter(lines, seen -> seen.n_words > 0).line)"
+        counted = texts.selectExpr("host", f"explode({own_lines}) AS line").groupBy("host", "line")
+        frequent = store(counted.count().where(F.col("count") > rules.line_limit).drop("count"))
 
         lines = texts.selectExpr("host", "content", "words", "posexplode(lines) AS (place, seen)")
         found = lookup(lines.select("*", "seen.*"), frequent, ["host", "line"], "left_semi")

@@ -17,7 +17,8 @@ WITH texts AS MATERIALIZED (
     SELECT *, count(DISTINCT text_no) OVER (PARTITION BY source, plain) > 5 AS frequent FROM lines
 ), weighed AS (
     SELECT *, 100 * sum(if(frequent, len(line_words), 0)) OVER whole_text
-        > 50 * sum(len(line_words)) OVER whole_text AS depleted
+        > 50 * sum(len(line_words)) OVER whole_text
+        OR sum(if(frequent, 0, len(line_words))) OVER whole_text < 50 AS depleted
     FROM counted
     WINDOW whole_text AS (PARTITION BY text_no)
 ), line_counts AS (
@@ -54,7 +55,8 @@ SELECT doc_id, len(words) AS n_words,
     coalesce(dup_lines, 0) AS n_dup_lines,
     coalesce(repeat_words, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-    NOT base_failed AND 100 * coalesce(removed_words, 0) <= 50 * n_words AS kept,
+    NOT base_failed AND 100 * coalesce(removed_words, 0) <= 50 * n_words
+        AND n_words - coalesce(removed_words, 0) >= 50 AS kept,
     coalesce(removed_lines, 0) AS n_removed_lines,
     coalesce(removed_words, 0)::BIGINT AS n_removed_words
 FROM documents

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import time
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
 
 from salesloom.llm import queries, statements
 from salesloom.llm.quality import QualityRules, judge_quality
@@ -17,6 +22,7 @@ from tests.llm.support import (
     plan_of,
     prose,
     with_clashes,
+    words_of,
 )
 from tests.support import assert_same_rows, records, sql_rows, tuples
 
@@ -27,6 +33,55 @@ def judged(spark, rows: list[tuple], **limits) -> dict:
     return {row.doc_id: row for row in verdicts.collect()}
 
 
+def statistics_of(text: str) -> tuple:
+    words, lines = words_of(text), list(filter(words_of, text.split("\n")))
+    windows = list(zip(words, words[1:], words[2:]))
+    seen = Counter(windows)
+    repeated = {at + step for at, each in enumerate(windows) if seen[each] > 1 for step in range(3)}
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def brute_force(rows: list[tuple]) -> Counter:
+    """Every row with all the columns that ``judge_quality`` adds."""
+
+    def key(host: str | None, line: str) -> tuple:
+        return host, re.sub("[0-9]", "0", " ".join(words_of(line)).lower())
+
+    def is_depleted(text: str, lost: list[str]) -> bool:
+        total, gone = len(words_of(text)), len(words_of(" ".join(lost)))
+        return 2 * gone > total or total - gone < 50
+
+    def standing(text: str) -> tuple:
+        return len(words_of(text)), hashlib.md5(text.encode()).digest()
+
+    texts, holders = {(host, text or "") for _, text, host in rows}, defaultdict(set)
+    for host, text in texts:
+        for line in filter(words_of, text.split("\n")):
+            holders[key(host, line)].add(text)
+    frequent = {line: held for line, held in holders.items() if len(held) > 5}
+    depleted = {
+        (host, text)
+        for host, text in texts
+        if is_depleted(text, [line for line in text.split("\n") if key(host, line) in frequent])
+    }
+    keepers = {
+        line: max(held, key=standing) if all((line[0], t) in depleted for t in held) else None
+        for line, held in frequent.items()
+    }
+    results = Counter()
+    for doc_id, given, host in rows:
+        text, stays, lost = given or "", [], []
+        for line in text.split("\n"):
+            (stays if keepers.get(key(host, line), text) == text else lost).append(line)
+        counts = statistics_of(text)
+        failed = counts[0] < 50 or 2 * counts[-1] > counts[0]
+        kept, gone = not failed and not is_depleted(text, lost), len(words_of(" ".join(lost)))
+        clean = given and "\n".join(stays)
+        results[(doc_id, given, host, *counts, failed, len(lost), gone, kept, clean)] += 1
+    return results
+
+
 def test_statistics_worked_by_hand(spark):
     texts = ["a b c d\n\n \na b c\n \na b c\n<é😀> #", "x x x x", "ab c d a bc d", None]
     rows = judged(spark, [(n, text, "") for n, text in enumerate(texts)])
@@ -83,10 +138,29 @@ def test_one_of_each_group_of_near_copies_stays_whole_but_for_boilerplate(spark)
         assert rows[kept].clean_text == bodies[kept]
 
 
-def test_a_large_host_needs_a_larger_count_up_to_the_ceiling(spark):
-    pages = [(n, prose(n, 5) + "\nthree" * (n < 3) + "\nfive" * (n < 5), "a") for n in range(10)]
-    assert judged(spark, pages, line_floor=1, line_share=0.5)[0].n_removed_lines == 0
-    assert judged(spark, pages, line_floor=1, line_share=1, line_ceiling=4)[0].n_removed_lines == 1
+def test_a_document_that_is_left_too_short_is_depleted(spark):
+    rows = judged(spark, [(n, f"{prose(n, 47 + n)}\nFollow us now", "a") for n in range(6)])
+    assert [n for n, row in sorted(rows.items()) if not row.kept] == [0, 1, 2]
+    assert not any(row.base_failed for row in rows.values())
+
+
+def test_a_text_of_a_million_distinct_lines_is_judged_whole_and_soon(spark):
+    line = "translate(string(n), '0123456789', 'abcdefghij')"
+    text = f"array_join(transform(sequence(id, IF(id = 0, 999999, 9)), n -> {line}), '\\n')"
+    documents = spark.range(6).selectExpr("id", f"{text} AS text", "'logs' AS host")
+    started = time.perf_counter()
+    verdicts = judge_quality(documents).where("id = 0")
+    left = F.size(F.split("clean_text", "\n"))
+    assert verdicts.select("n_words", "n_removed_lines", left).collect() == [(10**6, 5, 10**6 - 5)]
+    assert time.perf_counter() - started < 120
+
+
+def test_a_corpus_with_odd_documents_equals_the_brute_force(spark, medium_tables):
+    documents = queries.read_corpus_table(spark, medium_tables, "documents")
+    rows = [(n, text, "ab"[n % 2]) for n, text in tuples(documents, "doc_id", "text")]
+    rows += odd_documents() + [(n, f"{prose(9, 70)}\n{prose(n, 3)}", None) for n in range(9)]
+    verdicts = judge_quality(frame(spark, rows, DOCUMENT), "source")
+    assert Counter(map(tuple, verdicts.collect())) == brute_force(rows)
 
 
 def test_odd_documents_equal_the_sql(spark, either_size):
