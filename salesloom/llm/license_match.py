@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from salesloom.llm import license_verdict as verdicts
+
 # A passage must share this many terms with a template; the German word "mit" is no licence.
 MIN_SHARED_TERMS = 3
 
+# A template of at most this many terms is a title, which identifies its licence by itself.
+TITLE_TERMS = 12
+
 # Cosines are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 9
 
 _BETWEEN_TERMS = r"[^\pL\pN]+"
+_VERDICT = pa.struct(
+    {"license": pa.string(), "similarity": pa.float64(), "licenses": pa.list_(pa.string())}
+)
 
 
 class TemplateIndex:
@@ -33,8 +42,13 @@ class TemplateIndex:
         self._rarity = 1 + np.log((1 + len(set(names))) / (1 + users))
         weights = self._unit_weights(owners, terms, counts)
         self._vectors = [(terms[owners == no], weights[owners == no]) for no in range(len(names))]
+        self._known = {name.lower(): name for name in names}
+        # The terms of a licence's identifier that its template uses, such as a name or a version.
+        self._naming = [(_term_set(name) - {"0"}) & _term_set(text) for name, text in templates]
 
-    def best_matches(self, texts: pa.Array, threshold: float) -> list[pa.Array]:
+    def best_matches(
+        self, texts: pa.Array, threshold: float, are_license_files: pa.Array | None = None
+    ) -> list[pa.Array]:
         """Each text's main licence, its cosine, and the sorted list of all that the text states.
 
         Every sentence, line and paragraph, and the whole text, finds its nearest template. Two
@@ -44,10 +58,16 @@ class TemplateIndex:
         A notice need not fill such a passage: windows of a template's length are scored wherever
         its wording shows. Of matches that then overlap, the one that explains most terms counts.
 
-        The main licence is that of the passage with most shared terms; then the higher cosine
-        decides, and then the earlier template. If no passage reaches the threshold, licence and
-        cosine are null and the list is empty.
+        A passage that lacks the name or version in its template is 'NOASSERTION', and so is an
+        unknown licence in an SPDX tag. The main licence is the first in a tag or else that of the
+        passage with most shared terms; then the higher cosine decides, and then the earlier
+        template. Licence files are held to the stricter ``of_license_file``. If a text states
+        nothing, licence and cosine are null and the list is empty.
         """
+        notices = defaultdict(list)
+        if tagged := pc.indices_nonzero(pc.match_substring_regex(texts, verdicts.TAG)).to_pylist():
+            notices |= {no: verdicts.declared_in(texts[no].as_py(), self._known) for no in tagged}
+            texts = pc.replace_substring_regex(texts, verdicts.TAG, "")
         sentences, text_of, levels = _passages(texts)
         owners, terms, spelled = _terms(sentences)
         unknown = len(self._vocabulary)
@@ -64,19 +84,29 @@ class TemplateIndex:
         found = [[column[prevailing] for column in in_terms]]
         found += self._windows(text_of[owners], terms, known_as, threshold)
         first, stop, template, shared, cosine = map(np.concatenate, zip(*found))
-        text, names = text_of[owners[first]], self._licenses.take(template)
+        text, text_start = text_of[owners[first]], text_of[owners].searchsorted(range(len(texts)))
+        is_matched = _covered(len(terms), *in_terms[:2]) | _covered(len(terms), first, stop)
+        matched_terms = np.bincount(text_of[owners[is_matched]], minlength=len(texts))
 
         order = np.lexsort((template, -cosine, -shared, text))
-        order = order[np.isin(order, _disjoint(first, stop, shared * cosine**2))]
-        matched, firsts = np.unique(text[order], return_index=True)
-        rows = pc.index_in(pa.array(np.arange(len(texts))), value_set=pa.array(matched))
-        winners = pa.array(order[firsts]).take(rows)
-
-        stated = [set() for _ in range(len(texts))]
-        for owner, name in zip(text[order], names.take(order).to_pylist()):
-            stated[owner].add(name)
-        lists = pa.array([sorted(each) for each in stated], pa.list_(pa.string()))
-        return [names.take(winners), pa.array(cosine).take(winners), lists]
+        for nth in order[np.isin(order, _disjoint(first, stop, shared * cosine**2))]:
+            used = spelled.take(np.unique(terms[first[nth] : stop[nth]])).to_pylist()
+            start = first[nth] - text_start[text[nth]]
+            notices[text[nth]].append(self._notice(template[nth], used, cosine[nth], start))
+
+        judged = [verdicts.Verdict(None, None, [])] * len(texts)
+        for no, own in notices.items():
+            if are_license_files is not None and are_license_files[no].as_py():
+                judged[no] = verdicts.of_license_file(own, texts[no].as_py(), matched_terms[no])
+            else:
+                judged[no] = verdicts.of_header(own)
+        return pa.array(judged, _VERDICT).flatten()
+
+    def _notice(self, template: int, used: list[str], cosine: float, start: int) -> verdicts.Notice:
+        naming = self._naming[template]
+        name = self._licenses[template].as_py() if naming.issubset(used) else verdicts.UNRECOGNISED
+        is_title = len(self._runs[template]) + 2 <= TITLE_TERMS
+        return verdicts.Notice(name, cosine, start, is_title or bool(naming))
 
     def _runs_of(self, terms: np.ndarray) -> np.ndarray:
         """One number for each three consecutive terms."""
@@ -175,6 +205,18 @@ def _disjoint(first: np.ndarray, stop: np.ndarray, strength: np.ndarray) -> list
     return chosen
 
 
+def _covered(count: int, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Which of so many terms lie in any of some ranges."""
+    inside = np.zeros(count, bool)
+    for start, end in zip(first, stop):
+        inside[start:end] = True
+    return inside
+
+
+def _term_set(text: str) -> set[str]:
+    return set(_terms(pa.array([text]))[2].to_pylist())
+
+
 def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
     """All sentences, the text of each, and its rising passage number at each of four levels."""
     by_text = pc.split_pattern(texts, "\n")

@@ -12,12 +12,12 @@ from salesloom.llm.batches import by_size
 from salesloom.llm.frames import unwrap, wrap
 from salesloom.llm.license_match import TemplateIndex
 from salesloom.llm.license_templates import TEMPLATES
+from salesloom.llm.license_verdict import RIGHTS_RESERVED, UNRECOGNISED
 from salesloom.llm.text import or_empty
 from salesloom.operators.joins import lookup
 from salesloom.sources.scratch import materialize
 
 THRESHOLD = 0.8
-UNRECOGNISED = "NOASSERTION"
 
 TEXT_BYTES_AT_ONCE = 2 << 20
 
@@ -38,7 +38,8 @@ def scan_licenses(
     Headers are sought throughout each text, and match a template at a TF-IDF cosine of
     ``threshold`` or more. A file without one inherits from the licence file in the nearest folder
     at or above its own; of several there, the best match counts, and then the first by path. A
-    licence file that matches nothing is 'NOASSERTION' and hides the licences above it.
+    licence file, notice or SPDX tag of no known licence is 'NOASSERTION' and hides the licences
+    above it. 'All rights reserved' counts only where nothing else is stated or inherited.
 
     The added columns are ``license``, ``similarity``, ``license_origin`` ('header',
     'license_file' or 'inherited'), ``license_path``, the file that states it, and
@@ -48,17 +49,19 @@ def scan_licenses(
 
     Every row comes back, repeats included, with its other columns unless an added one has their
     name. A null text is empty, a null path lies in the top folder, and null repositories form one.
+    A text of any length is searched whole.
     """
     # The texts are read once, and only the matches are stored and shuffled.
-    matched = wrap(files, match=_best_match(F.col("text"), templates, threshold))
+    matched = wrap(files, match=_best_match(templates, threshold))
     stored = materialize(unwrap(matched, license=F.col("match")).drop("text"))
     placed = wrap(stored, repository=F.col("repository"), folder=_folder_of(F.col("path")))
 
     path, match = F.col("row.path"), F.col("row.license")
-    is_license_file, has_header = or_empty(path).rlike(LICENSE_FILE), match["license"].isNotNull()
+    is_license_file, has_header = _is_license_file(path), match["license"].isNotNull()
     listed = F.when(has_header, match["licenses"]).otherwise(F.lit([UNRECOGNISED]))
+    is_known = match["license"] != UNRECOGNISED
     own = F.struct(
-        (1 - F.coalesce(match["similarity"], F.lit(0.0))).alias("doubt"),
+        F.when(is_known, 1 - match["similarity"]).otherwise(1.0).alias("doubt"),
         path.alias("path"),
         F.coalesce(match["license"], F.lit(UNRECOGNISED)).alias("license"),
         match["similarity"].alias("similarity"),
@@ -69,10 +72,12 @@ def scan_licenses(
     nearest = _nearest_above(placed, declared.groupBy("repository", "folder").agg(stated))
     joined = lookup(placed, nearest, ["repository", "folder"])
 
-    ruling = F.when(is_license_file | has_header, own).otherwise(F.col("stated"))
+    yields = (match["license"] == RIGHTS_RESERVED) & F.isnotnull("stated")
+    header_rules = has_header & ~yields
+    ruling = F.when(is_license_file | header_rules, own).otherwise(F.col("stated"))
     origin = (
         F.when(is_license_file, "license_file")
-        .when(has_header, "header")
+        .when(header_rules, "header")
         .when(F.col("stated").isNotNull(), "inherited")
     )
     return unwrap(
@@ -85,19 +90,24 @@ def scan_licenses(
     )
 
 
-def _best_match(text: Column, templates: Sequence[tuple[str, str]], threshold: float) -> Column:
+def _is_license_file(path: Column) -> Column:
+    return or_empty(path).rlike(LICENSE_FILE)
+
+
+def _best_match(templates: Sequence[tuple[str, str]], threshold: float) -> Column:
     if not templates or not 0 < threshold <= 1:
         raise ValueError("a scan needs templates, and a threshold above 0 and at most 1")
     index = TemplateIndex(templates)
 
-    def match(texts: pa.Array) -> pa.Array:
-        portions = by_size([pa.record_batch({"text": texts})], "text", TEXT_BYTES_AT_ONCE)
-        matches = (index.best_matches(portion["text"], threshold) for portion in portions)
+    def match(texts: pa.Array, are_license_files: pa.Array) -> pa.Array:
+        files = pa.record_batch({"text": texts, "is_license": are_license_files})
+        portions = by_size([files], "text", TEXT_BYTES_AT_ONCE)
+        matches = (index.best_matches(p["text"], threshold, p["is_license"]) for p in portions)
         names = ["license", "similarity", "licenses"]
         return pa.concat_arrays([pa.StructArray.from_arrays(each, names) for each in matches])
 
     fields = "license string, similarity double, licenses array<string>"
-    return F.arrow_udf(match, fields)(or_empty(text))
+    return F.arrow_udf(match, fields)(or_empty(F.col("text")), _is_license_file(F.col("path")))
 
 
 def _folder_of(path: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from salesloom.llm.license_verdict import RIGHTS_RESERVED
+
 # How one-line notices name a licence.
 _PHRASES = (
     "Licensed under {}",
@@ -56,17 +58,21 @@ _GNU_HEADER = (
 
 _BSD_TEXT = (
     "Redistribution and use in source and binary forms, with or without modification, are"
-    " permitted provided that the following conditions are met: 1. Redistributions of source code"
+    " permitted provided that the following conditions are met: Redistributions of source code"
     " must retain the above copyright notice, this list of conditions and the following"
-    " disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,"
+    " disclaimer. Redistributions in binary form must reproduce the above copyright notice,"
     " this list of conditions and the following disclaimer in the documentation and/or other"
     " materials provided with the distribution. "
 )
 _BSD_THIRD_CLAUSE = (
-    "3. Neither the name of the copyright holder nor the names of its contributors may be used to"
+    "Neither the name of the copyright holder nor the names of its contributors may be used to"
     " endorse or promote products derived from this software without specific prior written"
     " permission. "
 )
+_BSD_ADVERTISING_CLAUSE = (
+    "All advertising materials mentioning features or use of this software must display the"
+    " following acknowledgement: This product includes software developed by the copyright holder. "
+)
 _BSD_DISCLAIMER = (
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS'
     " OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF"
@@ -79,6 +85,38 @@ _BSD_DISCLAIMER = (
     " EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
 
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+    " without fee is hereby granted, provided that the above copyright notice and this"
+    " permission notice appear in all copies. "
+)
+_ISC_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS'
+    " SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL"
+    " THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY"
+    " DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF"
+    " CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE"
+    " OR PERFORMANCE OF THIS SOFTWARE."
+)
+
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+    ' software and associated documentation files (the "Software"), to deal in the Software'
+    " without restriction, including without limitation the rights to use, copy, modify,"
+    " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
+    " permit persons to whom the Software is furnished to do so, subject to the following"
+    " conditions: "
+)
+_MIT_CONDITIONS = (
+    "The above copyright notice and this permission notice shall be included in all copies or"
+    ' substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF'
+    " ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF"
+    " MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"
+    " AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN"
+    " AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE"
+    " SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+
 # The titles, standard headers and granting paragraphs of the licences themselves.
 _WORDING = {
     "AGPL-3.0": (
@@ -96,6 +134,10 @@ _WORDING = {
         _BSD_TEXT + _BSD_THIRD_CLAUSE,
         _BSD_TEXT + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER,
     ),
+    "BSD-4-Clause": (
+        _BSD_TEXT + _BSD_ADVERTISING_CLAUSE + _BSD_THIRD_CLAUSE,
+        _BSD_TEXT + _BSD_ADVERTISING_CLAUSE + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER,
+    ),
     "CC0-1.0": ("CC0 1.0 Universal",),
     "GPL-2.0": (
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
@@ -105,10 +147,10 @@ _WORDING = {
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         _GNU_HEADER.format("program", "General", "3"),
     ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted, provided that the above copyright notice and this"
-        " permission notice appear in all copies.",
+    "ISC": (_ISC_GRANT, _ISC_GRANT + _ISC_DISCLAIMER),
+    "LGPL-2.0": (
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+        _GNU_HEADER.format("library", "Library General", "2"),
     ),
     "LGPL-2.1": (
         "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
@@ -118,16 +160,10 @@ _WORDING = {
         "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         _GNU_HEADER.format("library", "Lesser General", "3"),
     ),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        ' software and associated documentation files (the "Software"), to deal in the Software'
-        " without restriction, including without limitation the rights to use, copy, modify,"
-        " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
-        " permit persons to whom the Software is furnished to do so, subject to the following"
-        " conditions:",
-    ),
+    RIGHTS_RESERVED: ("All rights reserved.",),
+    "MIT": (_MIT_GRANT, _MIT_GRANT + _MIT_CONDITIONS),
     "MPL-2.0": (
+        "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If"
         " a copy of the MPL was not distributed with this file, You can obtain one at"
         " https://mozilla.org/MPL/2.0/.",

@@ -12,6 +12,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from salesloom.llm import queries
 from salesloom.llm.license_match import TemplateIndex
 from salesloom.llm.license_scan import scan_licenses
 from salesloom.llm.license_templates import TEMPLATES
@@ -19,6 +20,7 @@ from tests.llm.support import assert_clashes_survive, frame, prose, with_clashes
 
 FILE = "repository string, path string, text string"
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+RESERVED = "LicenseRef-All-Rights-Reserved"
 INDEX = TemplateIndex(TEMPLATES)
 
 
@@ -126,7 +128,7 @@ def test_the_parts_of_one_wording_name_no_further_licence():
 def test_two_notices_are_not_blended_into_a_third():
     pairs = list(combinations(TEMPLATES, 2))
     bundles = pa.array([f"{one}\n\n{other}" for (_, one), (_, other) in pairs])
-    expected = [sorted({one, other}) for (one, _), (other, _) in pairs]
+    expected = [sorted({one, other} - {RESERVED}) for (one, _), (other, _) in pairs]
     listed = INDEX.best_matches(bundles, 0.8)[2].to_pylist()
     misread = {(*wanted, *found) for wanted, found in zip(expected, listed) if wanted != found}
     # The two-clause text and a third clause really are the three-clause licence.
@@ -151,5 +153,96 @@ def test_bundled_and_neighbouring_licences_are_all_listed(spark):
     }
 
 
+def verdicts_on(spark, files: dict[str, str]) -> dict[str, tuple]:
+    rows = scan_licenses(frame(spark, [("r", *file) for file in files.items()], FILE)).collect()
+    return {row.path: (row.license, row.license_origin, row.all_licenses) for row in rows}
+
+
+def longest_wording(name: str) -> str:
+    return max((wording for own, wording in TEMPLATES if own == name), key=len)
+
+
+def test_reserved_rights_count_only_where_nothing_else_does(spark):
+    header = """// Copyright 2020 The Foo Authors. All rights reserved.
+        // Use of this source code is governed by a BSD-style
+        // license that can be found in the LICENSE file."""
+    text = f"Copyright 2020 Foo. All rights reserved.\n\n{longest_wording('BSD-3-Clause')}"
+    assert verdicts_on(spark, {"a/LICENSE": text, "a/x.go": header, "b/x.go": header}) == {
+        "a/LICENSE": ("BSD-3-Clause", "license_file", ["BSD-3-Clause"]),
+        "a/x.go": ("BSD-3-Clause", "inherited", ["BSD-3-Clause"]),
+        "b/x.go": (RESERVED, "header", [RESERVED]),
+    }
+
+
+def test_every_licence_in_a_tag_counts_and_an_unknown_one_inherits_nothing(spark):
+    expected = {
+        "MIT AND GPL-3.0-only": ("MIT", ["GPL-3.0", "MIT"]),
+        "MIT OR Apache-2.0 */": ("MIT", ["Apache-2.0", "MIT"]),
+        "((GPL-2.0+ WITH Linux-syscall-note) or isc) -->": ("GPL-2.0", ["GPL-2.0", "ISC"]),
+        "SSPL-1.0": ("NOASSERTION", ["NOASSERTION"]),
+        "MIT-0 AND LGPL-2.1-or-later.": ("LGPL-2.1", ["LGPL-2.1", "NOASSERTION"]),
+    }
+    files = {f"{n}.c": f"/* SPDX-License-Identifier: {tag}\nOR x" for n, tag in enumerate(expected)}
+    found = verdicts_on(spark, files | {"LICENSE": MIT})
+    assert [found[path] for path in files] == [(a, "header", b) for a, b in expected.values()]
+
+
+def test_a_borrowed_passage_does_not_name_a_licence_file(spark):
+    clause = min((wording for _, wording in TEMPLATES if "endorse" in wording), key=len)
+    exhibit = """The contents of this file are subject to the Mozilla Public License
+        Version 1.1 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at"""
+    terms, mention = prose(1, 600), "It may be released under the GNU General Public License 3."
+    found = verdicts_on(
+        spark,
+        {
+            "a/LICENSE": f"MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n{terms}\n\n{exhibit}",
+            "b/LICENSE": f"The Artistic License\n\n{terms}\n\n{clause.replace('Neither', 'Not')}",
+            "c/LICENSE": f"Mozilla Public License Version 2.0\n\n{terms}\n\n{mention}",
+            "d/LICENSE": f"{longest_wording('MIT')}\n\nBut only on these terms: {terms}",
+            "e/LICENSE": "Copyright (c) 2020 Some Body\n" * 99 + longest_wording("MIT"),
+            "e/old.c": exhibit,
+        },
+    )
+    unknown = "NOASSERTION"
+    mains = [main for _, (main, *_) in sorted(found.items())]
+    assert mains == [unknown, unknown, "MPL-2.0", unknown, "MIT", unknown]
+    assert found["a/LICENSE"][2] == [unknown] and found["d/LICENSE"][2] == ["MIT", unknown]
+
+
+def test_a_whole_table_equals_a_walk_up_its_folders(spark, medium_tables):
+    notices = {
+        APACHE: "Apache-2.0",
+        MIT: "MIT",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "All rights reserved.": RESERVED,
+    }
+    files, stated = [], {}
+    documents = queries.read_corpus_table(spark, medium_tables, "documents")
+    for n, text, source in documents.select("doc_id", "text", "source").collect():
+        own = {name for notice, name in notices.items() if notice in text}
+        name = f"LICENSE-{n}" if own - {RESERVED} and n % 5 < 2 else f"{n}.txt"
+        path = "/".join([str(n % 2), str(n % 3), str(n % 7)][: n % 4] + [name])
+        files.append((source, path, text))
+        stated[source, path] = own - {RESERVED} or own
+
+    def expected(source: str, path: str) -> tuple:
+        own, steps = stated[source, path], path.split("/")
+        if "LICENSE" in path or own - {RESERVED}:
+            return "license_file" if "LICENSE" in path else "header", sorted(own)
+        for depth in reversed(range(len(steps))):
+            start = "/".join([*steps[:depth], "LICENSE"])
+            if above := [stated[s, p] for s, p in stated if s == source and p.startswith(start)]:
+                return "inherited", sorted(set().union(*above))
+        return ("header", [RESERVED]) if own else (None, None)
+
+    rows = scan_licenses(frame(spark, files, FILE)).collect()
+    assert {row[:2]: (row.license_origin, row.all_licenses) for row in rows} == {
+        file: expected(*file) for file in stated
+    }
+    assert all(row.license in (row.all_licenses or [None]) for row in rows)
+
+
 def test_no_files_give_no_licences(spark):
     assert scan_licenses(frame(spark, [], FILE)).count() == 0
