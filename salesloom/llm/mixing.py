@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.llm.frames import Store, step_tables, unwrap, wrap
+from salesloom.llm.long_groups import split_by_length
 from salesloom.llm.text import words
 from salesloom.operators.joins import lookup
 from salesloom.operators.ordering import numbered
@@ -19,6 +20,8 @@ Weigher = Callable[[DataFrame], DataFrame]
 # Bits of the draw by which one pass narrows down where a source's last, partial epoch ends.
 RADIX_BITS = 8
 
+_COPIES = "epochs + IF(draw < cut OR draw = cut AND takes_cut, 1, 0)"
+
 
 def named_weights(weights: Mapping[str | None, float]) -> Weigher:
     """Weigh the sources by name; the others get no share."""
@@ -56,14 +59,16 @@ def plan_mix(
 
     The sources share ``total_share`` of all words by weight, but none gives more than
     ``max_epochs`` times its own. A source meets its target with whole epochs and then with whole
-    documents in an order drawn from ``seed`` and ``doc_id``, to within half a document.
+    documents in an order drawn from ``seed``, to within half a document.
 
     A null text has size 0, null sources form one source, and a null, negative or non-finite
-    weight is 0. Rows with the same ``doc_id``, or none, all count and are drawn together. If the
-    limits leave too little, every weighted source stops at its limit. No rows give an empty mix.
+    weight is 0. Every row is drawn by itself, even among rows of one ``doc_id``, none, or exact
+    copies, and partitioning changes nothing. A text of any length counts whole. If the limits
+    leave too little, every weighted source stops at its limit. No rows give an empty mix.
     """
     size = F.size(words(F.col("text"))).cast("long").alias("size")
-    sized = materialize(documents.select("doc_id", "source", size))
+    identified = materialize(documents.select("doc_id", "source", size, _identity()))
+    sized = _with_draws(identified, seed, identified)
     with step_tables(documents.sparkSession, "mix") as store:
         weighed = weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         usable = "IF(weight > 0 AND weight < double('inf'), double(weight), 0D) AS weight"
@@ -80,7 +85,7 @@ def plan_mix(
             "bigint(round(target)) % greatest(source_size, 1) AS rest",
         )
         partial = sources.narrowed(epochs.where("rest > 0").select("source", "rest"))
-        draws = sized.select("source", "size", F.expr(_draw(seed)).alias("draw"))
+        draws = sized.select("source", "size", "draw")
         cuts = _cuts(lookup(draws, partial, ["source"], "inner"), store)
         return Mix(documents, sized, measure(lookup(epochs.drop("rest"), cuts, ["source"])), seed)
 
@@ -109,27 +114,36 @@ class Mix:
     """A planned mix, as a report or as the documents themselves."""
 
     def __init__(self, documents: DataFrame, sized: DataFrame, plan: Measured, seed: int) -> None:
-        self._documents, self._sized, self._plan = documents, sized, plan
-        draw = _draw(seed)
-        self._copies = f"epochs + IF({draw} < cut OR {draw} = cut AND takes_cut, 1, 0)"
+        self._documents, self._sized, self._plan, self._seed = documents, sized, plan, seed
 
     def report(self) -> DataFrame:
         """Per document: its size and source, that source's target, the copies and words taken."""
         planned = lookup(self._sized, self._plan, ["source"])
-        return planned.withColumn("copies", F.expr(self._copies)).selectExpr(
+        return planned.withColumn("copies", F.expr(_COPIES)).selectExpr(
             "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies"
         )
 
     def documents(self) -> DataFrame:
         """Each document once per copy, with its ``epoch`` from 0 in place of any such column."""
-        wrapped = wrap(self._documents, doc_id=F.col("doc_id"), source=F.col("source"))
-        planned = lookup(wrapped, self._plan, ["source"], row_keys=self._sized)
-        copies = F.posexplode(F.array_repeat(F.lit(True), F.expr(self._copies).cast("int")))
+        wrapped = wrap(self._documents, identity=_identity(), source=F.col("source"))
+        drawn = _with_draws(wrapped, self._seed, self._sized, F.expr("xxhash64(string(row))"))
+        planned = lookup(drawn, self._plan, ["source"], row_keys=self._sized)
+        copies = F.posexplode(F.array_repeat(F.lit(True), F.expr(_COPIES).cast("int")))
         return unwrap(planned.select("row", copies.alias("epoch", "copy")), epoch=F.col("epoch"))
 
 
-def _draw(seed: int) -> str:
-    return f"xxhash64({int(seed)}L, doc_id)"
+def _identity() -> Column:
+    values = ("doc_id", "source", "text")
+    return F.xxhash64(*values, *map(F.isnull, values)).alias("identity")
+
+
+def _with_draws(rows: DataFrame, seed: int, identified: DataFrame, *order: Column) -> DataFrame:
+    """Add a ``draw`` from the ``identity`` and, where several rows share that, their number."""
+    singles, copies = split_by_length(rows, "identity", order, 1, identified)
+    placed = singles.selectExpr("*", "1L AS place")
+    if copies is not None:
+        placed = placed.unionByName(copies.drop("scope_size"))
+    return placed.withColumn("draw", F.expr(f"xxhash64({int(seed)}L, identity, place)"))
 
 
 def _cuts(draws: DataFrame, store: Store) -> Measured:

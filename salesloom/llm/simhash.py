@@ -52,7 +52,8 @@ def near_copy_groups(
     Returns the columns of ``fingerprint_documents``, one of the group's fingerprints as
     ``component``, and the group's smallest ``doc_id`` as ``component_id``. Every row comes back,
     repeats included. Ids link nothing, and ``component_id`` is null only where a group has no
-    other. Further columns are ignored, and no rows give no groups.
+    other. A text of any length is fingerprinted whole. Further columns are ignored, and no rows
+    give no groups.
     """
     printed = materialize(fingerprint_documents(documents, shingle_words))
     with step_tables(documents.sparkSession, "simhash") as store:

@@ -50,7 +50,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
 
     Every page comes back, repeats included, with its other columns unless an added one has their
     name. A URL that is null or has no host fits no rule, has no aliases and is allowed. Rules
-    without a host or a known action are ignored, and a null path fits every path.
+    without a host or a known action are ignored, and a null path fits every path. No URL is cut,
+    however long it is.
     """
     url = F.col("url")
     wrapped = wrap(pages, address=urls.address_of(url))
