@@ -138,11 +138,12 @@ def repair_conversations(
     said = (or_empty(F.col(name)).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").cast("long"), *said)
     short, long = split_by_length(rows, "conv_id", _ORDER, segment_rows)
-    alone = _shaped(short.selectExpr("*", "0L AS segment", "1L AS segments", "false AS seen"))
+    one_segment = ("0L AS segment", "1L AS segments", "false AS seen")
+    alone = _shaped(short.repartition("conv_id").selectExpr("*", *one_segment))
     whole = _repaired(alone.withColumns({"before": F.lit(SILENT), "after": F.lit(SILENT)}), lattice)
     if long is None:
         return Repairs(whole, whole.limit(0))
-    parts = materialize(_shaped(_in_segments(long, segment_rows)))
+    parts = materialize(_shaped(_in_segments(long, segment_rows).repartition("conv_id", "segment")))
     bordered = lookup(parts, _borders(parts, lattice), ["conv_id", "segment"])
     return Repairs(whole, _repaired(bordered, lattice))
 
@@ -166,7 +167,7 @@ def _in_segments(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _shaped(rows: DataFrame) -> DataFrame:
-    """One row per segment, with its ``rows`` in order and their ``shape``, after one shuffle."""
+    """One row per segment, with its ``rows`` in order and their ``shape``."""
     copy_no = F.row_number().over(Window.partitionBy(*_SEGMENT, "role", "text").orderBy("turn"))
     trimmed = F.rtrim("text", F.lit(_WHITE_SPACE))
     fault = (
@@ -174,7 +175,7 @@ def _shaped(rows: DataFrame) -> DataFrame:
         .when(F.col("seen") | (copy_no > 1), "duplicate")
         .when(~F.right(trimmed, F.lit(1)).isin(*".!?"), "truncated")
     )
-    judged = rows.repartition("conv_id", "segment").withColumn("fault", fault)
+    judged = rows.withColumn("fault", fault)
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "fault"))).alias("rows")
     ending = F.when(F.expr("segment = segments - 1"), END)
     shape = F.concat_ws("", F.transform("rows", _symbol), ending)

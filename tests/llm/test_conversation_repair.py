@@ -166,7 +166,7 @@ def test_the_texts_of_short_conversations_are_shuffled_once(spark, small_tables,
     turns = queries.read_corpus_table(spark, small_tables, "conversations")
     plan = plan_of(queries.repair_digests(repair_conversations(turns), turns), capsys)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert sum(bool(re.search("text#|rows#|steps#", each)) for each in shuffled) == 1
+    assert sum(bool(re.search("text#|rows#|buf#|steps#", each)) for each in shuffled) == 1
 
 
 def test_no_rows_give_no_repairs(spark):
