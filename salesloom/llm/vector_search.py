@@ -1,43 +1,61 @@
 """Exact top-k search by inner product, over a vector-approximation file.
 
-The file is a Parquet table of pages, each with a small approximation of its vectors and, in
-another column, the vectors themselves. A search has two phases:
-
-1. Blocks of queries scan the approximations alone. Each page reports, per query, its k highest
-   floors and its highest ceiling. The kth floor over all pages is a score that is surely reached.
-2. A query visits only the pages whose ceiling reaches that score, and reads their exact vectors
-   in order of their bounds until its kth result is certain.
-
-Both phases yield at most k rows per query and page, however many vectors tie.
+The file is a Parquet table of pages, each with a small approximation of its vectors and the
+vectors themselves. On a page, a query first scans the cells for bounds. Only if some vector may
+still beat its kth result does it read exact vectors, in order of their bounds, until none can.
+
+Pages are never shuffled. Queries are broadcast to them in waves of bounded size, and a wave takes
+the pages in rounds that grow eightfold. Each round knows the kth result of those before it, and
+reports only what beats that. As vectors are dealt to pages at random, that is about 7k rows per
+query and round, however many pages and tasks there are, and however many vectors tie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.batches import Batches, each_row
-from salesloom.llm.frames import LARGE_ROWS, step_tables
+from salesloom.llm.frames import LARGE_ROWS, Store, step_tables
 from salesloom.llm.va_cells import LONG, Cells, approximate, refine
-from salesloom.operators.joins import lookup, salted_join
 from salesloom.operators.ordering import leading
-from salesloom.sources.scratch import materialize, measure
+from salesloom.schemas import ddl
+from salesloom.session import map_concurrently
+from salesloom.sources.inputs import literal_rows, union_all
+from salesloom.sources.scratch import materialize
 
 CELL_BITS = 6
 
-# Components per page of vectors and per block of queries; both only shape the tasks.
+# Components per page of vectors and per wave of queries; both only shape the tasks.
 PAGE_VALUES = 1 << 20
-BLOCK_VALUES = 1 << 18
+WAVE_VALUES = 1 << 21
+
+# Each round ends at a page number with this many more bits.
+ROUND_BITS = 3
 
 _PAGE = "page long, dimensions long, ids binary, marks binary, cells binary, vectors binary"
-_QUERY = ("row_no", "vec_id", "vector")
+_FOUND = dict.fromkeys(("row_no", "query_id", "vec_id", "score"), "bigint")
 _OVERFLOW = "the score of query %s and vector %s does not fit 64 bits"
 
 
+class _Wave(NamedTuple):
+    """Some queries, each with the score and id of its kth result so far where it ``is_full``."""
+
+    row_nos: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+    is_full: np.ndarray
+    kth_scores: np.ndarray
+    kth_ids: np.ndarray
+
+
 def fixed_point(embedding: Column, scale: int) -> Column:
     """Each component x as floor(scale * x), or null where x is null or not finite.
 
@@ -78,13 +96,15 @@ def write_vector_file(
             content = dict(ids=ids, marks=marks, cells=cells, vectors=narrow.tobytes())
             return pa.Table.from_pylist([page | content])
 
-        page = _dealt(usable.count * dimensions, page_values)
+        page = _dealt(-(-usable.count * dimensions // page_values))
         pages = usable.rows.withColumn("page", page).groupBy("page").applyInArrow(make_page, _PAGE)
-        pages.write.options(**LARGE_ROWS).parquet(folder, compression="zstd")
+        in_rounds = pages.selectExpr("*", f"(length(bin(page)) - 1) div {ROUND_BITS} AS round")
+        writer = in_rounds.write.options(**LARGE_ROWS).partitionBy("round")
+        writer.parquet(folder, compression="zstd")
 
 
 def search_vector_file(
-    queries: DataFrame, folder: str, k: int, block_values: int = BLOCK_VALUES
+    queries: DataFrame, folder: str, k: int, wave_values: int = WAVE_VALUES
 ) -> DataFrame:
     """Each query's k highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -96,33 +116,16 @@ def search_vector_file(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    pages = spark.read.schema(_PAGE).parquet(folder)
+    pages = spark.read.schema(f"{_PAGE}, round int").parquet(folder)
+    dimensions, rounds = pages.agg(F.max("dimensions"), F.collect_set("round")).first()
+    by_round = [pages.where(F.col("round") == number) for number in sorted(rounds)]
+    width = dimensions or 1
     with step_tables(spark, "vector-search") as store:
-        usable = store(_usable(queries), F.sum(F.size("vector") + 1).alias("values"))
-        asked = usable.rows.withColumn("block", _dealt(usable.figures["values"] or 0, block_values))
-        blocks = measure(
-            asked.groupBy("block").agg(F.collect_list(F.struct(*_QUERY)).alias("queries")),
-            F.max("block").alias("last"),
-        )
-        every_block = F.expr(f"explode(sequence(0L, {blocks.figures['last'] or 0}L))")
-        approximations = pages.drop("vectors").withColumn("block", every_block)
-        scans = lookup(approximations, blocks, ["block"], "inner").mapInArrow(
-            partial(_scan, k), "row_no long, page long, ceiling double, floors array<double>"
-        )
-        visits = measure(
-            _hopeful_pages(store(scans).rows, k)
-            .join(asked, "row_no")
-            .groupBy("page", "block")
-            .agg(F.collect_list(F.struct(*_QUERY, "needed")).alias("queries"))
-        )
-        if visits.is_small:
-            visited = pages.join(F.broadcast(visits.rows), "page")
-        else:
-            visited = salted_join(visits.rows, pages, ["page"], "inner")
-        found = visited.mapInArrow(
-            partial(_visit, k), "row_no long, query_id long, vec_id long, score long"
-        )
-        best = leading(found, ["row_no"], [F.desc("score"), "vec_id"], k)
+        asked = store(_usable(queries).withColumn("vector", F.slice("vector", 1, width)))
+        count = max(1, -(-asked.count * (width + len(_Wave._fields)) // wave_values))
+        waves = (asked.rows.where(_dealt(count) == number) for number in range(count))
+        answer = partial(_answer, by_round, width, k, store)
+        best = union_all(map_concurrently(spark, answer, waves))
         overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
         checked = best.withColumn("score", F.coalesce("score", overflow))
         return materialize(checked.selectExpr("query_id", "place AS rank", "vec_id", "score"))
@@ -134,66 +137,70 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return whole.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def _dealt(values: int, per_group: int) -> Column:
+def _dealt(groups: int) -> Column:
     """A group number that spreads the rows evenly, whatever their ids and vectors."""
-    return F.pmod(F.xxhash64("row_no"), F.lit(max(1, -(-values // per_group))))
-
-
-def _hopeful_pages(scans: DataFrame, k: int) -> DataFrame:
-    """The pages that may hold one of a query's results, with the score ``needed`` for that."""
-    floors = scans.selectExpr("row_no", "explode(floors) AS floor")
-    needed = F.expr(f"IF(count(1) = {k}, min(floor), double('-inf')) AS needed")
-    certain = leading(floors, ["row_no"], [F.desc("floor")], k).groupBy("row_no").agg(needed)
-    return scans.join(certain, "row_no").where("ceiling >= needed").drop("ceiling", "floors")
-
-
-def _scan(k: int, batches: Batches) -> Batches:
-    for row in each_row(batches):
-        cells, query_ids, queries = _opened(row)
-        kept = min(k, len(cells.ids))
-        best_floors, best_ceilings = [], []
-        for floors, ceilings in cells.bounds(query_ids, queries):
-            best_floors += np.partition(floors, -kept, axis=1)[:, -kept:].tolist()
-            best_ceilings += ceilings.max(axis=1).tolist()
-        asked, page = row["queries"].values.field("row_no"), pa.repeat(row["page"], len(queries))
-        columns = [asked, page, pa.array(best_ceilings), pa.array(best_floors)]
-        yield pa.record_batch(columns, ["row_no", "page", "ceiling", "floors"])
-
-
-def _visit(k: int, batches: Batches) -> Batches:
-    for row in each_row(batches):
-        cells, query_ids, queries = _opened(row)
-        octets = np.frombuffer(row["vectors"].as_buffer(), np.uint8).reshape(len(cells.ids), -1)
-        vectors = octets.view(f"<i{octets.shape[1] // queries.shape[1]}")
-        asked = row["queries"].values
-        needed = asked.field("needed").to_numpy()
-        ceilings = (each for _, some in cells.bounds(query_ids, queries) for each in some)
-        results = []
-        for nth, ceiling in enumerate(ceilings):
-            places, scores = refine(queries[nth], ceiling, needed[nth], vectors, k)
-            best = np.lexsort((cells.ids[places], -scores))[:k]
-            ids, scores = cells.ids[places[best]], scores[best]
-            if len(best) and scores[0] > LONG.max:
-                raise OverflowError(_OVERFLOW % (query_ids[nth], ids[0]))
-            results.append([np.full(len(best), nth), ids, scores])
-        owners, ids, scores = map(np.concatenate, zip(*results))
-        # A score below the range goes on as null and ranks last: other pages may still beat it.
-        scores = pa.array(np.maximum(scores, LONG.min).astype(np.int64), mask=scores < LONG.min)
-        columns = [asked.field("row_no").take(owners), query_ids[owners], ids, scores]
-        yield pa.record_batch(columns, ["row_no", "query_id", "vec_id", "score"])
-
-
-def _opened(row: pa.StructScalar) -> tuple[Cells, np.ndarray, np.ndarray]:
-    """The cells of a page, and the ids and vectors of the queries that were joined to it."""
-    dimensions, asked = row["dimensions"].as_py(), row["queries"].values
-    ids = np.frombuffer(row["ids"].as_buffer(), "<i8")
-    cells = Cells(ids, dimensions, row["marks"].as_buffer(), row["cells"].as_buffer())
-    return cells, asked.field("vec_id").to_numpy(), _matrix(asked.field("vector"), dimensions)
+    return F.pmod(F.xxhash64("row_no"), F.lit(max(1, groups)))
+
+
+def _answer(
+    rounds: list[DataFrame], width: int, k: int, store: Store, queries: DataFrame
+) -> DataFrame:
+    """The k best of one wave of queries, with their ``place``."""
+    spark = queries.sparkSession
+    best = literal_rows(spark, [], _FOUND | {"place": "int"})
+    for pages in rounds:
+        kth = best.where(F.col("place") == k).selectExpr("row_no", "score", "vec_id AS kth_id")
+        known = queries.join(kth, "row_no", "left").withColumn("is_full", F.isnotnull("score"))
+        rows = known.fillna(0).toArrow()
+        wave = _Wave(
+            *(rows[name].to_numpy() for name in ("row_no", "vec_id")),
+            _matrix(rows["vector"].combine_chunks(), width),
+            *(rows[name].to_numpy() for name in ("is_full", "score", "kth_id")),
+        )
+        shared = spark.sparkContext.broadcast(wave)
+        found = pages.mapInArrow(partial(_search, shared, k), ddl(_FOUND))
+        contenders = found.unionByName(best.drop("place"))
+        best = store(leading(contenders, ["row_no"], [F.desc("score"), "vec_id"], k)).rows
+        shared.destroy()
+    return best
+
+
+def _search(shared: Broadcast, k: int, batches: Batches) -> Batches:
+    wave = shared.value
+    for page in each_row(batches):
+        if found := list(_improvements(wave, page, k)):
+            owners, ids, scores = map(np.concatenate, zip(*found))
+            # A score below the range goes on as null and ranks last: other pages may still beat it.
+            fitting = np.maximum(scores, LONG.min).astype(np.int64)
+            results = [ids, pa.array(fitting, mask=scores < LONG.min)]
+            yield pa.record_batch([wave.row_nos[owners], wave.ids[owners], *results], list(_FOUND))
+
+
+def _improvements(wave: _Wave, page: pa.StructScalar, k: int) -> Iterator[list[np.ndarray]]:
+    """Per query, its number and the ids and scores of at most k vectors that beat its kth."""
+    ids, width = np.frombuffer(page["ids"].as_buffer(), "<i8"), wave.vectors.shape[1]
+    cells = Cells(ids, width, page["marks"].as_buffer(), page["cells"].as_buffer())
+    octets = np.frombuffer(page["vectors"].as_buffer(), np.uint8).reshape(len(ids), -1)
+    vectors = octets.view(f"<i{octets.shape[1] // width}")
+    bars = np.where(wave.is_full, wave.kth_scores, -np.inf)
+    bounds = (pair for some in cells.bounds(wave.ids, wave.vectors) for pair in zip(*some))
+    for nth, (floors, ceilings) in enumerate(bounds):
+        if ceilings.max() < bars[nth]:
+            continue
+        assured = np.partition(floors, -k)[-k] if len(ids) >= k else -np.inf
+        places, scores = refine(wave.vectors[nth], ceilings, max(bars[nth], assured), vectors, k)
+        best = np.lexsort((ids[places], -scores))[:k]
+        found, scores = ids[places[best]], scores[best]
+        if len(best) and scores[0] > LONG.max:
+            raise OverflowError(_OVERFLOW % (wave.ids[nth], found[0]))
+        wins_tie = (scores == wave.kth_scores[nth]) & (found < wave.kth_ids[nth])
+        beats = ~wave.is_full[nth] | (scores > wave.kth_scores[nth]) | wins_tie
+        yield [np.full(beats.sum(), nth), found[beats], scores[beats]]
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows of one length; components beyond it would only ever meet zeros."""
+    """Vectors of at most so many components as the rows of a matrix, ending in zeros."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(dimensions, lengths.max())), "<i8")
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :dimensions]
+    matrix = np.zeros((len(vectors), dimensions), "<i8")
+    matrix[np.arange(dimensions) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix

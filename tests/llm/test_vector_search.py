@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salesloom.llm import queries, statements
+from salesloom.llm import queries, statements, vector_search
 from salesloom.llm.va_cells import Cells, approximate, refine
 from salesloom.llm.vector_search import fixed_point, search_vector_file, write_vector_file
 from tests.llm.support import duckdb_with, frame, with_clashes
@@ -36,8 +36,8 @@ def best_by_scoring_all(rows: list[tuple], k: int) -> list[tuple]:
 
 def searched(spark, folder, rows: list[tuple], k: int) -> list[tuple]:
     vectors = with_clashes(frame(spark, rows, VECTOR), "row_no", "page", "block")
-    write_vector_file(vectors, f"{folder}/index", bits=3, page_values=400)
-    return tuples(search_vector_file(vectors, f"{folder}/index", k, block_values=900))
+    write_vector_file(vectors, f"{folder}/index", bits=3, page_values=100)
+    return tuples(search_vector_file(vectors, f"{folder}/index", k, wave_values=2000))
 
 
 @settings(deadline=None, database=None)
@@ -67,6 +67,23 @@ def test_ties_copies_and_odd_vectors_equal_scoring_everything(spark, tmp_path, e
     assert searched(spark, tmp_path, rows + unusable, 5) == best_by_scoring_all(rows, 5)
 
 
+def test_rounds_report_few_rows_however_many_pages_hold_copies(spark, tmp_path, monkeypatch):
+    reported, leading = [], vector_search.leading
+
+    def counting(contenders, *arguments):
+        reported.append(contenders.count())
+        return leading(contenders, *arguments)
+
+    component = "IF(id % 3 = 0, 99L, pmod(xxhash64(id, n), 199) - 99)"
+    vector = f"transform(sequence(1, 4), n -> {component}) AS vector"
+    vectors = spark.range(15_000).selectExpr("id AS vec_id", vector)
+    write_vector_file(vectors, f"{tmp_path}/index", page_values=120)
+    monkeypatch.setattr(vector_search, "leading", counting)
+    found = search_vector_file(vectors.where("vec_id < 30"), f"{tmp_path}/index", 3)
+    assert tuples(found.where("query_id = 3"), "rank", "vec_id") == [(1, 0), (2, 6), (3, 9)]
+    assert len(reported) == 3 and max(reported) < 30 * 3 * 25
+
+
 def test_long_vectors_are_found_and_answered(spark, tmp_path):
     rows = [(1, [2**40, 1, 0, 0]), (2, [3, 4, 0, 0]), (3, [-2, 5, 0, 0]), (4, [0, 0, 1, 1])]
     rows += [(5, [0, 0, 2**63 - 1, 0]), (6, [0, 0, 0, -(2**63)])]
