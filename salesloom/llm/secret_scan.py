@@ -22,6 +22,9 @@ from salesloom.sources.table import Table
 
 REDACTED = "[REDACTED]"
 
+# The blobs with findings are marked in this many of Spark's bitmaps, 8 MB together.
+BITMAPS, BITMAP_BITS = 2048, 32768
+
 _ENTRY = {
     "blob_id": "string",
     "rule_versions": "array<string>",
@@ -85,7 +88,8 @@ def scan_secrets(
 
     A secret has a ``kind`` and a span of code points from ``start`` to the exclusive ``end``.
     Every row comes back, repeats included, with its other columns, such as path and revision,
-    unless an added one has their name. A null text is an empty one and has no secrets.
+    unless an added one has their name. A null text is an empty one and has no secrets. A text of
+    any length is scanned whole.
     """
     addressed = wrap(versions, blob_id=blob_id(F.col("text")))
     places = materialize(unwrap(addressed, blob_id=F.col("blob_id")).drop("text"))
@@ -100,16 +104,37 @@ def redact_secrets(
     """Scan as ``scan_secrets`` does, and add ``clean_text``, in which the secrets are blanked out.
 
     Secrets that touch or overlap become one mark. A text without any, or null, stays as it is.
+    Texts are shuffled once to be scanned; only those that may have findings move a second time.
     """
     addressed = wrap(versions, blob_id=blob_id(F.col("text")))
     blobs = materialize(addressed.select("blob_id"))
     ledger.update(versions, blobs, rules)
-    found = lookup(addressed, ledger.findings(rules), ["blob_id"], row_keys=blobs)
+    found = _with_findings(addressed, ledger.findings(rules), blobs)
     text, secrets = F.col("row.text"), F.col("secrets")
     redacted = F.array_join(excerpts(text, _gaps(secrets, F.length(text))), REDACTED)
     return unwrap(found, clean_text=F.when(secrets.isNull(), text).otherwise(redacted))
 
 
+def _with_findings(rows: DataFrame, findings: DataFrame, blobs: DataFrame) -> DataFrame:
+    """A left join that leaves rows in place if a bitmap of fixed size shows them to be clean."""
+    found = measure(findings)
+    if found.is_small:
+        return lookup(rows, found, ["blob_id"])
+    number = F.expr(f"pmod(xxhash64(blob_id), {BITMAPS})")
+    bit = f"pmod(shiftright(xxhash64(blob_id), 32), {BITMAP_BITS})"
+    marks = found.rows.groupBy(number.alias("bitmap_no"))
+    bitmaps = F.broadcast(materialize(marks.agg(F.expr(f"bitmap_construct_agg({bit}) AS bitmap"))))
+    octet = f"int(conv(hex(substring(bitmap, {bit} div 8 + 1, 1)), 16, 10))"
+    is_marked = F.expr(f"getbit({octet}, {bit} % 8) <=> 1")
+
+    def those(all_rows: DataFrame, condition: Column) -> DataFrame:
+        tested = all_rows.withColumn("bitmap_no", number).join(bitmaps, "bitmap_no", "left")
+        return tested.where(condition).select(*all_rows.columns)
+
+    suspects = lookup(those(rows, is_marked), found, ["blob_id"], row_keys=those(blobs, is_marked))
+    return suspects.unionByName(those(rows, ~is_marked), allowMissingColumns=True)
+
+
 def _versions(rules: Sequence[SecretRule]) -> Column:
     return F.lit([rule.version for rule in rules]).cast("array<string>")
 

@@ -11,6 +11,7 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.llm import queries
 from salesloom.llm.secret_rules import BASE_RULES, DEFAULT_RULES
@@ -79,7 +80,7 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
     assert scan(history, edited) == scan(history, BASE_RULES) == 3 * 3 + 3
 
 
-def test_redaction_merges_spans_that_touch_or_overlap(spark, ledger):
+def test_redaction_merges_spans_that_touch_or_overlap(spark, ledger, either_size):
     cases = {
         None: None,
         "nothing here": "nothing here",
@@ -93,6 +94,15 @@ def test_redaction_merges_spans_that_touch_or_overlap(spark, ledger):
     assert dict(rows.select("text", "clean_text").collect()) == cases
 
 
+def test_among_many_findings_only_their_rows_are_shuffled_again(spark, ledger, as_if_large):
+    text = f"id || IF(id % 10 = 0, ' {HEX}', '') AS text"
+    versions = spark.range(5000, numPartitions=1).selectExpr("id", text)
+    rows = redact_secrets(versions, ledger).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, f"{n} [REDACTED]" if n % 10 == 0 else str(n)) for n in range(5000)]
+    assert sorted((row.id, row.clean_text) for row in rows) == expected
+    assert len({row.task for row in rows if row.id % 10}) == 1
+
+
 def test_no_versions_give_no_findings(spark, ledger):
     assert scan_secrets(frame(spark, [], VERSION), ledger).count() == 0
 
