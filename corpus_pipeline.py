@@ -7,6 +7,8 @@ whole, and gives an empty table for an empty one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from salesloom.llm.packing import pack_documents
 from salesloom.llm.quality import judge_quality
 from salesloom.llm.secret_scan import BlobLedger, redact_secrets
 from salesloom.llm.simhash import drop_near_copies
-from salesloom.sources.scratch import as_table, new_folder
+from salesloom.sources.commit_log import Change, CommitLog, Part
+from salesloom.sources.files import Files
+from salesloom.sources.scratch import new_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, under their own ids, so that each source has its weight.
 
-    Null sources form one source, a null text has no words, and rows of one id are drawn together.
+    Null sources form one source, a null text has no words, and every row is drawn by itself.
     """
     wrapped = wrap(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     return unwrap(queries.training_mix(wrapped).documents())
@@ -71,13 +75,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, writing each result to the shared folder."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    folder = new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = as_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's ``documents``, writing each result as Parquet.
+
+    Results go to ``work_folder``, by default a new one in the shared folder. Started again with
+    the same one and the same input, the pipeline goes on after its last finished stage. Once a
+    stage is finished, the result before it is removed if this process wrote it.
+    """
+    folder = work_folder or new_folder(spark, "corpus")
+    files = Files(spark, folder)
+    log = CommitLog(files, f"{folder}/_log")
+    source = hashlib.sha256(sf_dir.encode()).hexdigest()[:16]
+    steps, done = [f"{name}-{source}" for name, _ in STAGES], log.state().batches
+    if done != steps[: len(done)]:
+        raise ValueError(f"{folder} holds the results of other stages or another input")
+
+    def latest() -> DataFrame:
+        if parts := log.state().parts:
+            return spark.read.parquet(f"{folder}/{parts[0].folder}")
+        return queries.read_corpus_table(spark, sf_dir, "documents")
+
+    for (name, stage), step in list(zip(STAGES, steps))[len(done) :]:
+        spent = [part.folder for part in log.state().parts]
+        target = files.new_folder(f"{folder}/{name}-")
+        stage(spark, latest(), sf_dir).write.parquet(target, compression="zstd")
+        result = Part(target.removeprefix(f"{folder}/"))
+        log.commit(Change(name, added=[result], dropped=spent, claimed=[step]))
+        for earlier in spent:
+            files.remove_own(f"{folder}/{earlier}")
+    return latest()
 
 
 def _text_apart(docs: DataFrame) -> DataFrame:
