@@ -87,3 +87,28 @@ def test_later_stages_take_rows_that_the_first_would_drop(spark, name, expected)
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str):
+        def work(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["a", "b", "c"]:
+                raise ConnectionError("made-up crash")
+            return docs.selectExpr(f"text || '{name}' AS text")
+
+        return name, work
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abcd")))
+    corpus(spark, [(1, ">", None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    folders = str(tmp_path), f"{tmp_path}/work"
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, *folders)
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, *folders).collect() == [(">abcd",)]
+    assert started == list("abccd")
+    assert {file.parent.name[0] for file in (tmp_path / "work").rglob("*.parquet")} == {"d"}
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run(spark, "elsewhere", folders[1])
