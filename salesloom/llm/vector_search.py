@@ -157,7 +157,8 @@ def _answer(
             _matrix(rows["vector"].combine_chunks(), width),
             *(rows[name].to_numpy() for name in ("is_full", "score", "kth_id")),
         )
-        shared = spark.sparkContext.broadcast(wave)
+        # A broadcast carries no code with it, so it holds a plain tuple.
+        shared = spark.sparkContext.broadcast(tuple(wave))
         found = pages.mapInArrow(partial(_search, shared, k), ddl(_FOUND))
         contenders = found.unionByName(best.drop("place"))
         best = store(leading(contenders, ["row_no"], [F.desc("score"), "vec_id"], k)).rows
@@ -166,7 +167,7 @@ def _answer(
 
 
 def _search(shared: Broadcast, k: int, batches: Batches) -> Batches:
-    wave = shared.value
+    wave = _Wave(*shared.value)
     for page in each_row(batches):
         if found := list(_improvements(wave, page, k)):
             owners, ids, scores = map(np.concatenate, zip(*found))
