@@ -143,7 +143,8 @@ def repair_conversations(
     whole = _repaired(alone.withColumns({"before": F.lit(SILENT), "after": F.lit(SILENT)}), lattice)
     if long is None:
         return Repairs(whole, whole.limit(0))
-    parts = materialize(_shaped(_in_segments(long, segment_rows).repartition("conv_id", "segment")))
+    spread = _in_segments(long, segment_rows).repartition("conv_id", "segment")
+    parts = materialize(_shaped(spread))
     bordered = lookup(parts, _borders(parts, lattice), ["conv_id", "segment"])
     return Repairs(whole, _repaired(bordered, lattice))
 
@@ -172,11 +173,11 @@ def _shaped(rows: DataFrame) -> DataFrame:
     trimmed = F.rtrim("text", F.lit(_WHITE_SPACE))
     fault = (
         F.when(trimmed == "", "blank")
-        .when(F.col("seen") | (copy_no > 1), "duplicate")
+        .when(F.expr("seen OR copy_no > 1"), "duplicate")
         .when(~F.right(trimmed, F.lit(1)).isin(*".!?"), "truncated")
     )
-    judged = rows.withColumn("fault", fault)
-    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "fault"))).alias("rows")
+    judged = rows.withColumn("copy_no", copy_no).withColumn("fault", fault)
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "copy_no", "fault"))).alias("rows")
     ending = F.when(F.expr("segment = segments - 1"), END)
     shape = F.concat_ws("", F.transform("rows", _symbol), ending)
     return judged.groupBy(*_SEGMENT).agg(in_order).withColumn("shape", shape)

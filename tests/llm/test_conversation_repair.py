@@ -150,6 +150,7 @@ def test_odd_rows_and_a_dominant_conversation(spark, either_size, segment_rows):
     given = [row(draw.choice([None, *range(80)]), 8) for _ in range(400)]
     given += [row(100, 150) for _ in range(200)] + [(101, None, "user", "Again.")] * 9
     given += [(102, 0, "user", prose(1, 300_000)), *[(103, 0, "user", None)] * 9]
+    given += [(104, 0, "user", "Why?"), *[(104, 1, "assistant", "cut and repeated")] * 2]
     turns = with_clashes(frame(spark, given, TURN), "segment", "fault", "seen", "count")
     listed = turns.select("conv_id").union(spark.range(999, 1000))
     assert_repaired(turns, listed, segment_rows=segment_rows)
