@@ -52,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     run = BatchRun(warehouse, options.input, options.date)
-    for stage, outcome in run.execute(options.publish).items():
+    for stage, outcome in run.execute(options.publish, one_by_one=options.one_by_one).items():
         print(f"{stage}: {outcome}")
 
 
@@ -122,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         default=PUBLISH_STAGES,
         help="publish nothing yet",
     )
+    run.add_argument("--one-by-one", action="store_true", help="run no stage beside another")
     run.set_defaults(command=_run)
 
     request = commands.add_parser("request", parents=[shared], help="print pages as JSON lines")

@@ -7,13 +7,15 @@ import datetime as dt
 import io
 import json
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from salesloom import Warehouse, cli
-from salesloom.plans import maintenance
-from salesloom.plans.batch_run import LOAD_STAGES, BatchRun, StageFailed
+from salesloom.plans import batch_run, maintenance
+from salesloom.plans.batch_run import LOAD_STAGES, LOAD_STEPS, PUBLISH_STAGES, BatchRun, StageFailed
 from salesloom.plans.chart_publish import publish_segments
 from salesloom.plans.intake import land_sheets, take_uploads, waiting_uploads
 from salesloom.plans.master_refresh import exported_address_errors
@@ -94,7 +96,8 @@ def loaded(spark, inbox, tmp_path_factory) -> Warehouse:
                 break
             except StageFailed as failure:
                 assert isinstance(failure.__cause__, ConnectionError)
-                failed_stages.add(failure.stage)
+                assert all(isinstance(error, ConnectionError) for error in failure.errors.values())
+                failed_stages.update(failure.errors)
     assert failed_stages == set(STAGES)
     return warehouse
 
@@ -172,6 +175,58 @@ def test_a_run_waits_for_an_earlier_one_that_holds_unloaded_files(warehouse, inb
     assert str(FRIDAY) in str(failure.value.__cause__)
 
 
+def test_it_also_waits_if_only_the_other_channel_was_loaded(warehouse, inbox, monkeypatch):
+    def crash(*_) -> None:
+        raise ConnectionError("made-up crash")
+
+    monkeypatch.setattr(batch_run, "refresh_master", lambda *_: None)
+    monkeypatch.setattr(batch_run, "load_sales", crash)
+    with pytest.raises(StageFailed, match="failed in direct_sales$"):
+        BatchRun(warehouse, inbox, FRIDAY).execute()
+    recorded = tuples(warehouse.table("run_progress").read(), "stage")
+    assert recorded == [("customer_master",), ("distributor_sales",), ("intake",)]
+    with pytest.raises(StageFailed) as failure:
+        BatchRun(warehouse, inbox, NEXT_FRIDAY).execute()
+    assert str(FRIDAY) in str(failure.value.errors["intake"])
+
+
+def test_stages_of_a_step_overlap_and_only_failed_ones_run_again(warehouse, inbox, monkeypatch):
+    steps, failing, started = (*LOAD_STEPS, PUBLISH_STAGES), ["web_presets", "segmentation"], []
+    meetings = {step: Barrier(len(step), timeout=60) for step in steps}
+
+    def work(step: tuple[str, ...], stage: str, _: BatchRun) -> str:
+        started.append(stage)
+        if started.count(stage) == 1:
+            meetings[step].wait()
+            if stage in failing:
+                raise ConnectionError("made-up crash")
+        return "done"
+
+    stages = {stage: partial(work, step, stage) for step in steps for stage in step}
+    monkeypatch.setattr(batch_run, "_WORK", stages)
+    with pytest.raises(StageFailed, match="failed in web_presets and segmentation$"):
+        BatchRun(warehouse, inbox, FRIDAY).execute()
+    assert BatchRun(warehouse, inbox, FRIDAY).execute() == dict.fromkeys(stages, "done")
+    order = iter(started)
+    for step in (*steps, failing):
+        assert {next(order) for _ in step} == set(step)
+    assert not list(order)
+
+
+def test_one_by_one_no_stage_starts_after_a_failed_one(warehouse, inbox, monkeypatch):
+    worked = []
+
+    def stop_after_direct_sales(stage: str) -> None:
+        worked.append(stage)
+        if stage == "direct_sales":
+            raise ConnectionError("made-up crash")
+
+    monkeypatch.setattr(batch_run, "_WORK", dict.fromkeys(LOAD_STAGES, lambda _: "done"))
+    with pytest.raises(StageFailed):
+        BatchRun(warehouse, inbox, FRIDAY).execute((), stop_after_direct_sales, one_by_one=True)
+    assert worked == ["intake", "customer_master", "direct_sales"]
+
+
 def test_a_second_backfill_changes_nothing(spark, odd_tables, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), odd_tables)
     assert maintenance.backfill_geography(warehouse, "direct").count() > 0
