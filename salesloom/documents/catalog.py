@@ -45,10 +45,14 @@ _SLICES = """flatten(flatten(from_json(json_file,
     ).output.sku_level).data).series_total_amount_million"""
 
 
+def _total(amounts: str) -> str:
+    """Most amounts are zeros that fill gaps, and removing them is quicker than adding them."""
+    return f"aggregate(array_remove({amounts}, 0D), 0D, (total, amount) -> total + amount)"
+
+
 def _vectors(key: str) -> str:
     companies = f"from_json(json_file, '{key} array<struct<{_DATASETS}>>').{key}"
-    total = "aggregate(vector, 0D, (total, amount) -> total + amount)"
-    return f"transform(flatten({companies}.datasets).data, vector -> {total})"
+    return f"transform(flatten({companies}.datasets).data, vector -> {_total('vector')})"
 
 
 def _segment_sales(clusters: str) -> str:
@@ -164,8 +168,7 @@ def with_page_totals(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("*", parsed).selectExpr(
         *pages.columns,
         "array_size(amounts) AS record_count",
-        "CAST(aggregate(amounts, 0D, (sum, amount) -> sum + amount) AS DECIMAL(24, 2))"
-        " AS total_million",
+        f"CAST({_total('amounts')} AS DECIMAL(24, 2)) AS total_million",
     )
 
 

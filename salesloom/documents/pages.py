@@ -52,8 +52,14 @@ class Pager:
 
 
 def grouped(entries: Column, field: str) -> Column:
-    """The entries of a page as one array for each value of a field, in order of appearance."""
-    return F.transform(
-        F.array_distinct(entries[field]),
-        lambda value: F.filter(entries, lambda entry: entry[field] == value),
-    )
+    """The entries of a page, which are ordered by a field, as one array for each of its values."""
+
+    def start(entry: Column, index: Column) -> Column:
+        is_new = ~entry[field].eqNullSafe(F.get(entries, index - 1)[field])
+        return F.when((index == 0) | is_new, index)
+
+    def run(first: Column, stop: Column) -> Column:
+        return F.slice(entries, first + 1, F.coalesce(stop, F.size(entries)) - first)
+
+    starts = F.array_compact(F.transform(entries, start))
+    return F.zip_with(starts, F.slice(starts, 2, F.size(entries)), run)

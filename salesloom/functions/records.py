@@ -33,13 +33,17 @@ def list_in_order(order: Column | str, value: Column) -> Column:
     return F.array_sort(items, compare)["value"]
 
 
-def collected(rows: DataFrame, keys: Sequence[str], *lists: Column) -> DataFrame:
-    """Group rows by ``keys`` for aggregates that build lists.
+def collected(
+    rows: DataFrame, keys: Sequence[str], *lists: Column, inner: Sequence[str] = ()
+) -> DataFrame:
+    """Group rows by ``keys``, and within those by ``inner``, for aggregates that build lists.
 
     Spark sorts the rows for those, and quickly only by the first key. Ours start with a scope that
-    many rows share, so a hash of them all goes before it.
+    many rows share, so a hash of them all goes before it. The ``inner`` keys stay out of that hash,
+    so that every level of a nested list finds the rows in its order already.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*lists).drop("_hash")
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys, *inner)
+    return groups.agg(*lists).drop("_hash")
 
 
 def json_text(value: Column) -> Column:
@@ -54,5 +58,10 @@ def json_object(**fields: Column | str) -> Column:
 
 def merge_objects(*objects: Column) -> Column:
     """One JSON object with the members of several, for layouts that use data values as keys."""
-    members = F.transform(F.array(*objects), lambda text: F.substring(text, 2, F.length(text) - 2))
+
+    def without_braces(text: Column) -> Column:
+        # Cutting by bytes spares counting the characters of a long text.
+        return F.substring(text.cast("binary"), 2, F.octet_length(text) - 2).cast("string")
+
+    members = F.transform(F.array(*objects), without_braces)
     return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.documents.pages import grouped
 from salesloom.functions import cells, dates, numbers, products, text
 from salesloom.functions.colors import lighten
 from salesloom.functions.records import merge_objects
@@ -105,3 +106,18 @@ def test_lighten_pads_and_stops_at_white(maps):
 def test_merge_objects_skips_empty_ones(maps):
     merged = merge_objects(F.lit('{"a":{}}'), F.col("x"))
     maps(merged, {"{}": '{"a":{}}', '{"b":"}"}': '{"a":{},"b":"}"}'})
+
+
+def test_merge_objects_keeps_characters_of_several_bytes(maps):
+    maps(merge_objects(F.col("x"), F.lit('{"é":1}')), {'{"😀":"ß"}': '{"😀":"ß","é":1}'})
+
+
+def test_entries_are_grouped_into_their_runs(maps):
+    entries = F.expr("transform(from_json(x, 'array<string>'), (city, at) -> struct(city, at))")
+    runs = {
+        "[]": [],
+        '["a"]': [[0]],
+        '["a", "b"]': [[0], [1]],
+        '[null, null, "a", "b", "b", "b"]': [[0, 1], [2], [3, 4, 5]],
+    }
+    maps(F.transform(grouped(entries, "city"), lambda run: run["at"]), runs)
