@@ -14,7 +14,7 @@ from salesloom.charts.palette import product_palette
 from salesloom.charts.windows import DateWindow, in_any, per_window
 from salesloom.functions import labels
 from salesloom.functions.dates import month_start, week_start
-from salesloom.functions.numbers import exact_sum, nan_to_null, rounded_sum
+from salesloom.functions.numbers import exact_sum, nan_to_null, rounded, rounded_sum
 from salesloom.functions.text import strip
 from salesloom.settings import CHANNELS, DEFAULTS, Settings
 from salesloom.sources.scratch import Measured, materialize, measure
@@ -48,17 +48,22 @@ class ChartData:
     ``scope`` at once, so channels and date ranges share one pass over the sales. ``is_small`` says
     that each scope's lines were measured to fit one task, and lie in one partition. The palette
     and the axes come from the ``outline``, if there is one: the same sales at another level of
-    detail, which several charts share.
+    detail, which several charts share. Where a ``grain`` is known, no two lines of a scope agree in
+    all of those details.
     """
 
     lines: DataFrame
     scope: tuple[str, ...] = ("channel",)
     is_small: bool = False
     outline: ChartData | None = None
+    grain: frozenset[str] | None = None
     _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def totals(self, *details: str) -> DataFrame:
         """Rounded cartons and revenue per scope and ``details``."""
+        if self.grain == set(details):
+            sums = (rounded(name).alias(name) for name in MEASURES)
+            return self.lines.select(*self.scope, *details, *sums)
         return self.lines.groupBy(*self.scope, *details).agg(*map(rounded_sum, MEASURES))
 
     def together(self, *labels: str) -> ChartData:
@@ -85,7 +90,8 @@ class ChartData:
         """The same sales, told apart by only some of their details."""
         keys, sums = [*self.scope, *labelled(details)], map(exact_sum, SUMS)
         earliest = F.expr("min(invoice_date) AS invoice_date")
-        return replace(self, lines=self.lines.groupBy(*keys).agg(earliest, *sums), outline=self)
+        lines = self.lines.groupBy(*keys).agg(earliest, *sums)
+        return replace(self, lines=lines, outline=self, grain=frozenset(details))
 
     @property
     def palette(self) -> Measured:

@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from salesloom.charts.lines import chart_data
+from salesloom.charts.lines import PRODUCT, chart_data
+from salesloom.charts.ranges import RangeSales
 from salesloom.charts.windows import DateWindow
 from salesloom.operators.addresses import resolve
 from salesloom.queries import charts, history
@@ -51,6 +52,28 @@ def test_company_charts_shuffle_the_condensed_sales_once(spark, small_tables, pl
     assert shuffles(plan_of(query(spark, small_tables))) == 1
 
 
+def test_totals_at_the_stored_grain_are_not_summed_again(spark, odd_tables, plan_of):
+    details = ("company", *PRODUCT)
+    daily = chart_data(read_sales(spark, odd_tables), (*details, "day"))
+    summed = daily.coarser(details).stored()
+    assert "Aggregate" not in plan_of(summed.totals(*details))
+    for wanted in (details, ("company",)):
+        assert tuples(summed.totals(*wanted)) == tuples(daily.totals(*wanted))
+
+
+def test_a_companys_ranges_are_summed_after_one_shuffle_of_its_days(spark, odd_tables, plan_of):
+    daily = chart_data(read_sales(spark, odd_tables), ("company", *PRODUCT, "day")).stored()
+    ranges = spark.range(5).selectExpr(
+        "'direct' AS channel",
+        "string(id) AS dt_range",
+        "DATE '2021-01-01' AS first_day",
+        "date_add(DATE '2021-01-20', int(id)) AS last_day",
+    )
+    sales = RangeSales(daily.lines, ranges, are_light=False, weight=10**9)
+    totals = sales.family(["company"], is_shared=False).totals("company")
+    assert shuffles(plan_of(totals)) == 1
+
+
 def test_the_best_companies_are_trimmed_before_the_shuffle(spark, small_tables, plan_of):
     plan = plan_of(charts.top_companies_by_preset(spark, small_tables))
     assert "row_number(), 10, Partial" in plan
