@@ -118,25 +118,40 @@ class _Totals:
         return self._before[block.stop] - self._before[block.first]
 
 
-def _eligible(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarray:
-    """The lines outside all furniture and, where the page declares its article, inside that.
+def _holding(blocks: Sequence[Block], *tags: str) -> list[bool]:
+    """For each block, whether it has one of some tags or holds a block that has."""
+    holds = [block.tag in tags for block in blocks]
+    for number in range(len(blocks) - 1, 0, -1):
+        holds[blocks[number].parent] |= holds[number]
+    return holds
+
 
-    What holds a headline or the main element, and most of the page's prose, is no furniture
-    whatever its name: some pages lie wholly in a form, and some never close their menu.
+def _unfurnished(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarray:
+    """The lines outside all furniture.
+
+    Some pages lie wholly in a form, and some never close their menu. So a block is in doubt if it
+    holds a headline or the main element, or is a form around an article. It is no furniture if it
+    has most of the prose that the undoubted furniture leaves, however long the comments may be.
     """
-    tags = [blocks[line.block].tag for line in lines]
-    is_headline = np.array([tag == "h1" for tag in tags], bool)
-    prose = _Totals(line.prose * (tag not in HEADINGS) for line, tag in zip(lines, tags))
-    has_landmark = [block.tag in ("h1", "main") for block in blocks]
-    for number in range(len(blocks) - 1, 0, -1):
-        has_landmark[blocks[number].parent] |= has_landmark[number]
-    furniture = (
-        block
-        for block, is_landmark in zip(blocks, has_landmark)
-        if block.is_furniture and not (is_landmark and 2 * prose[block] > prose[blocks[0]])
-    )
-    free = ~_spanned(len(lines), furniture)
+    certain, doubted = [], []
+    holdings = zip(blocks, _holding(blocks, "h1", "main"), _holding(blocks, "article"))
+    for block, has_landmark, has_article in holdings:
+        if block.is_furniture:
+            is_doubted = has_landmark or (has_article and block.tag == "form")
+            (doubted if is_doubted else certain).append(block)
+    left = ~_spanned(len(lines), certain)
+    if not doubted:
+        return left
+    running_text = [line.prose * (blocks[line.block].tag not in HEADINGS) for line in lines]
+    prose = _Totals(left * running_text)
+    minor = (block for block in doubted if 2 * prose[block] <= prose[blocks[0]])
+    return left & ~_spanned(len(lines), minor)
 
+
+def _eligible(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarray:
+    """The lines outside all furniture and, where the page declares its article, inside that."""
+    free = _unfurnished(lines, blocks)
+    is_headline = np.array([blocks[line.block].tag == "h1" for line in lines], bool)
     free_lines, headlines = _Totals(free), _Totals(free & is_headline)
     articles = [block for block in blocks if block.tag == "article" and free_lines[block]]
     declared = (
@@ -162,9 +177,13 @@ def _article(
     place = np.cumsum([0, *eligible]).tolist()
     titles = (block for block in blocks if block.tag == "h1")
     headlines = {place[h.first]: h for h in titles if place[h.first] < place[h.stop]}
+    headings = {block.first for block in blocks if block.tag in HEADINGS}
 
     def headline_of(block: Block) -> Block | None:
-        return headlines.get(place[block.first]) or headlines.get(place[block.first] - 1)
+        """A linked headline before a block with a heading of its own is the site's name."""
+        before = headlines.get(place[block.first] - 1)
+        is_site_name = before and _is_link(lines[before.first]) and block.first in headings
+        return headlines.get(place[block.first]) or (None if is_site_name else before)
 
     def score(number: int) -> float:
         is_headed = headline_of(blocks[number]) and blocks[number].tag not in ("", "html", "body")

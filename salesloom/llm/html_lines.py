@@ -7,7 +7,7 @@ was wrapped or minified. No tree is built: a block only remembers which lines it
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -50,10 +50,22 @@ _FURNITURE_WORDS = _names(
     " navigation newsletter notice pager pagination popup promo related replies reply respond"
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
 )
+# Authors also run such a word together with a place or a shape, as in 'topmenu' and 'commentbox'.
+_PLACES = _names("bottom left main right site top")
+_SHAPES = _names(
+    "area banner bar block box container form links list menu notice section slot unit wrap wrapper"
+)
+# With one of these, a name such as 'entry-header' means the article's own header.
+_ARTICLE_WORDS = _names("article entry post story")
 # A name with one of these describes a state or a topic, as 'has-sidebar' and 'tag-cookies' do.
 _QUALIFIERS = _names("category has no tag with without")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FURNITURE_WORD = re.compile(
+    "(?:{})?({})(?:{})?".format(
+        *("|".join(sorted(words)) for words in (_PLACES, _FURNITURE_WORDS, _SHAPES))
+    )
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
@@ -87,13 +99,19 @@ class Line(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An element that has not ended, with what it passes on to the text inside it."""
+    """An element that has not ended, with what it passes on to the text inside it.
+
+    ``within`` is the nearest 'article' or 'main' around that text, and ``header`` the block of the
+    main element's header, if the text lies in one.
+    """
 
     tag: str
     block: int
     is_block: bool = False
     is_mute: bool = False
     is_link: bool = False
+    within: str = ""
+    header: int = 0
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
@@ -110,7 +128,8 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.blocks = [Block("", "", 0, False, 0)]
-        self._open, self._depths = [_Open("", 0, is_block=True)], Counter()
+        self._open = [_Open("", 0, is_block=True)]
+        self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._texts: list[str] = []
         self._linked: list[str] = []
         self._tags = 0
@@ -125,7 +144,10 @@ class _LineReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += tag not in _VOID_TAGS
-        self._close(tag)
+        if self._is_in_reach(tag):
+            self._close(tag)
+        elif tag in ("br", "p") and not self._open[-1].is_mute:
+            self._end_line()
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
@@ -146,32 +168,47 @@ class _LineReader(HTMLParser):
     def _push(self, tag: str, attrs: dict[str, str]) -> None:
         outer = self._open[-1]
         is_mute = outer.is_mute or tag in _MUTE_TAGS or _is_hidden(tag, attrs)
-        is_furniture = self._is_furniture(tag, attrs)
-        is_block = not is_mute and (tag in _BLOCK_TAGS or is_furniture)
+        marks, kind = self._furniture_marks(tag, attrs), _landmark(attrs) or tag
+        is_block = not is_mute and (tag in _BLOCK_TAGS or bool(marks))
         if is_block:
             self._end_line()
-            kind, style = _landmark(attrs) or tag, attrs.get("class", "")
-            self.blocks.append(Block(kind, style, outer.block, is_furniture, len(self.lines)))
+            style = attrs.get("class", "")
+            self.blocks.append(Block(kind, style, outer.block, bool(marks), len(self.lines)))
+        if is_block and tag == "h1":
+            self.blocks[outer.header].is_furniture = False
         block = len(self.blocks) - 1 if is_block else outer.block
         is_link = outer.is_link or (tag == "a" and "href" in attrs)
-        self._open.append(_Open(tag, block, is_block, is_mute, is_link))
-        self._depths[tag] += 1
+        within = kind if kind in ("article", "main") else outer.within
+        header = block if within == "main" and marks == {"header"} else outer.header
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Open(tag, block, is_block, is_mute, is_link, within, header))
 
-    def _is_furniture(self, tag: str, attrs: dict[str, str]) -> bool:
+    def _furniture_marks(self, tag: str, attrs: dict[str, str]) -> set[str]:
         """An article's own header is part of it, and so is any span of running text or code."""
         if not attrs and tag not in _FURNITURE_TAGS or tag in ("html", "body", "main", "h1"):
-            return False
+            return set()
         in_text = self._innermost() in TEXT_TAGS or self._depths["code"]
         if self._depths["pre"] or (in_text and tag not in _BLOCK_TAGS):
-            return False
+            return set()
         # The id of a heading usually spells its text.
         naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        marks = {tag} & _FURNITURE_TAGS
-        for name in " ".join(attrs.get(attribute, "") for attribute in naming).split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if words.isdisjoint(_QUALIFIERS):
-                marks |= words & _FURNITURE_WORDS
-        return bool(marks - {"header"} if self._depths["article"] else marks)
+        names = " ".join(attrs.get(attribute, "") for attribute in naming).split()
+        marks = ({tag} & _FURNITURE_TAGS).union(*map(_furniture_words, names))
+        return marks - {"header"} if self._open[-1].within == "article" else marks
+
+    def _is_in_reach(self, tag: str) -> bool:
+        """Whether an end tag ends anything.
+
+        As in a browser, the body lasts to the end, no block is ended from inside a table in it,
+        and mere formatting such as a span ends no block.
+        """
+        if not self._depths[tag] or tag in ("html", "body"):
+            return False
+        depth, tables = self._depths[tag][-1], self._depths["table"]
+        element = self._open[depth]
+        if element.is_block:
+            return tag == "form" or not tables or tables[-1] <= depth
+        return tag == "a" or element.block == self._open[-1].block
 
     def _innermost(self) -> str:
         return self.blocks[self._open[-1].block].tag
@@ -184,9 +221,9 @@ class _LineReader(HTMLParser):
                 self._close(innermost)
 
     def _close(self, tag: str) -> None:
-        """End the innermost open element of a name, if there is one, and all inside it."""
-        depth = self._depths[tag]
-        while depth and self._depths[tag] == depth:
+        """End the innermost open element of a name, and all inside it."""
+        depth = self._depths[tag][-1]
+        while len(self._open) > depth:
             self._pop()
 
     def _pop(self) -> None:
@@ -194,7 +231,7 @@ class _LineReader(HTMLParser):
         if ended.is_block:
             self._end_line()
             self.blocks[ended.block].stop = len(self.lines)
-        self._depths[self._open.pop().tag] -= 1
+        self._depths[self._open.pop().tag].pop()
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
@@ -205,6 +242,15 @@ class _LineReader(HTMLParser):
         self._texts, self._linked = [], []
 
 
+def _furniture_words(name: str) -> set[str]:
+    """The words by which one class, id or role calls its element furniture."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    if not words.isdisjoint(_QUALIFIERS):
+        return set()
+    found = {match[1] for match in map(_FURNITURE_WORD.fullmatch, words) if match}
+    return found if words.isdisjoint(_ARTICLE_WORDS) else found - {"header"}
+
+
 def _is_hidden(tag: str, attrs: dict[str, str]) -> bool:
     """A hidden body is one that a script reveals when it has loaded."""
     if not attrs or tag in ("html", "body"):

@@ -88,6 +88,9 @@ def test_the_threshold_gives_the_two_tightest_clusters(numbers):
         f'<div role="complementary">{OTHER}</div><footer>{OTHER}</footer>',
         f'<p hidden>{OTHER}</p><p style="display: none">{OTHER}</p><!-- <p>{OTHER}</p> -->',
         f'<script>write("<p>{OTHER}</p>")</script><style>p {{}}</style><svg><text>x</text></svg>',
+        f'<div class="cookiebanner">{OTHER}</div><div id="commentbox"><p>{OTHER}</div>',
+        f"<font><aside>Buy</font><p>{OTHER}</p></aside>",
+        f"<form><table><tr><td>{OTHER}</form></table>",
         links(8),
     ],
 )
@@ -115,6 +118,40 @@ def test_the_whole_article_is_found_in_awkward_layouts(page):
     assert main_text(page) == f"Title\n{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<span><article><h1>Title</h1><p>{ONE}</span></p><p>{TWO}</p></article>",
+        f"<article><h1>Title</h1><b><p>{ONE[:40]}</b>{ONE[40:]}</p><p>{TWO}</p></article>",
+        f"<article><h1>Title</h1>{ONE}</br>{TWO}</article>",
+        f"<article><h1>Title</h1>{ONE}</p>{TWO}</article>",
+        f"<body><article><h1>Title</h1><p>{ONE}</p></body><p>{TWO}</p></article>",
+        f"<div><article><h1>Title</h1><p>{ONE}<table><tr><td></div></table><p>{TWO}</article>",
+    ],
+)
+def test_a_misplaced_end_tag_neither_cuts_nor_joins_the_text(page):
+    assert main_text(page) == f"Title\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<header>Site</header><main><header><h1>Title</h1></header>{BODY}</main>",
+        f"<main><header>{prose(4, 20)}</header><h1>Title</h1>{BODY}</main>",
+        f'<header>Site</header><div role="article"><header><h2>Title</h2></header>{BODY}</div>',
+        f'<div><div class="entry-header"><h1>Title</h1></div><div>{BODY}</div></div>',
+        f'<div><h1><a href="/">Site</a></h1></div><article><h2>Title</h2>{BODY}</article>',
+        f'<article class="post comments-open"><h1>Title</h1>{BODY}</article>',
+        f'<div class="sidebar-right"><article><h1>Title</h1>{BODY}</article></div>',
+        f"<form><nav>{links(3)}</nav><article><h2>Title</h2>{BODY}</article></form>",
+        f'<article><h1>Title</h1><p class="commentary">{ONE}<p class="subheader">{TWO}</article>',
+    ],
+)
+def test_headline_and_text_survive_misleading_names_and_long_comments(page):
+    for rest in ("", f'<div id="comments"><p>{OTHER}</div><footer>{OTHER}</footer>'):
+        assert main_text(page + rest) == f"Title\n{ONE}\n{TWO}"
+
+
 def test_text_is_decoded_and_spaced_but_not_otherwise_changed():
     page = """<article><h1> A &amp;amp;\n B </h1><p>in<b>line</b> &lt;p&gt;&nbsp;&#x1F600; &eacute;
         <a href="/">link</a>.<p>Twice.<p>Twice.<ul><li>one<li>two</ul>
@@ -132,7 +169,8 @@ def test_ratios_alone_find_the_article_of_unlabelled_pages():
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(re.findall(r"<[^<>]*>|\S+| ", """<p> </p> <div> </div> <li> <td>
     <a href> </a> <h1> <nav> <main> <p role=main> <section> <br/> <b hidden> <![ <!-- <? &# < > "
-    <script> word é"""))))
+    <script> word é <table> </table> </td> <span> </span> </b> </br> <form> </form> <header>
+    <article> <h2> <body> </body> <li role=article> <i class=ad>"""))))
 def test_any_markup_is_accepted(pieces):
     assert all(line == line.strip() for line in main_text("".join(pieces)).split("\n"))
 
