@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_start
 
+# Parquet options for rows of megabytes. Spark decodes up to 4,096 rows of a row group at once, and
+# a group's size counts compressed bytes, each of which Snappy turns into at most 22.
+PAGE_OPTIONS = {
+    "compression": "snappy",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -20,11 +29,13 @@ class Layout:
             folder. The files keep the values themselves, so a folder's name cannot alter them.
         batch_date: The column that dates a batch. Only a table that has one keeps a register.
         section: SQL that names the part of a batch under which the register counts a row.
+        options: Settings of the Parquet writer.
     """
 
     folders: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     batch_date: str | None = None
     section: str = "''"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def partitions(self) -> dict[str, Column]:
         """The partition columns, as they follow from a row."""
@@ -69,6 +80,8 @@ LAYOUTS: Mapping[str, Layout] = {
         dict.fromkeys(("doc_target", "category", "dt_range"), _plain_name),
         "process_date",
         "concat_ws('/', doc_target, category, dt_range)",
+        PAGE_OPTIONS,
     ),
+    "error_report": Layout(options=PAGE_OPTIONS),
     "distinct_sales": Layout(_BY_MONTH),
 }

@@ -228,7 +228,7 @@ class Table:
             rows = rows.sortWithinPartitions(*levels, *self.layout.folders)
         folder = self.storage.new_folder(f"{self.data_folder}/write=")
         target = folder if LOT in given else f"{folder}/{LOT}=0"
-        rows.write.options(**_NO_MARKER).partitionBy(*levels).parquet(target)
+        rows.write.options(**_NO_MARKER, **self.layout.options).partitionBy(*levels).parquet(target)
         if self.layout.batch_date or LOT in given:
             return self._summed_up(folder.removeprefix(f"{self.data_folder}/"))
         return self._listed(target.removeprefix(f"{self.data_folder}/"), batches)
