@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesloom.operators.joins import lookup
 from salesloom.operators.ordering import with_sum_before
 from salesloom.operators.uploads import route, status_rows
-from salesloom.schemas import GRID_ARCHIVE, UPLOAD_QUEUE
+from salesloom.schemas import DROP_FILES, GRID_ARCHIVE, UPLOAD_QUEUE
 from salesloom.sources.inputs import union_all
 from salesloom.sources.scratch import measure
 from salesloom.sources.warehouse import Warehouse
@@ -62,6 +62,13 @@ class UploadQueue:
         unlisted = self.waiting().where(F.col("status") == UNLISTED)
         return not unlisted.join(self._listing.read(), "file_id", "left_semi").isEmpty()
 
+    def enlist(self, entries: DataFrame, step: str) -> None:
+        """Add entries to the drop folder's listing; an upload that has one already keeps it."""
+        once = entries.groupBy("file_id").agg(F.min(F.struct(*DROP_FILES)).alias("entry"))
+        fresh = measure(once.join(self._listing.read(), "file_id", "left_anti").select("entry.*"))
+        if fresh.count:
+            self._listing.append(fresh.gathered, step)
+
     def receive(self, arrived: DataFrame, step: str) -> None:
         """Store grid rows and manifest rows, each with nulls in the columns of the other."""
         self._arrivals.append(arrived, step)

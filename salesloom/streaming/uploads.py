@@ -52,6 +52,7 @@ def start_report_load(
     every: str | None = None,
     settings: Settings = DEFAULTS,
     load_bytes: int = BYTES_PER_BATCH,
+    listing: DataFrame | None = None,
 ) -> StreamingQuery:
     """Load the sales reports in a stream of grid rows, as the scheduled run would.
 
@@ -61,11 +62,16 @@ def start_report_load(
     most ``load_bytes``. ``UploadQueue.waiting`` tells what holds an upload back; one whose rows
     are lost is let through by announcing it again with fewer.
 
+    ``listing`` is a stream of further entries for ``drop_files``. With it, an upload whose entry
+    comes last is loaded at once; without, it waits for the next rows or the next start. Spark
+    fixes a stream's sources, so give it at every start or at none.
+
     A line is left out if this stream stored its sale before, or if the batch that was the latest
     when the stream first started has it.
     """
     baseline, queue = _baseline(warehouse), UploadQueue(warehouse)
     archive = warehouse.table("grid_archive")
+    entries = [] if listing is None else [listing.selectExpr("struct(*) AS entry")]
 
     def load(batch: str, channel: str) -> None:
         table = warehouse.table(f"sales_{channel}")
@@ -93,11 +99,14 @@ def start_report_load(
             map_concurrently(warehouse.spark, partial(load, batch), CHANNELS)
 
     def write(arrived: DataFrame, step: str) -> None:
+        if entries:
+            queue.enlist(arrived.where("entry IS NOT NULL").select("entry.*"), step)
+            arrived = arrived.where("entry IS NULL").drop("entry")
         queue.receive(arrived, step)
         load_admitted(step)
 
     _catch_up(queue, load_admitted)
-    return start(union_all([grid, manifest]), warehouse, REPORT_LOAD, write, every)
+    return start(union_all([grid, manifest, *entries]), warehouse, REPORT_LOAD, write, every)
 
 
 def streamed_sales(warehouse: Warehouse, channel: str, **wanted: Any) -> DataFrame:

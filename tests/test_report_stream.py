@@ -33,12 +33,16 @@ def announced(rows: list[dict]) -> dict:
     return dict(file_id=rows[0]["file_id"], row_count=len(rows))
 
 
+def listed(file_id: int, name: str = "a.xlsx") -> dict:
+    return dict(file_id=file_id, file_name=name, mime_type="sheet")
+
+
 class Sender:
     """Drops files where the stream looks for them, each a second newer than the last."""
 
     def __init__(self, warehouse: Warehouse, folder: Path) -> None:
         self._warehouse, self._folder, self._clock = warehouse, folder, int(time.time()) - 1000
-        for name in ("report_grid", "upload_manifest"):
+        for name in ("report_grid", "upload_manifest", "drop_files"):
             (folder / name).mkdir(parents=True)
 
     def drop(self, table: str, rows: list[dict]) -> None:
@@ -54,8 +58,7 @@ class Sender:
         self.drop("upload_manifest", [announced(rows)])
 
     def enlist(self, *file_ids: int) -> None:
-        files = [dict(file_id=number, file_name="a.xlsx", mime_type="sheet") for number in file_ids]
-        rows = table_of(self._warehouse.spark, "drop_files", files)
+        rows = table_of(self._warehouse.spark, "drop_files", map(listed, file_ids))
         self._warehouse.table("drop_files").append(rows, str(file_ids[0]))
 
     def start(self, batch_bytes: int = BYTES_PER_BATCH, **options):
@@ -195,3 +198,29 @@ def test_waiting_rows_are_loaded_once_although_no_more_arrive(sender, crash_afte
     crash_after_writing("archive_name", sender.start, ConnectionError)
     sender.enlist(2)
     assert sender.loaded() == sender.loaded() == [1, 2]
+
+
+def test_a_running_stream_loads_an_upload_as_soon_as_it_is_listed(
+    spark, warehouse, sender, tmp_path, crash_after_writing
+):
+    listing = watch(spark, f"{tmp_path}/inbox/drop_files", "drop_files")
+    one, two = report(1, 1), report(2, 2)
+    sender.drop("report_grid", one + two)
+    sender.drop("upload_manifest", [announced(one), announced(two)])
+    running = sender.start(listing=listing, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert tuples(UploadQueue(warehouse).waiting(), "status") == [("unlisted",)] * 2
+        sender.drop("drop_files", [listed(1), listed(1)])
+        # The first call may be answered by a look at the folder from just before the drop.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        assert tuples(warehouse.sales(), "amount_million") == [(1,)]
+    finally:
+        running.stop()
+
+    sender.drop("drop_files", [listed(1, "renamed.xlsx"), listed(2)])
+    crash_after_writing("mime_type", lambda: sender.start(listing=listing))
+    assert sender.loaded(listing=listing) == [1, 2]
+    entries = warehouse.table("drop_files").read()
+    assert tuples(entries, "file_id", "file_name") == [(1, "a.xlsx"), (2, "a.xlsx")]
