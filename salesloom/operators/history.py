@@ -76,14 +76,21 @@ def without_reuploads(sales: DataFrame) -> DataFrame:
     return marked.where(~is_late).unionByName(cleared).select(*sales.columns)
 
 
-def monthly_totals(sales: DataFrame) -> DataFrame:
-    """Lines, cartons and revenue per buyer and month."""
-    months = sales.withColumn("month_start", month_start("invoice_date")).groupBy(*BUYER_MONTH)
-    return months.agg(
+def monthly_additions(sales: DataFrame) -> DataFrame:
+    """Lines, cartons and revenue per buyer, month and the run that stored them."""
+    months = sales.withColumn("month_start", month_start("invoice_date"))
+    return months.groupBy(*BUYER_MONTH, "system_date").agg(
         F.expr("count(1) AS line_count"), exact_sum("qty_mc"), exact_sum("amount_million")
     )
 
 
+def monthly_change(additions: DataFrame, undone: bool = False) -> DataFrame:
+    """What making some ``monthly_additions``, or undoing them, adds per buyer and month."""
+    sign, figures = "-" if undone else "", additions.drop(*BUYER_MONTH, "system_date").dtypes
+    sums = (F.expr(f"CAST({sign}sum({name}) AS {kind}) AS {name}") for name, kind in figures)
+    return additions.groupBy(*BUYER_MONTH).agg(*sums)
+
+
 def add_monthly_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The rows of ``stored`` that ``added`` changes or creates, with their ``merge_action``."""
     figures = [(name, kind) for name, kind in added.dtypes if name not in BUYER_MONTH]

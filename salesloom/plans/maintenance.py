@@ -14,6 +14,7 @@ from salesloom.session import map_concurrently
 from salesloom.sources import upkeep
 from salesloom.sources.inputs import union_all
 from salesloom.sources.scratch import measure
+from salesloom.sources.table import of_batches
 from salesloom.sources.warehouse import KeyedTable, Warehouse
 
 # The tables that may have been stored before the warehouse existed.
@@ -78,18 +79,47 @@ def backfill_geography(warehouse: Warehouse, channel: str) -> DataFrame:
 def merge_monthly_totals(warehouse: Warehouse, new_sales: DataFrame, batch: str) -> bool:
     """Add a batch of sales to the monthly totals, whichever months it belongs to.
 
-    Older sales are not read again. Returns False if the batch was merged before.
+    Older sales are not read again. What each run adds is noted in ``monthly_additions`` first, so
+    that it can be withdrawn. Returns False if the batch was merged before.
     """
-    table = _monthly_totals(warehouse)
-    changed = history.add_monthly_totals(table.read(), history.monthly_totals(new_sales))
-    return table.upsert(changed, batch)
+    take_back_monthly_totals(warehouse)
+    table, additions = _monthly_totals(warehouse), warehouse.table("monthly_additions")
+    if table.has(batch):
+        return False
+    additions.append(history.monthly_additions(new_sales), batch)
+    change = history.monthly_change(additions.read_batches(batch))
+    return table.upsert(history.add_monthly_totals(_with_lines(table), change), batch)
+
+
+def take_back_monthly_totals(warehouse: Warehouse) -> bool:
+    """Subtract the ``monthly_additions`` withdrawn since the last call; False if there are none.
+
+    No sales are read. A total that loses all its lines goes, and a batch of which nothing stays
+    may be merged anew.
+    """
+    table, additions = _monthly_totals(warehouse), warehouse.table("monthly_additions")
+    noted, merged = additions.log.state(), set(table.changes.batches())
+    # Each subtraction is named by the number of withdrawn parts that it has dealt with.
+    marks = [f"withdrawal-{count}" for count in range(len(noted.withdrawn) + 1)]
+    done = max((count for count, mark in enumerate(marks) if mark in merged), default=0)
+    if not (parts := noted.withdrawn[done:]):
+        return False
+    # A merge that stopped between its two writes has added nothing.
+    names = merged.intersection(name for part in parts for name in part.batches)
+    added = additions.scan(parts).where(of_batches(names)).select(*additions.schema)
+    left = history.add_monthly_totals(table.read(), history.monthly_change(added, undone=True))
+    return table.upsert(left, marks[-1], undoes=sorted(names.difference(noted.batches)))
 
 
 def merged_monthly_totals(warehouse: Warehouse) -> DataFrame:
-    """The totals per buyer and month, with what the last merge did to each as ``merge_action``."""
+    """The totals per buyer and month, with what the last change did to each as ``merge_action``."""
     table = _monthly_totals(warehouse)
     action = F.expr(f"IF(revision = {table.revision()}, merge_action, 'kept')")
-    return table.read().withColumn("merge_action", action).drop("revision")
+    return _with_lines(table).withColumn("merge_action", action).drop("revision")
+
+
+def _with_lines(totals: KeyedTable) -> DataFrame:
+    return totals.read().where("line_count > 0")
 
 
 def _monthly_totals(warehouse: Warehouse) -> KeyedTable:

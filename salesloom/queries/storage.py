@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_start
-from salesloom.plans.maintenance import import_history, tidy_table
+from salesloom.plans.maintenance import (
+    import_history,
+    merge_monthly_totals,
+    merged_monthly_totals,
+    tidy_table,
+)
 from salesloom.plans.rollback import withdraw_run, withdrawal_report
 from salesloom.session import map_concurrently
 from salesloom.settings import CHANNELS
-from salesloom.sources.inputs import by_channel, read_table, union_all
+from salesloom.sources.inputs import by_channel, read_sales, read_table, union_all
 from salesloom.sources.scratch import materialize, new_folder
 from salesloom.sources.table import Table
 from salesloom.sources.upkeep import TARGET_FILE_BYTES
@@ -108,6 +113,18 @@ def run_rollback(spark: SparkSession, folder: str) -> DataFrame:
     return withdrawal_report(warehouse)
 
 
+def monthly_totals_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum all sales into monthly totals, withdraw the latest run, and read the totals back.
+
+    ``merge_action`` is 'updated' where a total lost lines, and one that lost all of them is gone.
+    """
+    warehouse = Warehouse.working_copy(spark)
+    merge_monthly_totals(warehouse, read_sales(spark, folder), "history")
+    if latest := warehouse.table("monthly_additions").latest_batch():
+        withdraw_run(warehouse, latest)
+    return merged_monthly_totals(warehouse)
+
+
 def _batch_name() -> Column:
     """The name under which the run of a sale's ``system_date`` would have stored it."""
     return F.col("system_date").cast("string")

@@ -193,15 +193,19 @@ SEGMENT_QUALITY = {
     "silhouette": "double",
 }
 
-MONTHLY_TOTALS = {
+_BUYER_MONTH_SUMS = {
     **_strings("channel", "customer_name"),
     "month_start": "date",
     "line_count": "bigint",
     "qty_mc": "decimal(28,6)",
     "amount_million": "decimal(28,8)",
-    "merge_action": "string",
 }
 
+MONTHLY_TOTALS = {**_BUYER_MONTH_SUMS, "merge_action": "string"}
+
+# What the sales of each run have added to the monthly totals.
+MONTHLY_ADDITIONS = {**_BUYER_MONTH_SUMS, "system_date": "date"}
+
 DISTINCT_SALES = {
     "invoice_date": "date",
     "sku": "string",
@@ -272,4 +276,5 @@ TABLES: Mapping[str, Schema] = {
     "segment_quality": SEGMENT_QUALITY,
     "stream_baseline": STREAM_BASELINE,
     "distinct_sales": DISTINCT_SALES,
+    "monthly_additions": MONTHLY_ADDITIONS,
 }

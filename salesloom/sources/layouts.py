@@ -84,4 +84,5 @@ LAYOUTS: Mapping[str, Layout] = {
     ),
     "error_report": Layout(options=PAGE_OPTIONS),
     "distinct_sales": Layout(_BY_MONTH),
+    "monthly_additions": Layout(batch_date="system_date", section="channel"),
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,14 +35,22 @@ class KeyedTable:
         """Whether a batch of this name was upserted."""
         return self.changes.has(batch)
 
-    def upsert(self, rows: DataFrame, batch: str) -> bool:
-        """Insert or replace rows, at most one per key; a batch name takes effect only once."""
+    def upsert(self, rows: DataFrame, batch: str, undoes: Sequence[str] = ()) -> bool:
+        """Insert or replace rows, at most one per key; a batch name takes effect only once.
+
+        ``undoes`` names the earlier upserts that these rows take back, which may be made anew.
+        """
         if self.has(batch):
             return False
         if len(self.changes.parts()) >= self.FOLD_AFTER:
             self.changes.rewrite(self._newest)
         revised = rows.withColumn("revision", F.lit(self.revision() + 1).cast("bigint"))
-        return self.changes.append(revised, batch)
+        if not undoes:
+            return self.changes.append(revised, batch)
+        # Undone upserts stay counted under other names, so that no revision is given twice.
+        claimed = [batch, *(f"{batch}.{name}" for name in undoes if self.has(name))]
+        change = self.changes.begin_append(revised, batch)
+        return self.changes.log.commit(replace(change, claimed=claimed, released=undoes))
 
     def revision(self) -> int:
         """The number of the latest upsert."""
