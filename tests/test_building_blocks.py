@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +15,8 @@ from salesloom.functions.numbers import edges_below
 from salesloom.operators import ordering
 from salesloom.operators.joins import lookup
 from salesloom.operators.ranges import Tiling, join_days
-from salesloom.sources.scratch import measure
+from salesloom.session import map_concurrently
+from salesloom.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialize, measure, working_space
 from tests.support import configured, tuples
 
 
@@ -46,6 +49,27 @@ def test_measure_counts_the_bytes_of_texts_and_lists(spark):
             assert not is_small(wrapped.format("repeat('x', 200)"))
 
 
+def test_a_working_space_gives_back_its_tables_and_shuffle_files(spark):
+    local = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in local for file in Path(folder).rglob("shuffle_*")}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with working_space(spark) as folder:
+        with working_space(spark):
+            assert materialize(spark.range(0)).isEmpty()
+        (stored,) = map_concurrently(spark, materialize, [spark.range(3).repartition(2)])
+        assert tuples(stored) == [(0,), (1,), (2,)]
+        assert list(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+        deadline = time.monotonic() + 20
+        while shuffle_files() - before:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+    assert not Path(folder.removeprefix("file:")).exists()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_numbered_counts_through_each_scope(spark, either_size):
     draw = random.Random(1)
     rows = [(draw.choice("aaab"), draw.randrange(20), key) for key in range(300)] + [("c", 0, 0)]

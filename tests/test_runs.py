@@ -21,6 +21,7 @@ from salesloom.plans.intake import land_sheets, take_uploads, waiting_uploads
 from salesloom.plans.master_refresh import exported_address_errors
 from salesloom.queries.customers import csv_master_refresh
 from salesloom.sources.files import Files
+from salesloom.sources.scratch import shared_folder
 from tests.awkward_tables import write_tables
 from tests.support import sale, sheet, table_of, tuples
 
@@ -168,6 +169,17 @@ def test_the_next_run_takes_no_file_again(loaded, inbox):
     assert run.additions().count() == 0
 
 
+def test_no_stage_leaves_intermediate_results_behind(spark, warehouse, inbox):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before, left = set(shared.iterdir()), {}
+
+    def look(stage: str) -> None:
+        left[stage] = set(shared.iterdir()) - before
+
+    BatchRun(warehouse, inbox, FRIDAY).execute(PUBLISH, after_work=look, one_by_one=True)
+    assert left == dict.fromkeys(STAGES, set())
+
+
 def test_a_run_waits_for_an_earlier_one_that_holds_unloaded_files(warehouse, inbox):
     take_uploads(warehouse, *waiting_uploads(warehouse, inbox), FRIDAY)
     with pytest.raises(StageFailed) as failure:
