@@ -6,10 +6,13 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.charts.lines import PRODUCT, chart_data
 from salesloom.charts.ranges import RangeSales
 from salesloom.charts.windows import DateWindow
+from salesloom.documents.pages import Pager
+from salesloom.functions.records import json_around, json_object, json_vector
 from salesloom.operators.addresses import resolve
 from salesloom.queries import charts, history
 from salesloom.sources.inputs import read_sales
@@ -74,6 +77,25 @@ def test_a_companys_ranges_are_summed_after_one_shuffle_of_its_days(spark, odd_t
     assert shuffles(plan_of(totals)) == 1
 
 
+def test_many_small_entries_are_rendered_by_many_tasks(spark):
+    rows = spark.range(120_000).selectExpr("'direct' AS channel", "id")
+    pages = Pager(rows.select("channel").limit(1), 1000).pages(rows, ["id"], F.col("id"))
+    per_task = pages.groupBy(F.spark_partition_id()).agg(F.sum(F.size("entries")))
+    entries = [count for _, count in per_task.collect()]
+    assert sum(entries) == 120_000 and max(entries) < 25_000
+
+
+@pytest.mark.parametrize("sold", [{}, {0: 1.5}, {4: -2e7}, {3: 0.01, 0: 10.0, 2: 0.0, 4: 1e15}])
+def test_a_timeline_is_spelled_from_its_sales_alone(spark, sold):
+    pairs = (F.lit(item) for pair in sold.items() for item in pair)
+    vector = json_vector(F.create_map(*pairs).cast("map<int,double>"), lambda at: at, F.lit(5))
+    # A made-up name that looks like the JSON around it.
+    name = F.lit('é\\","_end":0}')
+    dense = json_object(name=name, data=F.lit([sold.get(at, 0.0) for at in range(5)]))
+    found, expected = spark.range(1).select(json_around({"data": vector}, name=name), dense).first()
+    assert found == expected
+
+
 def test_the_best_companies_are_trimmed_before_the_shuffle(spark, small_tables, plan_of):
     plan = plan_of(charts.top_companies_by_preset(spark, small_tables))
     assert "row_number(), 10, Partial" in plan
