@@ -19,6 +19,7 @@ from salesloom.documents.catalog import DOCUMENT
 from salesloom.documents.titles import SEGMENT_FILTERS
 from salesloom.operators.joins import lookup
 from salesloom.operators.ordering import with_sum_before
+from salesloom.sources.inputs import union_all
 from salesloom.sources.scratch import Measured, measure
 
 # Tasks carry this code with them, so executors need not have the package installed.
@@ -140,7 +141,10 @@ def body_fragments(pages: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("body", "page_no")
         .agg(F.expr("collect_list(struct(path, first, last)) AS shared"))
     )
-    informed = lookup(pages.where(~is_single), shared_groups, ["body", "page_no"])
+    # The largest pages have no groups, and so need not take part in a join that may shuffle them.
+    several, has_groups = pages.where(~is_single), F.col("graph_type").isin(*_GROUP_PATHS)
+    with_groups = lookup(several.where(has_groups), shared_groups, ["body", "page_no"])
+    informed = union_all([with_groups, several.where(~has_groups)])
     given = informed.select("body", "graph_type", "json_file", "page_no", "page_count", "shared")
     pieces = given.mapInArrow(cut, "body string, place array<long>, text string")
     return unchanged.unionByName(pieces.withColumn("ending", F.lit("\n")))
@@ -149,9 +153,18 @@ def body_fragments(pages: DataFrame, spans: DataFrame) -> DataFrame:
 def in_parts(sized: DataFrame, part_bytes: int) -> DataFrame:
     """Give stored fragments, which know their ``bytes``, the number of their ``part``.
 
-    A part is at most one fragment longer than ``part_bytes``. Only the sizes are sorted for this.
+    A part is at most one fragment longer than ``part_bytes``. Only the sizes are sorted for this;
+    the texts stay where they are, and look up the few places at which their body's parts start.
     """
     sizes = measure(sized.select("body", "place", "bytes"))
     offsets = with_sum_before(sizes, ["body"], ["place"], "bytes")
-    numbers = offsets.selectExpr("body", "place", f"before div {part_bytes} + 1 AS part")
-    return sized.join(F.broadcast(numbers) if sizes.is_small else numbers, ["body", "place"])
+    starts = (
+        offsets.selectExpr("body", "place", f"before div {part_bytes} + 1 AS part")
+        .where("part > 1")
+        .groupBy("body", "part")
+        .agg(F.expr("min(place) AS first"))
+        .groupBy("body")
+        .agg(F.expr("collect_list((first, part)) AS starts"))
+    )
+    part = "coalesce(array_max(filter(starts, start -> start.first <= place).part), 1) AS part"
+    return lookup(sized, starts, ["body"], row_keys=sizes.rows).selectExpr(*sized.columns, part)

@@ -17,6 +17,10 @@ from salesloom.sources.warehouse import Warehouse
 
 PART_BYTES = 128 << 20
 
+# The text for which one more task is started, so that a task can sort its parts in memory. Spark
+# itself would go by the shuffled bytes, which are compressed several times over.
+_TASK_BYTES = 64 << 20
+
 _LEVELS = {"body": "string", "part": "bigint"}
 
 
@@ -67,10 +71,15 @@ def _write(fragments: DataFrame, folder: str, part_bytes: int) -> DataFrame:
         fragments.withColumn("bytes", F.expr("0L + octet_length(text) + octet_length(ending)")),
         F.collect_set("ending").alias("endings"),
         F.expr("coalesce(sum(bytes), 0) AS bytes"),
+        F.expr(r"sum(IF(ending = '\n', bytes, 0)) AS line_bytes"),
+        F.expr(r"sum(IF(ending = '\n', 0, bytes)) AS other_bytes"),
     )
     divided = assembly.in_parts(stored.rows, part_bytes)
+    cores = fragments.sparkSession.sparkContext.defaultParallelism
     for ending in stored.figures["endings"]:
-        _write_lines(divided.where(F.col("ending") == ending), ending, folder)
+        share = stored.figures["line_bytes" if ending == "\n" else "other_bytes"]
+        tasks = max(share // _TASK_BYTES, cores)
+        _write_lines(divided.where(F.col("ending") == ending), ending, folder, tasks)
     found = list_files(fragments.sparkSession, folder, [folder], _LEVELS)
     in_order = "sort_array(collect_list((part, substring_index(path, '/', -4) AS file))).file"
     bodies = found.groupBy("body").agg(
@@ -82,10 +91,10 @@ def _write(fragments: DataFrame, folder: str, part_bytes: int) -> DataFrame:
     return written.rows
 
 
-def _write_lines(fragments: DataFrame, ending: str, folder: str) -> None:
+def _write_lines(fragments: DataFrame, ending: str, folder: str, tasks: int) -> None:
     """Spark ends every line with a separator, so the fragments' own last character serves as it."""
     named = fragments.withColumn("part", F.format_string("%06d", "part"))
-    in_order = named.repartition(*_LEVELS).sortWithinPartitions(*_LEVELS, "place")
+    in_order = named.repartition(tasks, *_LEVELS).sortWithinPartitions(*_LEVELS, "place")
     writer = in_order.select(*_LEVELS, "text").write.mode("append")
     writer.partitionBy(*_LEVELS).text(folder, compression="none", lineSep=ending)
 

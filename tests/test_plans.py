@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from salesloom.charts.lines import PRODUCT, chart_data
 from salesloom.charts.ranges import RangeSales
 from salesloom.charts.windows import DateWindow
+from salesloom.documents.assembly import in_parts
 from salesloom.documents.pages import Pager
 from salesloom.functions.records import json_around, json_object, json_vector
 from salesloom.operators.addresses import resolve
 from salesloom.queries import charts, history
 from salesloom.sources.inputs import read_sales
-from tests.support import table_of, tuples
+from tests.support import configured, table_of, tuples
 
 
 @pytest.fixture
@@ -96,6 +97,17 @@ def test_a_timeline_is_spelled_from_its_sales_alone(spark, sold):
     assert found == expected
 
 
+def test_fragments_learn_their_part_without_being_shuffled(spark, plan_of):
+    fragments = spark.range(500).selectExpr(
+        "id", "IF(id < 490, 'a', 'b') AS body", "array(id div 7, id) AS place", "10L AS bytes"
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        divided = in_parts(fragments, part_bytes=1000)
+        assert shuffles(plan_of(divided)) == 0
+        found = tuples(divided, "id", "part")
+    assert found == [(n, n // 100 + 1 if n < 490 else 1) for n in range(500)]
+
+
 def test_the_best_companies_are_trimmed_before_the_shuffle(spark, small_tables, plan_of):
     plan = plan_of(charts.top_companies_by_preset(spark, small_tables))
     assert "row_number(), 10, Partial" in plan
